@@ -137,7 +137,7 @@ MEASURE_CORRELATIONS_SQL = f"""
             if(wind_speed_10m_max BETWEEN 0 AND 410, wind_speed_10m_max, NULL)
                 AS wind_speed_10m_max,
             if(sunshine_hours BETWEEN 0 AND 24, sunshine_hours, NULL) AS sunshine_hours
-        FROM daily_weather
+        FROM {sql.RAW_DAYS}
     )
     SELECT station_id, measure_a, measure_b, count(a) AS pair_count,
            if(count(a) >= 3 AND min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL)

@@ -14,6 +14,7 @@ def each(template: str, names: Iterable[str] = MEASURES, separator: str = ", ")
 
 
 MEASURE_LIST = each("{0}")
+# NaN goes before any range test: DuckDB skips tests that a file's statistics, which omit NaN, pass.
 FINITE_MEASURES = each("if(isfinite({0}), {0}, NULL) AS {0}")
 RAW_DAYS = f"(SELECT station_id, date, {FINITE_MEASURES} FROM daily_weather)"
 DATED_DAYS = f"(FROM {RAW_DAYS} WHERE date IS NOT NULL)"
@@ -99,14 +100,14 @@ def seasonal(days: str, rounding: str) -> str:
     return f"(SELECT station_id, {SEASON} AS season, {_figures(rounding)} FROM {days} GROUP BY ALL)"
 
 
-STATION_DAYS = """(
+STATION_DAYS = f"""(
     SELECT station_id, date,
            avg(DISTINCT temperature_2m_mean)
                FILTER (temperature_2m_mean BETWEEN -90 AND 60) AS temperature,
            max(temperature_2m_max) FILTER (temperature_2m_max BETWEEN -90 AND 60) AS high,
            min(temperature_2m_min) FILTER (temperature_2m_min BETWEEN -90 AND 60) AS low,
            max(precipitation_sum) FILTER (precipitation_sum BETWEEN 0 AND 2000) AS rain
-    FROM daily_weather WHERE date IS NOT NULL GROUP BY ALL)"""
+    FROM {DATED_DAYS} GROUP BY ALL)"""
 
 
 def run_number(group: str = "station_id") -> str:
@@ -216,7 +217,8 @@ def with_sunshine_in_hours(file_days: str) -> str:
 
 
 PLACED_STATIONS = """(
-    FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"""
+    FROM stations
+    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180)"""
 
 DISTANCES = f"""(
     SELECT a.station_id, b.station_id AS neighbour_id, round(2 * 6371000 * asin(sqrt(least(1,
