@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.frames import literal_table
@@ -85,6 +86,14 @@ def stations_table(spark: SparkSession, positions: Iterable[Sequence]) -> DataFr
     return table(spark, STATIONS, [place(*position) for position in positions])
 
 
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """Return rows that raise an error inside a task, when `column` is computed."""
+    error = F.raise_error("failed on purpose")
+    return rows.repartition(2).withColumn(
+        column, F.when(F.spark_partition_id() < 0, F.col(column)).otherwise(error)
+    )
+
+
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
