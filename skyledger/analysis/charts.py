@@ -17,6 +17,8 @@ from skyledger.operators.quantiles import Quantiles
 from skyledger.operators.skew import HotKeys
 from skyledger.schemas import MEASURES, RAIN, STATION, TEMP_MEAN
 
+CHARTED_COLUMNS = ("date", "year", "month", "season", "rain_category", TEMP_MEAN, RAIN)
+
 _QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
 _TOLERANCE = 1e-9
@@ -71,20 +73,19 @@ def with_season_quartiles(
     """Set each mean temperature against the quartiles of its season, all years pooled.
 
     `side` is 'low' or 'high' for a value more than 1.5 interquartile ranges outside the box, and
-    otherwise null.
+    otherwise null. Of the days' own columns, those that any chart needs are kept.
     """
-    columns = [*keys, "date", "season", TEMP_MEAN]
     quartiles = Quantiles([*keys, "season"], [TEMP_MEAN], list(_QUARTILES.values()))
     boxed = (hot_keys or HotKeys.find(days, keys)).route(
-        days.select(*columns),
-        ordinary=quartiles.attach_to_small_groups,
+        days.select(*keys, *CHARTED_COLUMNS),
+        ordinary=lambda rows: quartiles.attach_to_small_groups(rows.repartition(*keys)),
         hot=quartiles.attach_to_large_groups,
     )
     value, q1, q3 = F.col(TEMP_MEAN), F.col("q1"), F.col("q3")
     reach = _WHISKER_REACH * (q3 - q1) + _TOLERANCE
-    return boxed.select(
-        *columns, *(quartiles.of(TEMP_MEAN, at).alias(name) for name, at in _QUARTILES.items())
-    ).withColumn("side", F.when(value < q1 - reach, "low").when(value > q3 + reach, "high"))
+    side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
+    box = (quartiles.of(TEMP_MEAN, level).alias(name) for name, level in _QUARTILES.items())
+    return boxed.select(*keys, *CHARTED_COLUMNS, *box).withColumn("side", side)
 
 
 def season_boxes(boxed: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
@@ -99,9 +100,9 @@ def season_boxes(boxed: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     )
 
 
-def season_outliers(boxed: DataFrame) -> DataFrame:
+def season_outliers(boxed: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """The days beyond the whiskers, from the result of `with_season_quartiles`."""
-    return boxed.where(F.col("side").isNotNull()).drop(*_QUARTILES)
+    return boxed.where(F.isnotnull("side")).select(*keys, "date", "season", TEMP_MEAN, "side")
 
 
 def first_days(raw: DataFrame, count: int = 10, keys: Sequence[str] = STATION) -> DataFrame:

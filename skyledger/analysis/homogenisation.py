@@ -1,10 +1,9 @@
 """Finding and removing lasting shifts in a station's temperatures, such as a move leaves.
 
-Nearby stations share their weather, so the daily difference between two of them is steady unless
-one has changed. For each day and neighbour, the mean difference over the following year is set
-against that over the year before. A step in one pair could be either station's; it is put down to
-this station only if most of its neighbours, and at least two, show it. The clearest such step
-splits the series, and both parts are searched again.
+Nearby stations share their weather, so the daily difference between two of them is a constant plus
+an annual cycle, unless one has changed. Steps are looked for in each such pair. A step in one pair
+could be either station's; it is put down to this station only if most of its pairs, and at least
+two, show it at about the same time.
 
 The comparison of pairs follows Menne and Williams, "Homogenization of Temperature Series via
 Pairwise Comparisons", Journal of Climate 22 (2009).
@@ -13,20 +12,23 @@ Pairwise Comparisons", Journal of Climate 22 (2009).
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.neighbours import beside_neighbours
+from skyledger.functions.calendar import DAYS_PER_YEAR
+from skyledger.functions.numeric import array_sum
+from skyledger.operators.neighbours import BLOCK_DAYS, from_blocks, line_up, to_blocks
 from skyledger.operators.proximity import nearest_neighbours
 from skyledger.schemas import STATION, STATION_DAY
 from skyledger.storage import materialize
 
 _FEWEST_WITNESSES = 2
-# Differences are clipped at this many degrees from their median, which tames spikes.
-_CLIP_DEGREES = 5.0
-# Copies of one series differ by nothing; a least noise keeps their scores finite.
-_LEAST_NOISE_DEGREES = 0.1
+# A difference counts as at most this far from its fitted value, which tames spikes.
+_CLIP_DEGREES = 3.0
+_SHIFT_COLUMNS = pa.schema(
+    {"station_id": pa.int64(), "day": pa.int32(), "shift": pa.float64(), "witnesses": pa.int32()}
+)
 
 
 @dataclass(frozen=True)
@@ -34,142 +36,144 @@ class ShiftTest:
     """What counts as a shift.
 
     Attributes:
-        min_degrees: The smallest step that is adjusted.
+        neighbours: How many of the nearest stations each station is paired with.
+        min_shared_days: The days that a pair needs in order to tell its annual cycle from a step.
+        min_days: The shared days that a pair needs on each side of a step.
+        min_degrees: The smallest step.
         min_score: The smallest step in standard errors.
-        window_days: How many of the station's days are compared on each side.
-        min_days: How many of those a neighbour must share on each side to be heard.
+        tolerance_days: How far apart two pairs may date the same step.
     """
 
-    min_degrees: float = 0.75
-    min_score: float = 8.0
-    window_days: int = 365
-    min_days: int = 60
+    neighbours: int = 7
+    min_shared_days: int = 365
+    min_days: int = 30
+    min_degrees: float = 0.6
+    min_score: float = 6.0
+    tolerance_days: int = 14
 
-    def find(self, differences: np.ndarray) -> dict[int, float]:
-        """Map the first row after each shift to its size.
+    def find(self, days: np.ndarray, differences: np.ndarray) -> list[tuple[int, float, int]]:
+        """Return each shift's first day, its size, and the number of pairs that show it.
 
-        `differences` has one row per day, in order, and one column per neighbour: the station's
-        temperature minus the neighbour's, or NaN.
+        `days` are ascending day numbers. `differences` has a row for each and a column for each
+        neighbour: the station's temperature minus the neighbour's, or NaN.
         """
-        differences = differences[:, np.isfinite(differences).sum(axis=0) >= 2 * self.min_days]
-        if differences.shape[1] < _FEWEST_WITNESSES:
-            return {}
-        pairs = _Pairs(differences, self)
-
-        borders, parts = [], [(0, len(differences))]
-        while parts:
-            start, end = parts.pop()
-            day, score = pairs.clearest_step(start, end)
-            if score >= self.min_score and abs(pairs.step(start, day, end)) >= self.min_degrees:
-                borders.append(day)
-                parts += [(start, day), (day, end)]
-
-        # Sizes are taken last, from windows that stop at the shifts on either side.
-        borders = [0, *sorted(borders), len(differences)]
-        spans = zip(borders, borders[1:], borders[2:])
-        sizes = {day: pairs.step(start, day, end) for start, day, end in spans}
-        return {day: size for day, size in sizes.items() if abs(size) >= self.min_degrees}
-
-
-class _Pairs:
-    """Running sums of a station's differences from each neighbour."""
-
-    def __init__(self, differences: np.ndarray, test: ShiftTest):
-        centred = differences - np.nanmedian(differences, axis=0)
-        clipped = centred.clip(-_CLIP_DEGREES, _CLIP_DEGREES)
-        # Changes from one day to the next measure the noise without the shifts themselves.
-        noise = [np.diff(pair[np.isfinite(pair)]).std() / np.sqrt(2) for pair in clipped.T]
-        self._noise = np.maximum(noise, _LEAST_NOISE_DEGREES)
-        self._sums = np.pad(np.nancumsum(clipped, axis=0), ((1, 0), (0, 0)))
-        self._counts = np.pad(np.isfinite(clipped).cumsum(axis=0), ((1, 0), (0, 0)))
-        self._test = test
-
-    def clearest_step(self, start: int, end: int) -> tuple[int, float]:
-        """Return the day with the highest score that a majority of witnesses reach, and that."""
-        days = np.arange(start, end)
-        _, scores = self._steps(start, days, end)
-        needed = np.maximum(np.isfinite(scores).sum(axis=1) // 2 + 1, _FEWEST_WITNESSES)
-        rises, falls = (-np.sort(sign * scores)[days - start, needed - 1] for sign in (-1, 1))
-        agreed = np.nan_to_num(np.maximum(rises, falls))
-        return start + int(agreed.argmax()), float(agreed.max())
-
-    def step(self, start: int, day: int, end: int) -> float:
-        """Return the witnesses' median step on one day; 0 without witnesses."""
-        steps, _ = self._steps(start, np.array([day]), end)
-        return float(np.nanmedian(steps)) if np.isfinite(steps).any() else 0.0
-
-    def _steps(self, start: int, days: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return each pair's step on each day, in degrees and in standard errors, or NaN."""
-        window = self._test.window_days
-        before, days_before = self._means(np.maximum(days - window, start), days)
-        after, days_after = self._means(days, np.minimum(days + window, end))
-        steps = after - before
-        return steps, steps / (self._noise * np.sqrt(1 / days_before + 1 / days_after))
-
-    def _means(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = self._counts[ends] - self._counts[starts]
-        counts = np.where(counts >= self._test.min_days, counts, np.nan)
-        return (self._sums[ends] - self._sums[starts]) / counts, counts
-
-
-def find_shifts(
-    days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest(), witnesses: int = 7
-) -> DataFrame:
-    """Return `station_id`, `shift_date` (the first day at the new level) and `shift` in degrees.
-
-    `days` has one non-null `temperature` per station-day, so a station's group is no longer than
-    the calendar. Its witnesses are the nearest stations that have a full window of days.
-    """
-    established = days.groupBy(*STATION).count().where(F.col("count") >= test.window_days)
-    eligible = materialize(stations.join(established, "station_id", "left_semi"))
-    neighbours = nearest_neighbours(eligible, witnesses)
-    columns = {
-        f"from_{place}": F.col("temperature") - F.get("neighbour_values", place)
-        for place in range(witnesses)
-    }
-    names = list(columns)
-
-    def shifts_of_station(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day")
-        shifts = test.find(rows[names].to_numpy(dtype=float))
-        return rows.iloc[list(shifts)][["station_id", "day"]].assign(shift=list(shifts.values()))
+        spans, steps = [], []
+        for pair in differences.T:
+            shared = np.isfinite(pair)
+            if shared.sum() >= self.min_shared_days:
+                spans.append(days[shared][[self.min_days, -self.min_days]])
+                steps += self._steps_of_pair(days[shared], pair[shared])
+
+        shifts = []
+        while steps:
+            agreeing = max(([s for s in steps if self._alike(s, step)] for step in steps), key=len)
+            steps = [step for step in steps if step not in agreeing]
+            day, size = np.median(agreeing, axis=0)
+            could_see = sum(first <= day <= last for first, last in spans)
+            if len(agreeing) >= max(could_see // 2 + 1, _FEWEST_WITNESSES):
+                shifts.append((int(day), float(size), len(agreeing)))
+        return sorted(shifts)
+
+    def _alike(self, a: tuple[int, float], b: tuple[int, float]) -> bool:
+        return abs(a[0] - b[0]) <= self.tolerance_days and (a[1] > 0) == (b[1] > 0)
+
+    def _steps_of_pair(self, days: np.ndarray, differences: np.ndarray) -> list[tuple[int, float]]:
+        """Fit a constant and the annual cycle, and keep adding the step that improves that most."""
+        angles = np.outer(days, [1, 2]) * (2 * np.pi / DAYS_PER_YEAR)
+        design = np.c_[np.ones(len(days)), np.cos(angles), np.sin(angles)]
+        rows = np.arange(len(days))
+        is_free = (rows >= self.min_days) & (rows <= len(days) - self.min_days)
+        starts = []
+        while True:
+            basis, triangle = np.linalg.qr(design)
+            fitted = basis @ (basis.T @ differences)
+            tamed = differences.clip(fitted - _CLIP_DEGREES, fitted + _CLIP_DEGREES)
+            start = self._best_step(basis, tamed - basis @ (basis.T @ tamed), is_free)
+            if start is None:
+                break
+            starts.append(start)
+            design = np.c_[design, rows >= start]
+            is_free &= np.abs(rows - start) >= self.min_days
+        sizes = np.linalg.lstsq(triangle, basis.T @ tamed)[0][design.shape[1] - len(starts) :]
+        return [step for step in zip(days[starts], sizes) if abs(step[1]) >= self.min_degrees]
+
+    def _best_step(
+        self, basis: np.ndarray, residuals: np.ndarray, is_free: np.ndarray
+    ) -> int | None:
+        """Score a step at every row at once, net of what the fitted terms could explain.
+
+        Half the smallest size is enough here: a step looks smaller while others are not fitted.
+        """
+        tails = np.c_[residuals, np.ones(len(basis)), basis][::-1].cumsum(axis=0)[::-1]
+        weights = np.maximum(tails[:, 1] - (tails[:, 2:] ** 2).sum(axis=1), 1)
+        sizes = np.abs(tails[:, 0]) / weights
+        gains = np.where(is_free, sizes * np.sqrt(weights), 0)
+        best = int(gains.argmax())
+        is_clear = gains[best] > self.min_score * residuals.std()
+        return best if is_clear and sizes[best] >= self.min_degrees / 2 else None
 
-    return (
-        beside_neighbours(days, neighbours, "temperature")
-        .withColumns(columns)
-        .dropna(how="all", subset=names)
-        .select("station_id", F.unix_date("date").alias("day"), *names)
-        .groupBy("station_id")
-        .applyInPandas(shifts_of_station, "station_id long, day int, shift double")
-        .select("station_id", F.date_from_unix_date("day").alias("shift_date"), "shift")
-    )
 
+def find_shifts(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
+    """List the shifts: `shift_date` (the first day at the new level), `shift` and `witnesses`.
 
-def remove_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
+    `days` has one non-null `temperature` per station-day.
+    """
+    return _shifts_in_blocks(to_blocks(days, "temperature"), stations, test)
+
+
+def homogenise(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
     """Bring each station's earlier record to its present level.
 
-    Adds `adjustment`, the sum of the later shifts, `adjusted_temperature`, and `next_shift_date`,
-    which is null from a station's last shift on.
+    Every day is returned, with `adjustment` (the sum of the later shifts), `adjusted_temperature`,
+    and `next_shift_date`, which is null from a station's last shift on.
     """
-    per_station = shifts.groupBy(*STATION).agg(
-        F.sort_array(F.collect_list(F.struct("shift_date", "shift"))).alias("shifts")
+    blocks = to_blocks(days, "temperature")
+    per_station = (
+        _shifts_in_blocks(blocks, stations, test)
+        .groupBy(*STATION)
+        .agg(F.sort_array(F.collect_list(F.struct("shift_date", "shift"))).alias("shifts"))
     )
-    later = F.filter("shifts", lambda shift: shift["shift_date"] > F.col("date"))
-    adjustment = F.aggregate(later["shift"], F.lit(0.0), lambda total, shift: total + shift)
+    adjustment = F.zeroifnull(array_sum(F.col("later.shift")))
     return (
-        days.join(per_station, "station_id", "left")
-        .withColumn("adjustment", F.coalesce(adjustment, F.lit(0.0)))
+        from_blocks(blocks.join(per_station, "station_id", "left"), "temperature")
+        .withColumn("later", F.filter("shifts", lambda each: each["shift_date"] > F.col("date")))
         .select(
             *STATION_DAY,
             "temperature",
-            "adjustment",
-            (F.col("temperature") + F.col("adjustment")).alias("adjusted_temperature"),
-            F.get(later["shift_date"], 0).alias("next_shift_date"),
+            adjustment.alias("adjustment"),
+            (F.col("temperature") + adjustment).alias("adjusted_temperature"),
+            F.get("later.shift_date", 0).alias("next_shift_date"),
         )
     )
 
 
-def homogenise(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
-    """Find every station's shifts and remove them. Every day is returned, adjusted or not."""
-    days = materialize(days)
-    return remove_shifts(days, find_shifts(days, stations, test))
+def _shifts_in_blocks(blocks: DataFrame, stations: DataFrame, test: ShiftTest) -> DataFrame:
+    """Test each station, whose group is a few series that are no longer than the calendar."""
+
+    def shifts_of_station(group: pa.Table) -> pa.Table:
+        days, values = _as_matrix(group)
+        station = group["station_id"][0].as_py()
+        rows = [(station, *shift) for shift in test.find(days, values[:, :1] - values[:, 1:])]
+        records = [dict(zip(_SHIFT_COLUMNS.names, row)) for row in rows]
+        return pa.Table.from_pylist(records, _SHIFT_COLUMNS)
+
+    sizes = blocks.groupBy(*STATION).agg(F.sum("day_count").alias("day_count"))
+    established = sizes.where(F.col("day_count") >= test.min_shared_days)
+    eligible = materialize(stations.join(established, "station_id", "left_semi"))
+    return (
+        line_up(blocks, nearest_neighbours(eligible, test.neighbours))
+        .groupBy(*STATION)
+        .applyInArrow(shifts_of_station, "station_id long, day int, shift double, witnesses int")
+        .select(*STATION, F.date_from_unix_date("day").alias("shift_date"), "shift", "witnesses")
+    )
+
+
+def _as_matrix(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return a station's days in order, and a row for each: its own value, then its neighbours'."""
+    starts, block = np.unique(blocks["block"].to_numpy(), return_inverse=True)
+    position = blocks["position"].to_numpy()
+    items = blocks["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    values = np.full((len(starts), BLOCK_DAYS, position.max() + 1), np.nan)
+    values[block, :, position] = items.reshape(-1, BLOCK_DAYS)
+    is_present = np.isfinite(values[:, :, 0])
+    return (starts[:, None] + np.arange(BLOCK_DAYS))[is_present], values[is_present]

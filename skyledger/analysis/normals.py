@@ -14,7 +14,7 @@ from skyledger.functions.numeric import finite
 from skyledger.operators.frames import union_all
 from skyledger.operators.skew import HotKeys, as_lookup, broadcast_if_small
 from skyledger.schemas import STATION, STATION_DAY, TEMP_MEAN
-from skyledger.storage import materialize
+from skyledger.storage import materialize, materialize_counted
 
 _GROUP = ["station_id", "month"]
 _FIGURES = ["value_count", "kept_count", "rounds", "mean_temperature", "standard_deviation"]
@@ -100,7 +100,7 @@ def _clip_in_passes(counts: DataFrame) -> DataFrame:
     settled = []
     for rounds in count():
         mean = (F.sum(F.col("value") * weight) / F.sum(weight)).alias("mean_temperature")
-        figures = materialize(
+        figures, group_count = materialize_counted(
             counts.join(as_lookup(counts.groupBy(*_GROUP).agg(mean)), _GROUP)
             .groupBy(*_GROUP, "mean_temperature")
             .agg(
@@ -115,8 +115,6 @@ def _clip_in_passes(counts: DataFrame) -> DataFrame:
         unsettled = figures.where(~is_settled)
         if unsettled.isEmpty():
             break
-        kept = counts.join(broadcast_if_small(unsettled), _GROUP).where(
-            _is_kept(distance, deviation)
-        )
-        counts = materialize(kept.select(*counts.columns))
+        judged = counts.join(broadcast_if_small(unsettled, group_count), _GROUP)
+        counts = materialize(judged.where(_is_kept(distance, deviation)).select(*counts.columns))
     return union_all(settled).join(sizes, _GROUP).select(*_GROUP, *_FIGURES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.station_days import timeline
+from skyledger.operators.station_days import timeline, total_over_days
 from skyledger.schemas import STATION, STATION_DAY
 
 
@@ -38,11 +38,15 @@ def fill_short_gaps(days: DataFrame, longest_gap: int = 7) -> DataFrame:
 
 def trailing_weather(days: DataFrame, length: int = 30) -> DataFrame:
     """Give each day the mean `temperature` and total `rain` of its last `length` calendar days."""
-    period = timeline().rangeBetween(1 - length, 0)
-    return days.select(
+    totals = {
+        f"{name}_{figure}": total_over_days(aggregate(name), 1 - length, 0)
+        for name in ("temperature", "rain")
+        for figure, aggregate in (("days", F.count), ("total", F.sum))
+    }
+    return days.withColumns(totals).select(
         *STATION_DAY,
-        F.count("temperature").over(period).cast("int").alias("temperature_days"),
-        F.avg("temperature").over(period).alias("mean_temperature"),
-        F.count("rain").over(period).cast("int").alias("rain_days"),
-        F.sum("rain").over(period).alias("rain_total"),
+        F.col("temperature_days").cast("int"),
+        F.try_divide("temperature_total", "temperature_days").alias("mean_temperature"),
+        F.col("rain_days").cast("int"),
+        F.when(F.col("rain_days") > 0, F.col("rain_total")).alias("rain_total"),
     )

@@ -8,28 +8,34 @@ from skyledger.functions.weather import finite_measures
 from skyledger.schemas import MEASURES, STATION_DAY
 
 _PERCENTS = (5, 25, 50, 75, 95)
+# A KLL sketch of this size errs by at most 0.04% in rank, with 99% confidence.
+_SKETCH_SIZE = 8192
+_MERGE_LANES = 256
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
 
-def seasonal_distribution(raw: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Estimate five percentiles of each measure by season, to within 1 / `accuracy` in rank."""
-    levels = [percent / 100 for percent in _PERCENTS]
-    per_measure = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, levels, accuracy).alias("estimates"),
-        )
-        for measure in MEASURES
-    ]
-    estimates = (F.col("estimates")[i].alias(f"p{p:02d}") for i, p in enumerate(_PERCENTS))
+def seasonal_distribution(raw: DataFrame) -> DataFrame:
+    """Estimate five percentiles of each measure by season, to within 0.1% in rank.
+
+    With only four seasons, four tasks would have to merge the sketches of every split. They are
+    merged in two steps instead.
+    """
+    lane = F.spark_partition_id() % _MERGE_LANES
+    sketch = F.col("sketch")
+    estimates = (
+        F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)).alias(f"p{percent:02d}")
+        for percent in _PERCENTS
+    )
     return (
         raw.where(F.col("date").isNotNull())
-        .withColumns(finite_measures())
-        .groupBy(season().alias("season"))
-        .agg(F.array(*per_measure).alias("measures"))
-        .select("season", F.inline("measures"))
+        .withColumns(finite_measures() | {"season": season(), "lane": lane})
+        .groupBy("season", "lane")
+        .agg(*(F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in MEASURES))
+        .unpivot("season", MEASURES, "measure", "sketch")
+        .groupBy("season", "measure")
+        .agg(F.kll_merge_agg_double(sketch, _SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double(sketch))
         .where(F.col("value_count") > 0)
         .select("season", "measure", "value_count", *estimates)
     )

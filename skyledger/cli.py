@@ -134,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(run=run)
         return added
 

@@ -47,3 +47,8 @@ def array_median(values: Column) -> Column:
     """The median of an ascending array without nulls; null if the array is empty."""
     size = F.size(values)
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles without nulls."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -3,13 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def parse_iso_date(text: Column) -> Column:
     """The date that `text` spells as yyyy-MM-dd, or null if it spells no real date that way."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
+
+
+def are_iso_dates(texts: Column, dates: Column) -> Column:
+    """Whether every item of `texts` is null or a real yyyy-MM-dd date, given their lenient cast.
+
+    Matching the whole array at once is several times faster than `parse_iso_date` on each item.
+    """
+    well_spelled = F.array_join(texts, ",").rlike(rf"\A(?:{_ISO_DATE}(?:,|\z))*+\z")
+    return well_spelled & (F.size(F.array_compact(dates)) == F.size(F.array_compact(texts)))
 
 
 def parse_decimal(text: Column) -> Column:

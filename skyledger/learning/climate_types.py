@@ -1,22 +1,24 @@
 """Grouping stations by their yearly course of temperature and rain, with k-means."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import vector_length
+from skyledger.functions.numeric import array_sum
 from skyledger.operators.frames import cached, run_together
 from skyledger.schemas import STATION
 from skyledger.storage import materialize
 
-_FEATURES = {
-    f"{name}_{month}": (name, month) for name in ("temperature", "rain") for month in range(1, 13)
-}
+_MONTHS = 12
+_PROFILE_LENGTH = 2 * _MONTHS
 # Means of equal series can differ in their last digits. Such differences are not a spread.
 _SIGNIFICANT_DECIMALS = 9
+# How many passes look for starting centres, in the first attempt and in any later ones.
+_START_STEPS = (3, 8, 20)
 
 
 def climate_clusters(days: DataFrame, count: int = 8, restarts: int = 4) -> DataFrame:
@@ -26,59 +28,78 @@ def climate_clusters(days: DataFrame, count: int = 8, restarts: int = 4) -> Data
     standardised profile to the cluster's mean. The best of `restarts` runs is kept. With at most
     `count` different profiles, each is a cluster.
     """
-    rounded = F.array(*(F.round(name, _SIGNIFICANT_DECIMALS) for name in _FEATURES))
-    profiles = _standardise(materialize(_profiles(days))).withColumn("profile", rounded)
-    different = [row.profile for row in profiles.select("profile").distinct().take(count + 1)]
+    rounded = F.transform("profile", lambda value: F.round(value, _SIGNIFICANT_DECIMALS))
+    profiles = _standardise(materialize(_profiles(days))).withColumn("rounded", rounded)
+    different = [row.rounded for row in profiles.select("rounded").distinct().take(count + 1)]
     if len(different) <= count:
         known = F.lit(different).cast("array<array<double>>")
-        assigned = profiles.withColumn("prediction", F.array_position(known, F.col("profile")))
+        assigned = profiles.withColumn("prediction", F.array_position(known, F.col("rounded")))
     else:
-        vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        vectors = profiles.withColumn("features", array_to_vector(F.col("rounded")))
         assigned = _best_model(vectors, count, restarts).transform(vectors)
 
     # There are at most `count` centres, which bounds the broadcast.
     centres = assigned.groupBy("prediction").agg(
-        F.min("station_id").alias("cluster_id"),
-        *(F.avg(name).alias(f"centre_{name}") for name in _FEATURES),
+        F.min("station_id").alias("cluster_id"), _per_item("avg").alias("centre")
     )
-    distance = vector_length(F.col(name) - F.col(f"centre_{name}") for name in _FEATURES)
+    squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
     return assigned.join(F.broadcast(centres), "prediction").select(
-        "station_id", "cluster_id", distance.alias("distance")
+        "station_id", "cluster_id", F.sqrt(array_sum(squares)).alias("distance")
     )
 
 
+def _per_item(aggregate: str) -> Column:
+    """Apply an aggregate function to each of the profile's items."""
+    return F.array(*(F.expr(f"{aggregate}(profile[{item}])") for item in range(_PROFILE_LENGTH)))
+
+
 def _profiles(days: DataFrame) -> DataFrame:
-    means = (
-        F.avg(F.when(F.col("month") == month, F.col(name))).alias(feature)
-        for feature, (name, month) in _FEATURES.items()
+    """Return each station's `profile`: mean temperature and mean rain, month after month."""
+    month = F.struct("month", F.array("temperature", "rain").alias("means"))
+    return (
+        days.groupBy(*STATION, F.month("date").alias("month"))
+        .agg(F.avg("temperature").alias("temperature"), F.avg("rain").alias("rain"))
+        .dropna()
+        .groupBy(*STATION)
+        .agg(F.flatten(F.sort_array(F.collect_list(month))["means"]).alias("profile"))
+        .where(F.size("profile") == _PROFILE_LENGTH)
+        # The profiles are far smaller than the days, and k-means reads every partition many times.
+        .hint("rebalance")
     )
-    return days.withColumn("month", F.month("date")).groupBy(*STATION).agg(*means).dropna()
 
 
 def _standardise(profiles: DataFrame) -> DataFrame:
-    means, deviations = profiles.agg(
-        F.array(*map(F.avg, _FEATURES)), F.array(*map(F.stddev_pop, _FEATURES))
-    ).first()
+    means, deviations = profiles.agg(_per_item("avg"), _per_item("stddev_pop")).first()
+
+    def standardised(value: Column, item: Column) -> Column:
+        mean, deviation = (F.lit(each).cast("array<double>")[item] for each in (means, deviations))
+        varies = deviation > 10**-_SIGNIFICANT_DECIMALS
+        return F.when(varies, (value - mean) / deviation).otherwise(0.0)
+
+    return profiles.withColumn("profile", F.transform("profile", standardised))
 
-    def standardised(name: str, mean: float | None, deviation: float | None) -> Column:
-        varies = deviation is not None and round(deviation, _SIGNIFICANT_DECIMALS) > 0
-        return ((F.col(name) - mean) / deviation if varies else F.lit(0.0)).alias(name)
 
-    return profiles.select(*STATION, *map(standardised, _FEATURES, means, deviations))
+class _Run(NamedTuple):
+    """One fitted model. Runs compare by their number of empty clusters, then by their cost."""
+
+    empty_clusters: int
+    cost: float
+    seed: int
+    model: KMeansModel
 
 
 def _best_model(vectors: DataFrame, count: int, restarts: int) -> KMeansModel:
-    """Fit several models side by side; prefer no empty cluster, then the lowest cost."""
+    """Fit several models side by side, and more with wider starts while a cluster stays empty."""
+
+    def fit(features: DataFrame, seed: int, steps: int) -> _Run:
+        model = KMeans(k=count, seed=seed, initSteps=steps, maxIter=100).fit(features)
+        empty = count - sum(size > 0 for size in model.summary.clusterSizes)
+        return _Run(empty, model.summary.trainingCost, seed, model)
+
     with cached(vectors.select("features")) as features:
-        models = run_together(
-            vectors.sparkSession,
-            [
-                partial(KMeans(k=count, seed=seed, initSteps=3, maxIter=100).fit, features)
-                for seed in range(restarts)
-            ],
-        )
-
-    def merit(model: KMeansModel) -> tuple[int, float]:
-        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
-
-    return max(models, key=merit)
+        for steps in _START_STEPS:
+            fits = [partial(fit, features, seed, steps) for seed in range(restarts)]
+            best = min(run_together(vectors.sparkSession, fits))
+            if not best.empty_clusters:
+                break
+    return best.model

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analysis.climate import monthly_temperatures
+from skyledger.functions.numeric import array_sum
 from skyledger.schemas import STATION
 from skyledger.storage import materialize
 
@@ -84,5 +85,4 @@ def _signed(pattern: np.ndarray) -> np.ndarray:
 
 
 def _dot(row: Column, pattern: np.ndarray) -> Column:
-    products = F.zip_with(row, F.lit(pattern.tolist()), lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return array_sum(F.zip_with(row, F.lit(pattern.tolist()), lambda a, b: a * b))

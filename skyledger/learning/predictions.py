@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.learning.regression import LinearModel, fit_least_squares
-from skyledger.operators.station_days import timeline
+from skyledger.operators.station_days import timeline, total_over_days
 from skyledger.schemas import STATION_DAY
 from skyledger.storage import materialize
 
@@ -55,7 +55,7 @@ def forecast_temperature(days: DataFrame, cutoff: date) -> Scored:
     """Forecast a day's `temperature` from the day before and the means of recent days."""
     observed, previous = F.col("temperature"), F.col("previous")
     features = {
-        "previous": _mean_of_last(observed, 1),
+        "previous": _day_before(observed),
         "last_3_days": _mean_of_last(observed, 3),
         "last_30_days": _mean_of_last(observed, 30),
     }
@@ -79,7 +79,7 @@ def forecast_rain(days: DataFrame, cutoff: date) -> Scored:
     rained = F.col("rain") > 0
     outcome = rained.cast("double")
     features = {
-        "previous": _mean_of_last(outcome, 1),
+        "previous": _day_before(outcome),
         "last_30_days": _mean_of_last(outcome, 30),
         "all_days": F.avg(outcome).over(timeline().rowsBetween(Window.unboundedPreceding, -1)),
     }
@@ -97,9 +97,15 @@ def _before(cutoff: date) -> Column:
     return F.col("date") < F.lit(cutoff)
 
 
+def _day_before(value: Column) -> Column:
+    follows_directly = F.datediff("date", F.lag("date").over(timeline())) == 1
+    return F.when(follows_directly, F.lag(value).over(timeline()))
+
+
 def _mean_of_last(value: Column, days: int) -> Column:
     """The mean over the given number of calendar days before each day, without that day."""
-    return F.avg(value).over(timeline().rangeBetween(-days, -1))
+    total, count = (total_over_days(figure(value), -days, -1) for figure in (F.sum, F.count))
+    return F.try_divide(total, count)
 
 
 def _score(

@@ -8,10 +8,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import DAYS_PER_YEAR
 from skyledger.schemas import STATION
 
 _EPOCH = date(2020, 1, 1)
-_DAYS_PER_YEAR = 365.25
 _BITS_OF_PRECISION = 52
 
 
@@ -20,7 +20,7 @@ def temperature_trends(days: DataFrame, min_days: int = 730) -> DataFrame:
 
     Returns the `level` on 2020-01-01, the `trend_per_decade`, the wave's `amplitude` and `rmse`.
     """
-    years = F.datediff("date", F.lit(_EPOCH)) / _DAYS_PER_YEAR
+    years = F.datediff("date", F.lit(_EPOCH)) / DAYS_PER_YEAR
     terms = {"t": years, "cos": F.cos(math.tau * years), "sin": F.sin(math.tau * years)}
     variables = [*terms, "temperature"]
     moments = (

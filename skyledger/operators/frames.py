@@ -68,6 +68,9 @@ def sort_summary(summary: DataFrame, *order: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the several actions of a block. Lost partitions are simply recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -1,4 +1,8 @@
-"""Lining a station's daily values up with those of its neighbours."""
+"""Lining a station's daily values up with those of its neighbours.
+
+Series are joined in blocks of 32 days. That shuffles little more than the values themselves, and
+it spreads a station that is the neighbour of very many over all of its blocks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,47 +10,46 @@ from pyspark.sql import functions as F
 from skyledger.schemas import STATION
 from skyledger.storage import materialize
 
-_BLOCK_DAYS = 32
-
+BLOCK_DAYS = 32
 
-def beside_neighbours(days: DataFrame, neighbours: DataFrame, value: str) -> DataFrame:
-    """Give each station-day `neighbour_values`, the same day's `value` at each neighbour.
 
-    `days` has one non-null value per station-day, and `neighbours` is the result of
-    `proximity.nearest_neighbours`. Item i of the array belongs to the neighbour at position i + 1
-    and is null if that neighbour, or its value, is missing.
+def to_blocks(days: DataFrame, value: str) -> DataFrame:
+    """Store one non-null `value` per station-day as blocks, each with its `day_count`.
 
-    Series are joined in blocks of 32 days. That shuffles little more than the values themselves,
-    and spreads a station that is the neighbour of very many over all of its blocks.
+    `block` is the number of a block's first day since 1970, and the array `values` has one item
+    per day from there, null where the station has none.
     """
     day = F.unix_date("date")
-    offset = F.pmod(day, F.lit(_BLOCK_DAYS))
-    slots = (F.max(F.when(F.col("offset") == slot, F.col(value))) for slot in range(_BLOCK_DAYS))
-    blocks = materialize(
-        days.select(*STATION, value, (day - offset).alias("block"), offset.alias("offset"))
-        .groupBy(*STATION, "block")
-        .agg(F.array(*slots).alias("own"))
+    offset = F.pmod(day, F.lit(BLOCK_DAYS))
+    by_offset = F.map_from_entries(F.collect_list(F.struct(offset, value)))
+    slots = (F.col("by_offset")[slot] for slot in range(BLOCK_DAYS))
+    return materialize(
+        days.groupBy(*STATION, (day - offset).alias("block"))
+        .agg(by_offset.alias("by_offset"), F.count("*").alias("day_count"))
+        .select(*STATION, "block", "day_count", F.array(*slots).alias("values"))
     )
 
-    theirs = blocks.toDF("neighbour_id", "block", "values")
-    gathered = (
-        blocks.select(*STATION, "block")
-        .join(neighbours, "station_id")
-        .join(theirs, ["neighbour_id", "block"])
-        .groupBy(*STATION, "block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "values"))).alias("around"))
-    )
 
-    most = neighbours.agg(F.max("position")).first()[0] or 1
-    same_day = (F.get(F.col("around")[position], "offset") for position in range(1, most + 1))
+def from_blocks(blocks: DataFrame, value: str) -> DataFrame:
+    """Give each day of a block that has a `value` its own row, with its `date` and `offset`."""
     return (
-        blocks.join(gathered, [*STATION, "block"], "left")
-        .select("*", F.posexplode("own").alias("offset", value))
+        blocks.select("*", F.posexplode("values").alias("offset", value))
         .where(F.isnotnull(value))
-        .select(
-            *STATION,
-            F.date_from_unix_date(F.col("block") + F.col("offset")).alias("date"),
-            value,
-            F.array(*same_day).alias("neighbour_values"),
-        )
+        .withColumn("date", F.date_from_unix_date(F.col("block") + F.col("offset")))
+    )
+
+
+def line_up(blocks: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Return, under each station's id, its own blocks and its neighbours' blocks of the same days.
+
+    `neighbours` is the result of `proximity.nearest_neighbours`. `position` is 0 for a station's
+    own `values`, and otherwise the position of the neighbour that they are from.
+    """
+    theirs = blocks.select(F.col("station_id").alias("neighbour_id"), "block", "values")
+    borrowed = (
+        blocks.select(*STATION, "block")
+        .join(neighbours, "station_id")
+        .join(theirs, ["neighbour_id", "block"])
     )
+    columns = [*STATION, "block", "position", "values"]
+    return blocks.withColumn("position", F.lit(0)).select(columns).union(borrowed.select(columns))

@@ -24,7 +24,7 @@ from skyledger.functions.geo import (
 )
 from skyledger.operators.frames import first_per_group
 from skyledger.operators.skew import as_lookup, broadcast_if_small
-from skyledger.storage import materialize
+from skyledger.storage import materialize, materialize_counted
 
 _OFFERED_PER_CELL = 32
 _REFINEMENT = 4
@@ -112,24 +112,25 @@ class _Search:
         best = None
         while True:
             # One more than a cell offers is kept, as the sign that the cell has stations left.
-            lowest = first_per_group(points, ["cell"], ["station_id"], _OFFERED_PER_CELL + 1)
-            lowest = materialize(lowest)
+            lowest, size = materialize_counted(
+                first_per_group(points, ["cell"], ["station_id"], _OFFERED_PER_CELL + 1)
+            )
             is_offered = F.col("position") <= _OFFERED_PER_CELL
-            offers = probes.join(broadcast_if_small(lowest).where(is_offered), "cell")
-            best = self._improve(best, offers)
+            offered = broadcast_if_small(lowest.where(is_offered), size)
+            best = self._improve(best, probes.join(offered, "cell"))
 
             crowded = lowest.where(~is_offered).select("cell", F.col("station_id").alias("next_id"))
             if crowded.isEmpty():
                 return best
             side = max(side / _REFINEMENT, _FINEST_SIDE_M)
             points = materialize(
-                points.join(broadcast_if_small(crowded), "cell")
+                points.join(broadcast_if_small(crowded, size // _OFFERED_PER_CELL), "cell")
                 .where(F.col("station_id") >= F.col("next_id"))
                 .select("station_id", *AXES, F.col("cell").alias("parent"))
                 .withColumn("cell", _cell(side))
             )
-            probes = materialize(self._follow(probes, points, best))
-            if probes.isEmpty():
+            probes, probes_left = materialize_counted(self._follow(probes, points, best))
+            if not probes_left:
                 return best
 
     def _distance(self, offsets: Sequence[Column]) -> Column:

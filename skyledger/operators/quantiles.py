@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numeric import quoted
 from skyledger.operators.ordering import SlicedGroups
-from skyledger.operators.skew import as_lookup, join_groups
+from skyledger.operators.skew import HotKeys, as_lookup, join_groups
 from skyledger.storage import materialize
 
 
@@ -26,6 +26,7 @@ class Quantiles:
         accuracy: int | None = None,
     ):
         self._keys = list(keys)
+        self._series = [*keys, "_output"]
         self._levels = list(levels)
         self._accuracy = accuracy
         self._outputs = {column: f"_quantiles_{place}" for place, column in enumerate(columns)}
@@ -65,29 +66,42 @@ class Quantiles:
         )
 
     def _counted(self, rows: DataFrame) -> DataFrame:
-        """Count each distinct value, add the counts up in sorted order and read off the ranks."""
-        series = [*self._keys, "_output"]
+        """Reduce each group to counts of its distinct values, and take the quantiles from those.
+
+        Readings with one decimal leave a few thousand counts. Only a group with too many distinct
+        values for one task has to be ranked across the cluster.
+        """
         columns = [F.col(quoted(column)).alias(name) for column, name in self._outputs.items()]
-        counts = (
+        counts = materialize(
             rows.unpivot(self._keys, columns, "_output", "_value")
             .where(F.col("_value").isNotNull())
-            .groupBy(*series, "_value")
+            .groupBy(*self._series, "_value")
             .agg(F.count("*").alias("_copies"))
         )
-        by_value = SlicedGroups(series, ["_value"])
-        counts = by_value.cut(counts)
-        sizes = as_lookup(counts.groupBy(*series).agg(F.sum("_copies").alias("_size")))
-        ranked = by_value.running_total(
-            join_groups(counts, sizes, series, "inner"), "_rank", F.col("_copies")
-        )
         return (
-            ranked.groupBy(*series, "_size")
-            .agg(F.array(*map(_interpolated, self._levels)).alias("_quantiles"))
+            HotKeys.find(counts, self._series)
+            .route(counts, ordinary=self._from_few_counts, hot=self._from_many_counts)
             .groupBy(*self._keys)
             .pivot("_output", list(self._outputs.values()))
             .agg(F.first("_quantiles"))
         )
 
+    def _from_few_counts(self, counts: DataFrame) -> DataFrame:
+        quantiles = F.percentile("_value", self._levels, F.col("_copies"))
+        return counts.groupBy(*self._series).agg(quantiles.alias("_quantiles"))
+
+    def _from_many_counts(self, counts: DataFrame) -> DataFrame:
+        by_value = SlicedGroups(self._series, ["_value"])
+        counts = by_value.cut(counts)
+        sizes = as_lookup(counts.groupBy(*self._series).agg(F.sum("_copies").alias("_size")))
+        sized = join_groups(counts, sizes, self._series, "inner")
+        return (
+            by_value.running_total(sized, "_rank", F.col("_copies"))
+            .groupBy(*self._series, "_size")
+            .agg(F.array(*map(_interpolated, self._levels)).alias("_quantiles"))
+            .drop("_size")
+        )
+
 
 def _interpolated(level: float) -> Column:
     """Aggregate ranked values into one quantile, with the arithmetic of Spark's `percentile`."""

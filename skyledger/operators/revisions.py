@@ -32,11 +32,6 @@ def newest_per_day(revised_days: DataFrame) -> DataFrame:
     return first_per_group(revised_days, STATION_DAY, newest_first, 1).drop("position")
 
 
-def keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge two sets of revised days, so that an older revision never replaces a newer one."""
-    return newest_per_day(stored.unionByName(changes))
-
-
 def versions(revisions: DataFrame) -> DataFrame:
     """Return each distinct state that a station-day went through, with its period of validity.
 

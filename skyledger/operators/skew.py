@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import literal_table
-from skyledger.storage import materialize
+from skyledger.storage import materialize, materialize_counted
 
 HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
-_DEFAULTS = {HOT_KEY_ROWS_SETTING: 200_000, BROADCAST_ROWS_SETTING: 100_000}
+_DEFAULTS = {HOT_KEY_ROWS_SETTING: 200_000, BROADCAST_ROWS_SETTING: 500_000}
 
 # Key sizes are estimated from as many rows as leave this many of a key at the limit: to within 3%.
 _ROWS_SEEN_AT_LIMIT = 1000
@@ -29,10 +29,9 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows; broadcast it up to `spark.skyledger.broadcastRows`."""
-    fits = stored.count() <= _setting(stored, BROADCAST_ROWS_SETTING)
-    return F.broadcast(stored) if fits else stored
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast narrow rows if their number is within `spark.skyledger.broadcastRows`."""
+    return F.broadcast(rows) if row_count <= _setting(rows, BROADCAST_ROWS_SETTING) else rows
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     execution needs in order to split the join's hot partitions: it cannot do so when one side comes
     straight from an aggregation on the join keys.
     """
-    return broadcast_if_small(materialize(rows))
+    return broadcast_if_small(*materialize_counted(rows))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

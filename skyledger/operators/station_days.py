@@ -87,6 +87,19 @@ def timeline() -> WindowSpec:
     return Window.partitionBy(*STATION).orderBy(F.unix_date("date"))
 
 
+def total_over_days(total: Column, first: int, last: int) -> Column:
+    """Take a sum or count over the calendar days from `first` to `last` days after each day.
+
+    It is the difference of two running totals. Spark would add a sliding window up anew for every
+    row, at a cost that grows with the window's length.
+    """
+
+    def up_to(offset: int) -> Column:
+        return F.zeroifnull(total.over(timeline().rangeBetween(Window.unboundedPreceding, offset)))
+
+    return up_to(last) - up_to(first - 1)
+
+
 def consecutive_runs(days: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Collapse each unbroken run of dates into `first_day`, `last_day`, `day_count` and `figures`.
 

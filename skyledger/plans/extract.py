@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import cached, use_all_cores
+from skyledger.operators.frames import cached
 from skyledger.plans.workspace import Workspace
 from skyledger.schemas import RAW_DAYS
 from skyledger.sinks.files import write_csv, write_parquet
@@ -49,7 +49,8 @@ class Extraction:
     def run(self, workspace: Workspace, run_date: date) -> ExtractReport:
         """Replace the raw CSV by each station's newest valid answer, and list who had none."""
         requests = archive_requests(self.stations, run_date, self.source.base_url)
-        responses = use_all_cores(self.source.fetch(requests))
+        # Parsing costs far more than this shuffle, which spreads a station with very many calls.
+        responses = self.source.fetch(requests).repartition("response_id")
         with cached(best_answers(validate_responses(responses))) as answers:
             failed = write_parquet(_failures(requests, answers), workspace.folder(FAILED_STATIONS))
             if self.max_failed_stations is not None and failed > self.max_failed_stations:

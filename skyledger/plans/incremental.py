@@ -7,19 +7,13 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from skyledger import storage
 from skyledger.functions.calendar import year_and_month
 from skyledger.functions.weather import finite_measures
-from skyledger.operators.frames import cached, use_all_cores
+from skyledger.operators.frames import cached
 from skyledger.operators.models import monthly_mart
-from skyledger.operators.revisions import REVISED_DAYS, dated_revisions, keep_newest, newest_per_day
-from skyledger.operators.skew import as_lookup, broadcast_if_small
-from skyledger.schemas import (
-    MONTHLY_SUMMARY,
-    RAW_DAYS,
-    REVISIONS,
-    STATION,
-    STATION_DAY,
-    STATION_MONTH,
-)
-from skyledger.sinks.partitioned import BY_YEAR, PartitionedTable, by_month_of, by_station
+from skyledger.operators.revisions import dated_revisions, newest_per_day
+from skyledger.operators.skew import as_lookup
+from skyledger.schemas import MONTHLY_SUMMARY, RAW_DAYS, REVISIONS, STATION, STATION_MONTH
+from skyledger.sinks.partitioned import BY_YEAR, PartitionedTable, by_station
+from skyledger.sinks.revisable import RevisableDays
 from skyledger.sources.documents import best_answers, unpack_days, validate_responses
 
 
@@ -27,58 +21,23 @@ def _with_flag(schema: StructType, name: str) -> StructType:
     return StructType([*schema, StructField(name, BooleanType())])
 
 
-class RevisableDays:
-    """A daily table in which each station-day's newest revision replaces all of its other rows.
-
-    Nearly every batch corrects some days from years ago, so rewriting the history for each batch
-    would cost as much as reloading it. `apply` therefore only adds a batch to the pending changes,
-    which `read` takes into account at once, and `compact` folds them into the months they touch.
-    """
+class RevisionMerge:
+    """Merges batches of revisions into the table `days`, and quarantines those without a date."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.days = RevisableDays(spark, f"{folder}/days")
         self._spark = spark
-        self._history = PartitionedTable(
-            spark, f"{folder}/history", REVISED_DAYS, by_month_of("date")
-        )
-        self._pending = storage.make_folder(spark, f"{folder}/pending")
         self._quarantine = storage.make_folder(spark, f"{folder}/quarantine")
 
-    def create(self, raw: DataFrame) -> None:
-        """Write the starting table, whose rows have no `revision_id`."""
-        unrevised = {
-            name: F.lit(None).cast(REVISIONS[name].dataType) for name in ("revision_id", "issued_at")
-        }
-        self._history.overwrite(raw.withColumns(finite_measures() | unrevised))
-
     def apply(self, revisions: DataFrame) -> None:
-        """Merge a batch, quarantining its undated revisions. A batch that fails adds nothing."""
-        newest_per_day(dated_revisions(revisions)).write.parquet(self._pending, mode="append")
+        """Merge one batch."""
+        self.days.upsert(revisions)
         revisions.where(F.isnull("date")).write.parquet(self._quarantine, mode="append")
 
-    def read(self) -> DataFrame:
-        """Read the table with every applied batch in effect."""
-        return self._combine(self._history.read(), self._changes())
-
     def read_quarantine(self) -> DataFrame:
         """Read each revision that could not be applied, once."""
         return self._spark.read.schema(REVISIONS).parquet(self._quarantine).distinct()
 
-    def compact(self) -> None:
-        """Fold the pending changes into the history. A stop half-way changes no read."""
-        changes = self._changes()
-        self._history.merge(changes, self._combine)
-        changes.limit(0).write.parquet(self._pending, mode="overwrite")
-
-    def _changes(self) -> DataFrame:
-        pending = self._spark.read.schema(REVISED_DAYS).parquet(self._pending)
-        return storage.materialize(newest_per_day(pending))
-
-    @staticmethod
-    def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        day, changed = list(STATION_DAY), broadcast_if_small(changes.select(*STATION_DAY))
-        rivals = stored.where(F.isnotnull("revision_id")).join(changed, day, "left_semi")
-        return stored.join(changed, day, "left_anti").unionByName(keep_newest(rivals, changes))
-
 
 class IncrementalMart:
     """A stored monthly mart in which `refreshed` marks the station-months that were revised."""
@@ -132,7 +91,7 @@ class StationHistories:
 
     def reload(self, responses: DataFrame) -> None:
         """Replace each station by its newest valid response, unless that holds no days."""
-        answers = best_answers(validate_responses(use_all_cores(responses)))
+        answers = best_answers(validate_responses(responses))
         with cached(answers.where(F.array_size("days") > 0)) as refetched:
             stored = self._table.read(self._table.partitions_of(refetched))
             kept = stored.join(as_lookup(refetched.select(*STATION)), "station_id", "left_anti")

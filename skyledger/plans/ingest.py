@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.enrichment import convert_sunshine
-from skyledger.operators.frames import cached, run_together, use_all_cores
+from skyledger.operators.frames import cached, run_together
+from skyledger.operators.skew import as_lookup
 from skyledger.quality.screening import with_reasons
 from skyledger.sinks.warehouse import Warehouse
-from skyledger.sources.csv_files import unpack_lines, validate_files
+from skyledger.sources.csv_files import accepted_days, file_verdicts, parse_lines
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +29,12 @@ def admitted_days(files: DataFrame, warehouse: Warehouse) -> Iterator[DataFrame]
 
     The files are parsed once and cached until the block ends.
     """
-    with cached(validate_files(use_all_cores(files))) as validated:
-        rejected = validated.where(F.col("verdict") != "ok").select(
-            "station_id", F.col("verdict").alias("reason"), F.col("rejected").alias("content")
-        )
+    with cached(parse_lines(files)) as lines:
+        verdicts = file_verdicts(lines).select("station_id", F.col("verdict").alias("reason"))
+        faults = as_lookup(verdicts.where(F.col("reason") != "ok"))
+        rejected = faults.join(files.select("station_id", "content"), "station_id")
         log.info("quarantined %d files", warehouse.publish_table(QUARANTINED_FILES, rejected))
-        yield unpack_lines(validated)
+        yield accepted_days(lines, warehouse.read(QUARANTINED_FILES))
 
 
 def ingest_files(files: DataFrame, warehouse: Warehouse) -> int:

@@ -11,11 +11,10 @@ from skyledger.operators.frames import cached, run_together, union_all
 from skyledger.operators.skew import HotKeys
 from skyledger.plans.transform import read_processed
 from skyledger.plans.workspace import Workspace
-from skyledger.schemas import RAIN, STATION, STATION_DAY, TEMP_MEAN
+from skyledger.schemas import STATION
 from skyledger.sinks.files import write_parquet
 
 CHARTS = "charts"
-_CHARTED_COLUMNS = (*STATION_DAY, "year", "month", "season", "rain_category", TEMP_MEAN, RAIN)
 
 # For each series of the overview: its chart table, and that table's label and value columns.
 _OVERVIEW = {
@@ -34,16 +33,15 @@ def write_chart_tables(workspace: Workspace) -> dict[str, DataFrame]:
     Within each file, a station's rows are in the order in which they are drawn.
     """
     processed = read_processed(workspace)
-    with cached(processed.daily.select(*_CHARTED_COLUMNS)) as days:
-        hot_keys = HotKeys.find(days, STATION)
-        boxed = charts.with_season_quartiles(days, hot_keys=hot_keys)
+    hot_keys = HotKeys.find(processed.daily, STATION)
+    with cached(charts.with_season_quartiles(processed.daily, hot_keys=hot_keys)) as days:
         tables = {
             "daily_series": (charts.temperature_series(days, hot_keys=hot_keys), "position"),
             "months": (charts.climatology(days), "month"),
             "years": (charts.rainfall_by_year(days), "year"),
             "rain_classes": (charts.rain_class_counts(days), "position"),
-            "season_boxes": (charts.season_boxes(boxed), "season_order"),
-            "season_outliers": (charts.season_outliers(boxed), "date"),
+            "season_boxes": (charts.season_boxes(days), "season_order"),
+            "season_outliers": (charts.season_outliers(days), "date"),
             "latest_months": (charts.latest_months(processed.monthly), "position"),
             "seasons": (processed.seasonal, "season"),
         }

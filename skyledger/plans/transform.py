@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from skyledger.functions.weather import finite_measures
 from skyledger.operators.cleaning import clean
 from skyledger.operators.enrichment import enrich
 from skyledger.operators.frames import cached, run_together, sort_summary
@@ -25,7 +26,7 @@ from skyledger.schemas import (
     STATION_MONTH,
 )
 from skyledger.sinks.files import write_csv
-from skyledger.sinks.warehouse import Warehouse
+from skyledger.sinks.warehouse import LoadTarget, Warehouse
 from skyledger.sources.tables import read_csv
 
 log = logging.getLogger(__name__)
@@ -98,18 +99,26 @@ def create_tables(warehouse: Warehouse) -> None:
         warehouse.create_table(table, StructType(fields))
 
 
-def load_tables(processed: Processed, warehouse: Warehouse) -> dict[str, int]:
+def load_daily(days: DataFrame, warehouse: LoadTarget) -> int:
+    """Replace the rows of the daily table, which holds dates as text and only finite measures."""
+    as_text = {"date": F.col("date").cast("string")}
+    return warehouse.load(DAILY_TABLE, days.withColumns(finite_measures() | as_text))
+
+
+def load_tables(processed: Processed, warehouse: LoadTarget) -> dict[str, int]:
     """Replace the rows of the daily, monthly and seasonal tables, in that order.
 
     Returns the rows loaded per table. A failed load is raised; that table and the later ones keep
     their old rows.
     """
-    daily = processed.daily.withColumn("date", F.col("date").cast("string"))
-    outputs = processed._replace(daily=daily)
-    return {table: warehouse.load(table, rows) for table, rows in zip(_TABLES, outputs)}
+    return {
+        DAILY_TABLE: load_daily(processed.daily, warehouse),
+        MONTHLY_TABLE: warehouse.load(MONTHLY_TABLE, processed.monthly),
+        SEASONAL_TABLE: warehouse.load(SEASONAL_TABLE, processed.seasonal),
+    }
 
 
-def transform_and_load(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+def transform_and_load(raw: DataFrame, warehouse: LoadTarget) -> dict[str, int]:
     """Transform raw days and load the three existing tables. Return the rows loaded per table."""
     with transformed(raw) as (processed, _):
         return load_tables(processed, warehouse)

@@ -9,7 +9,7 @@ from skyledger.functions.weather import finite_measures
 from skyledger.operators.skew import HotKeys
 from skyledger.operators.station_days import DailyValue, consecutive_runs, reduce_to_days
 from skyledger.schemas import STATION
-from skyledger.sources.archive import DEFAULT_START
+from skyledger.sources.archive import ARCHIVE_URL, DEFAULT_START, with_request_url
 
 
 def inventory(stations: DataFrame, raw: DataFrame, run_date: date) -> DataFrame:
@@ -49,16 +49,39 @@ def missing_ranges(stations: DataFrame, raw: DataFrame, run_date: date) -> DataF
         dict.fromkeys(("first_day", "last_day"), F.lit(run_date))
     )
     after_previous = F.lag("last_day").over(Window.partitionBy(*STATION).orderBy("first_day")) + 1
+    first_expected = F.coalesce("start_date", F.lit(DEFAULT_START))
     gaps = (
         covered.unionByName(today)
         .join(stations.select(*STATION, "start_date"), "station_id")
         .select(
             *STATION,
-            F.greatest(after_previous, F.coalesce("start_date", F.lit(DEFAULT_START))).alias(
-                "gap_start"
-            ),
+            F.greatest(after_previous, first_expected).alias("gap_start"),
             F.date_sub("first_day", 1).alias("gap_end"),
         )
         .withColumn("day_count", F.datediff("gap_end", "gap_start") + 1)
     )
     return gaps.where(F.col("day_count") > 0)
+
+
+def backfill_requests(
+    stations: DataFrame, gaps: DataFrame, bridge_days: int = 30, base_url: str = ARCHIVE_URL
+) -> DataFrame:
+    """Turn the result of `missing_ranges` into requests, each with its number of `missing_days`.
+
+    A call costs more than a few needless days in its answer, so gaps with at most `bridge_days`
+    between them share one request.
+    """
+    in_turn = Window.partitionBy(*STATION).orderBy("gap_start")
+    days_between = F.datediff("gap_start", F.lag("gap_end").over(in_turn)) - 1
+    ranges = (
+        gaps.withColumn("is_far", days_between > bridge_days)
+        .withColumn("request", F.count_if("is_far").over(in_turn))
+        .groupBy(*STATION, "request")
+        .agg(
+            F.min("gap_start").alias("start_date"),
+            F.max("gap_end").alias("end_date"),
+            F.sum("day_count").alias("missing_days"),
+        )
+    )
+    requests = with_request_url(ranges.join(stations.drop("start_date"), "station_id"), base_url)
+    return requests.select(*STATION, "start_date", "end_date", "missing_days", "url", "problem")

@@ -23,6 +23,8 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
 
+# The types whose values have one exact spelling, so that a list can accept them.
+_LISTABLE = (StringType, IntegralType)
 # Rules that agree in these columns are answered by the same count.
 _MEASUREMENT = ["table_name", "column_name", "check_kind", "per_station"]
 
@@ -83,7 +85,7 @@ def _validate(rules: DataFrame, tables: Tables) -> DataFrame:
     per_station = (kind == UNIQUE) & F.col("per_station").eqNullSafe(True)
 
     def fits(name: str, table: DataFrame) -> Column:
-        listable = [f.name for f in table.schema if isinstance(f.dataType, (StringType, IntegralType))]
+        listable = [field.name for field in table.schema if isinstance(field.dataType, _LISTABLE)]
         has_column = F.when(kind == ACCEPTED_VALUES, column.isin(listable)).otherwise(
             kind.isin(NOT_NULL, UNIQUE) & column.isin(table.columns)
         )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numeric import array_median, finite
 from skyledger.functions.weather import finite_measures, is_plausible
-from skyledger.operators.neighbours import beside_neighbours
+from skyledger.operators.frames import compute_once
+from skyledger.operators.neighbours import from_blocks, line_up, to_blocks
 from skyledger.operators.station_days import (
     DailyValue,
     consecutive_runs,
@@ -67,10 +68,12 @@ def stuck_runs(raw: DataFrame, min_days: int = 5) -> DataFrame:
         beside = F.lag(measure).over(timeline()), F.lead(measure).over(timeline())
         return F.when(F.col(measure).isin(*beside), F.col(measure))
 
-    # Few values equal a neighbouring one, so dropping the rest first leaves little to sort.
+    # Few values equal a neighbouring one, so dropping the rest first leaves little to sort. Unlike
+    # `unpivot`, `stack` keeps the partitioning by station.
+    named = ", ".join(f"'{measure}', {measure}" for measure in _VARYING_MEASURES)
     repeats = (
         days.withColumns({measure: if_repeated(measure) for measure in _VARYING_MEASURES})
-        .unpivot(STATION_DAY, _VARYING_MEASURES, "measure", "value")
+        .selectExpr(*STATION_DAY, f"stack({len(_VARYING_MEASURES)}, {named}) AS (measure, value)")
         .dropna(subset="value")
     )
     runs = consecutive_runs(repeats, [*STATION, "measure", "value"])
@@ -94,10 +97,21 @@ def far_from_neighbours(
         neighbours: The result of `proximity.nearest_neighbours`.
         min_neighbours: Days on which fewer neighbours have a temperature are not judged.
     """
-    around = F.sort_array(F.array_compact("neighbour_values"))
+    is_own = F.col("position") == 0
+    blocks = (
+        line_up(to_blocks(days, "temperature"), neighbours)
+        .groupBy(*STATION, "block")
+        .agg(
+            F.first(F.when(is_own, F.col("values")), ignorenulls=True).alias("values"),
+            F.collect_list(F.when(~is_own, F.col("values"))).alias("others"),
+        )
+        .where(F.size("others") >= min_neighbours)
+    )
+    same_day = F.transform("others", lambda values: values[F.col("offset")])
     compared = (
-        beside_neighbours(days, neighbours, "temperature")
-        .withColumn("around", around)
+        compute_once(
+            from_blocks(blocks, "temperature"), "around", F.sort_array(F.array_compact(same_day))
+        )
         .select(
             *STATION_DAY,
             "temperature",

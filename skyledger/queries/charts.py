@@ -105,7 +105,7 @@ _FENCED_DAYS = f"""(
 
 SEASON_TEMPERATURE_BOXPLOT_SQL = f"""
     SELECT station_id, season,
-           list_position(['Invierno', 'Primavera', 'Verano', 'Otoño'], season)::INT AS season_order,
+           list_position({sql.SEASONS}, season)::INT AS season_order,
            count(*) AS value_count, q[1] AS q1, q[2] AS q2, q[3] AS q3,
            min(temperature_2m_mean) FILTER (side IS NULL) AS whisker_low,
            max(temperature_2m_mean) FILTER (side IS NULL) AS whisker_high,

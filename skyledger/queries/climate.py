@@ -22,7 +22,8 @@ INTERPOLATE_TEMPERATURE_GAPS_SQL = f"""
     WITH known AS (
         FROM {sql.STATION_DAYS} WHERE temperature IS NOT NULL
     ), calendar AS (
-        SELECT station_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+        SELECT station_id,
+               unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
         FROM known GROUP BY station_id
     )
     SELECT c.station_id, day AS date,
@@ -180,7 +181,7 @@ HEAT_WAVES_SQL = f"""
 
 
 def record_breaking_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a station with a year of history broke its record for heat, cold or rain."""
+    """The days on which a station broke its own record for heat, cold or rain."""
     raw = read_table(spark, data_dir, "daily_weather")
     return events.find_records(station_days(raw, "high", "low", "rain"))
 

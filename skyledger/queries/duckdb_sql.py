@@ -19,7 +19,8 @@ FINITE_MEASURES = each("if(isfinite({0}), {0}, NULL) AS {0}")
 RAW_DAYS = f"(SELECT station_id, date, {FINITE_MEASURES} FROM daily_weather)"
 DATED_DAYS = f"(FROM {RAW_DAYS} WHERE date IS NOT NULL)"
 
-SEASON = "coalesce(['Invierno', 'Primavera', 'Verano', 'Otoño'][month(date) % 12 // 3 + 1], 'Otoño')"
+SEASONS = "['Invierno', 'Primavera', 'Verano', 'Otoño']"
+SEASON = f"{SEASONS}[coalesce(month(date) % 12 // 3 + 1, 4)]"
 
 
 def rain_category(rain: str) -> str:
@@ -220,6 +221,19 @@ PLACED_STATIONS = """(
     FROM stations
     WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180)"""
 
+_PROBLEM = f"""CASE
+    WHEN station_id NOT IN (SELECT station_id FROM {PLACED_STATIONS}) THEN 'bad_position'
+    WHEN first_day > last_day THEN 'empty_range' END"""
+
+# The request for a station's days from `first_day` to `last_day`.
+URL_AND_PROBLEM = f"""
+    if({_PROBLEM} IS NULL,
+       'https://archive.example/v1/archive?latitude=' || latitude || '&longitude=' || longitude
+       || '&start_date=' || first_day || '&end_date=' || last_day
+       || '&daily={",".join(ARCHIVE_VARIABLES)}&timezone=' || coalesce(timezone, 'Europe/Madrid'),
+       NULL) AS url,
+    {_PROBLEM} AS problem"""
+
 DISTANCES = f"""(
     SELECT a.station_id, b.station_id AS neighbour_id, round(2 * 6371000 * asin(sqrt(least(1,
                sin(radians(b.latitude - a.latitude) / 2) ** 2

@@ -4,15 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.frames import use_all_cores
 from skyledger.plans.ingest import INGESTED_DAYS, ingest_files
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import duckdb_sql as sql
 from skyledger.schemas import ARCHIVE_VARIABLES
 from skyledger.sources.archive import archive_requests, call_outcomes
-from skyledger.sources.csv_files import file_report, validate_files
+from skyledger.sources.csv_files import file_verdicts, parse_lines
 from skyledger.sources.documents import refetch_changes, response_report, validate_responses
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_payloads, read_table
 
 # The day on which the archive is asked, unless the caller names another.
 FETCH_DATE = date(2026, 3, 15)
@@ -26,18 +25,9 @@ def archive_request_urls(
 
 
 ARCHIVE_REQUEST_URLS_SQL = f"""
-    SELECT station_id, first_day AS start_date, last_day AS end_date,
-           if(problem IS NULL,
-              'https://archive.example/v1/archive?latitude=' || latitude
-              || '&longitude=' || longitude || '&start_date=' || first_day
-              || '&end_date=' || last_day || '&daily={",".join(ARCHIVE_VARIABLES)}'
-              || '&timezone=' || coalesce(timezone, 'Europe/Madrid'), NULL) AS url,
-           problem
+    SELECT station_id, first_day AS start_date, last_day AS end_date, {sql.URL_AND_PROBLEM}
     FROM (SELECT *, coalesce(start_date, DATE '2020-01-01') AS first_day,
-                 DATE '{FETCH_DATE}' - 1 AS last_day,
-                 CASE WHEN station_id NOT IN (SELECT station_id FROM {sql.PLACED_STATIONS})
-                          THEN 'bad_position'
-                      WHEN first_day > last_day THEN 'empty_range' END AS problem
+                 DATE '{FETCH_DATE}' - 1 AS last_day
           FROM stations)
 """
 
@@ -63,7 +53,7 @@ FETCH_RUN_OUTCOMES_SQL = f"""
 
 
 def _validated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_responses(use_all_cores(read_table(spark, data_dir, "archive_responses")))
+    return validate_responses(read_payloads(spark, data_dir, "archive_responses"))
 
 
 def validate_archive_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +92,7 @@ ARCHIVE_REFETCH_CHANGES_SQL = f"""
 
 def validate_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's normalised header and verdict: 'ok' with its size, or its fault."""
-    return file_report(validate_files(use_all_cores(read_table(spark, data_dir, "raw_csv_files"))))
+    return file_verdicts(parse_lines(read_payloads(spark, data_dir, "raw_csv_files")))
 
 
 VALIDATE_RAW_CSV_FILES_SQL = f"""
@@ -115,7 +105,7 @@ VALIDATE_RAW_CSV_FILES_SQL = f"""
 def ingest_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed files of any layout into one typed raw table, quarantining the faulty ones."""
     warehouse = Workspace.fresh(spark, "ingest").warehouse
-    ingest_files(read_table(spark, data_dir, "raw_csv_files"), warehouse)
+    ingest_files(read_payloads(spark, data_dir, "raw_csv_files"), warehouse)
     return warehouse.read(INGESTED_DAYS)
 
 

@@ -14,7 +14,7 @@ from skyledger.plans.workspace import Workspace
 from skyledger.queries import duckdb_sql as sql
 from skyledger.queries.ingestion import FETCH_DATE
 from skyledger.sources.archive import RecordedArchive
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_payloads, read_table
 
 _CLEANED_ANSWERS = sql.cleaned(sql.EXTRACTED_DAYS)
 _CLEANED_FILES = sql.with_sunshine_in_hours(sql.cleaned(sql.FILE_DAYS))
@@ -40,7 +40,7 @@ EXTRACT_TO_RAW_CSV_SQL = f"SELECT * FROM {sql.EXTRACTED_DAYS}"
 def transform_to_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed files into daily, monthly and seasonal CSV, and return the daily rows."""
     workspace = Workspace.fresh(spark, "transform")
-    with admitted_days(read_table(spark, data_dir, "raw_csv_files"), workspace.warehouse) as raw:
+    with admitted_days(read_payloads(spark, data_dir, "raw_csv_files"), workspace.warehouse) as raw:
         transform.transform_to_files(raw, workspace)
     return transform.read_processed(workspace).daily
 
@@ -52,7 +52,7 @@ def transform_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the three warehouse tables from landed files, and return the seasonal one."""
     warehouse = Workspace.fresh(spark, "load").warehouse
     transform.create_tables(warehouse)
-    with admitted_days(read_table(spark, data_dir, "raw_csv_files"), warehouse) as raw:
+    with admitted_days(read_payloads(spark, data_dir, "raw_csv_files"), warehouse) as raw:
         transform.transform_and_load(raw, warehouse)
     return warehouse.read(transform.SEASONAL_TABLE)
 

@@ -84,11 +84,12 @@ def run_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(models.CHECK_RESULTS)
 
 
+# How each kind of check counts the failures in model {0} and column {1}.
 _FAILURES = {
-    "not_null": "SELECT count(*) - count({column}) FROM {model}",
+    "not_null": "SELECT count(*) - count({1}) FROM {0}",
     "unique": """SELECT count(*) FROM (
-        SELECT 1 FROM {model} GROUP BY station_id, {column} HAVING count({column}) > 1)""",
-    "accepted_values": """SELECT count(DISTINCT {column}) FROM {model} WHERE {column} NOT IN (
+        SELECT 1 FROM {0} GROUP BY station_id, {1} HAVING count({1}) > 1)""",
+    "accepted_values": """SELECT count(DISTINCT {1}) FROM {0} WHERE {1} NOT IN (
         'Invierno', 'Primavera', 'Verano', 'Otoño',
         'Sin lluvia', 'Inapreciable', 'Lluvia débil', 'Lluvia moderada', 'Lluvia intensa')""",
 }
@@ -104,7 +105,7 @@ _CHECKED_COLUMNS = {
     ("accepted_values", "seasonal_mart"): "season",
 }
 _CHECK_ROWS = " UNION ALL ".join(
-    f"SELECT '{model}', '{column}', '{kind}', ({_FAILURES[kind].format(model=model, column=column)})"
+    f"SELECT '{model}', '{column}', '{kind}', ({_FAILURES[kind]})".format(model, column)
     for (kind, model), columns in _CHECKED_COLUMNS.items()
     for column in columns.split()
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analysis import network, sketches
 from skyledger.analysis.events import find_storms
-from skyledger.analysis.homogenisation import homogenise
+from skyledger.analysis.homogenisation import find_shifts, homogenise
 from skyledger.operators.proximity import nearest_neighbours
 from skyledger.operators.station_days import days_with, rainy_days, station_days
 from skyledger.queries import duckdb_sql as sql
@@ -104,6 +104,12 @@ def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFra
     return homogenise(days, read_table(spark, data_dir, "stations"))
 
 
+def temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and by how much each station's temperatures shifted, to check against its history."""
+    days = days_with(read_table(spark, data_dir, "daily_weather"), "temperature")
+    return find_shifts(days, read_table(spark, data_dir, "stations"))
+
+
 def approx_season_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every measure by season, over all stations."""
     return sketches.seasonal_distribution(read_table(spark, data_dir, "daily_weather"))

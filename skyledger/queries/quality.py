@@ -56,6 +56,30 @@ MISSING_DATE_RANGES_SQL = f"""
 """
 
 
+def backfill_request_urls(
+    spark: SparkSession, data_dir: str, run_date: date = AUDIT_DATE
+) -> DataFrame:
+    """The requests that would fetch the missing days, with nearby gaps sharing one request."""
+    gaps = missing_date_ranges(spark, data_dir, run_date)
+    return coverage.backfill_requests(read_table(spark, data_dir, "stations"), gaps)
+
+
+BACKFILL_REQUEST_URLS_SQL = f"""
+    WITH gaps AS ({MISSING_DATE_RANGES_SQL}), openings AS (
+        SELECT station_id, gap_start FROM gaps
+        QUALIFY coalesce(
+            gap_start - lag(gap_end) OVER (PARTITION BY station_id ORDER BY gap_start) > 31, true)
+    ), ranges AS (
+        SELECT station_id, openings.gap_start AS first_day, max(gap_end) AS last_day,
+               sum(day_count)::BIGINT AS missing_days
+        FROM gaps ASOF JOIN openings USING (station_id, gap_start) GROUP BY ALL
+    )
+    SELECT station_id, first_day AS start_date, last_day AS end_date, missing_days,
+           {sql.URL_AND_PROBLEM}
+    FROM ranges JOIN stations USING (station_id)
+"""
+
+
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-days that fail the daily models' not-null checks, for repair."""
     return model_checks.days_with_nulls(read_table(spark, data_dir, "daily_weather"))

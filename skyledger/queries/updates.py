@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.revisions import arrival_batches, versions
-from skyledger.plans.incremental import IncrementalMart, RevisableDays, StationHistories
+from skyledger.plans.incremental import IncrementalMart, RevisionMerge, StationHistories
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import duckdb_sql as sql
 from skyledger.schemas import RAW_DAYS
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_payloads, read_table
 from skyledger.storage import new_folder
 
 HISTORY_TABLE = "analytics.revision_history"
@@ -15,12 +15,12 @@ HISTORY_TABLE = "analytics.revision_history"
 
 def upsert_daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the revision feed into the stored daily table, batch by batch, and return the table."""
-    table = RevisableDays(spark, new_folder(spark, "revisable_days"))
-    table.create(read_table(spark, data_dir, "daily_weather"))
+    merge = RevisionMerge(spark, new_folder(spark, "revision_merge"))
+    merge.days.create(read_table(spark, data_dir, "daily_weather"))
     for batch in arrival_batches(read_table(spark, data_dir, "daily_revisions"), "received_at", 3):
-        table.apply(batch)
-    table.compact()
-    return table.read().select(*RAW_DAYS.names, "revision_id")
+        merge.apply(batch)
+    merge.days.compact()
+    return merge.days.history.read().select(*RAW_DAYS.names, "revision_id")
 
 
 UPSERT_DAILY_REVISIONS_SQL = f"""
@@ -75,7 +75,7 @@ def reload_refetched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored history of the stations that were refetched, and keep all others."""
     table = StationHistories(spark, new_folder(spark, "station_histories"))
     table.create(read_table(spark, data_dir, "daily_weather"))
-    table.reload(read_table(spark, data_dir, "archive_responses"))
+    table.reload(read_payloads(spark, data_dir, "archive_responses"))
     return table.read()
 
 

@@ -100,11 +100,17 @@ class PartitionedTable:
             lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new),
         )
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet. Equal keys must share a partition."""
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """Append the rows whose keys are not stored yet, and return the partitions of all `rows`.
+
+        Equal keys must share a partition.
+        """
         with cached(rows):
-            stored = self.read(self.partitions_of(rows))
-            self._writer(rows.join(stored, list(keys), "left_anti")).save(mode="append")
+            touched = self.partitions_of(rows)
+            # Probing the stored keys with the few new ones first saves shuffling all of them.
+            known = self.read(touched).join(rows, list(keys), "left_semi")
+            self._writer(rows.join(known, list(keys), "left_anti")).save(mode="append")
+        return touched
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.

@@ -1,10 +1,11 @@
 """The warehouse: tables and views in Spark's catalog, with full refreshes that cannot half-fail."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import storage
@@ -18,6 +19,21 @@ class LoadError(Exception):
     """Rows were refused because their target table is missing or does not match them."""
 
 
+class LoadTarget(Protocol):
+    """Anything whose existing tables can be refreshed in full."""
+
+    def load(self, table: str, rows: DataFrame) -> int:
+        """Replace all rows of a table and return their number."""
+
+
+def match_columns(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
+    """Give rows the order and spelling of a table's columns, matching them by upper-cased name."""
+    given, wanted = ([name.upper() for name in names] for names in (rows.columns, columns))
+    if sorted(given) != sorted(wanted):
+        raise LoadError(f"table {table} has the columns {wanted}, but the rows have {given}")
+    return rows.toDF(*given).select(*map(quoted, wanted)).toDF(*columns)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables named like `raw.daily_weather`, whose files lie under `folder`.
@@ -67,7 +83,7 @@ class Warehouse:
         """
         if not self.has(table):
             raise LoadError(f"table {table} does not exist")
-        return self._replace_rows(table, self._align(table, rows))
+        return self._replace_rows(table, match_columns(rows, self.read(table).columns, table))
 
     def publish_table(self, table: str, rows: DataFrame) -> int:
         """Like `load`, but first create the table from the rows' schema if it is absent."""
@@ -79,14 +95,6 @@ class Warehouse:
         self._create_database(view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {query}")
 
-    def _align(self, table: str, rows: DataFrame) -> DataFrame:
-        """Put the columns in the table's order, as Spark inserts by position."""
-        wanted = [name.upper() for name in self.spark.table(self.full_name(table)).columns]
-        given = [name.upper() for name in rows.columns]
-        if sorted(given) != sorted(wanted):
-            raise LoadError(f"table {table} has the columns {wanted}, but the rows have {given}")
-        return rows.toDF(*given).select(*(F.col(quoted(name)) for name in wanted))
-
     def _replace_rows(self, table: str, rows: DataFrame) -> int:
         target = self.full_name(table)
         if self._is_partitioned(target):

@@ -34,8 +34,17 @@ def archive_requests(stations: DataFrame, run_date: date, base_url: str = ARCHIV
 
     A station that cannot be asked for has a `problem` in place of a `url`.
     """
-    start = F.coalesce("start_date", F.lit(DEFAULT_START))
-    end = F.lit(run_date - timedelta(days=1))
+    whole_history = {
+        "start_date": F.coalesce("start_date", F.lit(DEFAULT_START)),
+        "end_date": F.lit(run_date - timedelta(days=1)),
+    }
+    requests = with_request_url(stations.withColumns(whole_history), base_url)
+    return requests.select("station_id", *whole_history, "url", "problem")
+
+
+def with_request_url(ranges: DataFrame, base_url: str = ARCHIVE_URL) -> DataFrame:
+    """Add `url` and `problem` to rows of a station's columns, `start_date` and `end_date`."""
+    start, end = F.col("start_date"), F.col("end_date")
     problem = F.when(~has_position(), "bad_position").when(start > end, "empty_range")
     parameters = {
         "latitude": format_degrees(F.col("latitude")),
@@ -48,13 +57,7 @@ def archive_requests(stations: DataFrame, run_date: date, base_url: str = ARCHIV
     }
     pairs = (F.concat(F.lit(f"{name}="), value) for name, value in parameters.items())
     url = F.concat(F.lit(f"{base_url}?"), F.concat_ws("&", *pairs))
-    return stations.select(
-        "station_id",
-        start.alias("start_date"),
-        end.alias("end_date"),
-        F.when(problem.isNull(), url).alias("url"),
-        problem.alias("problem"),
-    )
+    return ranges.withColumns({"url": F.when(problem.isNull(), url), "problem": problem})
 
 
 class ArchiveSource(Protocol):

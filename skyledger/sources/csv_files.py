@@ -1,13 +1,16 @@
 """Validating and typing landed CSV files, of which each has its own header.
 
-Spark's CSV reader takes one column order for all files and judges line by line. These files differ
-in their columns and are accepted or rejected whole, so each is read by its own header inside the
-row that holds it. That needs no shuffle.
+Spark's CSV reader takes one column order for all files. These files differ in theirs, so each line
+is cut into cells, and the cells that its file's header points to are cast to the declared schema.
+A file is accepted or rejected whole, by the worst fault of any of its lines.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType
+from pyspark.sql.types import DateType, DoubleType, StructType
 
 from skyledger.functions.numeric import finite
 from skyledger.functions.text import parse_decimal, parse_iso_date
@@ -16,9 +19,12 @@ from skyledger.operators.frames import compute_once
 from skyledger.schemas import MEASURES, RAW_DAYS, SUNSHINE, SUNSHINE_SECONDS
 
 # The declared columns of a file. The station is known from where the file was landed.
-_FILE_FIELDS = [field for field in RAW_DAYS if field.name != "station_id"]
+FILE_SCHEMA = StructType([field for field in RAW_DAYS if field.name != "station_id"])
+# The verdicts, from the worst fault to none.
+VERDICTS = ("empty", "missing_column", "ragged_line", "bad_date", "bad_number", "ok")
+
 _PARSERS = {DateType(): parse_iso_date, DoubleType(): parse_decimal}
-_MISSING_MARKS = ("", "NaN")
+_GAP_MARKS = ("", "NaN")
 
 # A cell may open with a quoted part, in which commas, line ends and doubled quotes are plain text.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
@@ -35,106 +41,113 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def validate_files(files: DataFrame) -> DataFrame:
-    """Give each file a `verdict`, and either its array of `days` or its `rejected` content.
+def parse_lines(files: DataFrame) -> DataFrame:
+    """Return each file's lines, typed by `FILE_SCHEMA`, for `file_verdicts` and `accepted_days`.
 
-    The verdict is 'ok' or the first fault found: 'empty', 'missing_column', 'ragged_line',
-    'bad_date' or 'bad_number'. `header` holds the normalised names, and `in_seconds` tells whether
-    the days' sunshine is given in seconds.
+    The header is line 0, and a file without lines gives one row whose `line_number` is null.
     """
     names = F.col("names")
     in_seconds = F.array_contains(names, SUNSHINE_SECONDS)
-    wanted = {field.name: F.lit(field.name) for field in _FILE_FIELDS}
-    wanted[SUNSHINE] = F.when(in_seconds, SUNSHINE_SECONDS).otherwise(SUNSHINE)
-
-    steps = {
-        "lines": _split_lines(F.col("content")),
-        "names": F.transform(_split_cells(F.get("lines", 0)), _normalise_name),
-        "places": F.array(*(F.array_position(names, name) for name in wanted.values())),
-        "cells": F.transform(F.slice("lines", 2, F.array_size("lines")), _split_cells),
-        "texts": F.transform("cells", _declared_cells),
-        "values": F.transform("texts", _typed),
-        "verdict": _verdict(),
+    headings = {name: F.lit(name) for name in FILE_SCHEMA.names}
+    headings[SUNSHINE] = F.when(in_seconds, SUNSHINE_SECONDS).otherwise(SUNSHINE)
+    places = (F.array_position(names, heading).cast("int") - 1 for heading in headings.values())
+
+    lines = (
+        compute_once(files, "lines", _split_lines(F.col("content")))
+        .withColumn("names", F.transform(_split_cells(F.get("lines", 0)), _normalise_name))
+        .select(
+            "station_id",
+            "lines",
+            F.array_join(names, ",").alias("header"),
+            F.array_size(names).alias("width"),
+            F.array(*places).alias("places"),
+            in_seconds.alias("in_seconds"),
+        )
+        .select("*", F.posexplode_outer("lines").alias("line_number", "line"))
+        .withColumn("cells", _split_cells(F.col("line")))
+    )
+    texts = {
+        f"{name}_text": _unquote(F.get("cells", F.col("places")[index]))
+        for index, name in enumerate(FILE_SCHEMA.names)
     }
-    for name, value in steps.items():
-        files = compute_once(files, name, value)
-    return files.select(
-        "station_id",
-        "verdict",
-        F.array_join(names, ",").alias("header"),
-        in_seconds.alias("in_seconds"),
-        F.when(F.col("verdict") == "ok", F.col("values")).alias("days"),
-        F.when(F.col("verdict") != "ok", F.col("content")).alias("rejected"),
+    values = {f.name: _PARSERS[f.dataType](F.col(f"{f.name}_text")) for f in FILE_SCHEMA}
+    return (
+        lines.withColumns(texts)
+        .withColumns(values)
+        .select(
+            *RAW_DAYS.names,
+            "in_seconds",
+            "line_number",
+            F.when(F.col("line_number") == 0, F.col("header")).alias("header"),
+            _line_grade().alias("grade"),
+        )
     )
 
 
 def _split_lines(content: Column) -> Column:
-    text = F.replace(F.regexp_replace(content, "\\A\ufeff", ""), F.lit("\r\n"), F.lit("\n"))
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_LINE), 0), "")
+    text = F.replace(F.regexp_replace(content, r"\A\x{FEFF}", ""), F.lit("\r\n"), F.lit("\n"))
+    with_quotes = F.regexp_extract_all(text, F.lit(_LINE), 0)
+    lines = F.when(content.contains('"'), with_quotes).otherwise(F.split(text, "\n"))
+    return F.array_remove(lines, "")
 
 
 def _split_cells(line: Column) -> Column:
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
-    return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.regexp_replace(cell, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
-
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+    return F.when(is_quoted, inner).otherwise(cell)
 
-def _normalise_name(name: Column) -> Column:
-    return F.translate(F.lower(name), " ", "_")
 
+def _normalise_name(cell: Column) -> Column:
+    return F.translate(F.lower(_unquote(cell)), " ", "_")
 
-def _declared_cells(cells: Column) -> Column:
-    """A line's cells of the declared columns, by name, with null for the marks of a gap."""
-    picked = []
-    for index, field in enumerate(_FILE_FIELDS):
-        text = F.get(cells, F.col("places")[index].cast("int") - 1)
-        picked.append(F.when(~text.isin(*_MISSING_MARKS), text).alias(field.name))
-    return F.struct(*picked)
 
+def _line_grade() -> Column:
+    """The place in `VERDICTS` of a line's worst fault."""
 
-def _typed(texts: Column) -> Column:
-    return F.struct(
-        *(_PARSERS[field.dataType](texts[field.name]).alias(field.name) for field in _FILE_FIELDS)
-    )
-
-
-def _verdict() -> Column:
-    def present(lines: str, columns: tuple[str, ...]) -> Column:
-        return sum(F.size(F.array_compact(F.col(lines)[name])) for name in columns)
-
-    def lost_in_typing(*columns: str) -> Column:
-        return present("values", columns) < present("texts", columns)
+    def is_unreadable(name: str) -> Column:
+        return F.isnull(name) & ~F.col(f"{name}_text").isin(*_GAP_MARKS)
 
+    grade = VERDICTS.index
     return (
-        F.when(F.isnull("names"), "empty")
-        .when(F.array_contains("places", 0), "missing_column")
-        .when(F.exists("cells", lambda cells: F.size(cells) != F.size("names")), "ragged_line")
-        .when(lost_in_typing("date"), "bad_date")
-        .when(lost_in_typing(*MEASURES), "bad_number")
-        .otherwise("ok")
+        F.when(F.isnull("line_number"), grade("empty"))
+        .when(F.array_contains("places", -1), grade("missing_column"))
+        .when(F.col("line_number") == 0, grade("ok"))
+        .when(F.array_size("cells") != F.col("width"), grade("ragged_line"))
+        .when(is_unreadable("date"), grade("bad_date"))
+        .when(reduce(or_, map(is_unreadable, MEASURES)), grade("bad_number"))
+        .otherwise(grade("ok"))
     )
 
 
-def file_report(validated: DataFrame) -> DataFrame:
-    """Give each file's verdict and header and, for a valid one, its number of data lines."""
-    row_count = F.array_size("days").cast("long").alias("row_count")
-    return validated.select("station_id", "verdict", "header", row_count)
+def file_verdicts(lines: DataFrame) -> DataFrame:
+    """Give each file's `verdict`, its normalised `header` and, if it is 'ok', its `row_count`."""
+    verdict = F.get(F.lit(list(VERDICTS)), F.min("grade"))
+    return lines.groupBy("station_id").agg(
+        verdict.alias("verdict"),
+        F.max("header").alias("header"),
+        F.when(verdict == "ok", F.count("*") - 1).alias("row_count"),
+    )
 
 
-def unpack_lines(validated: DataFrame) -> DataFrame:
-    """Return the raw days of the valid files.
+def accepted_days(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Return the raw days of all files but those of the `rejected` stations.
 
     Sunshine stays in the unit of its file, in either `sunshine_hours` or `sunshine_duration`, so
     that cleaning sees the values as written. `convert_sunshine` and `enrich` merge the two.
     """
-    days = validated.select("station_id", "in_seconds", F.inline("days"))
     in_seconds, sunshine = F.col("in_seconds"), finite(SUNSHINE)
     by_unit = {
         SUNSHINE: F.when(~in_seconds, sunshine),
         SUNSHINE_SECONDS: F.when(in_seconds, sunshine),
     }
-    return days.withColumns(finite_measures() | by_unit).drop("in_seconds")
+    return (
+        lines.where(F.col("line_number") > 0)
+        .join(rejected.select("station_id"), "station_id", "left_anti")
+        .withColumns(finite_measures() | by_unit)
+        .select(*RAW_DAYS.names, SUNSHINE_SECONDS)
+    )

@@ -11,7 +11,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import parse_iso_date
+from skyledger.functions.text import are_iso_dates
 from skyledger.operators.enrichment import convert_sunshine
 from skyledger.operators.frames import compute_once, first_per_group
 from skyledger.schemas import ARCHIVE_VARIABLES, STATION, STATION_DAY
@@ -51,7 +51,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
         _misfit_document(F.col("outline"), F.col("untyped.daily"))
     )
     parsed = parsed.withColumn("document", document).withColumn(
-        "dates", F.transform("document.daily.time", parse_iso_date)
+        "dates", F.col("document.daily.time").try_cast("array<date>")
     )
 
     days = F.arrays_zip(
@@ -115,7 +115,7 @@ def _verdict(status: Column, document: Column, dates: Column) -> Column:
         .when(daily.isNull(), "no_daily")
         .when(reduce(or_, map(F.isnull, arrays)), "missing_array")
         .when(F.least(*sizes) != F.greatest(*sizes), "unequal_arrays")
-        .when(F.size(F.array_compact(dates)) < F.size(F.array_compact(daily["time"])), "bad_date")
+        .when(~are_iso_dates(daily["time"], dates), "bad_date")
         .when(~document["numbers_only"], "bad_value")
         .otherwise("ok")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.operators.frames import use_all_cores
 
 TABLE_SCHEMAS = {
     "stations": schemas.STATIONS,
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of whole documents or files so that even a small one is parsed on all cores."""
+    return use_all_cores(read_table(spark, data_dir, name))
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read CSV files whose header names the columns of `schema`, in that order.
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows, which is counted on the way."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, path = _locate(spark, location)

@@ -11,7 +11,9 @@ from skyledger.sources.documents import unpack_days, validate_responses
 from skyledger.streaming.feed import FeedJob
 
 _SCHEMAS = {
-    "days": StructType([RESPONSES["response_id"], StructField("position", IntegerType()), *RAW_DAYS]),
+    "days": StructType(
+        [RESPONSES["response_id"], StructField("position", IntegerType()), *RAW_DAYS]
+    ),
     "quarantine": StructType([*RESPONSES, StructField("reason", StringType())]),
 }
 

@@ -44,18 +44,11 @@ class FeedQuality(RevisionJob):
         """Add a batch to the ledger and count its hours again."""
         entries = self._entries(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         with cached(entries):
-            self._ledger.insert_new(entries, ["revision_id", "batch_id"])
-            revisions = (
-                self._ledger.read(self._ledger.partitions_of(entries))
-                .groupBy("hour_start", "revision_id", *_FAULTS)
-                .agg(F.sum("deliveries").alias("deliveries"))
-            )
-            hours = revisions.groupBy("hour_start").agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.count("*").alias("revisions"),
-                *(F.count_if(fault).alias(fault) for fault in _FAULTS),
-            )
-            self._hours.replace_partitions(hours)
+            weeks = self._ledger.insert_new(entries, ["revision_id", "batch_id"])
+            touched = entries.select("hour_start").distinct()
+            kept = self._hours.read(weeks).join(touched, "hour_start", "left_anti")
+            ledger = self._ledger.read(weeks).join(touched, "hour_start", "left_semi")
+            self._hours.replace_partitions(kept.unionByName(self._count_hours(ledger)))
 
     def read(self) -> DataFrame:
         """Read the counts of every hour that has rows."""
@@ -71,6 +64,16 @@ class FeedQuality(RevisionJob):
             (seconds_between("issued_at", "received_at") > self._late_after_seconds).alias("late"),
         ).agg(F.count("*").alias("deliveries"))
 
+    @staticmethod
+    def _count_hours(ledger: DataFrame) -> DataFrame:
+        deliveries = F.sum("deliveries").alias("deliveries")
+        revisions = ledger.groupBy("hour_start", "revision_id", *_FAULTS).agg(deliveries)
+        return revisions.groupBy("hour_start").agg(
+            deliveries,
+            F.count("*").alias("revisions"),
+            *(F.count_if(fault).alias(fault) for fault in _FAULTS),
+        )
+
 
 class FeedOutages(RevisionJob):
     """Keeps the periods in which a station issued nothing for more than `silence_hours`.
@@ -81,45 +84,44 @@ class FeedOutages(RevisionJob):
     """
 
     _SPELLS = (
-        "station_id long, active_since timestamp, silent_since timestamp, resumed_at timestamp, "
-        "silent_seconds double"
+        "station_id long, active_since timestamp, silent_since timestamp, resumed_at timestamp"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, silence_hours: int = 36):
+    def __init__(self, spark: SparkSession, folder: str, silence_hours: int = 36, buckets: int = 8):
         super().__init__(spark, folder)
         self._silence_seconds = silence_hours * SECONDS_PER_HOUR
         self._spells = PartitionedTable(
-            spark, f"{folder}/spells", StructType.fromDDL(self._SPELLS), by_station(buckets=1)
+            spark, f"{folder}/spells", StructType.fromDDL(self._SPELLS), by_station(buckets)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the spells and measure the silence after each one."""
+        """Merge a batch into its stations' spells and the silences that follow them."""
         # No outage fits inside one slot, so its first and last sign of life stand for all of them.
         # That leaves a station no more rows than the calendar has slots, however much it sends.
         slot = F.floor(F.unix_seconds("issued_at") / self._silence_seconds)
-        signs = batch.groupBy(*STATION, slot).agg(
+        spans = batch.groupBy(*STATION, slot).agg(
             F.min("issued_at").alias("active_since"), F.max("issued_at").alias("silent_since")
         )
-        columns = [*STATION, "active_since", "silent_since"]
-        with cached(self._spells.read().select(columns).union(signs.select(columns))) as spans:
-            newest = spans.agg(F.max(F.unix_micros("silent_since"))).first()[0]
-            until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(newest).cast("long")))
-            silence = seconds_between("silent_since", until)
-            spells = self._join_spans(spans).withColumn("silent_seconds", silence)
-            self._spells.replace_partitions(spells)
+        self._spells.merge(spans, self._join_spans)
 
     def read(self) -> DataFrame:
         """Read the outages."""
-        outages = self._spells.read().where(F.col("silent_seconds") > self._silence_seconds)
-        return outages.drop("active_since").withColumn("silent_seconds", F.floor("silent_seconds"))
-
-    def _join_spans(self, spans: DataFrame) -> DataFrame:
-        """Join the spans that overlap or lie close together into spells."""
+        spells = self._spells.read().drop("active_since")
+        newest = spells.select(F.max("silent_since")).scalar()
+        silence = seconds_between("silent_since", F.coalesce("resumed_at", newest))
+        outages = spells.where(silence > self._silence_seconds)
+        return outages.withColumn("silent_seconds", F.floor(silence))
+
+    def _join_spans(self, spells: DataFrame, spans: DataFrame) -> DataFrame:
+        """Join the spells and spans that overlap or lie close together."""
+        columns = [*STATION, "active_since", "silent_since"]
         in_turn = Window.partitionBy(*STATION).orderBy("active_since", "silent_since")
         last_sign = F.max("silent_since").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
         opens_spell = seconds_between(last_sign, "active_since") > self._silence_seconds
         return (
-            spans.withColumn("opens_spell", opens_spell)
+            spells.select(columns)
+            .union(spans.select(columns))
+            .withColumn("opens_spell", opens_spell)
             .withColumn("spell", F.count_if("opens_spell").over(in_turn))
             .groupBy(*STATION, "spell")
             .agg(

@@ -9,12 +9,7 @@ from skyledger.functions.conventions import WAREHOUSE
 from skyledger.functions.weather import HEAVY_RAIN_MM
 from skyledger.operators.frames import cached
 from skyledger.operators.models import modelled_days
-from skyledger.operators.revisions import (
-    REVISED_DAYS,
-    REVISION_ORDER,
-    dated_revisions,
-    keep_newest,
-)
+from skyledger.operators.revisions import REVISED_DAYS, REVISION_ORDER, dated_revisions
 from skyledger.operators.summaries import MARTS
 from skyledger.schemas import (
     ENRICHED_DAYS,
@@ -27,13 +22,8 @@ from skyledger.schemas import (
     TEMP_MAX,
     TEMP_MIN,
 )
-from skyledger.sinks.partitioned import (
-    BY_YEAR,
-    PartitionedTable,
-    by_month_of,
-    by_week_of,
-    by_year_of,
-)
+from skyledger.sinks.partitioned import BY_YEAR, PartitionedTable, by_week_of, by_year_of
+from skyledger.sinks.revisable import RevisableDays
 from skyledger.streaming.feed import FeedJob
 
 
@@ -56,7 +46,9 @@ class EnrichedRevisions(RevisionJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = StructType([*REVISED_DAYS, *(ENRICHED_DAYS[name] for name in self._ADDED)])
-        self._table = PartitionedTable(spark, f"{folder}/revisions", schema, by_week_of("issued_at"))
+        self._table = PartitionedTable(
+            spark, f"{folder}/revisions", schema, by_week_of("issued_at")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the revisions that the table does not hold yet."""
@@ -72,15 +64,18 @@ class EnrichedRevisions(RevisionJob):
 
 
 class LatestDays(RevisionJob):
-    """Keeps each station-day's newest revision. A batch rewrites only the months it touches."""
+    """Keeps each station-day's newest revision, in a table that it compacts every few batches."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, batches_per_compaction: int = 20):
         super().__init__(spark, folder)
-        self.days = PartitionedTable(spark, f"{folder}/days", REVISED_DAYS, by_month_of("date"))
+        self.days = RevisableDays(spark, f"{folder}/days")
+        self._batches_per_compaction = batches_per_compaction
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert a batch, in which an older revision loses to a stored newer one."""
-        self.days.merge(dated_revisions(batch), keep_newest)
+        self.days.upsert(batch)
+        if (batch_id + 1) % self._batches_per_compaction == 0:
+            self.days.compact()
 
     def read(self) -> DataFrame:
         """Read the current values of every station-day."""
@@ -106,7 +101,7 @@ class LiveMonthlyMart(RevisionJob):
         with cached(batch):
             self._latest.apply(batch, batch_id)
             revised = dated_revisions(batch).withColumns(year_and_month())
-            touched = modelled_days(days.read(days.partitions_of(revised))).join(
+            touched = modelled_days(days.read(days.history.partitions_of(revised))).join(
                 revised.select(*STATION_MONTH).distinct(), list(STATION_MONTH), "left_semi"
             )
             months = MARTS.by_month(touched, with_row_count=True)

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All content, the damaged text too, is made up for tests."""
+"""Small input tables full of edge cases. All content, the damaged text too, is made up."""
 
 import math
 import random
@@ -77,8 +77,9 @@ def _daily_revisions(chance: random.Random) -> list[tuple]:
 def _sent_days(chance: random.Random, length: int) -> list[tuple]:
     days = []
     for number in range(0, length * 9, 9):
-        values = [v if v is not None and math.isfinite(v) else None for v in _weather(chance, number)]
-        days.append((day(number), *values[:5], chance.choice([450, 1962, 2070.0, 30000.5, None])))
+        readings = _weather(chance, number)[:5]
+        values = [v if v is not None and math.isfinite(v) else None for v in readings]
+        days.append((day(number), *values, chance.choice([450, 1962, 2070.0, 30000.5, None])))
     return days + days[:2] + [(None, *days[0][1:]), (days[1][0], *days[0][1:])]
 
 

@@ -20,7 +20,7 @@ def document(days: Sequence[Sequence], **changed_arrays) -> str:
     return json.dumps({"timezone": "UTC", "daily": daily_arrays(days) | changed_arrays})
 
 
-def response(number: int, station: int, body: str | None, hour=0.0, status=200, elapsed=50) -> tuple:
+def response(number, station, body, hour=0.0, status=200, elapsed=50) -> tuple:
     """Make one recorded call."""
     return number, station, instant(hour), elapsed, status, body
 

@@ -11,7 +11,7 @@ from skyledger.operators.enrichment import enrich
 from skyledger.operators.models import INTERMEDIATE, STAGING, modelled_days
 from skyledger.operators.summaries import MARTS, SUMMARIES
 from skyledger.quality.model_checks import check_report
-from skyledger.schemas import SUNSHINE, SUNSHINE_SECONDS
+from skyledger.schemas import SUNSHINE, SUNSHINE_SECONDS, TEMP_MEAN
 from tests.support import NAN, assert_rows, day, raw_table, reading, table
 
 SERIES = [
@@ -64,7 +64,7 @@ def test_rows_that_become_equal_by_filling_all_stay(spark):
 def test_profile_counts_nothing_as_filled_without_a_median(spark):
     rows = [reading(1, day(0), mean=5.0), reading(1, day(0), mean=5.0), reading(1, None)]
     report = profile(raw_table(spark, rows)).where("measure LIKE '%mean' OR measure LIKE 'sun%'")
-    assert_rows(report, [(1, "temperature_2m_mean", 3, 1, 1, 5.0, 1), (1, SUNSHINE, 3, 1, 2, None, 0)])
+    assert_rows(report, [(1, TEMP_MEAN, 3, 1, 1, 5.0, 1), (1, SUNSHINE, 3, 1, 2, None, 0)])
 
 
 def test_monthly_summary(raw):

@@ -11,8 +11,8 @@ from tests.support import day
 
 def run(command, root, *arguments):
     """Run a command as a new application would: with a catalog that knows none of the tables."""
-    prefix = unique_name("cli")
-    return cli.main([command, "--root", str(root), "--database-prefix", prefix, *map(str, arguments)])
+    where = ("--root", root, "--database-prefix", unique_name("cli"))
+    return cli.main([command, *map(str, where + arguments)])
 
 
 def test_the_batch_commands_build_on_each_other(spark, awkward_dir, tmp_path):
@@ -43,5 +43,6 @@ def test_files_are_taken_from_an_inbox(spark, awkward_dir, tmp_path):
 
 def test_a_query_is_written_to_parquet(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "urls")
-    assert cli.main(["query", "archive_request_urls", "--data", awkward_dir, "--output", output]) == 0
+    arguments = ["query", "archive_request_urls", "--data", awkward_dir, "--output", output]
+    assert cli.main(arguments) == 0
     assert spark.read.parquet(output).count() == 15

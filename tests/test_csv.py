@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from skyledger.operators.enrichment import convert_sunshine, enrich
 from skyledger.schemas import CSV_FILES, ENRICHED_DAYS, MEASURES, RAW_DAYS
 from skyledger.sinks.files import write_csv
-from skyledger.sources.csv_files import file_report, read_landed_files, unpack_lines, validate_files
+from skyledger.sources.csv_files import accepted_days, file_verdicts, parse_lines, read_landed_files
 from skyledger.sources.tables import read_csv
 from tests.payloads import HEADER, csv_text
 from tests.support import assert_rows, day, instant, raw_table, reading, table
@@ -39,19 +39,24 @@ OUTCOMES = {
 }
 
 
-def validated(spark, contents):
+def lines_of(spark, contents):
     files = [(station, instant(0), content) for station, content in enumerate(contents)]
-    return validate_files(table(spark, CSV_FILES, files))
+    return parse_lines(table(spark, CSV_FILES, files))
+
+
+def valid_days(lines):
+    return convert_sunshine(accepted_days(lines, file_verdicts(lines).where("verdict <> 'ok'")))
 
 
 def test_each_fault_gets_its_verdict(spark):
     contents = list(OUTCOMES)
-    report = file_report(validated(spark, contents)).collect()
+    report = file_verdicts(lines_of(spark, contents)).collect()
     assert {contents[row.station_id]: (row.verdict, row.row_count) for row in report} == OUTCOMES
 
 
 def test_the_header_is_normalised_but_not_trimmed(spark):
-    assert validated(spark, ['Date, Wind Speed,"A,""B"""']).first().header == 'date,_wind_speed,a,"b"'
+    report = file_verdicts(lines_of(spark, ['Date, Wind Speed,"A,""B"""']))
+    assert report.first().header == 'date,_wind_speed,a,"b"'
 
 
 def test_whatever_the_csv_module_writes_is_read_back(spark):
@@ -66,26 +71,26 @@ def test_whatever_the_csv_module_writes_is_read_back(spark):
             quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
             lineterminator=chance.choice(["\n", "\r\n"]),
         )
-        writer.writerow({name: chance.choice([name, name.upper().replace("_", " ")]) for name in names})
+        writer.writerow({n: chance.choice([n, n.upper().replace("_", " ")]) for n in names})
         for number in range(chance.randrange(6)):
-            values = [day(number), *(chance.choice([None, chance.gauss(0, 1e-4)]) for _ in MEASURES)]
+            values = [day(number)]
+            values += [chance.choice([None, chance.gauss(0, 1e-4)]) for _ in MEASURES]
             notes = ["".join(chance.choices('a,"\n ', k=chance.randrange(5))) for _ in names]
             writer.writerow(dict(zip(names, values + notes)))
             expected.append((station, *values))
         contents.append(text.getvalue())
-    assert_rows(convert_sunshine(unpack_lines(validated(spark, contents))), expected, tolerance=0)
+    assert_rows(valid_days(lines_of(spark, contents)), expected, tolerance=0)
 
 
 def test_a_very_long_quoted_cell_is_no_problem(spark):
     content = csv_text([(*ROW, '"' + 'a,""' * 100_000 + '"')], HEADER + ",note")
-    assert file_report(validated(spark, [content])).first().row_count == 1
+    assert file_verdicts(lines_of(spark, [content])).first().row_count == 1
 
 
 def test_landed_files_are_named_after_their_station(spark, tmp_path):
     (tmp_path / "17.csv").write_text(csv_text([ROW]))
     (tmp_path / "notes.txt").write_text("not weather")
-    days = unpack_lines(validate_files(read_landed_files(spark, str(tmp_path))))
-    assert_rows(convert_sunshine(days), [(17, *ROW)])
+    assert_rows(valid_days(parse_lines(read_landed_files(spark, str(tmp_path)))), [(17, *ROW)])
 
 
 def test_a_written_folder_reads_back_exactly_and_is_replaced_whole(spark, tmp_path):

@@ -102,10 +102,10 @@ def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
             body = body[:at] + chance.choice(pieces) + body[at + chance.randrange(3) :]
         bodies.add(body)
     judged = judge(spark, sorted(bodies))
-    assert {body: result for body, result in judged.items() if result != judge_in_python(body)} == {}
+    assert [body for body, result in judged.items() if result != judge_in_python(body)] == []
 
 
 def test_the_status_is_judged_before_the_body(spark):
     calls = table(spark, RESPONSES, [response(1, 1, GOOD, status=s) for s in (None, 204, 500)])
     judged = validate_responses(calls).select("verdict", "days", "rejected").collect()
-    assert judged == [(verdict, None, GOOD) for verdict in ("no_answer", "http_error", "http_error")]
+    assert judged == [("no_answer", None, GOOD)] + [("http_error", None, GOOD)] * 2

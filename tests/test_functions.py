@@ -73,8 +73,8 @@ def test_seasons_at_their_borders(spark):
 )
 def test_calendar_conventions(spark, conventions, sunday, january):
     attributes = conventions.day_attributes_sql("v", "1", "1", "1")
-    for name, expected in (("weekday", sunday), ("month_name", january)):
-        assert_maps(spark, "date", F.expr(attributes[name]), {date(2024, 1, 7): expected, None: None})
+    for name, value in (("weekday", sunday), ("month_name", january)):
+        assert_maps(spark, "date", F.expr(attributes[name]), {date(2024, 1, 7): value, None: None})
 
 
 def test_utc_parts_ignore_the_session_zone(spark):

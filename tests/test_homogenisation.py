@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from skyledger.analysis.homogenisation import ShiftTest, homogenise
-from tests.support import day, stations_table, table
+from skyledger.queries import network
+from tests.support import day, sample_dir, stations_table, table
 
 LENGTH = 1500
 # For each shifted station, the days on which its level changes and by how much.
@@ -41,13 +42,34 @@ def test_shifts_are_found_put_down_to_the_right_station_and_removed(spark):
     assert np.quantile(np.abs(misses), 0.995) < 0.2
 
 
-@pytest.mark.parametrize("witnesses_that_see_it", [[True], [True, False], [True, True, False, False]])
-def test_a_step_that_no_majority_sees_is_not_this_stations(witnesses_that_see_it):
-    differences = np.random.default_rng(9).normal(0, 0.5, (800, len(witnesses_that_see_it)))
-    differences[400:, witnesses_that_see_it] += 3
-    assert ShiftTest().find(differences) == {}
+def test_a_stations_first_day_is_adjusted_by_all_of_its_listed_shifts(spark):
+    data_dir = sample_dir("sf0.01")
+    shifts = network.temperature_shifts(spark, data_dir).toPandas()
+    days = network.homogenise_temperature_series(spark, data_dir).toArrow().to_pandas()
+    first = days.sort_values("date").groupby("station_id").adjustment.first()
+    assert 0 < len(shifts) < len(first) / 4
+    totals = shifts.groupby("station_id")["shift"].sum()
+    assert first[first != 0].to_dict() == pytest.approx(totals.to_dict())
+
+
+@pytest.mark.parametrize("pairs_that_show_it", [[True], [True, False], [True, True, False, False]])
+def test_a_step_that_no_majority_shows_is_not_this_stations(pairs_that_show_it):
+    differences = np.random.default_rng(9).normal(0, 0.5, (800, len(pairs_that_show_it)))
+    differences[400:, pairs_that_show_it] += 3
+    assert ShiftTest().find(np.arange(800), differences) == []
+
+
+def test_stronger_seasons_than_the_neighbours_have_are_no_shift():
+    days = np.arange(LENGTH)
+    noise = np.random.default_rng(10).normal(0, 0.7, (LENGTH, 3))
+    differences = noise + 3.5 * np.sin(days / 58.13)[:, None]
+    assert ShiftTest().find(days, differences) == []
+
+    differences[700:] += 1
+    ((start, size, witnesses),) = ShiftTest().find(days, differences)
+    assert (start, size, witnesses) == (pytest.approx(700, abs=7), pytest.approx(1, abs=0.1), 3)
 
 
 def test_copies_and_short_series_have_no_shifts():
-    assert ShiftTest().find(np.zeros((800, 3))) == {}
-    assert ShiftTest().find(np.full((5, 3), np.nan)) == {}
+    assert ShiftTest().find(np.arange(800), np.zeros((800, 3))) == []
+    assert ShiftTest().find(np.arange(5), np.full((5, 3), np.nan)) == []

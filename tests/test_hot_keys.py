@@ -25,7 +25,7 @@ def many_partitions(spark):
 
 
 def skewed(spark, rows):
-    """A table in which station 0 has a third of the rows, all different, and 999 others the rest."""
+    """A table of distinct rows, of which station 0 has a third and 999 others the rest."""
     station = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     return spark.range(rows).select(station.alias("station_id"), F.rand(1).alias("value"))
 
@@ -78,8 +78,8 @@ def test_quantiles_of_large_groups_equal_numpy(spark, many_partitions, keys):
 
 def test_ordered_operations_carry_over_slices(spark, many_partitions):
     chance = random.Random(3)
-    weights = {key: [chance.randrange(9) for _ in range(n)] for key, n in ((1, 200), (2, 2), (3, 9))}
-    rows = [(key, at, weight) for key, series in weights.items() for at, weight in enumerate(series)]
+    weights = {key: chance.choices(range(9), k=size) for key, size in ((1, 200), (2, 2), (3, 9))}
+    rows = [(key, at, weight) for key in weights for at, weight in enumerate(weights[key])]
     chance.shuffle(rows)
 
     def plan(part, groups):

@@ -91,7 +91,7 @@ def test_a_restarted_refresh_leaves_what_an_unbroken_one_does(extraction, worksp
         return {name: Counter(workspace.warehouse.read(name).collect()) for name in names}
 
     assert daily.rehearse_restart(extraction, workspace, RUN_DATE)
-    assert {entry for entry in journal(workspace) if entry.startswith(("extract", "transform"))} == {
+    assert {name for name in journal(workspace) if name.startswith(("extract", "transform"))} == {
         "extract.1.started",
         "extract.1.succeeded",
         "transform_and_load.1.started",
@@ -147,7 +147,8 @@ def test_rejected_files_are_quarantined_whole(spark, workspace):
     contents = [csv_text(DAYS), csv_text(DAYS) + "2024-01-09,1"]
     files = table(spark, CSV_FILES, [(n, instant(0), text) for n, text in enumerate(contents)])
     assert ingest.ingest_files(files, workspace.warehouse) == len(DAYS)
-    assert_rows(workspace.warehouse.read(ingest.QUARANTINED_FILES), [(1, "ragged_line", contents[1])])
+    quarantine = workspace.warehouse.read(ingest.QUARANTINED_FILES)
+    assert_rows(quarantine, [(1, "ragged_line", contents[1])])
 
 
 def test_every_row_is_either_accepted_or_quarantined(spark, workspace):

@@ -85,15 +85,16 @@ def test_temperature_forecast_beats_its_baseline_and_reports_its_error(spark, sa
         return math.sqrt(((forecast - rows.temperature) ** 2).mean())
 
     assert (scored.error, scored.test_rows) == pytest.approx((error(rows.forecast), len(rows)))
-    training = usable[usable.training]
-    assert scored.error <= error(least_squares(training, rows, ["previous", "recent"], "temperature"))
+    baseline = least_squares(usable[usable.training], rows, ["previous", "recent"], "temperature")
+    assert scored.error <= error(baseline)
 
 
 def test_rain_forecast_beats_its_baseline(spark, sample, cases):
     usable = cases.dropna(subset=["rained", "rained_before"])
     rows = joined(learning.next_day_rain_probability(spark, sample), usable[~usable.training])
     assert (rows.rained == rows.rained_got).all() and rows.probability.between(0, 1).all()
-    baseline = rows.rained_before.map(usable[usable.training].groupby("rained_before").rained.mean())
+    shares = usable[usable.training].groupby("rained_before").rained.mean()
+    baseline = rows.rained_before.map(shares)
     assert ((rows.probability - rows.rained) ** 2).mean() <= ((baseline - rows.rained) ** 2).mean()
 
 
@@ -192,7 +193,8 @@ def best_k_means_cost(points, count):
 
 
 def test_clusters_are_stable_and_near_the_best_found(spark, sample):
-    profiles = daily_values(sample).pivot_table(["temperature", "rain"], "station_id", "month").dropna()
+    profiles = daily_values(sample).pivot_table(["temperature", "rain"], "station_id", "month")
+    profiles = profiles.dropna()
     profiles = (profiles - profiles.mean()) / profiles.std(ddof=0)
     result = learning.station_climate_clusters(spark, sample).toArrow().to_pandas()
     result = result.set_index("station_id").sort_index()
@@ -217,9 +219,17 @@ def test_few_different_profiles_each_form_a_cluster(spark):
     assert_rows(climate_clusters(days), [(1, 1, 0.0), (2, 1, 0.0), (3, 3, 0.0), (4, 3, 0.0)])
 
 
+def test_all_clusters_are_filled_although_most_stations_are_copies(spark):
+    warmth = [0.0] * 200 + [10.0**-power for power in range(-1, 7)]
+    rows = [(n, day(31 * month), t, 1.0) for n, t in enumerate(warmth) for month in range(12)]
+    days = table(spark, "station_id long, date date, temperature double, rain double", rows)
+    assert climate_clusters(days).select("cluster_id").distinct().count() == 8
+
+
 @pytest.mark.parametrize("one_pass_months", [1800, 0])
 def test_patterns_equal_numpy(spark, sample, one_pass_months):
-    months = daily_values(sample).groupby(["station_id", "year", "month"]).temperature.mean().dropna()
+    observed = daily_values(sample).dropna(subset="temperature")
+    months = observed.groupby(["station_id", "year", "month"]).temperature.mean()
     anomalies = months - months.groupby(["station_id", "month"]).transform("mean")
     matrix = anomalies.unstack(["year", "month"], fill_value=0).sort_index(axis=1)
     _, values, vectors = np.linalg.svd(matrix, full_matrices=False)

@@ -32,7 +32,8 @@ def test_gaps_take_one_value_near_the_median(spark, data_dir, either_plan):
 
 
 def test_seasonal_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
-    days = run_duckdb(f"SELECT *, {sql.SEASON} AS season FROM {sql.DATED_DAYS}", data_dir).to_pandas()
+    statement = f"SELECT *, {sql.SEASON} AS season FROM {sql.DATED_DAYS}"
+    days = run_duckdb(statement, data_dir).to_pandas()
     result = network.approx_season_quantiles(spark, data_dir).collect()
     assert len(result) == 4 * len(MEASURES)
     for season, measure, value_count, *estimates in result:

@@ -78,7 +78,8 @@ def test_nearest_neighbours_are_exact_in_crowds(stations, positions):
 def test_same_place_groups_are_exact_in_crowds(stations, positions, without_broadcasts):
     pairs = combinations(positions, 2)
     links = [(a, b) for a, b in pairs if metres(positions[a], positions[b]) <= 2000]
-    expected = [(n, min(group), len(group)) for group in components(positions, links) for n in group]
+    groups = components(positions, links)
+    expected = [(station, min(group), len(group)) for group in groups for station in group]
     assert_rows(same_place_groups(stations), expected)
 
 
@@ -101,12 +102,12 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
 
 
 def test_storms_chain_over_days_and_across_longitude_180(spark):
-    places = [(1, 0.1, 179.9), (2, -0.1, -179.9), (3, -0.6, -179.4), (4, 0.1, 178.9), (5, 99.0, 0.0)]
+    places = [(1, 0.1, 179.9), (2, -0.1, -179.9), (3, -0.6, -179.4), (4, 0.1, 178.9), (5, 99, 0)]
     heavy = [(2, 0, 30.0), (1, 0, 31.0), (3, 1, 70.0), (2, 2, 32.0), (2, 4, 33.0), (4, 0, 34.0)]
     ignored = [(2, 3, 29.9), (2, 3, 2001.0), (5, 0, 50.0), (6, 0, 50.0)]
-    raw = raw_table(spark, [reading(n, day(when), rain=rain) for n, when, rain in heavy * 2 + ignored])
+    rows = [reading(station, day(when), rain=rain) for station, when, rain in heavy * 2 + ignored]
     assert_rows(
-        find_storms(raw, stations_table(spark, places)),
+        find_storms(raw_table(spark, rows), stations_table(spark, places)),
         [
             (day(0), 1, day(2), 3, 4, 70.0),
             (day(0), 4, day(0), 1, 1, 34.0),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from skyledger import storage
 from skyledger.schemas import RAW_DAYS, STATION_DAY, WIND
+from skyledger.sinks.external import ExternalWarehouse
 from skyledger.sinks.partitioned import PartitionedTable, by_month_of
 from skyledger.sinks.warehouse import LoadError
 from tests.support import assert_rows, day, failing, raw_table, reading, settings, table
@@ -51,7 +52,8 @@ def test_a_failed_load_keeps_the_old_rows(spark, warehouse):
     with pytest.raises(PySparkException, match="on purpose"):
         warehouse.load(TABLE, failing(table(spark, "a long, b double", [(1, 1.5)]), "b"))
     assert_rows(warehouse.read(TABLE), [(0.5, 0)])
-    assert [each.name for each in spark.catalog.listTables(warehouse.full_name("raw"))] == ["readings"]
+    left_behind = spark.catalog.listTables(warehouse.full_name("raw"))
+    assert [each.name for each in left_behind] == ["readings"]
 
     reopened = replace(warehouse, prefix=storage.unique_name("reopened"))
     reopened.create_table(TABLE, StructType.fromDDL("B double, A long"))
@@ -80,6 +82,17 @@ def test_a_table_can_be_loaded_from_itself_and_views_follow_it(warehouse):
     assert_rows(warehouse.read("staging.readings"), [(1,)])
 
 
+def test_an_external_table_is_touched_only_once_the_rows_are_computed(spark, tmp_path):
+    # The Parquet connector stands in for a database here.
+    external, name = ExternalWarehouse(spark, {}, "parquet", "path"), str(tmp_path / "readings")
+    table(spark, "B double, A long", [(0.5, 0)]).write.parquet(name)
+    rows = table(spark, "a long, b double", [(1, 1.5)])
+    assert external.load(name, rows) == 1
+    with pytest.raises(PySparkException, match="on purpose"):
+        external.load(name, failing(rows, "b"))
+    assert [row.asDict() for row in spark.read.parquet(name).collect()] == [{"B": 1.5, "A": 1}]
+
+
 STORED = [reading(1, day(0), 1.0), reading(2, day(0), 2.0), reading(1, day(40)), reading(1, None)]
 
 

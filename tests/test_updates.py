@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from skyledger.operators.revisions import arrival_batches
-from skyledger.plans.incremental import IncrementalMart, RevisableDays, StationHistories
+from skyledger.plans.incremental import IncrementalMart, RevisionMerge, StationHistories
 from skyledger.queries import streams, updates
 from skyledger.schemas import RESPONSES, REVISIONS, TEMP_MAX
 from skyledger.sources.tables import read_table
@@ -37,24 +37,25 @@ def test_arrival_batches_hold_every_row_once_and_in_order(spark):
 
 
 def test_an_older_revision_never_wins_however_it_arrives(spark, tmp_path):
-    days = RevisableDays(spark, str(tmp_path))
-    days.create(raw_table(spark, [reading(1, when, 1.0) for when in (day(0), day(0), day(1), None)]))
+    merge = RevisionMerge(spark, str(tmp_path))
+    dates = (day(0), day(0), day(1), None)
+    merge.days.create(raw_table(spark, [reading(1, when, 1.0) for when in dates]))
     newer = feed(spark, revision(1, 1, day(0), issued=9, high=9.0), revision(3, 1, None, issued=0))
     older = feed(spark, revision(2, 1, day(0), issued=5, high=5.0))
 
     def assert_current():
-        current = days.read().select("date", TEMP_MAX, "revision_id")
+        current = merge.days.read().select("date", TEMP_MAX, "revision_id")
         assert_rows(current, [(day(0), 9.0, 1), (day(1), 1.0, None), (None, 1.0, None)])
 
     for batch in (newer, older, newer):
-        days.apply(batch)
+        merge.apply(batch)
         assert_current()
-        days.compact()
+        merge.days.compact()
         assert_current()
     with pytest.raises(PySparkException, match="on purpose"):
-        days.apply(failing(feed(spark, revision(4, 1, day(1), issued=20)), TEMP_MAX))
+        merge.apply(failing(feed(spark, revision(4, 1, day(1), issued=20)), TEMP_MAX))
     assert_current()
-    assert_rows(days.read_quarantine().select("revision_id"), [(3,)])
+    assert_rows(merge.read_quarantine().select("revision_id"), [(3,)])
 
 
 def test_repeating_a_mart_update_changes_nothing(spark, awkward_dir, tmp_path):
@@ -128,6 +129,15 @@ def test_a_late_row_splits_shortens_or_removes_an_outage(spark, tmp_path):
     assert_rows(outages_after((1, 36), (1, 60)), [outage(1, 60, 100)])
 
 
+def test_latest_days_are_compacted_every_few_batches(spark, tmp_path):
+    job = revisions.LatestDays(spark, str(tmp_path), batches_per_compaction=2)
+    for number, (when, issued) in enumerate([(day(0), 5), (day(40), 5), (day(0), 4)]):
+        job.apply(feed(spark, revision(number, 1, when, issued)), number)
+    assert_rows(job.days.history.read().select("revision_id"), [(0,), (1,)])
+    assert_rows(job.read().select("revision_id"), [(0,), (1,)])
+    assert_rows(job.days.read(months=[202402]).select("revision_id"), [(1,)])
+
+
 def test_a_correction_leaves_no_trace_in_the_monthly_extremes(spark, tmp_path):
     job = revisions.LiveMonthlyMart(spark, str(tmp_path))
     job.apply(feed(spark, revision(1, 1, day(0), 0, high=99.0), revision(2, 1, day(1), 0)), 0)
@@ -139,4 +149,5 @@ def test_invalid_answers_are_quarantined_with_their_body(spark, tmp_path):
     calls = table(spark, RESPONSES, [response(1, 1, document([])), response(2, 1, "{}", hour=1)])
     job = ArchiveIngest(spark, str(tmp_path))
     assert job.replay(calls, deliveries=2).count() == 0
-    assert_rows(job.read_quarantine().select("response_id", "body", "reason"), [(2, "{}", "no_daily")])
+    quarantine = job.read_quarantine().select("response_id", "body", "reason")
+    assert_rows(quarantine, [(2, "{}", "no_daily")])
