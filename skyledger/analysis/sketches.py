@@ -1,4 +1,8 @@
-"""Network-wide estimates from sketches: one scan, and a shuffle of nothing but the sketches."""
+"""Network-wide estimates from sketches: one scan, and a shuffle of nothing but the sketches.
+
+With so few groups, a handful of tasks would have to merge the sketches of every split. The splits
+are therefore dealt into lanes, and sketches are merged first within a lane and then across lanes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +19,20 @@ _MERGE_LANES = 256
 _LOG_REGISTERS = 14
 
 
-def seasonal_distribution(raw: DataFrame) -> DataFrame:
-    """Estimate five percentiles of each measure by season, to within 0.1% in rank.
+def _dated_in_lanes(raw: DataFrame) -> DataFrame:
+    return raw.where(F.isnotnull("date")).withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
 
-    With only four seasons, four tasks would have to merge the sketches of every split. They are
-    merged in two steps instead.
-    """
-    lane = F.spark_partition_id() % _MERGE_LANES
+
+def seasonal_distribution(raw: DataFrame) -> DataFrame:
+    """Estimate five percentiles of each measure by season, to within 0.1% in rank."""
     sketch = F.col("sketch")
     estimates = (
         F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)).alias(f"p{percent:02d}")
         for percent in _PERCENTS
     )
     return (
-        raw.where(F.col("date").isNotNull())
-        .withColumns(finite_measures() | {"season": season(), "lane": lane})
+        _dated_in_lanes(raw)
+        .withColumns(finite_measures() | {"season": season()})
         .groupBy("season", "lane")
         .agg(*(F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in MEASURES))
         .unpivot("season", MEASURES, "measure", "sketch")
@@ -47,9 +50,9 @@ def network_coverage(raw: DataFrame) -> DataFrame:
     Sketches are built per month and merged for the longer periods.
     """
     months = (
-        raw.where(F.col("date").isNotNull())
+        _dated_in_lanes(raw.select(*STATION_DAY))
         .withColumns(year_and_month())
-        .groupBy("year", "month")
+        .groupBy("year", "month", "lane")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("station_id", _LOG_REGISTERS).alias("station_count"),

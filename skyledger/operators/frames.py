@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.session import overridden
+
 T = TypeVar("T")
 
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more DataFrames, matching columns by name."""
@@ -71,7 +75,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # By default cached rows keep every shuffle partition, which for few rows means many tiny files.
+    with overridden(rows.sparkSession, {_RESIZE_CACHED_PARTITIONS: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -8,19 +8,14 @@ import logging
 import time
 import traceback
 from collections.abc import Callable
-from contextlib import suppress
-from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from skyledger.plans.etl import PhaseFailed
 from skyledger.plans.extract import Extraction, read_raw_csv
 from skyledger.plans.journal import FAILED, STARTED, SUCCEEDED, Journal
 from skyledger.plans.models import attach_models, build_models, check_models, last_verdict
-from skyledger.plans.transform import DAILY_TABLE, create_tables, transform_and_load
+from skyledger.plans.transform import create_tables, transform_and_load
 from skyledger.plans.workspace import Workspace
-from skyledger.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -79,26 +74,3 @@ def _complete(journal: Journal, name: str, task: Callable[[], object], delay: fl
             return
     journal.end(FAILED)
     raise PhaseFailed(name) from error
-
-
-def rehearse_restart(extraction: Extraction, workspace: Workspace, run_date: date) -> bool:
-    """A recovery drill: stop a refresh between the daily table and the summaries, then restart it.
-
-    It must leave the same tables as an unbroken refresh.
-    """
-    stopping = _StoppingWarehouse(**vars(workspace.warehouse))
-    with suppress(_Stop):
-        refresh(extraction, replace(workspace, warehouse=stopping), run_date)
-    return refresh(extraction, workspace, run_date)
-
-
-class _Stop(BaseException):
-    """Stands in for a killed process: like one, it passes every handler of ordinary errors."""
-
-
-class _StoppingWarehouse(Warehouse):
-    def load(self, table: str, rows: DataFrame) -> int:
-        row_count = super().load(table, rows)
-        if table == DAILY_TABLE:
-            raise _Stop
-        return row_count

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import report, transform
+from skyledger.plans.drill import rehearse_restart
 from skyledger.plans.etl import run_etl
 from skyledger.plans.extract import Extraction, read_raw_csv
 from skyledger.plans.ingest import admitted_days
 from skyledger.plans.models import MONTHLY_MART, SEASONAL_MART
-from skyledger.plans.refresh import refresh, rehearse_restart
+from skyledger.plans.refresh import refresh
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import duckdb_sql as sql
 from skyledger.queries.ingestion import FETCH_DATE

@@ -4,9 +4,10 @@ import pytest
 
 from skyledger import build_session
 from skyledger.plans.workspace import Workspace
+from skyledger.session import overridden
 from skyledger.storage import unique_name
 from tests import awkward_data
-from tests.support import HOT_KEY_SETTINGS, NO_BROADCAST_SETTINGS, sample_dir, settings
+from tests.support import HOT_KEY_SETTINGS, NO_BROADCAST_SETTINGS, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -21,13 +22,13 @@ def spark():
 @pytest.fixture(params=["ordinary keys", "hot keys"])
 def either_plan(request, spark):
     """Runs a test twice: as it is, and with nearly every key counting as hot."""
-    with settings(spark, HOT_KEY_SETTINGS if request.param == "hot keys" else {}):
+    with overridden(spark, HOT_KEY_SETTINGS if request.param == "hot keys" else {}):
         yield
 
 
 @pytest.fixture
 def without_broadcasts(spark):
-    with settings(spark, NO_BROADCAST_SETTINGS):
+    with overridden(spark, NO_BROADCAST_SETTINGS):
         yield
 
 

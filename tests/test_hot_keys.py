@@ -13,14 +13,15 @@ from skyledger.operators.ordering import in_order
 from skyledger.operators.quantiles import Quantiles
 from skyledger.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
 from skyledger.schemas import STATION
-from tests.support import HOT_KEY_SETTINGS, assert_rows, rows_of, settings, table
+from skyledger.session import overridden
+from tests.support import HOT_KEY_SETTINGS, assert_rows, rows_of, table
 
 LEVELS = [0.0, 0.25, 0.5, 0.9, 1.0]
 
 
 @pytest.fixture
 def many_partitions(spark):
-    with settings(spark, HOT_KEY_SETTINGS | {"spark.sql.shuffle.partitions": "9"}):
+    with overridden(spark, HOT_KEY_SETTINGS | {"spark.sql.shuffle.partitions": "9"}):
         yield
 
 
@@ -37,7 +38,7 @@ def test_only_the_large_key_is_hot(spark):
 
 def test_routing_without_broadcasts_sends_every_row_down_one_plan(spark, without_broadcasts):
     rows = table(spark, "key int", [(1,)] * 5 + [(None,)] * 4 + [(2,)] * 3)
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "3"}):
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: "3"}):
         routed = HotKeys.find(rows, ["key"]).route(
             rows,
             ordinary=lambda part: part.withColumn("hot", F.lit(False)),
@@ -47,7 +48,7 @@ def test_routing_without_broadcasts_sends_every_row_down_one_plan(spark, without
 
 
 def test_cleaning_spreads_a_station_that_has_a_third_of_all_rows(spark, many_partitions):
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
         cleaned = clean(skewed(spark, 90_000))
     per_task = cleaned.groupBy(F.spark_partition_id(), "station_id").count().where("station_id = 0")
     sizes = [row["count"] for row in per_task.collect()]

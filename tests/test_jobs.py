@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from skyledger import storage
 from skyledger.plans import extract, ingest, models, report, transform
 from skyledger.plans import refresh as daily
+from skyledger.plans.drill import rehearse_restart
 from skyledger.plans.etl import PhaseFailed, run_etl
 from skyledger.plans.extract import ExtractError, Extraction, ExtractReport, read_raw_csv
 from skyledger.plans.workspace import Workspace
@@ -90,7 +91,7 @@ def test_a_restarted_refresh_leaves_what_an_unbroken_one_does(extraction, worksp
         names = [*ROWS_LOADED, *models.MODELS.values(), models.CHECK_RESULTS, models.CHECK_VERDICT]
         return {name: Counter(workspace.warehouse.read(name).collect()) for name in names}
 
-    assert daily.rehearse_restart(extraction, workspace, RUN_DATE)
+    assert rehearse_restart(extraction, workspace, RUN_DATE)
     assert {name for name in journal(workspace) if name.startswith(("extract", "transform"))} == {
         "extract.1.started",
         "extract.1.succeeded",

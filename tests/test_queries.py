@@ -3,7 +3,8 @@
 import pytest
 
 from skyledger.queries.catalogue import QUERIES, duckdb_statement
-from tests.support import HOT_KEY_SETTINGS, assert_matches_sql, rows_of, sample_dir, settings
+from skyledger.session import overridden
+from tests.support import HOT_KEY_SETTINGS, assert_matches_sql, rows_of, sample_dir
 
 STATED = [name for name in QUERIES if duckdb_statement(name)]
 
@@ -39,7 +40,7 @@ def test_on_awkward_data(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PLAN)
 def test_with_hot_keys(spark, awkward_dir, name):
-    with settings(spark, HOT_KEY_SETTINGS):
+    with overridden(spark, HOT_KEY_SETTINGS):
         check(spark, name, awkward_dir)
 
 

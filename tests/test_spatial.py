@@ -11,7 +11,8 @@ from skyledger.analysis.events import find_storms
 from skyledger.analysis.network import same_place_groups
 from skyledger.operators.components import with_components
 from skyledger.operators.proximity import nearest_neighbours
-from tests.support import assert_rows, day, raw_table, reading, settings, stations_table, table
+from skyledger.session import overridden
+from tests.support import assert_rows, day, raw_table, reading, stations_table, table
 
 
 def metres(a, b):
@@ -89,7 +90,7 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     edges = [*pairwise(nodes[:1000]), *((nodes[1000], leaf) for leaf in nodes[1001:2000])]
     edges += [tuple(chance.choices(nodes[2000:], k=2)) for _ in range(600)]
     in_small_pieces = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
-    with settings(spark, in_small_pieces):
+    with overridden(spark, in_small_pieces):
         labelled = with_components(
             table(spark, "id long", [(node,) for node in nodes]),
             "id",

@@ -11,17 +11,18 @@ from pyspark.sql.types import StructType
 
 from skyledger import storage
 from skyledger.schemas import RAW_DAYS, STATION_DAY, WIND
+from skyledger.session import overridden
 from skyledger.sinks.external import ExternalWarehouse
 from skyledger.sinks.partitioned import PartitionedTable, by_month_of
 from skyledger.sinks.warehouse import LoadError
-from tests.support import assert_rows, day, failing, raw_table, reading, settings, table
+from tests.support import assert_rows, day, failing, raw_table, reading, table
 
 TABLE = "raw.readings"
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {storage.SHARED_FOLDER_SETTING: str(tmp_path)}):
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {storage.SHARED_FOLDER_SETTING: str(tmp_path)}):
             stored = storage.materialize(spark.range(5))
     assert stored.count() == 5
     assert all(str(tmp_path) in file for file in stored.inputFiles())
