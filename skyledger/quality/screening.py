@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numeric import array_median, finite
 from skyledger.functions.weather import finite_measures, is_plausible
-from skyledger.operators.frames import compute_once
 from skyledger.operators.neighbours import from_blocks, line_up, to_blocks
 from skyledger.operators.station_days import (
     DailyValue,
@@ -107,16 +106,19 @@ def far_from_neighbours(
         )
         .where(F.size("others") >= min_neighbours)
     )
-    same_day = F.transform("others", lambda values: values[F.col("offset")])
+
+    def beside_others(own: Column, offset: Column) -> Column:
+        same_day = F.array_compact(F.transform("others", lambda values: values[offset]))
+        pair = F.struct(own.alias("temperature"), F.sort_array(same_day).alias("around"))
+        return F.when(own.isNotNull(), pair)
+
     compared = (
-        compute_once(
-            from_blocks(blocks, "temperature"), "around", F.sort_array(F.array_compact(same_day))
-        )
+        from_blocks(blocks.withColumn("values", F.transform("values", beside_others)), "day")
         .select(
             *STATION_DAY,
-            "temperature",
-            F.size("around").alias("neighbour_count"),
-            array_median(F.col("around")).alias("neighbour_median"),
+            "day.temperature",
+            F.size("day.around").alias("neighbour_count"),
+            array_median(F.col("day.around")).alias("neighbour_median"),
         )
         .withColumn("deviation", F.col("temperature") - F.col("neighbour_median"))
     )

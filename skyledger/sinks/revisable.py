@@ -53,7 +53,7 @@ class RevisableDays:
         return _merge(self.history.read(months), changes)
 
     def compact(self) -> None:
-        """Fold the pending changes into the months they touch. It may be stopped and repeated."""
+        """Fold the pending changes into the months they touch. If it fails, it can be repeated."""
         changes = self._changes()
         if months := self.history.partitions_of(changes):
             self.history.replace_partitions(_merge(self.history.read(months), changes))
