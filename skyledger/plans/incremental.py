@@ -10,7 +10,7 @@ from skyledger.functions.weather import finite_measures
 from skyledger.operators.frames import cached
 from skyledger.operators.models import monthly_mart
 from skyledger.operators.revisions import dated_revisions, newest_per_day
-from skyledger.operators.skew import as_lookup
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import MONTHLY_SUMMARY, RAW_DAYS, REVISIONS, STATION, STATION_MONTH
 from skyledger.sinks.partitioned import BY_YEAR, PartitionedTable, by_station
 from skyledger.sinks.revisable import RevisableDays
@@ -56,19 +56,19 @@ class IncrementalMart:
         `revisions` must hold all revisions of those months since `raw` was loaded.
         """
         winners = storage.materialize(newest_per_day(dated_revisions(revisions)))
-        revised_dates = (
+        touched, touched_count = storage.materialize_counted(
             winners.withColumns(year_and_month())
             .groupBy(*STATION_MONTH)
             .agg(F.collect_list("date").alias("revised_dates"))
         )
         unrevised = (
             raw.withColumns(year_and_month())
-            .join(as_lookup(revised_dates), list(STATION_MONTH))
+            .join(broadcast_if_small(touched, touched_count), list(STATION_MONTH))
             .where(~F.array_contains("revised_dates", F.col("date")))
         )
         current = unrevised.select(*RAW_DAYS.names).unionByName(winners.select(*RAW_DAYS.names))
         rebuilt = monthly_mart(current).withColumn("refreshed", F.lit(True))
-        self._table.upsert(rebuilt, STATION_MONTH)
+        self._table.replace_keys(touched.select(*STATION_MONTH), rebuilt)
 
     def read(self) -> DataFrame:
         """Read the mart."""
@@ -93,10 +93,10 @@ class StationHistories:
         """Replace each station by its newest valid response, unless that holds no days."""
         answers = best_answers(validate_responses(responses))
         with cached(answers.where(F.array_size("days") > 0)) as refetched:
-            stored = self._table.read(self._table.partitions_of(refetched))
-            kept = stored.join(as_lookup(refetched.select(*STATION)), "station_id", "left_anti")
+            # Once stored, the ids have a known size, by which Spark decides on a broadcast.
+            stations = storage.materialize(refetched.select(*STATION))
             fetched = self._stored_form(unpack_days(refetched), reloaded=True)
-            self._table.replace_partitions(kept.unionByName(fetched))
+            self._table.replace_keys(stations, fetched)
 
     def read(self) -> DataFrame:
         """Read the table."""

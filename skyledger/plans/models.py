@@ -3,9 +3,9 @@
 import logging
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyledger.operators.frames import run_together
+from skyledger.operators.frames import literal_table, run_together
 from skyledger.operators.models import INTERMEDIATE, STAGING
 from skyledger.operators.summaries import MARTS
 from skyledger.plans.transform import DAILY_TABLE
@@ -29,6 +29,7 @@ MODELS = {
     "seasonal_mart": SEASONAL_MART,
 }
 _MART_SUMMARIES = {MONTHLY_MART: MARTS.by_month, SEASONAL_MART: MARTS.by_season}
+_VERDICT = StructType().add("checks", "long").add("failed_checks", "long").add("passed", "boolean")
 
 
 class SourceError(Exception):
@@ -73,17 +74,16 @@ def check_models(warehouse: Warehouse) -> bool:
     """
     models = {model: warehouse.read(table) for model, table in MODELS.items()}
     warehouse.publish_table(CHECK_RESULTS, check_report(warehouse.spark, models))
-    verdict = warehouse.read(CHECK_RESULTS).agg(
-        F.count("*").alias("checks"),
-        F.count_if(~F.col("passed")).alias("failed_checks"),
-        F.every("passed").alias("passed"),
-    )
+    results = warehouse.read(CHECK_RESULTS).collect()
+    failed = [result for result in results if not result.passed]
+    for model, column, kind, failures, _ in failed:
+        log.warning("check %s on %s.%s has %s failures", kind, model, column, failures)
+    verdict = literal_table(warehouse.spark, [(len(results), len(failed), not failed)], _VERDICT)
     warehouse.publish_table(CHECK_VERDICT, verdict)
-    return last_verdict(warehouse)
+    return not failed
 
 
 def last_verdict(warehouse: Warehouse) -> bool:
-    """Tell whether all checks passed when they last ran."""
-    verdict = warehouse.read(CHECK_VERDICT).first()
-    log.info("%d of %d checks failed", verdict.failed_checks, verdict.checks)
-    return verdict.passed
+    """Tell whether all checks passed when they last ran, in this application or an earlier one."""
+    warehouse.create_table(CHECK_VERDICT, _VERDICT)
+    return not warehouse.read(CHECK_VERDICT).where("passed").isEmpty()

@@ -25,7 +25,7 @@ class Partitioning:
 
 
 def by_month_of(date: str) -> Partitioning:
-    """One partition per month of a date expression, and one for rows without a date."""
+    """One partition per month of a date, numbered like 202401, and number 0 for undated rows."""
     return Partitioning("year_month", f"coalesce(year({date}) * 100 + month({date}), 0)")
 
 
@@ -93,12 +93,23 @@ class PartitionedTable:
             if touched:
                 self.replace_partitions(combine(self.read(touched), changes))
 
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, partitions: Sequence[int] | None = None
+    ) -> None:
+        """Put `rows` in place of all stored rows that match a row of `keys`.
+
+        Every key must have at least one new row. `partitions` are those of `keys`, if the caller
+        has looked them up already.
+        """
+        touched = self.partitions_of(keys) if partitions is None else partitions
+        if touched:
+            kept = self.read(touched).join(keys, keys.columns, "left_anti")
+            self.replace_partitions(kept.unionByName(rows.select(*self.schema.names)))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of all stored rows that have one of their keys."""
-        self.merge(
-            rows.select(*self.schema.names),
-            lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new),
-        )
+        """Put `rows` in place of the stored rows that have the same values of `keys`."""
+        with cached(rows):
+            self.replace_keys(rows.select(*keys), rows)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
         """Append the rows whose keys are not stored yet, and return the partitions of all `rows`.

@@ -46,9 +46,8 @@ class FeedQuality(RevisionJob):
         with cached(entries):
             weeks = self._ledger.insert_new(entries, ["revision_id", "batch_id"])
             touched = entries.select("hour_start").distinct()
-            kept = self._hours.read(weeks).join(touched, "hour_start", "left_anti")
             ledger = self._ledger.read(weeks).join(touched, "hour_start", "left_semi")
-            self._hours.replace_partitions(kept.unionByName(self._count_hours(ledger)))
+            self._hours.replace_keys(touched, self._count_hours(ledger), weeks)
 
     def read(self) -> DataFrame:
         """Read the counts of every hour that has rows."""

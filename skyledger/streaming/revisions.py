@@ -7,7 +7,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from skyledger.functions.calendar import year_and_month
 from skyledger.functions.conventions import WAREHOUSE
 from skyledger.functions.weather import HEAVY_RAIN_MM
-from skyledger.operators.frames import cached
 from skyledger.operators.models import modelled_days
 from skyledger.operators.revisions import REVISED_DAYS, REVISION_ORDER, dated_revisions
 from skyledger.operators.summaries import MARTS
@@ -97,16 +96,17 @@ class LiveMonthlyMart(RevisionJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the latest days, then the station-months that they fall in."""
-        days = self._latest.days
-        with cached(batch):
-            self._latest.apply(batch, batch_id)
-            revised = dated_revisions(batch).withColumns(year_and_month())
-            touched = modelled_days(days.read(days.history.partitions_of(revised))).join(
-                revised.select(*STATION_MONTH).distinct(), list(STATION_MONTH), "left_semi"
-            )
-            months = MARTS.by_month(touched, with_row_count=True)
-            day_count = F.col("row_count").cast("int")
-            self._months.upsert(months.withColumn("day_count", day_count), STATION_MONTH)
+        self._latest.apply(batch, batch_id)
+        revised = dated_revisions(batch).withColumns(year_and_month())
+        touched = revised.select(*STATION_MONTH).distinct()
+        year_months = self._latest.days.history.partitions_of(revised)
+        days = modelled_days(self._latest.days.read(year_months))
+        months = MARTS.by_month(days.join(touched, touched.columns, "semi"), with_row_count=True)
+        self._months.replace_keys(
+            touched,
+            months.withColumn("day_count", F.col("row_count").cast("int")),
+            partitions=sorted({year_month // 100 for year_month in year_months}),
+        )
 
     def read(self) -> DataFrame:
         """Read the mart."""
