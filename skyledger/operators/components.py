@@ -11,10 +11,9 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import as_lookup
 from skyledger.storage import materialize
 
 # A task contracts this many Arrow batches at a time: a million edges, at Spark's batch size.
@@ -36,24 +35,24 @@ def _components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     for seed in count():
         ranks = (F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in ("a", "b"))
-        roots = (
+        roots = materialize(
             edges.repartitionByRange("a", "b")
             .select("a", "b", *ranks)
             .mapInArrow(_contract, "node long, root long")
+            .groupBy("node")
+            # A node has at most one root per piece, which bounds this set.
+            .agg(F.min("root").alias("root"), F.collect_set("root").alias("all_roots"))
         )
-        # A node has at most one row per piece, which bounds this window.
-        label = F.min("root").over(Window.partitionBy("node"))
-        roots = materialize(roots.withColumn("label", label))
-        passes.append(roots.where(F.col("root") == F.col("label")).select("node", "root"))
-        edges = roots.where(F.col("root") != F.col("label")).select("root", "label").toDF("a", "b")
+        passes.append(roots.select("node", "root"))
+        edges = roots.select("root", F.explode("all_roots")).toDF("a", "b").where("a <> b")
         if edges.isEmpty():
             break
         edges = edges.distinct()
 
     labels = passes.pop().toDF("node", "label")
     for earlier in reversed(passes):
-        labels = _relabel(earlier, "root", as_lookup(labels)).select("node", "label")
-    return materialize(labels) if passes else labels
+        labels = materialize(_relabel(earlier, "root", labels).select("node", "label"))
+    return labels
 
 
 def _relabel(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tests.support import HOT_KEY_SETTINGS, assert_matches_sql, rows_of, sample_
 
 STATED = [name for name in QUERIES if duckdb_statement(name)]
 
-# One query for each way in which hot keys are handled.
+# One query for each way in which a group or a graph is split over tasks.
 WITH_HOT_KEY_PLAN = [
     "monthly_summary",
     "cleaning_profile",
@@ -21,6 +21,8 @@ WITH_HOT_KEY_PLAN = [
     "measure_correlations",
     "clipped_temperature_normals",
     "revision_history",
+    "duplicate_station_groups",
+    "storm_events",
 ]
 
 

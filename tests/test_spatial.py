@@ -96,10 +96,10 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
             "id",
             table(spark, "a long, b long", edges),
         )
-    found = defaultdict(set)
+    found = defaultdict(list)
     for node, component in labelled.collect():
-        found[component].add(node)
-    assert set(map(frozenset, found.values())) == components(nodes, edges)
+        found[component].append(node)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(nodes, edges)))
 
 
 def test_storms_chain_over_days_and_across_longitude_180(spark):
