@@ -44,7 +44,7 @@ def clean(
 
     Args:
         keys: The columns that tell series apart. With none, medians span the whole table.
-        accuracy: If given, medians are estimated to within 1 / accuracy in rank.
+        accuracy: If given, medians are estimated to within 2 / accuracy in rank.
         hot_keys: The hot keys of `raw`, if the caller has looked them up already.
         observation: Receives `rows_removed` and `nulls_filled` when the result is computed.
     """

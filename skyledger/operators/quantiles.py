@@ -15,7 +15,8 @@ class Quantiles:
     """The quantiles `levels` of each of `columns` within each group of `keys`, skipping nulls.
 
     They are interpolated linearly at sorted position (n - 1) * level. If an `accuracy` is given
-    they are instead estimated by a sketch, to within 1 / accuracy in rank.
+    they are instead estimated by a sketch. Its error is 1 / accuracy in rank, rounded up to a whole
+    position, and so at most 2 / accuracy.
     """
 
     def __init__(

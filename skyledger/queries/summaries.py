@@ -23,7 +23,7 @@ CLEAN_DAILY_WEATHER_SQL = f"SELECT * FROM {sql.CLEANED_DAYS}"
 
 def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned days whose gaps are filled from a sketch, within 0.1% in rank of the median."""
-    return clean(read_table(spark, data_dir, "daily_weather"), accuracy=1000)
+    return clean(read_table(spark, data_dir, "daily_weather"), accuracy=2000)
 
 
 def cleaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:

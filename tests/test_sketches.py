@@ -5,8 +5,9 @@ import pytest
 
 from skyledger.queries import duckdb_sql as sql
 from skyledger.queries import network, summaries
-from skyledger.schemas import MEASURES
-from tests.support import run_duckdb
+from skyledger.schemas import MEASURES, TEMP_MEAN
+from skyledger.sources.tables import table_path
+from tests.support import day, raw_table, reading, run_duckdb
 
 
 def assert_near_rank(estimate, values, level, error):
@@ -31,6 +32,16 @@ def test_gaps_take_one_value_near_the_median(spark, data_dir, either_plan):
                 assert_near_rank(fills.index[0], present, 0.5, 0.001)
 
 
+def test_the_bound_holds_for_groups_in_which_one_position_is_a_large_share(spark, tmp_path):
+    sizes = range(400, 2400, 67)
+    rows = [reading(size, day(n), mean=float(n)) for size in sizes for n in range(size)]
+    gaps = [reading(size, None) for size in sizes]
+    raw_table(spark, rows + gaps).write.parquet(table_path(str(tmp_path), "daily_weather"))
+    filled = summaries.approx_median_imputation(spark, str(tmp_path)).where("date IS NULL")
+    for size, fill in filled.select("station_id", TEMP_MEAN).collect():
+        assert_near_rank(fill, np.arange(size), 0.5, 0.001)
+
+
 def test_seasonal_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
     statement = f"SELECT *, {sql.SEASON} AS season FROM {sql.DATED_DAYS}"
     days = run_duckdb(statement, data_dir).to_pandas()
