@@ -5,12 +5,13 @@ until none is. The work is done on counts of distinct values. A group with few e
 clipped inside one row; a larger one in repeated passes over the cluster.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numeric import finite
+from skyledger.functions.numeric import array_sum, finite
 from skyledger.operators.frames import union_all
 from skyledger.operators.skew import HotKeys, as_lookup, broadcast_if_small
 from skyledger.schemas import STATION, STATION_DAY, TEMP_MEAN
@@ -48,15 +49,21 @@ def _is_kept(distance: Column, deviation: Column) -> Column:
     return F.abs(distance) <= _DEVIATIONS * deviation + _TOLERANCE
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often `use` refers to it. This works inside lambdas too."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _clip_in_rows(counts: DataFrame) -> DataFrame:
+    """Gather each group's counted values into an array, and fold the passes over it."""
+
     def clip_once(state: Column, _: Column) -> Column:
         mean, deviation = state["mean_temperature"], state["standard_deviation"]
         kept = F.filter(state["values"], lambda item: _is_kept(item["value"] - mean, deviation))
-        # A one-item array gives `kept` a name, so that it is filtered only once.
-        clipped = F.transform(F.array(kept), lambda values: _describe(values, state["rounds"] + 1))
-        return F.when(_is_kept(state["furthest"], deviation), state).otherwise(clipped[0])
+        clipped = _let(kept, lambda values: _describe(values, state["rounds"] + 1))
+        return F.when(_is_kept(state["furthest"], deviation), state).otherwise(clipped)
 
-    # Every pass but the last drops a value, so there cannot be more passes than values.
+    # Every pass but the last drops a value, so one step of the fold per value is always enough.
     values = F.col("values")
     return (
         counts.groupBy(*_GROUP)
@@ -71,15 +78,15 @@ def _clip_in_rows(counts: DataFrame) -> DataFrame:
 
 
 def _describe(values: Column, rounds: Column) -> Column:
-    """The state of clipping an array of counted values: they, and their statistics."""
-
-    def total(term) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda sum_, item: sum_ + term(item) * item["count"])
+    """The state of clipping: the counted values that are left, with their statistics."""
+    size = array_sum(values["count"])
 
-    size = total(lambda _: 1)
+    def average(term: Callable[[Column], Column]) -> Column:
+        weighted = F.transform(values, lambda item: term(item["value"]) * item["count"])
+        return array_sum(weighted) / size
 
-    def around(mean: Column) -> Column:
-        variance = total(lambda item: (item["value"] - mean) * (item["value"] - mean)) / size
+    def state(mean: Column) -> Column:
+        variance = average(lambda value: (value - mean) * (value - mean))
         extremes = F.array_max(values["value"]) - mean, mean - F.array_min(values["value"])
         return F.struct(
             values.alias("values"),
@@ -90,10 +97,11 @@ def _describe(values: Column, rounds: Column) -> Column:
             F.greatest(*extremes).alias("furthest"),
         )
 
-    return F.transform(F.array(total(lambda item: item["value"]) / size), around)[0]
+    return _let(average(lambda value: value), state)
 
 
 def _clip_in_passes(counts: DataFrame) -> DataFrame:
+    """Aggregate and filter the counts once per pass, going on only with the unsettled groups."""
     weight, distance = F.col("count"), F.col("value") - F.col("mean_temperature")
     deviation = F.col("standard_deviation")
     sizes = counts.groupBy(*_GROUP).agg(F.sum(weight).alias("value_count"))

@@ -30,7 +30,7 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast narrow rows if their number is within `spark.skyledger.broadcastRows`."""
+    """Broadcast at most `row_count` narrow rows, if `spark.skyledger.broadcastRows` allows it."""
     return F.broadcast(rows) if row_count <= _setting(rows, BROADCAST_ROWS_SETTING) else rows
 
 

@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 from skyledger.functions.calendar import SECONDS_PER_HOUR, seconds_between, utc_hour
 from skyledger.functions.numeric import finite
 from skyledger.operators.frames import cached
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import RAIN, STATION, TEMP_MAX, TEMP_MIN
 from skyledger.sinks.partitioned import PartitionedTable, by_station, by_week_of
 from skyledger.streaming.revisions import RevisionJob
 
 _FAULTS = ("undated", "incomplete", "late")
+_HOURS_PER_WEEK = 7 * 24
 
 
 class FeedQuality(RevisionJob):
@@ -45,7 +47,8 @@ class FeedQuality(RevisionJob):
         entries = self._entries(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         with cached(entries):
             weeks = self._ledger.insert_new(entries, ["revision_id", "batch_id"])
-            touched = entries.select("hour_start").distinct()
+            hours = entries.select("hour_start").distinct()
+            touched = broadcast_if_small(hours, row_count=len(weeks) * _HOURS_PER_WEEK)
             ledger = self._ledger.read(weeks).join(touched, "hour_start", "left_semi")
             self._hours.replace_keys(touched, self._count_hours(ledger), weeks)
 
