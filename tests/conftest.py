@@ -16,8 +16,6 @@ def spark():
         # A zone that is off UTC by a fraction of an hour exposes any dependence on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        # The tests' jobs are too short for the optimising compiler to pay off.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = build_session(local_cores=4, settings=chosen)
     session.sparkContext.setLogLevel("OFF")
