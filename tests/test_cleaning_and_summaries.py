@@ -76,6 +76,20 @@ def test_a_single_series_needs_no_station_column(raw):
     assert_rows(SUMMARIES.by_month(days, keys=()), MONTHS, tolerance=0)
 
 
+def test_charts_of_a_single_series_equal_those_of_one_station(raw):
+    days = enrich(clean(raw))
+    tables = [
+        charts.temperature_series,
+        charts.climatology,
+        charts.rain_class_counts,
+        lambda rows, keys: charts.season_boxes(charts.with_season_quartiles(rows, keys), keys),
+        lambda rows, keys: charts.latest_months(SUMMARIES.by_month(rows, keys), 2, keys),
+    ]
+    for chart in tables:
+        of_station = chart(days, ["station_id"]).drop("station_id")
+        assert_rows(chart(days.drop("station_id"), ()), of_station)
+
+
 def test_summary_and_mart_differ_in_halves_copies_and_gaps(raw):
     winters = [
         (SUMMARIES.by_season(enrich(clean(raw))), 12.62, 2.25),
