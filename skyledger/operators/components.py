@@ -7,14 +7,15 @@ shrinks by a constant factor in each pass. Edges are never grouped by node, so a
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.storage import materialize
+from skyledger.operators.skew import rows_per_task
+from skyledger.storage import materialize, materialize_counted
 
 # A task contracts this many Arrow batches at a time: a million edges, at Spark's batch size.
 _BATCHES_PER_PIECE = 100
@@ -26,30 +27,30 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     Nodes are longs, and `edges` has two columns of them. A component is named after an arbitrary
     one of its nodes. The closer the numbers of linked nodes, the fewer passes are needed.
     """
-    return _relabel(rows, node, _components(edges)).withColumnRenamed("label", "component")
+    return _relabel(rows, node, component_labels(edges)).withColumnRenamed("label", "component")
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """Return `node` and `label` for every node that has an edge."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Return a stored table of `node` and `label` for every node with an edge to another."""
     passes = []
-    edges = edges.toDF("a", "b")
-    for seed in count():
-        ranks = (F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in ("a", "b"))
+    while True:
+        edges, count = materialize_counted(edges.toDF("a", "b").where("a <> b").distinct())
+        ranks = (F.xxhash64(end, F.lit(len(passes))).alias(f"rank_{end}") for end in ("a", "b"))
+        ranked = edges.select("a", "b", *ranks)
+        if count <= rows_per_task(edges):
+            break
         roots = materialize(
-            edges.repartitionByRange("a", "b")
-            .select("a", "b", *ranks)
-            .mapInArrow(_contract, "node long, root long")
+            ranked.repartitionByRange("a", "b")
+            .mapInArrow(_contract_in_pieces, "node long, root long")
             .groupBy("node")
             # A node has at most one root per piece, which bounds this set.
             .agg(F.min("root").alias("root"), F.collect_set("root").alias("all_roots"))
         )
         passes.append(roots.select("node", "root"))
-        edges = roots.select("root", F.explode("all_roots")).toDF("a", "b").where("a <> b")
-        if edges.isEmpty():
-            break
-        edges = edges.distinct()
+        edges = roots.select("root", F.explode("all_roots"))
 
-    labels = passes.pop().toDF("node", "label")
+    last_piece = ranked.coalesce(1).mapInArrow(_contract, "node long, root long")
+    labels = materialize(last_piece.toDF("node", "label"))
     for earlier in reversed(passes):
         labels = materialize(_relabel(earlier, "root", labels).select("node", "label"))
     return labels
@@ -61,19 +62,24 @@ def _relabel(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", node))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while piece := list(islice(batches, _BATCHES_PER_PIECE)):
+        yield from _contract(piece)
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if piece := list(batches):
         a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(piece))
         nodes, first_seen, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_rank = np.argsort(np.r_[rank_a, rank_b][first_seen], kind="stable")
         nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends]
-        roots = nodes[_lowest_connected(len(nodes), *ends.reshape(2, -1))]
+        roots = nodes[connect(np.arange(len(nodes)), *ends.reshape(2, -1))]
         yield pa.record_batch({"node": nodes, "root": roots})
 
 
-def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Return for each node 0 to size - 1 the lowest node that the edges (a, b) connect it to."""
-    root = np.arange(size)
+def connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges (a, b) to a forest in which `root` gives each node's lowest connected node."""
+    root = root.copy()
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

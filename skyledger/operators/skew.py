@@ -29,6 +29,11 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """Return how many rows that belong together one task may be given."""
+    return _setting(rows, HOT_KEY_ROWS_SETTING)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast at most `row_count` narrow rows, if `spark.skyledger.broadcastRows` allows it."""
     return F.broadcast(rows) if row_count <= _setting(rows, BROADCAST_ROWS_SETTING) else rows
@@ -71,7 +76,7 @@ class HotKeys:
         keys = tuple(keys)
         if not keys:
             return cls(keys)
-        limit = _setting(rows, HOT_KEY_ROWS_SETTING)
+        limit = rows_per_task(rows)
         share = _ROWS_SEEN_AT_LIMIT / max(limit, _ROWS_SEEN_AT_LIMIT)
         sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
         hot = sizes.where(F.col("count") > limit * share).select(*keys)
