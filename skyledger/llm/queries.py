@@ -1,11 +1,56 @@
 """Ready-made corpus queries. Each applies one operator to the whole tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import Decontaminator
+from skyledger.llm.embeddings import EmbeddingDeduplicator
+from skyledger.llm.extraction import extract_main_text
 from skyledger.llm.jaccard import JaccardJoin
+from skyledger.llm.licenses import LicenseScanner
+from skyledger.llm.mixing import Mixer
+from skyledger.llm.quality import QualityModel, fit_quality_model
+from skyledger.llm.sharding import Sharder, stored_bytes
 from skyledger.llm.tables import read_corpus_table
+from skyledger.llm.token_files import read_tokens, write_tokens
+from skyledger.llm.tokenizing import tokenizer_file
+from skyledger.llm.urls import Rule, UrlFilter
+from skyledger.operators.skew import as_lookup
+from skyledger.storage import materialize, new_folder
+
+QUALITY_THRESHOLD = 0.7
+SOURCE_MIXER = Mixer(weights=(5, 2, 1), share=1.0, max_epochs=3)
+TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def is_held_out() -> Column:
+    """Tell whether `doc_id` is in the quarter whose labels are never learned. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def trained_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """Fit the classifier to the folder's labels, without those that are held out."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_quality_model(docs, labels.where(~is_held_out()))
+
+
+def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default into the shared folder, and describe what they hold."""
+    folder = folder or new_folder(docs.sparkSession, "tokens")
+    write_tokens(docs, folder, tokenizer_file(TOKENIZER), end_id=0)
+    return read_tokens(docs.sparkSession, folder, packed=True).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +59,19 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(width=4, threshold=0.85).groups(docs)
 
 
+def token_id_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files, and give each one's place, length and checksum there."""
+    return token_digests(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model that has not seen the held-out labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = trained_quality_model(docs, data_dir).score()
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that repeat 13-word windows of benchmark items."""
     overlap = Decontaminator().overlap(
@@ -29,3 +87,57 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def hash_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents in shards of at most 64 MiB, and tell from the files where each went."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    written = Sharder(max_bytes=64 << 20).write(docs, new_folder(spark, "shards"))
+    placed = materialize(written.select("doc_id", "shard", stored_bytes().alias("n_bytes")))
+    shards = placed.groupBy("shard").agg(
+        F.count("*").alias("shard_documents"), F.sum("n_bytes").alias("shard_bytes")
+    )
+    return placed.join(as_lookup(shards), "shard").select(
+        "doc_id", "n_bytes", "shard", "shard_documents", "shard_bytes"
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by `URL_RULES` and otherwise by its terms."""
+    judged = UrlFilter(URL_RULES).judge(read_corpus_table(spark, data_dir, "pages"))
+    return judged.withColumn("terms", F.array_join("terms", ","))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's licences, their best coverage, and the characters that they span."""
+    scanned = LicenseScanner().scan(read_corpus_table(spark, data_dir, "documents"))
+    spans = F.transform(
+        "matches", lambda own: F.format_string("%s:%d-%d", own["license"], own["start"], own["end"])
+    )
+    return scanned.select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct("matches.license")), ",").alias("licenses"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document a mix takes in which sources weigh 5, 2, 1 in turn."""
+    allotted = SOURCE_MIXER.allot(read_corpus_table(spark, data_dir, "documents"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return allotted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label that have a cosine of 0.93 or more, and keep the first."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    groups = EmbeddingDeduplicator(threshold=0.93).groups(embeddings)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
