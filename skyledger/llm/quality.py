@@ -100,9 +100,11 @@ class QualityModel:
     """Scores a text, and nothing but the text, with the probability that its quality is 1.
 
     Texts of any length are read whole, a null text scores like an empty one, and equal texts score
-    alike.
+    alike. A statistic beyond the `ranges` seen in training counts as the nearest that was seen, so
+    an unusually long text is judged like the longest examples.
     """
 
+    ranges: np.ndarray
     features: FourierFeatures
     weights: np.ndarray
     ridge_scores: np.ndarray
@@ -113,7 +115,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            raw = self.features.of(text_statistics(texts)) @ self.weights
+            raw = self.features.of(text_statistics(texts).clip(*self.ranges)) @ self.weights
             # Rounding hides the last bits, which depend on how the rows were batched.
             return pa.array(np.interp(raw, self.ridge_scores, self.probabilities).round(9))
 
@@ -141,18 +143,20 @@ def fit_quality_model(
     examples, count = materialize_counted(_examples(docs, labels, max_labels))
     if not count:
         features = FourierFeatures.draw(np.ones(STATISTICS), 1, seed)
-        return QualityModel(features, np.zeros(2), np.zeros(1), np.ones(1))
+        return QualityModel(np.zeros(2), features, np.zeros(2), np.zeros(1), np.ones(1))
 
-    spreads = examples.agg(*(F.stddev_pop(F.col("statistics")[i]) for i in range(STATISTICS)))
+    columns = [F.col("statistics")[place] for place in range(STATISTICS)]
+    summaries = (F.array(*map(summary, columns)) for summary in (F.stddev_pop, F.min, F.max))
+    spreads, *ranges = examples.agg(*summaries).first()
     # Two typical documents are then about one bandwidth apart.
-    bandwidths = np.maximum(spreads.first(), 0.05) * np.sqrt(2 * STATISTICS)
+    bandwidths = np.maximum(spreads, 0.05) * np.sqrt(2 * STATISTICS)
     features = FourierFeatures.draw(bandwidths, n_features, seed)
 
     by_fold = _normal_equations(examples, features)
     overall = by_fold.sum(axis=0)
     without_fold = np.array([_solve(overall - own, penalty) for own in by_fold])
     calibration = isotonic(*_score_histogram(examples, features, without_fold))
-    return QualityModel(features, _solve(overall, penalty), *calibration)
+    return QualityModel(np.array(ranges), features, _solve(overall, penalty), *calibration)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
