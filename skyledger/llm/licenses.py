@@ -26,6 +26,7 @@ from skyledger.llm.workers import PerWorker
 
 _SHINGLE_WORDS, _WINNOW_WINDOW = 3, 4
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+_WIDEST_BAND = 32
 # The words of `ALPHANUMERIC`, for finding their positions in characters.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _SIEVE_SIZE = 1 << 20
@@ -155,7 +156,8 @@ class _Index:
     def _alignments(self, words: list[int], diagonals: set[tuple[int, int]]) -> Iterator[tuple]:
         for number, diagonal in diagonals:
             template, needed = self._words[number], self._needed[number]
-            band = 3 + min(len(template) // 8, 29)
+            # The band never reaches a repeat of the template that follows at once.
+            band = min(3 + len(template) // 8, len(template) - 1, _WIDEST_BAND)
             # An alignment cannot match more words than the band holds of the template's.
             near = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
             if sum(map(near.__contains__, template)) >= needed:
