@@ -10,6 +10,7 @@ from skyledger.functions.numeric import finite, quoted
 from skyledger.operators.quantiles import Quantiles
 from skyledger.operators.skew import HotKeys
 from skyledger.schemas import STATION
+from skyledger.storage import materialize_counted
 
 _MEDIAN = 0.5
 _COPIES = "_row_copies"
@@ -61,6 +62,29 @@ def clean(
     return rows.withColumns(fills).select(*cleaning.columns)
 
 
+def pooled_value_counts(raw: DataFrame, group: Column) -> DataFrame:
+    """Clean the table as one series, and count each measure's values within each `group`.
+
+    A row has the group, a value in one measure, nulls in the others, and the value's `weight`. That
+    is all a summary needs, and far less to store than the cleaned days.
+    """
+    named = normalise_names(raw)
+    measures = numeric_columns(named, keys=())
+    distinct = named.withColumns({name: finite(name) for name in measures}).distinct()
+    grouped = distinct.select(group, *map(quoted, measures))
+    values = grouped.unpivot(grouped.columns[0], None, "measure", "value")
+    counts, size = materialize_counted(values.groupBy(values.columns).count())
+
+    medians = Quantiles((), measures, [_MEDIAN]).of_counted_values(
+        counts.select("measure", "value", "count"), size
+    )
+    filled = (
+        F.when(F.col("measure") == name, F.coalesce("value", F.lit(own and own[0]))).alias(name)
+        for name, own in medians.items()
+    )
+    return counts.select(grouped.columns[0], *filled, F.col("count").alias("weight"))
+
+
 def profile(raw: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Report per group and measure what `clean` does: rows removed, gaps found, and their fill."""
     cleaning = _Cleaning(raw, keys)

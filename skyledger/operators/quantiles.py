@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numeric import quoted
 from skyledger.operators.ordering import SlicedGroups
 from skyledger.operators.skew import HotKeys, as_lookup, join_groups
-from skyledger.storage import materialize
+from skyledger.storage import materialize, materialize_counted
 
 
 class Quantiles:
@@ -56,6 +56,19 @@ class Quantiles:
             {name: F.lit(values).cast("array<double>") for name, values in whole_table.items()}
         )
 
+    def of_counted_values(self, counts: DataFrame, size: int) -> dict[str, list[float] | None]:
+        """Return each column's quantiles, from at most `size` rows of column name, value and count.
+
+        This is for a table without keys.
+        """
+        outputs = F.create_map(*(F.lit(name) for pair in self._outputs.items() for name in pair))
+        counts = counts.toDF("_column", "_value", "_copies").dropna()
+        summed = counts.groupBy(outputs[F.col("_column")].alias("_output"), "_value").agg(
+            F.sum("_copies").alias("_copies")
+        )
+        found = self._from_counts(summed, size).first()
+        return {column: found[name] for column, name in self._outputs.items()}
+
     def _built_in(self, column: str) -> Column:
         if self._accuracy:
             return F.percentile_approx(quoted(column), self._levels, self._accuracy)
@@ -73,14 +86,17 @@ class Quantiles:
         values for one task has to be ranked across the cluster.
         """
         columns = [F.col(quoted(column)).alias(name) for column, name in self._outputs.items()]
-        counts = materialize(
+        counts, size = materialize_counted(
             rows.unpivot(self._keys, columns, "_output", "_value")
             .where(F.col("_value").isNotNull())
             .groupBy(*self._series, "_value")
             .agg(F.count("*").alias("_copies"))
         )
+        return self._from_counts(counts, size)
+
+    def _from_counts(self, counts: DataFrame, size: int) -> DataFrame:
         return (
-            HotKeys.find(counts, self._series)
+            HotKeys.find(counts, self._series, largest=size)
             .route(counts, ordinary=self._from_few_counts, hot=self._from_many_counts)
             .groupBy(*self._keys)
             .pivot("_output", list(self._outputs.values()))

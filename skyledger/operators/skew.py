@@ -8,8 +8,10 @@ those rows down a second plan that spreads them over the cluster. Both plans giv
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import literal_table
@@ -21,6 +23,8 @@ _DEFAULTS = {HOT_KEY_ROWS_SETTING: 200_000, BROADCAST_ROWS_SETTING: 500_000}
 
 # Key sizes are estimated from as many rows as leave this many of a key at the limit: to within 3%.
 _ROWS_SEEN_AT_LIMIT = 1000
+# Up to this many hot keys are told from the others by a filter, which reaches the files.
+_MOST_FILTERED_KEYS = 32
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -56,6 +60,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, row_count: int, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join rows to at most `row_count` narrow ones, without shuffling the rows of a hot key."""
+    if row_count <= _setting(rows, BROADCAST_ROWS_SETTING):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot_keys = HotKeys.find(rows, keys)
+    return hot_keys.route(
+        rows,
+        ordinary=lambda part: part.join(lookup, list(keys), how),
+        hot=lambda part: part.join(as_lookup(hot_keys.split(lookup)[1]), list(keys), how),
+    )
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `keys` that own more than `spark.skyledger.hotKeyRows` rows of a table.
@@ -66,17 +84,19 @@ class HotKeys:
 
     keys: tuple[str, ...]
     values: DataFrame | None = None
+    condition: Column | None = None
+    all_hot: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> "HotKeys":
         """Estimate the size of every key, in one Spark job that reads only the key columns.
 
-        The estimate only chooses which plan a key takes. Every row is processed either way.
+        The estimate only chooses which plan a key takes. Every row is processed either way. The job
+        is saved if the caller knows the size of the `largest` key, and that is small.
         """
-        keys = tuple(keys)
-        if not keys:
+        keys, limit = tuple(keys), rows_per_task(rows)
+        if not keys or (largest is not None and largest <= limit):
             return cls(keys)
-        limit = rows_per_task(rows)
         share = _ROWS_SEEN_AT_LIMIT / max(limit, _ROWS_SEEN_AT_LIMIT)
         sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
         hot = sizes.where(F.col("count") > limit * share).select(*keys)
@@ -87,18 +107,37 @@ class HotKeys:
             return cls(keys)
         if len(found) > most_broadcast:
             return cls(keys, materialize(hot))
-        return cls(keys, F.broadcast(literal_table(rows.sparkSession, found, hot.schema)))
+        values = F.broadcast(literal_table(rows.sparkSession, found, hot.schema))
+        return cls(keys, values, _is_one_of(found) if len(found) <= _MOST_FILTERED_KEYS else None)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the rows of the ordinary keys, and those of the keys in `values`."""
+        if self.condition is not None:
+            return rows.where(~self.condition), rows.where(self.condition)
+        return tuple(join_groups(rows, self.values, self.keys, how) for how in ("anti", "semi"))
 
     def route(self, rows: DataFrame, *, ordinary: Plan, hot: Plan) -> DataFrame:
         """Apply `hot` to the rows of hot keys and `ordinary` to the rest; stack the results."""
-        if not self.keys:
+        if self.all_hot or not self.keys:
             return hot(rows)
         if self.values is None:
             return ordinary(rows)
-        ordinary_rows = join_groups(rows, self.values, self.keys, "left_anti")
-        hot_rows = join_groups(rows, self.values, self.keys, "left_semi")
+        ordinary_rows, hot_rows = self.split(rows)
         return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
+    def on_each_side(
+        self, rows: DataFrame, plan: Callable[[DataFrame, "HotKeys"], DataFrame]
+    ) -> DataFrame:
+        """Split the rows once for a whole chain of operators, which gets each side's hot keys.
+
+        Only the results are stacked, so the ordinary side keeps its partitioning throughout.
+        """
+        return self.route(
+            rows,
+            ordinary=lambda part: plan(part, HotKeys(self.keys)),
+            hot=lambda part: plan(part, HotKeys(self.keys, all_hot=True)),
+        )
+
     def in_one_shuffle(self, rows: DataFrame, groupings: Plan) -> DataFrame:
         """Apply a chain of groupings that all include the keys, shuffling ordinary keys only once.
 
@@ -107,3 +146,8 @@ class HotKeys:
         return self.route(
             rows, ordinary=lambda part: groupings(part.repartition(*self.keys)), hot=groupings
         )
+
+
+def _is_one_of(keys: Sequence[Row]) -> Column:
+    tests = ([F.col(name).eqNullSafe(value) for name, value in key.asDict().items()] for key in keys)
+    return reduce(or_, (reduce(and_, test) for test in tests))

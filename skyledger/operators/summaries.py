@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.conventions import FILES, WAREHOUSE, Conventions
@@ -17,7 +17,8 @@ class Summariser:
 
     The figures are `temp_media` (mean of the daily means), `temp_max`, `temp_min`,
     `precipitacion_total` (0 without values), `dias_con_lluvia` (rows with any rain) and, by month,
-    `horas_sol_media` (mean sunshine). They skip nulls and are rounded to two decimals.
+    `horas_sol_media` (mean sunshine). They skip nulls and are rounded to two decimals. Each row
+    counts `weight` times, which is a column name or a number.
     """
 
     conventions: Conventions
@@ -25,6 +26,7 @@ class Summariser:
     high: str
     low: str
     rain: str
+    weight: str = "1L"
 
     def by_month(
         self, days: DataFrame, keys: Sequence[str] = STATION, with_row_count: bool = False
@@ -45,16 +47,22 @@ class Summariser:
         return self._totals(days, group).selectExpr(*group, *self._shared_figures())
 
     def _totals(self, days: DataFrame, group: list[str]) -> DataFrame:
+        def total(column: str) -> Column:
+            return F.expr(f"sum({thousandths_sql(column)} * {self.weight})")
+
+        def count(condition: str) -> Column:
+            return F.expr(f"sum(IF({condition}, {self.weight}, 0L))")
+
         return days.groupBy(*group).agg(
-            F.count("*").alias("row_count"),
-            F.sum(F.expr(thousandths_sql(self.mean))).alias("mean_sum"),
-            F.count(self.mean).alias("mean_count"),
+            count("true").alias("row_count"),
+            total(self.mean).alias("mean_sum"),
+            count(f"{self.mean} IS NOT NULL").alias("mean_count"),
             F.max(self.high).alias("highest"),
             F.min(self.low).alias("lowest"),
-            F.sum(F.expr(thousandths_sql(self.rain))).alias("rain_sum"),
-            F.count_if(F.col(self.rain) > 0).alias("rainy_count"),
-            F.sum(F.expr(thousandths_sql(SUNSHINE))).alias("sun_sum"),
-            F.count(SUNSHINE).alias("sun_count"),
+            total(self.rain).alias("rain_sum"),
+            count(f"{self.rain} > 0").alias("rainy_count"),
+            total(SUNSHINE).alias("sun_sum"),
+            count(f"{SUNSHINE} IS NOT NULL").alias("sun_count"),
         )
 
     def _shared_figures(self) -> list[str]:

@@ -30,7 +30,7 @@ _OVERVIEW = {
 def write_chart_tables(workspace: Workspace) -> dict[str, DataFrame]:
     """Write every chart's table under `charts/`, and return the written tables by name.
 
-    Within each file, a station's rows are in the order in which they are drawn.
+    Taken in order of their names, a table's files hold station after station in drawing order.
     """
     processed = read_processed(workspace)
     hot_keys = HotKeys.find(processed.daily, STATION)
@@ -51,7 +51,8 @@ def write_chart_tables(workspace: Workspace) -> dict[str, DataFrame]:
 
 def _write_table(workspace: Workspace, name: str, rows: DataFrame, order: str) -> DataFrame:
     folder = workspace.folder(f"{CHARTS}/{name}")
-    write_parquet(rows.sortWithinPartitions(*STATION, order), folder)
+    ties = [column for column in rows.columns if column not in (*STATION, order)]
+    write_parquet(rows.orderBy(*STATION, order, *ties), folder)
     return workspace.spark.read.schema(rows.schema).parquet(folder)
 
 

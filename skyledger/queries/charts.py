@@ -1,21 +1,22 @@
 """The data of the exploratory charts, one query per chart, and a preview of the raw table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analysis import charts
-from skyledger.operators.cleaning import clean
-from skyledger.operators.enrichment import enrich
-from skyledger.operators.skew import HotKeys
+from skyledger.operators.preparation import Analysis, on_prepared_days
 from skyledger.queries import duckdb_sql as sql
-from skyledger.schemas import STATION
 from skyledger.sources.tables import read_table
 
 
-def _cleaned_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotKeys]:
-    raw = read_table(spark, data_dir, "daily_weather")
-    hot_keys = HotKeys.find(raw, STATION)
-    return enrich(clean(raw, hot_keys=hot_keys)), hot_keys
+def _chart(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:
+    return on_prepared_days(read_table(spark, data_dir, "daily_weather"), analysis)
+
+
+def _from_quartiles(table: Callable[[DataFrame], DataFrame]) -> Analysis:
+    return lambda days, hot_keys: table(charts.with_season_quartiles(days, hot_keys=hot_keys))
 
 
 def first_days_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,7 @@ FIRST_DAYS_PREVIEW_SQL = f"""
 
 def daily_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's cleaned daily mean temperatures, numbered in time order."""
-    days, hot_keys = _cleaned_days(spark, data_dir)
-    return charts.temperature_series(days, hot_keys=hot_keys)
+    return _chart(spark, data_dir, lambda days, hot: charts.temperature_series(days, hot_keys=hot))
 
 
 DAILY_TEMPERATURE_SERIES_SQL = f"""
@@ -50,8 +50,7 @@ DAILY_TEMPERATURE_SERIES_SQL = f"""
 
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean temperature by calendar month, all years pooled."""
-    days, _ = _cleaned_days(spark, data_dir)
-    return charts.climatology(days)
+    return _chart(spark, data_dir, lambda days, _: charts.climatology(days))
 
 
 MONTHLY_CLIMATOLOGY_SQL = f"""
@@ -63,8 +62,7 @@ MONTHLY_CLIMATOLOGY_SQL = f"""
 
 def yearly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's total precipitation by year."""
-    days, _ = _cleaned_days(spark, data_dir)
-    return charts.rainfall_by_year(days)
+    return _chart(spark, data_dir, lambda days, _: charts.rainfall_by_year(days))
 
 
 YEARLY_RAINFALL_SQL = f"""
@@ -76,8 +74,7 @@ YEARLY_RAINFALL_SQL = f"""
 
 def rain_category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days per rain class at each station, ranked from the most frequent."""
-    days, _ = _cleaned_days(spark, data_dir)
-    return charts.rain_class_counts(days)
+    return _chart(spark, data_dir, lambda days, _: charts.rain_class_counts(days))
 
 
 RAIN_CATEGORY_FREQUENCY_SQL = f"""
@@ -90,8 +87,7 @@ RAIN_CATEGORY_FREQUENCY_SQL = f"""
 
 def season_temperature_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of mean temperature per station and season."""
-    days, hot_keys = _cleaned_days(spark, data_dir)
-    boxes = charts.season_boxes(charts.with_season_quartiles(days, hot_keys=hot_keys))
+    boxes = _chart(spark, data_dir, _from_quartiles(charts.season_boxes))
     return boxes.where(F.col("value_count") > 0)
 
 
@@ -116,8 +112,7 @@ SEASON_TEMPERATURE_BOXPLOT_SQL = f"""
 
 def season_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that lie beyond the whiskers of their station's seasonal box plot."""
-    days, hot_keys = _cleaned_days(spark, data_dir)
-    return charts.season_outliers(charts.with_season_quartiles(days, hot_keys=hot_keys))
+    return _chart(spark, data_dir, _from_quartiles(charts.season_outliers))
 
 
 SEASON_TEMPERATURE_OUTLIERS_SQL = f"SELECT * EXCLUDE (q) FROM {_FENCED_DAYS} WHERE side IS NOT NULL"

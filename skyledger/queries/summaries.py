@@ -1,12 +1,17 @@
 """Cleaning and enriching the raw daily table, and its monthly and seasonal summaries."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.analysis.charts import latest_months
+from skyledger.functions.calendar import year_and_month
 from skyledger.operators import cleaning
 from skyledger.operators.cleaning import clean
 from skyledger.operators.enrichment import enrich
 from skyledger.operators.frames import sort_summary
+from skyledger.operators.preparation import on_prepared_days
 from skyledger.operators.summaries import SUMMARIES
 from skyledger.queries import duckdb_sql as sql
 from skyledger.schemas import STATION, STATION_MONTH
@@ -51,8 +56,9 @@ ENRICH_DAILY_WEATHER_SQL = f"SELECT * FROM {sql.enriched(sql.RAW_DAYS)}"
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly temperatures, rain and sunshine from cleaned days, in time order."""
-    days = enrich(clean_daily_weather(spark, data_dir))
-    return sort_summary(SUMMARIES.by_month(days), *STATION_MONTH)
+    raw = read_table(spark, data_dir, "daily_weather")
+    months = on_prepared_days(raw, lambda days, _: SUMMARIES.by_month(days))
+    return sort_summary(months, *STATION_MONTH)
 
 
 MONTHLY_SUMMARY_SQL = f"""
@@ -62,8 +68,9 @@ MONTHLY_SUMMARY_SQL = f"""
 
 def seasonal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperatures and rain by season from cleaned days, all years pooled."""
-    days = enrich(clean_daily_weather(spark, data_dir))
-    return sort_summary(SUMMARIES.by_season(days), *STATION, "season")
+    raw = read_table(spark, data_dir, "daily_weather")
+    seasons = on_prepared_days(raw, lambda days, _: SUMMARIES.by_season(days))
+    return sort_summary(seasons, *STATION, "season")
 
 
 SEASONAL_SUMMARY_SQL = f"""
@@ -73,7 +80,8 @@ SEASONAL_SUMMARY_SQL = f"""
 
 def latest_six_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last six rows of each station's monthly summary, numbered from the oldest."""
-    return latest_months(SUMMARIES.by_month(enrich(clean_daily_weather(spark, data_dir))), 6)
+    raw = read_table(spark, data_dir, "daily_weather")
+    return on_prepared_days(raw, lambda days, _: latest_months(SUMMARIES.by_month(days), 6))
 
 
 LATEST_SIX_MONTHS_SQL = f"""
@@ -85,8 +93,10 @@ LATEST_SIX_MONTHS_SQL = f"""
 
 def pooled_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary of all stations as one series, cleaned with network-wide medians."""
-    days = enrich(clean(read_table(spark, data_dir, "daily_weather"), keys=()))
-    return SUMMARIES.by_month(days, keys=())
+    raw = read_table(spark, data_dir, "daily_weather")
+    counts = cleaning.pooled_value_counts(raw, F.trunc("date", "month").alias("date"))
+    weighted = replace(SUMMARIES, weight="weight")
+    return weighted.by_month(counts.withColumns(year_and_month()), keys=())
 
 
 POOLED_MONTHLY_SUMMARY_SQL = f"""
