@@ -15,8 +15,8 @@ _PERCENTS = (5, 25, 50, 75, 95)
 # A KLL sketch of this size errs by at most 0.04% in rank, with 99% confidence.
 _SKETCH_SIZE = 8192
 _MERGE_LANES = 256
-# 2**14 registers give distinct counts a standard error of 0.8%.
-_LOG_REGISTERS = 14
+# The 2**14 smallest hashes of a set give its size with a standard error of 0.8%.
+_LOG_HASHES = 14
 
 
 def _dated_in_lanes(raw: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def seasonal_distribution(raw: DataFrame) -> DataFrame:
 def network_coverage(raw: DataFrame) -> DataFrame:
     """Count rows and estimate distinct stations and station-days per month, year and in all.
 
-    Sketches are built per month and merged for the longer periods.
+    Sketches are built per month and merged for the longer periods. A merged sketch keeps exactly
+    the smallest hashes, so neither repeated rows nor their order or partitioning change it.
     """
     months = (
         _dated_in_lanes(raw.select(*STATION_DAY))
@@ -55,8 +56,8 @@ def network_coverage(raw: DataFrame) -> DataFrame:
         .groupBy("year", "month", "lane")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_agg("station_id", _LOG_REGISTERS).alias("station_count"),
-            F.hll_sketch_agg(F.xxhash64(*STATION_DAY), _LOG_REGISTERS).alias("station_days"),
+            F.theta_sketch_agg("station_id", _LOG_HASHES).alias("station_count"),
+            F.theta_sketch_agg(F.xxhash64(*STATION_DAY), _LOG_HASHES).alias("station_days"),
         )
     )
     sketches = ("station_count", "station_days")
@@ -65,11 +66,12 @@ def network_coverage(raw: DataFrame) -> DataFrame:
         .when(F.isnull("month"), F.format_string("%04d", "year"))
         .otherwise(F.format_string("%04d-%02d", "year", "month"))
     )
+    estimates = (
+        F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_HASHES)).alias(name)
+        for name in sketches
+    )
     return (
         months.rollup("year", "month")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches),
-        )
+        .agg(F.sum("row_count").alias("row_count"), *estimates)
         .select(period.alias("period"), "row_count", *sketches)
     )

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.analysis.sketches import network_coverage
 from skyledger.queries import duckdb_sql as sql
 from skyledger.queries import network, summaries
 from skyledger.schemas import MEASURES, TEMP_MEAN
@@ -67,3 +69,19 @@ def test_coverage_is_within_five_percent(spark, data_dir):
     for got, wanted in zip(estimated, exact.to_pandas().itertuples(index=False), strict=True):
         assert got[:2] == wanted[:2]
         assert got[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
+
+
+def test_coverage_depends_only_on_the_set_of_rows(spark):
+    # The months are small, or around and beyond the size at which a sketch starts to drop hashes.
+    sizes = F.lit([5, 9_000, 16_384, 16_385, 20_000, 30_721, 90_000])
+    rows = spark.range(1).select(F.posexplode(sizes)).select(
+        F.make_date(F.lit(2024), F.col("pos") + 1, F.lit(1)).alias("date"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "col")).alias("station_id"),
+    )
+    expected = sorted(network_coverage(rows).collect())
+    assert expected[-1][2:] == pytest.approx((90_000, 182_495), rel=0.03)
+    shuffled = rows.union(rows).orderBy(F.rand(1))
+    for variant in (rows.union(rows), shuffled.coalesce(1), shuffled.repartition(16)):
+        assert sorted(network_coverage(variant).drop("row_count").collect()) == [
+            (period, *estimates) for period, _, *estimates in expected
+        ]
