@@ -1,9 +1,10 @@
 """Grouping stations by their yearly course of temperature and rain, with k-means."""
 
+import math
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,17 @@ _MONTHS = 12
 _PROFILE_LENGTH = 2 * _MONTHS
 # Means of equal series can differ in their last digits. Such differences are not a spread.
 _SIGNIFICANT_DECIMALS = 9
-# How many passes look for starting centres, in the first attempt and in any later ones.
-_START_STEPS = (3, 8, 20)
+
+Centres = list[list[float]]
 
 
 def climate_clusters(days: DataFrame, count: int = 8, restarts: int = 4) -> DataFrame:
     """Assign each station that has `temperature` and `rain` in all twelve months to a cluster.
 
     `cluster_id` is the cluster's smallest station id, and `distance` runs from the station's
-    standardised profile to the cluster's mean. The best of `restarts` runs is kept. With at most
-    `count` different profiles, each is a cluster.
+    standardised profile to the cluster's mean. The best of `restarts` runs is carried on until no
+    cluster is empty and no station moves. With at most `count` different profiles, each is a
+    cluster.
     """
     rounded = F.transform("profile", lambda value: F.round(value, _SIGNIFICANT_DECIMALS))
     profiles = _standardise(materialize(_profiles(days))).withColumn("rounded", rounded)
@@ -35,8 +37,8 @@ def climate_clusters(days: DataFrame, count: int = 8, restarts: int = 4) -> Data
         known = F.lit(different).cast("array<array<double>>")
         assigned = profiles.withColumn("prediction", F.array_position(known, F.col("rounded")))
     else:
-        vectors = profiles.withColumn("features", array_to_vector(F.col("rounded")))
-        assigned = _best_model(vectors, count, restarts).transform(vectors)
+        settled = settle(profiles, _best_start(profiles, count, restarts), count)
+        assigned = profiles.withColumn("prediction", _nearest(settled)["cluster"])
 
     # There are at most `count` centres, which bounds the broadcast.
     centres = assigned.groupBy("prediction").agg(
@@ -48,9 +50,9 @@ def climate_clusters(days: DataFrame, count: int = 8, restarts: int = 4) -> Data
     )
 
 
-def _per_item(aggregate: str) -> Column:
+def _per_item(aggregate: str, column: str = "profile") -> Column:
     """Apply an aggregate function to each of the profile's items."""
-    return F.array(*(F.expr(f"{aggregate}(profile[{item}])") for item in range(_PROFILE_LENGTH)))
+    return F.array(*(F.expr(f"{aggregate}({column}[{item}])") for item in range(_PROFILE_LENGTH)))
 
 
 def _profiles(days: DataFrame) -> DataFrame:
@@ -79,27 +81,50 @@ def _standardise(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("profile", F.transform("profile", standardised))
 
 
-class _Run(NamedTuple):
-    """One fitted model. Runs compare by their number of empty clusters, then by their cost."""
+def _best_start(profiles: DataFrame, count: int, restarts: int) -> Centres:
+    """Fit several models side by side, and return the centres of the one with the least cost."""
 
-    empty_clusters: int
-    cost: float
-    seed: int
-    model: KMeansModel
+    def fit(features: DataFrame, seed: int) -> tuple[float, Centres]:
+        model = KMeans(k=count, seed=seed, initSteps=3, maxIter=100).fit(features)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
+    with cached(profiles.select(array_to_vector(F.col("rounded")).alias("features"))) as features:
+        fits = [partial(fit, features, seed) for seed in range(restarts)]
+        return min(run_together(profiles.sparkSession, fits))[1]
 
-def _best_model(vectors: DataFrame, count: int, restarts: int) -> KMeansModel:
-    """Fit several models side by side, and more with wider starts while a cluster stays empty."""
 
-    def fit(features: DataFrame, seed: int, steps: int) -> _Run:
-        model = KMeans(k=count, seed=seed, initSteps=steps, maxIter=100).fit(features)
-        empty = count - sum(size > 0 for size in model.summary.clusterSizes)
-        return _Run(empty, model.summary.trainingCost, seed, model)
+def settle(profiles: DataFrame, centres: Centres, count: int) -> Centres:
+    """Move centres to their clusters' means until there are `count` and none moves any more.
 
-    with cached(vectors.select("features")) as features:
-        for steps in _START_STEPS:
-            fits = [partial(fit, features, seed, steps) for seed in range(restarts)]
-            best = min(run_together(vectors.sparkSession, fits))
-            if not best.empty_clusters:
-                break
-    return best.model
+    There must be more than `count` different `rounded` profiles. An empty or missing cluster starts
+    again from the profile that is farthest from its centre. Every step lowers the cost.
+    """
+    last_cost = math.inf
+    while True:
+        clusters = (
+            profiles.select("rounded", F.inline(F.array(_nearest(centres))))
+            .groupBy("cluster")
+            .agg(
+                _per_item("avg", "rounded").alias("mean"),
+                F.sum("cost").alias("cost"),
+                F.max(F.struct("cost", "rounded")).alias("farthest"),
+            )
+            .collect()
+        )
+        means = [cluster.mean for cluster in sorted(clusters)]
+        cost = sum(cluster.cost for cluster in clusters)
+        if len(means) < count:
+            means.append(max(cluster.farthest for cluster in clusters).rounded)
+        elif cost >= last_cost or np.allclose(means, centres, rtol=0, atol=1e-12):
+            return centres
+        centres, last_cost = means, cost
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared distance to the nearest centre as `cost`, and its number as `cluster`."""
+
+    def distance_to(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("rounded", centre, lambda own, other: (own - other) ** 2)
+        return F.struct(array_sum(squares).alias("cost"), number.alias("cluster"))
+
+    return F.array_min(F.transform(F.lit(centres), distance_to))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.learning import predictions
-from skyledger.learning.climate_types import climate_clusters
+from skyledger.learning.climate_types import climate_clusters, settle
 from skyledger.learning.patterns import anomaly_patterns
 from skyledger.learning.regression import fit_least_squares
 from skyledger.learning.station_fits import rain_return_levels
@@ -226,6 +226,12 @@ def test_all_clusters_are_filled_although_most_stations_are_copies(spark):
     assert climate_clusters(days).select("cluster_id").distinct().count() == 8
 
 
+def test_a_poor_start_is_carried_on_until_no_cluster_is_empty_or_moving(spark):
+    profiles = table(spark, "rounded array<double>", [([float(n)] * 24,) for n in (0, 2, 20, 22, 90)])
+    centres = settle(profiles, [[0.0] * 24, [-50.0] * 24], count=3)
+    assert sorted(centre[0] for centre in centres) == [1.0, 21.0, 90.0]
+
+
 @pytest.mark.parametrize("one_pass_months", [1800, 0])
 def test_patterns_equal_numpy(spark, sample, one_pass_months):
     observed = daily_values(sample).dropna(subset="temperature")
