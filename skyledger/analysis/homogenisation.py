@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.functions.calendar import DAYS_PER_YEAR
+from skyledger.functions.geo import has_position
 from skyledger.functions.numeric import array_sum
 from skyledger.operators.neighbours import BLOCK_DAYS, from_blocks, line_up, to_blocks
 from skyledger.operators.proximity import nearest_neighbours
@@ -26,9 +28,8 @@ from skyledger.storage import materialize
 _FEWEST_WITNESSES = 2
 # A difference counts as at most this far from its fitted value, which tames spikes.
 _CLIP_DEGREES = 3.0
-_SHIFT_COLUMNS = pa.schema(
-    {"station_id": pa.int64(), "day": pa.int32(), "shift": pa.float64(), "witnesses": pa.int32()}
-)
+_SHIFT = pa.struct({"shift_date": pa.date32(), "shift": pa.float64(), "witnesses": pa.int32()})
+_OUTCOME = pa.schema({"station_id": pa.int64(), "pairs": pa.int32(), "shifts": pa.list_(_SHIFT)})
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,8 @@ def find_shifts(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTes
 
     `days` has one non-null `temperature` per station-day.
     """
-    return _shifts_in_blocks(to_blocks(days, "temperature"), stations, test)
+    outcomes = _test_stations(to_blocks(days, "temperature"), stations, test)
+    return outcomes.select(*STATION, F.inline("shifts"))
 
 
 def homogenise(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
@@ -126,13 +128,13 @@ def homogenise(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest
 
     Every day is returned, with `adjustment` (the sum of the later shifts), `adjusted_temperature`,
     and `next_shift_date`, which is null from a station's last shift on.
+
+    `status` is 'shifted' or 'clean' for a station that was tested, against `pairs_tested`
+    neighbours. Otherwise its days are unadjusted and `status` tells why: it is 'unlisted', has
+    'no_position', has 'too_short' a record, or is 'isolated', with fewer than two usable pairs.
     """
     blocks = to_blocks(days, "temperature")
-    per_station = (
-        _shifts_in_blocks(blocks, stations, test)
-        .groupBy(*STATION)
-        .agg(F.sort_array(F.collect_list(F.struct("shift_date", "shift"))).alias("shifts"))
-    )
+    per_station = _test_stations(blocks, stations, test)
     adjustment = F.zeroifnull(array_sum(F.col("later.shift")))
     return (
         from_blocks(blocks.join(per_station, "station_id", "left"), "temperature")
@@ -143,28 +145,46 @@ def homogenise(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest
             adjustment.alias("adjustment"),
             (F.col("temperature") + adjustment).alias("adjusted_temperature"),
             F.get("later.shift_date", 0).alias("next_shift_date"),
+            "status",
+            "pairs_tested",
         )
     )
 
 
-def _shifts_in_blocks(blocks: DataFrame, stations: DataFrame, test: ShiftTest) -> DataFrame:
-    """Test each station, whose group is a few series that are no longer than the calendar."""
+def _test_stations(blocks: DataFrame, stations: DataFrame, test: ShiftTest) -> DataFrame:
+    """Return `status`, `pairs_tested` and the `shifts` in time order, for each station with days."""
 
-    def shifts_of_station(group: pa.Table) -> pa.Table:
+    def test_station(group: pa.Table) -> pa.Table:
+        """The group is a few series that are no longer than the calendar."""
         days, values = _as_matrix(group)
-        station = group["station_id"][0].as_py()
-        rows = [(station, *shift) for shift in test.find(days, values[:, :1] - values[:, 1:])]
-        records = [dict(zip(_SHIFT_COLUMNS.names, row)) for row in rows]
-        return pa.Table.from_pylist(records, _SHIFT_COLUMNS)
-
-    sizes = blocks.groupBy(*STATION).agg(F.sum("day_count").alias("day_count"))
-    established = sizes.where(F.col("day_count") >= test.min_shared_days)
-    eligible = materialize(stations.join(established, "station_id", "left_semi"))
-    return (
-        line_up(blocks, nearest_neighbours(eligible, test.neighbours))
-        .groupBy(*STATION)
-        .applyInArrow(shifts_of_station, "station_id long, day int, shift double, witnesses int")
-        .select(*STATION, F.date_from_unix_date("day").alias("shift_date"), "shift", "witnesses")
+        differences = values[:, :1] - values[:, 1:]
+        outcome = {
+            "station_id": group["station_id"][0].as_py(),
+            "pairs": int((np.isfinite(differences).sum(axis=0) >= test.min_shared_days).sum()),
+            "shifts": test.find(days, differences),
+        }
+        return pa.Table.from_pylist([outcome], _OUTCOME)
+
+    obstacle = (
+        F.when(F.isnull("listed"), "unlisted")
+        .when(~has_position(), "no_position")
+        .when(F.col("day_count") < test.min_shared_days, "too_short")
+    )
+    known = materialize(
+        blocks.groupBy(*STATION)
+        .agg(F.sum("day_count").alias("day_count"))
+        .join(stations.withColumn("listed", F.lit(True)), "station_id", "left")
+        .withColumn("obstacle", obstacle)
+    )
+    neighbours = nearest_neighbours(known.where(F.isnull("obstacle")), test.neighbours)
+    lined_up = line_up(blocks, neighbours).groupBy(*STATION)
+    outcomes = lined_up.applyInArrow(test_station, from_arrow_schema(_OUTCOME))
+
+    pairs = F.zeroifnull("pairs")
+    finding = F.when(pairs < _FEWEST_WITNESSES, "isolated").when(F.size("shifts") > 0, "shifted")
+    status = F.coalesce("obstacle", finding, F.lit("clean"))
+    return known.join(outcomes, "station_id", "left").select(
+        *STATION, status.alias("status"), pairs.alias("pairs_tested"), "shifts"
     )
 
 

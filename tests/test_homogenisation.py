@@ -5,7 +5,7 @@ import pytest
 
 from skyledger.analysis.homogenisation import ShiftTest, homogenise
 from skyledger.queries import network
-from tests.support import day, sample_dir, stations_table, table
+from tests.support import assert_rows, day, sample_dir, stations_table, table
 
 LENGTH = 1500
 # For each shifted station, the days on which its level changes and by how much.
@@ -42,6 +42,21 @@ def test_shifts_are_found_put_down_to_the_right_station_and_removed(spark):
     assert np.quantile(np.abs(misses), 0.995) < 0.2
 
 
+def test_untested_stations_are_told_from_clean_ones(spark):
+    lengths = dict.fromkeys(range(1, 11), 365) | {5: 364}
+    rows = [(s, day(n), 3.0 * (s == 4 and n > 180)) for s in lengths for n in range(lengths[s])]
+    town = [(station, 40 + station / 50, -3.0) for station in range(1, 6)]
+    stations = [*town, (6, 0.0, 0.0), (7, 9.0, 9.0), (8, 9.0, 9.01), (9, None, 1.0)]
+    days = table(spark, "station_id long, date date, temperature double", rows)
+    result = homogenise(days, stations_table(spark, stations))
+    assert_rows(
+        result.select("station_id", "status", "pairs_tested").distinct(),
+        [(station, "clean", 3) for station in (1, 2, 3)]
+        + [(4, "shifted", 3), (5, "too_short", 0), (6, "isolated", 0), (7, "isolated", 1)]
+        + [(8, "isolated", 1), (9, "no_position", 0), (10, "unlisted", 0)],
+    )
+
+
 def test_a_stations_first_day_is_adjusted_by_all_of_its_listed_shifts(spark):
     data_dir = sample_dir("sf0.01")
     shifts = network.temperature_shifts(spark, data_dir).toPandas()
