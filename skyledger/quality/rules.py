@@ -49,28 +49,25 @@ def repeated_values(table: DataFrame, column: str, within: Sequence[str] = ()) -
 
 def unaccepted_values(rules: DataFrame, tables: Tables) -> DataFrame:
     """Return `rule_id`, `value` as text and `row_count` for each failure of 'accepted_values'."""
-    rules = _validate(rules, tables)
-    return _unaccepted(rules, tables, _measurements(rules))
+    rules = _validate(rules.where(F.col("check_kind") == ACCEPTED_VALUES), tables)
+    return _findings(rules, tables).select("rule_id", "value", "row_count")
 
 
 def run_rules(rules: DataFrame, tables: Tables) -> DataFrame:
     """Add `failures` and `status`, which is 'pass', 'fail' or 'invalid', to every rule.
 
     A rule that does not fit the tables' schemas is invalid and does not stop the others. All
-    'not_null' rules of a table share one scan; the other kinds read only their own column.
+    'not_null' and 'accepted_values' rules of a table share one scan; a 'unique' rule reads only its
+    own column.
     """
     rules = _validate(rules, tables)
-    measurements = _measurements(rules)
-    nothing = rules.select(*_MEASUREMENT, F.lit(0).cast("long").alias("counted")).limit(0)
-    counted = union_all([nothing, *_count_nulls_and_repeats(tables, measurements)])
-    unlisted = _unaccepted(rules, tables, measurements).groupBy("rule_id").count()
+    weight = F.when(F.col("check_kind") == ACCEPTED_VALUES, 1).otherwise(F.col("row_count"))
+    counted = _findings(rules, tables).groupBy("rule_id").agg(F.sum(weight).alias("counted"))
 
-    failures = F.when(F.col("runnable"), F.coalesce("counted", "count", F.lit(0)))
+    failures = F.when(F.col("runnable"), F.zeroifnull("counted"))
     status = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("invalid")
-    return (
-        rules.join(counted, _MEASUREMENT, "left")
-        .join(unlisted, "rule_id", "left")
-        .select("rule_id", *_MEASUREMENT, status.alias("status"), failures.alias("failures"))
+    return rules.join(counted, "rule_id", "left").select(
+        "rule_id", *_MEASUREMENT, status.alias("status"), failures.alias("failures")
     )
 
 
@@ -101,37 +98,46 @@ def _measurements(validated: DataFrame) -> list[Row]:
     return sorted(validated.where("runnable").select(*_MEASUREMENT).distinct().collect())
 
 
-def _labels(measurement: Row) -> list[Column]:
-    return [F.lit(value).alias(name) for name, value in measurement.asDict().items()]
+def _finding(measurement: Row, value: Column, row_count: Column) -> Column:
+    labels = (F.lit(label).alias(name) for name, label in measurement.asDict().items())
+    return F.struct(*labels, value.cast("string").alias("value"), row_count.alias("row_count"))
 
 
-def _count_nulls_and_repeats(tables: Tables, measurements: list[Row]) -> Iterator[DataFrame]:
-    for name, table in tables.items():
-        null_counts = []
-        for wanted in (each for each in measurements if each.table_name == name):
-            if wanted.check_kind == NOT_NULL:
-                nulls = F.count_if(_value(table, wanted.column_name).isNull())
-                null_counts.append(F.struct(*_labels(wanted), nulls.alias("counted")))
-            elif wanted.check_kind == UNIQUE:
-                within = STATION if wanted.per_station else ()
-                repeats = repeated_values(table, wanted.column_name, within)
-                yield repeats.agg(*_labels(wanted), F.count("*").alias("counted"))
-        if null_counts:
-            yield table.agg(F.array(*null_counts).alias("counts")).select(F.inline("counts"))
-
-
-def _unaccepted(validated: DataFrame, tables: Tables, measurements: list[Row]) -> DataFrame:
-    counts = [
-        value_counts(tables[wanted.table_name], wanted.column_name).select(
-            *_labels(wanted), F.col("value").cast("string"), "row_count"
-        )
-        for wanted in measurements
-        if wanted.check_kind == ACCEPTED_VALUES
-    ]
+def _findings(validated: DataFrame, tables: Tables) -> DataFrame:
+    """Return each rule with its unlisted values, or with a null `value`, and their `row_count`."""
     nothing = validated.selectExpr(*_MEASUREMENT, "'' AS value", "0L AS row_count").limit(0)
     return (
-        union_all([nothing, *counts])
+        union_all([nothing, *_counts(tables, _measurements(validated))])
         .join(validated, _MEASUREMENT)
         .where(~F.array_contains("accepted", F.col("value")).eqNullSafe(True))
-        .select("rule_id", "value", "row_count")
+    )
+
+
+def _counts(tables: Tables, measurements: list[Row]) -> Iterator[DataFrame]:
+    for name, table in tables.items():
+        wanted = [each for each in measurements if each.table_name == name]
+        for each in (each for each in wanted if each.check_kind == UNIQUE):
+            repeats = repeated_values(table, each.column_name, STATION if each.per_station else ())
+            yield repeats.agg(_finding(each, F.lit(None), F.count("*")).alias("one")).select("one.*")
+        if in_one_scan := [each for each in wanted if each.check_kind != UNIQUE]:
+            yield _count_nulls_and_values(table, in_one_scan)
+
+
+def _count_nulls_and_values(table: DataFrame, measurements: list[Row]) -> DataFrame:
+    """Count per combination of the listed columns first, and from that per column."""
+    listed, findings = [], []
+    for each in measurements:
+        value = _value(table, each.column_name)
+        if each.check_kind == ACCEPTED_VALUES:
+            listed.append(value)
+            findings.append(_finding(each, value, F.count(value)))
+        else:
+            findings.append(_finding(each, F.lit(None), F.count_if(value.isNull())))
+    return (
+        table.groupBy(*listed)
+        .agg(F.array(*findings).alias("_findings"))
+        .select(F.inline("_findings"))
+        .where(F.col("row_count") > 0)
+        .groupBy(*_MEASUREMENT, "value")
+        .agg(F.sum("row_count").alias("row_count"))
     )
