@@ -1,5 +1,7 @@
 """Fixtures that the tests share."""
 
+import os
+
 import pytest
 
 from skyledger import build_session
@@ -10,6 +12,11 @@ from tests import awkward_data
 from tests.support import HOT_KEY_SETTINGS, NO_BROADCAST_SETTINGS, sample_dir
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark():
     chosen = {
