@@ -4,9 +4,11 @@ The exit status is 0 on success, 1 if a job failed, and 3 if it ran but a data c
 """
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,7 @@ from skyledger.plans.refresh import refresh
 from skyledger.plans.workspace import Workspace
 from skyledger.queries.catalogue import QUERIES
 from skyledger.session import build_session
+from skyledger.sinks.external import ExternalWarehouse
 from skyledger.sources.archive import HttpArchive, RecordedArchive
 from skyledger.sources.csv_files import read_landed_files
 from skyledger.sources.tables import read_table
@@ -54,16 +57,22 @@ def _extraction(spark: SparkSession, options: Options) -> Extraction:
     return Extraction(read_table(spark, options.data, "stations"), source, options.max_failed)
 
 
+def _target(spark: SparkSession, options: Options) -> ExternalWarehouse | None:
+    return options.target and ExternalWarehouse(spark, **json.loads(options.target.read_text()))
+
+
 def _refresh(spark: SparkSession, options: Options) -> int:
     """Run or resume the daily job: extract, transform and load, build the models, check them."""
     extraction, workspace = _extraction(spark, options), _workspace(spark, options)
-    passed = refresh(extraction, workspace, options.run_date, options.retry_delay)
+    target = _target(spark, options)
+    passed = refresh(extraction, workspace, options.run_date, options.retry_delay, target)
     return 0 if passed else CHECKS_FAILED
 
 
 def _etl(spark: SparkSession, options: Options) -> None:
     """Extract, transform and load, stopping at the first phase that fails."""
-    run_etl(_extraction(spark, options), _workspace(spark, options), options.run_date)
+    extraction, workspace = _extraction(spark, options), _workspace(spark, options)
+    run_etl(extraction, workspace, options.run_date, _target(spark, options))
 
 
 def _extract(spark: SparkSession, options: Options) -> None:
@@ -95,6 +104,12 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     ingest_files(read_landed_files(spark, options.inbox), _workspace(spark, options).warehouse)
 
 
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """Print the folders of the warehouse's earlier and failed loads, which may be deleted."""
+    for folder in _workspace(spark, options).warehouse.superseded_loads():
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Start or resume a streaming job on the Parquet files that land in an inbox."""
     inputs = [read_table(spark, options.data, "stations")] if options.job == "alerts" else []
@@ -114,7 +129,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, root, inbox, fetch = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, root, inbox, fetch, load = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables")
     root.add_argument("--root", required=True, help="folder for all files and tables")
     root.add_argument("--database-prefix", default="", help="put before every database's name")
@@ -128,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--archive-url", help="the service to call (default: use recorded answers)")
     fetch.add_argument("--connections", type=int, default=8, help="calls to make at a time")
     fetch.add_argument("--max-failed", type=int, help="fail if more stations have no valid answer")
+    load.add_argument("--target", type=Path, help="JSON file that describes a database to load")
 
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine, with this many cores")
@@ -139,15 +155,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, data, root, fetch).add_argument(
+    command("refresh", _refresh, data, root, fetch, load).add_argument(
         "--retry-delay", type=float, default=300, help="seconds before a failed task is retried"
     )
-    command("etl", _etl, data, root, fetch)
+    command("etl", _etl, data, root, fetch, load)
     command("extract", _extract, data, root, fetch)
     command("transform", _transform, root)
     command("report", _report, root)
     command("models", _models, root)
     command("ingest", _ingest, inbox, root)
+    command("superseded", _superseded, root)
 
     stream = command("stream", _stream, inbox, root)
     stream.add_argument("job", choices=_STREAMS)

@@ -10,6 +10,7 @@ from datetime import date
 from skyledger.plans.extract import Extraction, ExtractReport, read_raw_csv
 from skyledger.plans.transform import CleaningReport, create_tables, load_tables, transformed
 from skyledger.plans.workspace import Workspace
+from skyledger.sinks.warehouse import LoadTarget
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,13 @@ class EtlReport:
     elapsed_seconds: float
 
 
-def run_etl(extraction: Extraction, workspace: Workspace, run_date: date) -> EtlReport:
+def run_etl(
+    extraction: Extraction, workspace: Workspace, run_date: date, target: LoadTarget | None = None
+) -> EtlReport:
     """Fetch all history up to the day before `run_date` and refresh the three loaded tables.
 
+    They are those of `target`, where they must exist, or else of the workspace's own warehouse.
+
     Raises:
         PhaseFailed: For the first phase that fails. Later phases do not start.
     """
@@ -43,10 +48,12 @@ def run_etl(extraction: Extraction, workspace: Workspace, run_date: date) -> Etl
         extracted = extraction.run(workspace, run_date)
     with ExitStack() as cache:
         with _phase("transform"):
-            processed, cleaning = cache.enter_context(transformed(read_raw_csv(workspace)))
+            transform = transformed(read_raw_csv(workspace), extracted.most_station_rows)
+            processed, cleaning = cache.enter_context(transform)
         with _phase("load"):
-            create_tables(workspace.warehouse)
-            rows_loaded = load_tables(processed, workspace.warehouse)
+            if target is None:
+                create_tables(workspace.warehouse)
+            rows_loaded = load_tables(processed, target or workspace.warehouse)
     report = EtlReport(extracted, cleaning, rows_loaded, time.monotonic() - started)
     log.info("loaded %s in %.1f s", report.rows_loaded, report.elapsed_seconds)
     return report

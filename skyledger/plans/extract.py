@@ -4,15 +4,16 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import cached
+from skyledger import storage
 from skyledger.plans.workspace import Workspace
 from skyledger.schemas import RAW_DAYS
 from skyledger.sinks.files import write_csv, write_parquet
+from skyledger.sources.answers import newest_answers, station_verdicts
 from skyledger.sources.archive import ArchiveSource, archive_requests
-from skyledger.sources.documents import best_answers, unpack_days, validate_responses
+from skyledger.sources.documents import unpack_days
 from skyledger.sources.tables import read_csv
 
 log = logging.getLogger(__name__)
@@ -32,14 +33,16 @@ class ExtractReport:
     row_count: int
     columns: list[str]
     failed_stations: int
+    most_station_rows: int
 
 
 @dataclass(frozen=True)
 class Extraction:
     """Which stations to fetch, and from where.
 
-    If more than `max_failed_stations` have no valid answer, as in an outage of the service, the job
-    fails and leaves the earlier raw files alone. By default any number may fail.
+    The job fails and leaves the earlier raw files alone if more than `max_failed_stations` have no
+    valid answer. Whatever that limit, it also fails if none has one, as in an outage of the
+    service, and there are earlier days to lose.
     """
 
     stations: DataFrame
@@ -49,14 +52,18 @@ class Extraction:
     def run(self, workspace: Workspace, run_date: date) -> ExtractReport:
         """Replace the raw CSV by each station's newest valid answer, and list who had none."""
         requests = archive_requests(self.stations, run_date, self.source.base_url)
-        # Parsing costs far more than this shuffle, which spreads a station with very many calls.
-        responses = self.source.fetch(requests).repartition("response_id")
-        with cached(best_answers(validate_responses(responses))) as answers:
-            failed = write_parquet(_failures(requests, answers), workspace.folder(FAILED_STATIONS))
-            if self.max_failed_stations is not None and failed > self.max_failed_stations:
-                raise ExtractError(f"{failed} stations have no valid answer")
-            days = unpack_days(answers).select(*RAW_DAYS.names)
-            report = ExtractReport(write_csv(days, workspace.folder(RAW_CSV)), days.columns, failed)
+        answers = newest_answers(self.source.fetch(requests), requests)
+        failed = write_parquet(_failures(requests, answers), workspace.folder(FAILED_STATIONS))
+        if self.max_failed_stations is not None and failed > self.max_failed_stations:
+            raise ExtractError(f"{failed} stations have no valid answer")
+        if failed and _has_raw_days(workspace) and failed == requests.count():
+            raise ExtractError(f"none of the {failed} stations has a valid answer")
+
+        observation = Observation()
+        longest = F.zeroifnull(F.max("position") + 1).alias("most_station_rows")
+        days = unpack_days(answers).observe(observation, longest).select(*RAW_DAYS.names)
+        row_count = write_csv(days, workspace.folder(RAW_CSV))
+        report = ExtractReport(row_count, days.columns, failed, **observation.get)
         log.info("extract for %s: %s", run_date, report)
         return report
 
@@ -64,10 +71,15 @@ class Extraction:
 def _failures(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """The stations without a valid answer, with their last call's fault or why none was made."""
     reason = F.coalesce("verdict", "problem", F.lit("not_called")).alias("reason")
-    outcomes = requests.join(answers.select("station_id", "verdict"), "station_id", "left")
+    outcomes = requests.join(station_verdicts(answers), "station_id", "left")
     return outcomes.select("station_id", reason).where(F.col("reason") != "ok")
 
 
+def _has_raw_days(workspace: Workspace) -> bool:
+    is_there = storage.exists(workspace.spark, workspace.folder(RAW_CSV))
+    return is_there and not read_raw_csv(workspace).isEmpty()
+
+
 def read_raw_csv(workspace: Workspace) -> DataFrame:
     """Read the days that the last extract landed."""
     return read_csv(workspace.spark, workspace.folder(RAW_CSV), RAW_DAYS)

@@ -7,14 +7,15 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from skyledger import storage
 from skyledger.functions.calendar import year_and_month
 from skyledger.functions.weather import finite_measures
-from skyledger.operators.frames import cached
 from skyledger.operators.models import monthly_mart
 from skyledger.operators.revisions import dated_revisions, newest_per_day
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import MONTHLY_SUMMARY, RAW_DAYS, REVISIONS, STATION, STATION_MONTH
-from skyledger.sinks.partitioned import BY_YEAR, PartitionedTable, by_station
+from skyledger.sinks.partitioned import BY_YEAR, by_station
 from skyledger.sinks.revisable import RevisableDays
-from skyledger.sources.documents import best_answers, unpack_days, validate_responses
+from skyledger.sinks.updatable import UpdatableTable, replacing_groups, replacing_rows
+from skyledger.sources.answers import newest_answers
+from skyledger.sources.documents import unpack_days
 
 
 def _with_flag(schema: StructType, name: str) -> StructType:
@@ -31,8 +32,8 @@ class RevisionMerge:
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge one batch."""
-        self.days.upsert(revisions)
         revisions.where(F.isnull("date")).write.parquet(self._quarantine, mode="append")
+        self.days.upsert(revisions)
 
     def read_quarantine(self) -> DataFrame:
         """Read each revision that could not be applied, once."""
@@ -44,7 +45,7 @@ class IncrementalMart:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = _with_flag(MONTHLY_SUMMARY, "refreshed")
-        self._table = PartitionedTable(spark, folder, schema, BY_YEAR)
+        self._table = UpdatableTable(spark, folder, schema, BY_YEAR, replacing_rows(STATION_MONTH))
 
     def publish(self, raw: DataFrame) -> None:
         """Build the whole mart from raw days."""
@@ -67,8 +68,7 @@ class IncrementalMart:
             .where(~F.array_contains("revised_dates", F.col("date")))
         )
         current = unrevised.select(*RAW_DAYS.names).unionByName(winners.select(*RAW_DAYS.names))
-        rebuilt = monthly_mart(current).withColumn("refreshed", F.lit(True))
-        self._table.replace_keys(touched.select(*STATION_MONTH), rebuilt)
+        self._table.update(monthly_mart(current).withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         """Read the mart."""
@@ -78,12 +78,14 @@ class IncrementalMart:
 class StationHistories:
     """A daily table in which whole stations are replaced; `reloaded` marks their new rows.
 
-    A station lies in one of `buckets` partitions, so it is replaced wholly or not at all.
+    A reload writes only the new rows and takes effect in one step. A station lies in one of
+    `buckets` partitions, which are compacted one by one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         schema = _with_flag(RAW_DAYS, "reloaded")
-        self._table = PartitionedTable(spark, folder, schema, by_station(buckets))
+        merge = replacing_groups(STATION)
+        self._table = UpdatableTable(spark, folder, schema, by_station(buckets), merge)
 
     def create(self, raw: DataFrame) -> None:
         """Write the starting table."""
@@ -91,12 +93,8 @@ class StationHistories:
 
     def reload(self, responses: DataFrame) -> None:
         """Replace each station by its newest valid response, unless that holds no days."""
-        answers = best_answers(validate_responses(responses))
-        with cached(answers.where(F.array_size("days") > 0)) as refetched:
-            # Once stored, the ids have a known size, by which Spark decides on a broadcast.
-            stations = storage.materialize(refetched.select(*STATION))
-            fetched = self._stored_form(unpack_days(refetched), reloaded=True)
-            self._table.replace_keys(stations, fetched)
+        fetched = unpack_days(newest_answers(responses))
+        self._table.update(self._stored_form(fetched, reloaded=True))
 
     def read(self) -> DataFrame:
         """Read the table."""

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.enrichment import convert_sunshine
 from skyledger.operators.frames import cached, run_together
 from skyledger.operators.skew import as_lookup
+from skyledger.plans.transform import Processed, transformed
 from skyledger.quality.screening import with_reasons
 from skyledger.sinks.warehouse import Warehouse
 from skyledger.sources.csv_files import accepted_days, file_verdicts, parse_lines
@@ -37,6 +38,18 @@ def admitted_days(files: DataFrame, warehouse: Warehouse) -> Iterator[DataFrame]
         yield accepted_days(lines, warehouse.read(QUARANTINED_FILES))
 
 
+@contextmanager
+def transformed_files(files: DataFrame, warehouse: Warehouse) -> Iterator[Processed]:
+    """Quarantine the rejected CSV files, and lend the transform of the others to a block.
+
+    The parsed files leave the cache as soon as the cleaned days are in it.
+    """
+    with ExitStack() as cache:
+        with admitted_days(files, warehouse) as raw:
+            processed, _ = cache.enter_context(transformed(raw))
+        yield processed
+
+
 def ingest_files(files: DataFrame, warehouse: Warehouse) -> int:
     """Replace the typed raw table by the days of the valid CSV files. Return their number."""
     with admitted_days(files, warehouse) as days:

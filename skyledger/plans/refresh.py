@@ -11,11 +11,12 @@ from collections.abc import Callable
 from datetime import date
 
 from skyledger.plans.etl import PhaseFailed
-from skyledger.plans.extract import Extraction, read_raw_csv
+from skyledger.plans.extract import Extraction, ExtractReport, read_raw_csv
 from skyledger.plans.journal import FAILED, STARTED, SUCCEEDED, Journal
 from skyledger.plans.models import attach_models, build_models, check_models, last_verdict
 from skyledger.plans.transform import create_tables, transform_and_load
 from skyledger.plans.workspace import Workspace
+from skyledger.sinks.warehouse import LoadTarget
 
 log = logging.getLogger(__name__)
 
@@ -24,25 +25,42 @@ _ATTEMPTS = 2
 
 
 def refresh(
-    extraction: Extraction, workspace: Workspace, run_date: date, retry_delay_seconds: float = 0
+    extraction: Extraction,
+    workspace: Workspace,
+    run_date: date,
+    retry_delay_seconds: float = 0,
+    target: LoadTarget | None = None,
 ) -> bool:
     """Run the four tasks in order and tell whether all checks passed.
 
     If the last run for this date was stopped, it is continued and its finished tasks are not
-    repeated. A task that fails or was stopped is tried once more.
+    repeated. A task that fails or was stopped is tried once more. A `target` is loaded as well as
+    the workspace's own warehouse, on which the models are built.
 
     Raises:
         PhaseFailed: If a task's second attempt fails too. That ends the run.
     """
     warehouse = workspace.warehouse
+    targets = [warehouse, target] if target else [warehouse]
+    most_station_rows = None
+
+    def extract() -> ExtractReport:
+        nonlocal most_station_rows
+        report = extraction.run(workspace, run_date)
+        most_station_rows = report.most_station_rows
+        return report
+
+    def load() -> list[dict[str, int]]:
+        raw = read_raw_csv(workspace)
+        return transform_and_load(raw, *targets, most_station_rows=most_station_rows)
 
     def check() -> None:
         attach_models(warehouse)
         check_models(warehouse)
 
     tasks = {
-        "extract": lambda: extraction.run(workspace, run_date),
-        "transform_and_load": lambda: transform_and_load(read_raw_csv(workspace), warehouse),
+        "extract": extract,
+        "transform_and_load": load,
         "build_models": lambda: build_models(warehouse),
         "check_models": check,
     }

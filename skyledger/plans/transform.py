@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from skyledger.functions.weather import finite_measures
-from skyledger.operators.cleaning import clean
+from skyledger.operators.cleaning import clean, normalise_names
 from skyledger.operators.enrichment import enrich
 from skyledger.operators.frames import cached, run_together, sort_summary
+from skyledger.operators.skew import HotKeys
 from skyledger.operators.summaries import SUMMARIES
 from skyledger.plans.workspace import Workspace
 from skyledger.schemas import (
@@ -60,31 +61,41 @@ class CleaningReport:
 
 
 @contextmanager
-def transformed(raw: DataFrame) -> Iterator[tuple[Processed, CleaningReport]]:
+def transformed(
+    raw: DataFrame, most_station_rows: int | None = None
+) -> Iterator[tuple[Processed, CleaningReport]]:
     """Clean and enrich raw days now, and lend them and their summaries to a block.
 
-    The days are cached until the block ends, so that three outputs cost one cleaning.
+    The days are cached until the block ends, so that three outputs cost one cleaning. Knowing the
+    size of the largest station saves a pass over the raw days.
     """
     observation = Observation()
-    with cached(enrich(clean(raw, observation=observation)).select(*ENRICHED_DAYS.names)) as days:
+    hot_keys = HotKeys.find(normalise_names(raw), STATION, most_station_rows)
+    cleaned = clean(raw, hot_keys=hot_keys, observation=observation)
+    with cached(enrich(cleaned).select(*ENRICHED_DAYS.names)) as days:
         report = CleaningReport(days.count(), **observation.get)
         log.info("transform: %s", report)
         yield Processed(days, SUMMARIES.by_month(days), SUMMARIES.by_season(days)), report
 
 
 def transform_to_files(raw: DataFrame, workspace: Workspace) -> CleaningReport:
-    """Replace the daily, monthly and seasonal processed CSV."""
+    """Transform raw days and replace the processed CSV."""
     with transformed(raw) as (processed, report):
-        in_order = (
-            processed.daily.sortWithinPartitions(*STATION_DAY),
-            sort_summary(processed.monthly, *STATION_MONTH),
-            sort_summary(processed.seasonal, *STATION, "season"),
-        )
-        folders = map(workspace.folder, _FOLDERS)
-        run_together(workspace.spark, [partial(write_csv, *job) for job in zip(in_order, folders)])
+        write_processed(processed, workspace)
     return report
 
 
+def write_processed(processed: Processed, workspace: Workspace) -> None:
+    """Replace the daily, monthly and seasonal processed CSV."""
+    in_order = (
+        processed.daily.sortWithinPartitions(*STATION_DAY),
+        sort_summary(processed.monthly, *STATION_MONTH),
+        sort_summary(processed.seasonal, *STATION, "season"),
+    )
+    folders = map(workspace.folder, _FOLDERS)
+    run_together(workspace.spark, [partial(write_csv, *job) for job in zip(in_order, folders)])
+
+
 def read_processed(workspace: Workspace) -> Processed:
     """Read the three processed CSV folders with their declared schemas."""
     folders = map(workspace.folder, _FOLDERS)
@@ -118,7 +129,9 @@ def load_tables(processed: Processed, warehouse: LoadTarget) -> dict[str, int]:
     }
 
 
-def transform_and_load(raw: DataFrame, warehouse: LoadTarget) -> dict[str, int]:
-    """Transform raw days and load the three existing tables. Return the rows loaded per table."""
-    with transformed(raw) as (processed, _):
-        return load_tables(processed, warehouse)
+def transform_and_load(
+    raw: DataFrame, *targets: LoadTarget, most_station_rows: int | None = None
+) -> list[dict[str, int]]:
+    """Transform raw days once, and load each target's three tables. Return what each received."""
+    with transformed(raw, most_station_rows) as (processed, _):
+        return [load_tables(processed, target) for target in targets]

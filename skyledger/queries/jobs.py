@@ -8,7 +8,7 @@ from skyledger.plans import report, transform
 from skyledger.plans.drill import rehearse_restart
 from skyledger.plans.etl import run_etl
 from skyledger.plans.extract import Extraction, read_raw_csv
-from skyledger.plans.ingest import admitted_days
+from skyledger.plans.ingest import transformed_files
 from skyledger.plans.models import MONTHLY_MART, SEASONAL_MART
 from skyledger.plans.refresh import refresh
 from skyledger.plans.workspace import Workspace
@@ -41,8 +41,9 @@ EXTRACT_TO_RAW_CSV_SQL = f"SELECT * FROM {sql.EXTRACTED_DAYS}"
 def transform_to_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed files into daily, monthly and seasonal CSV, and return the daily rows."""
     workspace = Workspace.fresh(spark, "transform")
-    with admitted_days(read_payloads(spark, data_dir, "raw_csv_files"), workspace.warehouse) as raw:
-        transform.transform_to_files(raw, workspace)
+    files = read_payloads(spark, data_dir, "raw_csv_files")
+    with transformed_files(files, workspace.warehouse) as processed:
+        transform.write_processed(processed, workspace)
     return transform.read_processed(workspace).daily
 
 
@@ -53,8 +54,8 @@ def transform_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the three warehouse tables from landed files, and return the seasonal one."""
     warehouse = Workspace.fresh(spark, "load").warehouse
     transform.create_tables(warehouse)
-    with admitted_days(read_payloads(spark, data_dir, "raw_csv_files"), warehouse) as raw:
-        transform.transform_and_load(raw, warehouse)
+    with transformed_files(read_payloads(spark, data_dir, "raw_csv_files"), warehouse) as processed:
+        transform.load_tables(processed, warehouse)
     return warehouse.read(transform.SEASONAL_TABLE)
 
 

@@ -7,7 +7,7 @@ from skyledger.plans.incremental import IncrementalMart, RevisionMerge, StationH
 from skyledger.plans.workspace import Workspace
 from skyledger.queries import duckdb_sql as sql
 from skyledger.schemas import RAW_DAYS
-from skyledger.sources.tables import read_payloads, read_table
+from skyledger.sources.tables import read_table
 from skyledger.storage import new_folder
 
 HISTORY_TABLE = "analytics.revision_history"
@@ -19,8 +19,7 @@ def upsert_daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     merge.days.create(read_table(spark, data_dir, "daily_weather"))
     for batch in arrival_batches(read_table(spark, data_dir, "daily_revisions"), "received_at", 3):
         merge.apply(batch)
-    merge.days.compact()
-    return merge.days.history.read().select(*RAW_DAYS.names, "revision_id")
+    return merge.days.read().select(*RAW_DAYS.names, "revision_id")
 
 
 UPSERT_DAILY_REVISIONS_SQL = f"""
@@ -75,7 +74,7 @@ def reload_refetched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored history of the stations that were refetched, and keep all others."""
     table = StationHistories(spark, new_folder(spark, "station_histories"))
     table.create(read_table(spark, data_dir, "daily_weather"))
-    table.reload(read_payloads(spark, data_dir, "archive_responses"))
+    table.reload(read_table(spark, data_dir, "archive_responses"))
     return table.read()
 
 

@@ -16,12 +16,14 @@ class ExternalWarehouse:
     Attributes:
         options: The connector's options, such as `url`, `user` and `password`.
         table_option: The option by which the connector is told a table's name.
+        table_prefix: What goes before a name such as `raw.daily_weather`: a catalog or a folder.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     connector: str = "jdbc"
     table_option: str = "dbtable"
+    table_prefix: str = ""
 
     def load(self, table: str, rows: DataFrame) -> int:
         """Truncate an existing table and insert the rows, matched by name. Return their number.
@@ -29,7 +31,7 @@ class ExternalWarehouse:
         The rows are computed in full first, so an error in them leaves the table untouched. If the
         insert itself fails, the table stays incomplete until the load is repeated.
         """
-        options = {**self.options, self.table_option: table}
+        options = {**self.options, self.table_option: self.table_prefix + table}
         columns = self.spark.read.format(self.connector).options(**options).load().columns
         staged, row_count = materialize_counted(match_columns(rows, columns, table))
         staged.write.format(self.connector).options(truncate=True, **options).save(mode="overwrite")

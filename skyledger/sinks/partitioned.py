@@ -1,6 +1,6 @@
-"""Parquet tables that are updated by rewriting only the partitions that a change touches."""
+"""Partitioned Parquet tables, and the kind to which rows are only ever added."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -50,17 +50,30 @@ def by_station(buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table in `folder`, with one writer at a time. It is empty until something is written.
-
-    Spark builds the new partitions beside the old ones and swaps them in only after every task has
-    succeeded, so an update that fails while its rows are computed leaves the table as it was.
-    """
+    """A table in `folder`, with one writer at a time. It is empty until something is written."""
 
     spark: SparkSession
     folder: str
     schema: StructType
     partitioning: Partitioning
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """Return the partitions in which `rows` belong: some months, years or buckets."""
+        numbers = rows.select(self.partitioning.column()).distinct()
+        return [number for (number,) in numbers.collect()]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        return (
+            rows.select(*self.schema.names, self.partitioning.column())
+            .hint("rebalance", self.partitioning.name)
+            .write.partitionBy(self.partitioning.name)
+        )
+
+
+class AppendOnlyTable(PartitionedTable):
+    """A table that only grows. An append that stopped halfway is completed by repeating it."""
+
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """Read the whole table, or only the files of the given partitions."""
         storage.make_folder(self.spark, self.folder)
@@ -71,46 +84,6 @@ class PartitionedTable:
             rows = rows.where(F.col(column).isin(*partitions))
         return rows.drop(column)
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """Return the partitions in which `rows` belong: some months, years or buckets."""
-        numbers = rows.select(self.partitioning.column()).distinct()
-        return [number for (number,) in numbers.collect()]
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition in which any of `rows` belong, and no other."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that `changes` touch as `combine(their stored rows, changes)`."""
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            if touched:
-                self.replace_partitions(combine(self.read(touched), changes))
-
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, partitions: Sequence[int] | None = None
-    ) -> None:
-        """Put `rows` in place of all stored rows that match a row of `keys`.
-
-        Every key must have at least one new row. `partitions` are those of `keys`, if the caller
-        has looked them up already.
-        """
-        touched = self.partitions_of(keys) if partitions is None else partitions
-        if touched:
-            kept = self.read(touched).join(keys, keys.columns, "left_anti")
-            self.replace_partitions(kept.unionByName(rows.select(*self.schema.names)))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows that have the same values of `keys`."""
-        with cached(rows):
-            self.replace_keys(rows.select(*keys), rows)
-
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
         """Append the rows whose keys are not stored yet, and return the partitions of all `rows`.
 
@@ -120,15 +93,6 @@ class PartitionedTable:
             touched = self.partitions_of(rows)
             # Probing the stored keys with the few new ones first saves shuffling all of them.
             known = self.read(touched).join(rows, list(keys), "left_semi")
-            self._writer(rows.join(known, list(keys), "left_anti")).save(mode="append")
+            new = rows.join(known, list(keys), "left_anti")
+            self._writer(new).parquet(self.folder, mode="append")
         return touched
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return (
-            rows.select(*self.schema.names, self.partitioning.column())
-            .hint("rebalance", self.partitioning.name)
-            .write.format("parquet")
-            .partitionBy(self.partitioning.name)
-            .option("path", self.folder)
-        )

@@ -1,11 +1,8 @@
-"""A daily table that takes revisions at a cost that depends on the batch, not on the history."""
-
-from collections.abc import Sequence
+"""A daily table in which each station-day's newest revision replaces all of its other rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import storage
 from skyledger.functions.weather import finite_measures
 from skyledger.operators.revisions import (
     REVISED_DAYS,
@@ -14,61 +11,32 @@ from skyledger.operators.revisions import (
     newest_per_day,
 )
 from skyledger.schemas import STATION_DAY
-from skyledger.sinks.partitioned import PartitionedTable, by_month_of
-
+from skyledger.sinks.partitioned import by_month_of
+from skyledger.sinks.updatable import UpdatableTable
 
-class RevisableDays:
-    """A table in which each station-day's newest revision replaces all of its other rows.
 
-    Nearly every batch corrects some days from years ago, so rewriting the months that it touches
-    would cost as much as a reload. `upsert` therefore stores a batch as pending changes, which are
-    in effect for `read` at once, and `compact` now and then folds those into the history.
-    """
+class RevisableDays(UpdatableTable):
+    """Days partitioned by month. Which revision is newest does not depend on when it arrived."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.history = PartitionedTable(
-            spark, f"{folder}/history", REVISED_DAYS, by_month_of("date")
-        )
-        self._spark = spark
-        self._pending = storage.make_folder(spark, f"{folder}/pending")
+    def __init__(self, spark: SparkSession, folder: str, batches_per_compaction: int = 20):
+        months = by_month_of("date")
+        super().__init__(spark, folder, REVISED_DAYS, months, _merge, batches_per_compaction)
 
     def create(self, raw: DataFrame) -> None:
         """Start the table anew from raw days, which have no `revision_id`."""
         unrevised = {name: F.lit(None).cast(REVISED_DAYS[name].dataType) for name in REVISION_ORDER}
-        self.history.overwrite(raw.withColumns(finite_measures() | unrevised))
-        self._clear_pending()
+        self.overwrite(raw.withColumns(finite_measures() | unrevised))
 
     def upsert(self, revisions: DataFrame) -> None:
         """Apply a batch's dated revisions, of which none replaces a newer one.
 
         Neither a batch that is repeated nor one that fails changes the table's rows.
         """
-        newest_per_day(dated_revisions(revisions)).write.parquet(self._pending, mode="append")
-
-    def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        """Read the table, or only the given partitions of `history`, with all batches in effect."""
-        changes = self._changes()
-        if months is not None:
-            changes = changes.where(self.history.partitioning.column().isin(*months))
-        return _merge(self.history.read(months), changes)
-
-    def compact(self) -> None:
-        """Fold the pending changes into the months they touch. If it fails, it can be repeated."""
-        changes = self._changes()
-        if months := self.history.partitions_of(changes):
-            self.history.replace_partitions(_merge(self.history.read(months), changes))
-            self._clear_pending()
-
-    def _changes(self) -> DataFrame:
-        return self._spark.read.schema(REVISED_DAYS).parquet(self._pending)
-
-    def _clear_pending(self) -> None:
-        if storage.list_names(self._spark, self._pending):
-            self._changes().limit(0).write.parquet(self._pending, mode="overwrite")
+        self.update(newest_per_day(dated_revisions(revisions)))
 
 
 def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     day = list(STATION_DAY)
     rivals = stored.where(F.isnotnull("revision_id")).join(changes, day, "left_semi")
-    winners = newest_per_day(rivals.unionByName(changes))
+    winners = newest_per_day(rivals.unionByName(changes.drop("version")))
     return stored.join(changes, day, "left_anti").unionByName(winners)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,28 @@ class Warehouse:
         self._create_database(view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {query}")
 
+    def superseded_loads(self) -> list[str]:
+        """List the folders of earlier and failed loads, for a retention job to delete.
+
+        Each table's newest complete load is spared, as are later ones, which may still be running,
+        and the one that the catalog points at.
+        """
+        return [
+            folder
+            for database in storage.list_names(self.spark, self.folder)
+            for name in storage.list_names(self.spark, f"{self.folder}/{database}")
+            for folder in self._superseded(f"{database}.{name}")
+        ]
+
+    def _superseded(self, table: str) -> list[str]:
+        newest = self._last_complete(table)
+        older = [self._load_folder(table, n) for n in self._load_numbers(table) if n < newest]
+        if not self.has(table):
+            return older
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)}").collect()
+        location = {line.col_name: line.data_type for line in description}["Location"]
+        return [folder for folder in older if basename(folder) != basename(location)]
+
     def _replace_rows(self, table: str, rows: DataFrame) -> int:
         target = self.full_name(table)
         if self._is_partitioned(target):
@@ -136,10 +159,13 @@ class Warehouse:
 
     def _last_load(self, table: str) -> str:
         """Return the folder of the newest complete load, or else an empty one."""
+        return storage.make_folder(self.spark, self._load_folder(table, self._last_complete(table)))
+
+    def _last_complete(self, table: str) -> int:
         for number in reversed(self._load_numbers(table)):
             if storage.exists(self.spark, f"{self._load_folder(table, number)}/_SUCCESS"):
-                return self._load_folder(table, number)
-        return storage.make_folder(self.spark, self._load_folder(table, 0))
+                return number
+        return 0
 
 
 def _literal(text: str) -> str:

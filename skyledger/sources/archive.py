@@ -66,7 +66,7 @@ class ArchiveSource(Protocol):
     base_url: str
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Return the calls made for these requests, failed ones included."""
+        """Return the calls made for these requests, failed ones included, and possibly others."""
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ class RecordedArchive:
     base_url: str = ARCHIVE_URL
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Return the recorded calls of the requested stations."""
-        return self.responses.join(requests, "station_id", "left_semi")
+        """Return all recorded calls. Picking stations here would move the bodies for nothing."""
+        return self.responses
 
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:

@@ -5,6 +5,7 @@ variables. Each body is parsed once against that schema. Only a body that does n
 again, without types, to find out what is wrong with it.
 """
 
+import secrets
 from functools import reduce
 from operator import and_, or_
 
@@ -19,13 +20,17 @@ from skyledger.sources.archive import CALL_ORDER, HTTP_OK
 
 _ARRAY_TYPES = {"time": "array<string>"} | dict.fromkeys(ARCHIVE_VARIABLES, "array<double>")
 _TYPED_DAILY = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _ARRAY_TYPES.items()) + ">"
-_UNTYPED_DAILY = "struct<" + ", ".join(f"{name}: variant" for name in _ARRAY_TYPES) + ">"
+_UNTYPED_DAILY = "struct<" + ", ".join(f"{name}: string" for name in _ARRAY_TYPES) + ">"
 _NUMBER_ARRAY_TYPE = r"^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# Names the wrapper around a body and marks its end. No body can know it, and so none can fake them.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+# A quote before a bracket or brace, written out or escaped. In valid JSON that is inside a string.
+_QUOTED_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -35,12 +40,12 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     'missing_array', 'unequal_arrays', 'bad_date' or 'bad_value'. A day is a struct of `date` and
     the six variables as sent.
     """
-    status = F.col("http_status")
-    body = F.when(status == HTTP_OK, F.col("body"))
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     parsed = responses.withColumn("typed", _parse(body, _TYPED_DAILY))
 
     fits = F.col("typed.misfit").isNull()
-    misfit_body = F.when(~fits, body)
+    # Members are now read as text, in which a string must not pass for an array or an object.
+    misfit_body = F.regexp_replace(F.when(~fits, body), _QUOTED_BRACKET, '"_')
     parsed = parsed.withColumns(
         {
             "outline": _parse(misfit_body, "string"),
@@ -58,7 +63,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
         F.col("dates").alias("date"),
         *(F.col("document.daily")[name].alias(name) for name in ARCHIVE_VARIABLES),
     )
-    judged = compute_once(parsed, "verdict", _verdict(status, F.col("document"), F.col("dates")))
+    judged = compute_once(parsed, "verdict", _verdict(F.col("document"), F.col("dates")))
     return judged.select(
         *responses.drop("body").columns,
         "verdict",
@@ -71,16 +76,16 @@ def _parse(body: Column, daily_type: str) -> Column:
     """Parse a body as the first of two items in an array.
 
     `from_json` stops after the first value and would overlook text that follows it. Inside an
-    array, such text either breaks the syntax or changes the number of items.
+    array, such text breaks the syntax or keeps the sealed item from coming second.
     """
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(",{}]}"))
-    schema = f"items array<struct<daily: {daily_type}>>, misfit string"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<daily: {daily_type}, {_SEAL}: boolean>>, misfit string"
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
 def _is_one_object(parsed: Column) -> Column:
-    items = parsed["items"]
-    return parsed["misfit"].isNull() & F.get(items, 0).isNotNull() & (F.size(items) == 2)
+    body, end = (F.get(parsed[_SEAL], place) for place in (0, 1))
+    return parsed["misfit"].isNull() & body.isNotNull() & end[_SEAL].isNotNull()
 
 
 def _document(is_object: Column, daily: Column, numbers_only: Column) -> Column:
@@ -90,27 +95,41 @@ def _document(is_object: Column, daily: Column, numbers_only: Column) -> Column:
 
 
 def _fitting_document(typed: Column) -> Column:
-    return _document(_is_one_object(typed), F.get(typed["items"], 0)["daily"], F.lit(True))
+    return _document(_is_one_object(typed), F.get(typed[_SEAL], 0)["daily"], F.lit(True))
 
 
 def _misfit_document(outline: Column, members: Column) -> Column:
-    has_daily = members.isNotNull() & F.get(outline["items"], 0)["daily"].startswith("{")
-    arrays = (members[name].try_cast(kind).alias(name) for name, kind in _ARRAY_TYPES.items())
+    has_daily = members.isNotNull() & F.get(outline[_SEAL], 0)["daily"].startswith("{")
+    texts = {name: F.when(members[name].startswith("["), members[name]) for name in _ARRAY_TYPES}
+    values = {name: F.try_parse_json(text) for name, text in texts.items()}
+
+    def as_array(name: str, kind: str) -> Column:
+        # Only an array that holds an object with repeated names has no value; its length will do.
+        unreadable = F.array_repeat(F.lit("?"), F.json_array_length(texts[name]))
+        return F.coalesce(values[name].try_cast(kind), unreadable.try_cast(kind)).alias(name)
+
+    arrays = (as_array(name, kind) for name, kind in _ARRAY_TYPES.items())
     numeric = (
-        F.schema_of_variant(members[name]).rlike(_NUMBER_ARRAY_TYPE) for name in ARCHIVE_VARIABLES
+        F.schema_of_variant(values[name]).rlike(_NUMBER_ARRAY_TYPE).eqNullSafe(True)
+        for name in ARCHIVE_VARIABLES
     )
     return _document(
         _is_one_object(outline), F.when(has_daily, F.struct(*arrays)), reduce(and_, numeric)
     )
 
 
-def _verdict(status: Column, document: Column, dates: Column) -> Column:
+def status_fault() -> Column:
+    """The verdict on a call that its `http_status` alone gives; null if the body decides."""
+    status = F.col("http_status")
+    return F.when(status.isNull(), "no_answer").when(status != HTTP_OK, "http_error")
+
+
+def _verdict(document: Column, dates: Column) -> Column:
     daily = document["daily"]
     arrays = [daily[name] for name in _ARRAY_TYPES]
     sizes = [F.size(array) for array in arrays]
     return (
-        F.when(status.isNull(), "no_answer")
-        .when(status != HTTP_OK, "http_error")
+        status_fault()
         .when(~document["is_object"], "bad_json")
         .when(daily.isNull(), "no_daily")
         .when(reduce(or_, map(F.isnull, arrays)), "missing_array")
@@ -133,15 +152,9 @@ def response_report(validated: DataFrame) -> DataFrame:
     )
 
 
-def best_answers(validated: DataFrame) -> DataFrame:
-    """Keep each station's newest valid response or, if it has none, its newest failed one."""
-    order = [F.isnull("days"), *map(F.desc, CALL_ORDER)]
-    return first_per_group(validated, STATION, order, 1).drop("position")
-
-
 def unpack_days(validated: DataFrame) -> DataFrame:
     """Return the raw days of the valid responses, with `response_id` and `position` from 0."""
-    days = validated.select(
+    days = validated.where(F.col("verdict") == "ok").select(
         "response_id", "station_id", F.posexplode("days").alias("position", "day")
     )
     return convert_sunshine(days.select("response_id", "position", "station_id", "day.*"))

@@ -94,6 +94,26 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def publish_note(spark: SparkSession, location: str, text: str) -> None:
+    """Like `write_note`, but the file appears under its name only when it is complete."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/_{unique_name(name)}"
+    write_note(spark, draft, text)
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(location)
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """Return the content of a small text file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, location: str):
     """Return Hadoop's file system and path for `location`, on any store that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -29,10 +29,6 @@ class FeedJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """Transform the stream before it is cut into batches. By default, not at all."""
-        return feed
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the tables. Applying a batch a second time must change nothing."""
@@ -49,9 +45,7 @@ class FeedJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(feed)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            feed.writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -9,7 +9,8 @@ from skyledger.functions.numeric import finite
 from skyledger.operators.frames import cached
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import RAIN, STATION, TEMP_MAX, TEMP_MIN
-from skyledger.sinks.partitioned import PartitionedTable, by_station, by_week_of
+from skyledger.sinks.partitioned import AppendOnlyTable, by_station, by_week_of
+from skyledger.sinks.updatable import UpdatableTable, replacing_rows
 from skyledger.streaming.revisions import RevisionJob
 
 _FAULTS = ("undated", "incomplete", "late")
@@ -35,12 +36,10 @@ class FeedQuality(RevisionJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24):
         super().__init__(spark, folder)
         self._late_after_seconds = late_after_hours * SECONDS_PER_HOUR
-        self._ledger, self._hours = (
-            PartitionedTable(
-                spark, f"{folder}/{name}", StructType.fromDDL(columns), by_week_of("hour_start")
-            )
-            for name, columns in (("ledger", self._LEDGER), ("hours", self._HOURS))
-        )
+        ledger, hours = map(StructType.fromDDL, (self._LEDGER, self._HOURS))
+        weeks, merge = by_week_of("hour_start"), replacing_rows(["hour_start"])
+        self._ledger = AppendOnlyTable(spark, f"{folder}/ledger", ledger, weeks)
+        self._hours = UpdatableTable(spark, f"{folder}/hours", hours, weeks, merge)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the ledger and count its hours again."""
@@ -50,7 +49,7 @@ class FeedQuality(RevisionJob):
             hours = entries.select("hour_start").distinct()
             touched = broadcast_if_small(hours, row_count=len(weeks) * _HOURS_PER_WEEK)
             ledger = self._ledger.read(weeks).join(touched, "hour_start", "left_semi")
-            self._hours.replace_keys(touched, self._count_hours(ledger), weeks)
+            self._hours.update(self._count_hours(ledger))
 
     def read(self) -> DataFrame:
         """Read the counts of every hour that has rows."""
@@ -92,19 +91,18 @@ class FeedOutages(RevisionJob):
     def __init__(self, spark: SparkSession, folder: str, silence_hours: int = 36, buckets: int = 8):
         super().__init__(spark, folder)
         self._silence_seconds = silence_hours * SECONDS_PER_HOUR
-        self._spells = PartitionedTable(
-            spark, f"{folder}/spells", StructType.fromDDL(self._SPELLS), by_station(buckets)
-        )
+        schema, stations = StructType.fromDDL(self._SPELLS), by_station(buckets)
+        self._spells = UpdatableTable(spark, f"{folder}/spells", schema, stations, self._join_spans)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch into its stations' spells and the silences that follow them."""
+        """Store a batch's spans of activity, which the table joins with the spells they touch."""
         # No outage fits inside one slot, so its first and last sign of life stand for all of them.
         # That leaves a station no more rows than the calendar has slots, however much it sends.
         slot = F.floor(F.unix_seconds("issued_at") / self._silence_seconds)
         spans = batch.groupBy(*STATION, slot).agg(
             F.min("issued_at").alias("active_since"), F.max("issued_at").alias("silent_since")
         )
-        self._spells.merge(spans, self._join_spans)
+        self._spells.update(spans.withColumn("resumed_at", F.lit(None).cast("timestamp")))
 
     def read(self) -> DataFrame:
         """Read the outages."""

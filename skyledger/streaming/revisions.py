@@ -8,7 +8,8 @@ from skyledger.functions.calendar import year_and_month
 from skyledger.functions.conventions import WAREHOUSE
 from skyledger.functions.weather import HEAVY_RAIN_MM
 from skyledger.operators.models import modelled_days
-from skyledger.operators.revisions import REVISED_DAYS, REVISION_ORDER, dated_revisions
+from skyledger.operators.revisions import REVISED_DAYS, dated_revisions
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.operators.summaries import MARTS
 from skyledger.schemas import (
     ENRICHED_DAYS,
@@ -21,8 +22,10 @@ from skyledger.schemas import (
     TEMP_MAX,
     TEMP_MIN,
 )
-from skyledger.sinks.partitioned import BY_YEAR, PartitionedTable, by_week_of, by_year_of
+from skyledger.sinks.partitioned import BY_YEAR, AppendOnlyTable, by_week_of, by_year_of
 from skyledger.sinks.revisable import RevisableDays
+from skyledger.sinks.updatable import UpdatableTable, replacing_rows
+from skyledger.storage import materialize_counted
 from skyledger.streaming.feed import FeedJob
 
 
@@ -45,9 +48,7 @@ class EnrichedRevisions(RevisionJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = StructType([*REVISED_DAYS, *(ENRICHED_DAYS[name] for name in self._ADDED)])
-        self._table = PartitionedTable(
-            spark, f"{folder}/revisions", schema, by_week_of("issued_at")
-        )
+        self._table = AppendOnlyTable(spark, f"{folder}/revisions", schema, by_week_of("issued_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the revisions that the table does not hold yet."""
@@ -67,14 +68,11 @@ class LatestDays(RevisionJob):
 
     def __init__(self, spark: SparkSession, folder: str, batches_per_compaction: int = 20):
         super().__init__(spark, folder)
-        self.days = RevisableDays(spark, f"{folder}/days")
-        self._batches_per_compaction = batches_per_compaction
+        self.days = RevisableDays(spark, f"{folder}/days", batches_per_compaction)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert a batch, in which an older revision loses to a stored newer one."""
         self.days.upsert(batch)
-        if (batch_id + 1) % self._batches_per_compaction == 0:
-            self.days.compact()
 
     def read(self) -> DataFrame:
         """Read the current values of every station-day."""
@@ -92,21 +90,18 @@ class LiveMonthlyMart(RevisionJob):
         super().__init__(spark, folder)
         schema = StructType([*MONTHLY_SUMMARY, StructField("day_count", IntegerType())])
         self._latest = LatestDays(spark, folder)
-        self._months = PartitionedTable(spark, f"{folder}/months", schema, BY_YEAR)
+        merge = replacing_rows(STATION_MONTH)
+        self._months = UpdatableTable(spark, f"{folder}/months", schema, BY_YEAR, merge)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the latest days, then the station-months that they fall in."""
         self._latest.apply(batch, batch_id)
         revised = dated_revisions(batch).withColumns(year_and_month())
         touched = revised.select(*STATION_MONTH).distinct()
-        year_months = self._latest.days.history.partitions_of(revised)
+        year_months = self._latest.days.partitions_of(revised)
         days = modelled_days(self._latest.days.read(year_months))
         months = MARTS.by_month(days.join(touched, touched.columns, "semi"), with_row_count=True)
-        self._months.replace_keys(
-            touched,
-            months.withColumn("day_count", F.col("row_count").cast("int")),
-            partitions=sorted({year_month // 100 for year_month in year_months}),
-        )
+        self._months.update(months.withColumn("day_count", F.col("row_count").cast("int")))
 
     def read(self) -> DataFrame:
         """Read the mart."""
@@ -117,8 +112,8 @@ class HeavyRainAlerts(RevisionJob):
     """Keeps one alert per station-day that was ever reported with heavy rain.
 
     An alert is 'standing' while the day's newest revision is heavy, and otherwise 'withdrawn'. A
-    heavy revision may arrive after the one that corrects it, so the stream's state remembers three
-    values for every station-day. Only the alerts that change are written.
+    heavy revision may arrive after the one that corrects it, so the latest days are kept in a table
+    beside the alerts. Only the days of the alerts that a batch touches are looked up there.
     """
 
     _ALERTS = (
@@ -129,30 +124,32 @@ class HeavyRainAlerts(RevisionJob):
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
         super().__init__(spark, folder)
         self._districts = stations.select("station_id", "district")
-        self._alerts = PartitionedTable(
-            spark, f"{folder}/alerts", StructType.fromDDL(self._ALERTS), by_year_of("date")
-        )
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """Aggregate the feed into the current state of each alert."""
-        is_heavy = F.col(RAIN) >= HEAVY_RAIN_MM
-        status = F.when(F.col("latest_rain") >= HEAVY_RAIN_MM, "standing").otherwise("withdrawn")
-        return (
-            dated_revisions(feed)
-            .groupBy(*STATION_DAY)
-            .agg(
-                F.min(F.when(is_heavy, F.col("issued_at"))).alias("first_issued_at"),
-                F.max(F.when(is_heavy, F.col(RAIN))).alias("peak_rain"),
-                F.max_by(RAIN, F.struct(*REVISION_ORDER)).alias("latest_rain"),
-            )
-            .where(F.col("peak_rain").isNotNull())
-            .withColumn("status", status)
-        )
+        self._days = RevisableDays(spark, f"{folder}/days")
+        schema, merge = StructType.fromDDL(self._ALERTS), replacing_rows(STATION_DAY)
+        self._alerts = UpdatableTable(spark, f"{folder}/alerts", schema, by_year_of("date"), merge)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the alerts that a batch raised or changed."""
-        self._alerts.upsert(batch.join(self._districts, "station_id", "left"), STATION_DAY)
+        self._days.upsert(batch)
+        touched, count = materialize_counted(self._touched_alerts(dated_revisions(batch)))
+        if not count:
+            return
+        status = F.when(F.col(RAIN) >= HEAVY_RAIN_MM, "standing").otherwise("withdrawn")
+        self._alerts.update(
+            self._days.read(self._days.partitions_of(touched))
+            .join(broadcast_if_small(touched, count), list(STATION_DAY))
+            .join(self._districts, "station_id", "left")
+            .withColumns({"latest_rain": F.col(RAIN), "status": status})
+        )
 
     def read(self) -> DataFrame:
         """Read all alerts."""
         return self._alerts.read()
+
+    def _touched_alerts(self, revised: DataFrame) -> DataFrame:
+        """Return `first_issued_at` and `peak_rain` of the revised days that have or get an alert."""
+        columns = [*STATION_DAY, "first_issued_at", "peak_rain"]
+        earlier = self._alerts.read().join(revised, list(STATION_DAY), "semi").select(columns)
+        heavy = revised.where(F.col(RAIN) >= HEAVY_RAIN_MM).select(*STATION_DAY, "issued_at", RAIN)
+        figures = F.min("first_issued_at"), F.max("peak_rain")
+        return earlier.union(heavy).groupBy(*STATION_DAY).agg(*figures).toDF(*columns)

@@ -1,12 +1,16 @@
 """The command line, from arguments to files and exit status."""
 
+import json
 import shutil
 
-from skyledger import cli
+from skyledger import cli, schemas
+from skyledger.plans import transform
+from skyledger.queries.jobs import EXTRACT_TRANSFORM_LOAD_RUN_SQL
 from skyledger.sources.tables import table_path
 from skyledger.storage import unique_name
+from skyledger.streaming.monitors import FeedOutages
 from tests.payloads import csv_text
-from tests.support import day
+from tests.support import assert_matches_sql, day, table
 
 
 def run(command, root, *arguments):
@@ -15,12 +19,32 @@ def run(command, root, *arguments):
     return cli.main([command, *map(str, where + arguments)])
 
 
-def test_the_batch_commands_build_on_each_other(spark, awkward_dir, tmp_path):
+def test_the_batch_commands_build_on_each_other(spark, awkward_dir, tmp_path, capsys):
     assert run("etl", tmp_path, "--data", awkward_dir, "--run-date", "2026-03-15") == 0
     assert run("transform", tmp_path) == run("report", tmp_path) == 0
     assert spark.read.parquet(str(tmp_path / "charts" / "season_boxes")).count() > 0
     # One of the stations sends nothing but nulls, which no median can fill.
     assert run("models", tmp_path) == cli.CHECKS_FAILED
+    assert run("superseded", tmp_path) == 0
+    assert f"file:{tmp_path}/warehouse/raw/daily_weather/000000" in capsys.readouterr().out.split()
+
+
+def test_the_whole_run_loads_an_outside_target(spark, awkward_dir, tmp_path):
+    # The Parquet connector stands in for a database here.
+    prefix = f"{tmp_path}/database/"
+    target = {"connector": "parquet", "options": {}, "table_option": "path", "table_prefix": prefix}
+    (tmp_path / "target.json").write_text(json.dumps(target))
+    for name, schema in (
+        (transform.DAILY_TABLE, schemas.ENRICHED_DAYS),
+        (transform.MONTHLY_TABLE, schemas.MONTHLY_SUMMARY),
+        (transform.SEASONAL_TABLE, schemas.SEASONAL_SUMMARY),
+    ):
+        table(spark, schema, []).write.parquet(prefix + name)
+
+    assert run("etl", tmp_path, "--data", awkward_dir, "--target", tmp_path / "target.json") == 0
+    monthly = spark.read.parquet(prefix + transform.MONTHLY_TABLE)
+    assert_matches_sql(monthly, EXTRACT_TRANSFORM_LOAD_RUN_SQL, awkward_dir)
+    assert not (tmp_path / "warehouse").exists()
 
 
 def test_a_failed_job_has_its_own_exit_status(spark, awkward_dir, tmp_path):
@@ -34,7 +58,7 @@ def test_files_are_taken_from_an_inbox(spark, awkward_dir, tmp_path):
     inbox.mkdir()
     shutil.copy(table_path(awkward_dir, "daily_revisions"), inbox)
     assert run("stream", tmp_path, "outages", "--inbox", inbox, "--files-per-batch", 1) == 0
-    assert spark.read.parquet(str(tmp_path / "streams" / "outages" / "spells")).count() > 0
+    assert FeedOutages(spark, str(tmp_path / "streams" / "outages")).read().count() > 0
 
     (inbox / "5.csv").write_text(csv_text([(day(0), 1, 1, 1, 1, 1, 1)]))
     assert run("ingest", tmp_path, "--inbox", inbox) == 0

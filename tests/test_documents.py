@@ -28,6 +28,9 @@ VERDICTS = {
     GOOD[:-1]: "bad_json",
     GOOD + "]}": "bad_json",
     GOOD + " trailing": "bad_json",
+    GOOD + ",{}]}": "bad_json",
+    GOOD + ",{}]} <html>junk": "bad_json",
+    '{}],"items":[' + GOOD: "bad_json",
     f"{GOOD},{GOOD}": "bad_json",
     GOOD.replace('"', "'"): "bad_json",
     GOOD.replace("15.5", "NaN"): "bad_json",
@@ -45,6 +48,10 @@ VERDICTS = {
     document(DAYS, time=[20240101, None], precipitation_sum=["x", 1]): "bad_date",
     document(DAYS, time=[["2024-01-01"], None]): "bad_date",
     document(DAYS, time=["2024-01-01T00:00", None]): "bad_date",
+    GOOD.replace("15.5", '{"a":1,"a":2}'): "bad_value",
+    GOOD.replace('"2024-01-01"', '{"a":1,"a":2}'): "bad_date",
+    document(DAYS, precipitation_sum="<1,2]").replace("<", "\\u005B"): "missing_array",
+    f'{{"daily": {DAILY}, "daily": "{{}}"}}': "no_daily",
     **{
         document(DAYS, sunshine_duration=[1, wrong]): "bad_value"
         for wrong in ("1.5", "NaN", "", True, [], [1], {})
@@ -101,6 +108,10 @@ def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
             at = chance.randrange(len(body) + 1)
             body = body[:at] + chance.choice(pieces) + body[at + chance.randrange(3) :]
         bodies.add(body)
+    tokens = ["{", "}", "[", "]", ",", "{}", "]}", ",{}", '"items":', '"daily":', GOOD]
+    for _ in range(3000):
+        before, after = ("".join(chance.choices(tokens, k=chance.randrange(5))) for _ in range(2))
+        bodies |= {before + GOOD, GOOD + after, before + GOOD + after}
     judged = judge(spark, sorted(bodies))
     assert [body for body, result in judged.items() if result != judge_in_python(body)] == []
 

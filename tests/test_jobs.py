@@ -4,10 +4,12 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from skyledger import storage
+from skyledger.operators.skew import HOT_KEY_ROWS_SETTING
 from skyledger.plans import extract, ingest, models, report, transform
 from skyledger.plans import refresh as daily
 from skyledger.plans.drill import rehearse_restart
@@ -15,9 +17,20 @@ from skyledger.plans.etl import PhaseFailed, run_etl
 from skyledger.plans.extract import ExtractError, Extraction, ExtractReport, read_raw_csv
 from skyledger.plans.workspace import Workspace
 from skyledger.schemas import CSV_FILES, RAW_DAYS, RESPONSES
+from skyledger.session import overridden
 from skyledger.sources.archive import RecordedArchive
 from tests.payloads import csv_text, document, response
-from tests.support import assert_rows, day, instant, raw_table, reading, stations_table, table
+from tests.support import (
+    HOT_KEY_SETTINGS,
+    assert_rows,
+    day,
+    instant,
+    raw_table,
+    reading,
+    rows_of,
+    stations_table,
+    table,
+)
 
 RUN_DATE = date(2026, 1, 2)
 DAYS = [
@@ -53,7 +66,7 @@ def journal(workspace, run=1):
 
 
 def test_extract_reports_rows_and_failed_stations(spark, extraction, workspace):
-    assert extraction.run(workspace, RUN_DATE) == ExtractReport(4, RAW_DAYS.names, 3)
+    assert extraction.run(workspace, RUN_DATE) == ExtractReport(4, RAW_DAYS.names, 3, 4)
     failed = spark.read.parquet(workspace.folder(extract.FAILED_STATIONS))
     assert_rows(failed, [(2, "http_error"), (3, "bad_position"), (4, "not_called")])
 
@@ -63,6 +76,34 @@ def test_extract_reports_rows_and_failed_stations(spark, extraction, workspace):
     assert read_raw_csv(workspace).count() == 4
 
 
+def test_a_station_whose_only_valid_answer_is_its_oldest_lands(
+    spark, workspace, either_plan, without_broadcasts
+):
+    failures = {1: 0, 2: 1, 3: 15, 4: 16, 5: 1200}
+    valid = {0: document(DAYS[:1]), 1: document(DAYS[:2])}
+    calls = [
+        response(10_000 * station + hour, station, valid.get(hour, "{}"), hour)
+        for station, count in failures.items()
+        for hour in range(station % 2, count + 2)
+    ]
+    stations = stations_table(spark, [(station, 1.0, 1.0) for station in failures])
+    Extraction(stations, RecordedArchive(table(spark, RESPONSES, calls))).run(workspace, RUN_DATE)
+    assert_rows(read_raw_csv(workspace).groupBy("station_id").count(), [(n, 2) for n in failures])
+
+
+def test_an_outage_keeps_the_raw_files_and_all_tables(spark, extraction, workspace):
+    def contents():
+        tables = map(workspace.warehouse.read, [*ROWS_LOADED, *models.MODELS.values()])
+        return [Counter(rows.collect()) for rows in (read_raw_csv(workspace), *tables)]
+
+    assert daily.refresh(extraction, workspace, RUN_DATE)
+    before = contents()
+    refusals = RecordedArchive(table(spark, RESPONSES, [response(1, 1, None, status=503)]))
+    with pytest.raises(PhaseFailed, match="extract"):
+        daily.refresh(replace(extraction, source=refusals), workspace, RUN_DATE)
+    assert all(before) and contents() == before
+
+
 def test_etl_reports_what_it_did(extraction, workspace):
     done = run_etl(extraction, workspace, RUN_DATE)
     assert done.cleaning == transform.CleaningReport(rows_kept=3, rows_removed=1, nulls_filled=1)
@@ -170,3 +211,21 @@ def test_chart_tables_are_written_in_drawing_order(spark, workspace):
     assert [row.date for row in tables["daily_series"].collect()] == [*map(day, range(20, 361, 20))]
     assert [row.season_order for row in tables["season_boxes"].collect()] == [1, 2, 3, 4]
     assert [row.month for row in tables["latest_months"].collect()] == [7, 8, 9, 10, 11, 12]
+
+
+@pytest.mark.parametrize("hot_key_rows", ["100", "1000"])
+def test_many_stations_are_written_in_one_order_on_both_plans(spark, tmp_path, hot_key_rows):
+    days = {station: range(0, 360, 30 if station else 1) for station in range(40)}
+    raw = raw_table(spark, [reading(s, day(n), mean=float(n)) for s in days for n in days[s]])
+    workspace = Workspace.at(spark, str(tmp_path))
+    with overridden(spark, HOT_KEY_SETTINGS | {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        transform.transform_to_files(raw, workspace)
+        report.write_chart_tables(workspace)
+
+    def written(name, column):
+        files = sorted(tmp_path.glob(f"{report.CHARTS}/{name}/*.parquet"))
+        assert len(files) > 1
+        return [row for f in files for row in rows_of(pq.read_table(f).select(["station_id", column]))]
+
+    assert written("season_boxes", "season_order") == [(s, n) for s in days for n in (1, 2, 3, 4)]
+    assert written("daily_series", "date") == [(s, day(n)) for s in days for n in days[s]]

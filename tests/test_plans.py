@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from skyledger.operators.models import INTERMEDIATE, STAGING
+from skyledger.operators.skew import HOT_KEY_ROWS_SETTING
+from skyledger.quality.model_checks import check_report
 from skyledger.queries.catalogue import QUERIES
+from skyledger.session import overridden
 from skyledger.sources.documents import refetch_changes, validate_responses
 from skyledger.sources.tables import read_table
 from tests.support import sample_dir
@@ -19,6 +24,23 @@ def plan_of(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Makes every Parquet write print its plan, so that `plan_of` covers intermediate results."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
+
+def steps(plan, operator):
+    """Return the details of each use of an operator."""
+    return re.findall(rf"^\(\d+\) {operator}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -78,3 +100,27 @@ def test_comparing_answers_parses_each_once_and_shuffles_once(spark, capsys):
     # The typed parse, and the two that only a body which does not fit goes through.
     assert plan.count("from_json(") == 3
     assert operators(plan).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["clean_daily_weather", "daily_temperature_series", "season_temperature_boxplot"]
+)
+def test_a_hot_station_is_set_apart_once_and_in_the_scan(spark, plan_of, explained_writes, name):
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
+        scans = [scan for scan in steps(plan_of(name), "Scan") if "daily_weather" in scan]
+    pushed = [re.search(r"PushedFilters: .*?(Not\()?EqualNullSafe\(station_id", each) for each in scans]
+    assert sorted(bool(match[1]) for match in pushed) == [False, True]
+
+
+@pytest.mark.parametrize("name", ["extract_to_raw_csv", "reload_refetched_stations"])
+def test_bodies_are_never_shuffled_by_station(plan_of, explained_writes, without_broadcasts, name):
+    exchanges = steps(plan_of(name), "Exchange")
+    by_station = [each for each in exchanges if "hashpartitioning(station_id" in each]
+    assert by_station and not [each for each in by_station if re.search("body|rejected", each)]
+
+
+def test_a_daily_model_is_scanned_twice_for_all_its_checks(spark, capsys):
+    staged = STAGING.apply(read_table(spark, sample_dir("sf0.001"), "daily_weather"))
+    models = {"staging": staged, "intermediate": INTERMEDIATE.apply(staged)}
+    check_report(spark, models).explain("formatted")
+    assert len(steps(capsys.readouterr().out, "Scan")) == 2 * len(models)

@@ -13,7 +13,8 @@ from skyledger import storage
 from skyledger.schemas import RAW_DAYS, STATION_DAY, WIND
 from skyledger.session import overridden
 from skyledger.sinks.external import ExternalWarehouse
-from skyledger.sinks.partitioned import PartitionedTable, by_month_of
+from skyledger.sinks.partitioned import AppendOnlyTable, by_month_of
+from skyledger.sinks.updatable import UpdatableTable, replacing_rows
 from skyledger.sinks.warehouse import LoadError
 from tests.support import assert_rows, day, failing, raw_table, reading, table
 
@@ -61,6 +62,16 @@ def test_a_failed_load_keeps_the_old_rows(spark, warehouse):
     assert_rows(reopened.read(TABLE), [(0.5, 0)])
 
 
+def test_earlier_and_failed_loads_are_listed_once_a_later_one_is_complete(spark, warehouse):
+    rows = table(spark, "a long, b double", [(1, 1.5)])
+    with pytest.raises(PySparkException, match="on purpose"):
+        warehouse.load(TABLE, failing(rows, "b"))
+    assert [Path(folder).name for folder in warehouse.superseded_loads()] == ["000000"]
+    warehouse.load(TABLE, rows)
+    listed = replace(warehouse, prefix="unknown_").superseded_loads()
+    assert listed == [f"{warehouse.folder}/raw/readings/00000{number}" for number in range(3)]
+
+
 @pytest.mark.parametrize("columns", [["a"], ["a", "b", "c"], ["a", "b", "B"]])
 def test_mismatched_columns_are_refused(spark, warehouse, columns):
     with pytest.raises(LoadError, match="has the columns"):
@@ -95,33 +106,76 @@ def test_an_external_table_is_touched_only_once_the_rows_are_computed(spark, tmp
 
 
 STORED = [reading(1, day(0), 1.0), reading(2, day(0), 2.0), reading(1, day(40)), reading(1, None)]
+CHANGES = [reading(1, day(0), 9.0), reading(3, day(70))]
 
 
 @pytest.fixture
 def by_month(spark, tmp_path):
-    days = PartitionedTable(spark, str(tmp_path / "days"), RAW_DAYS, by_month_of("date"))
+    folder, merge = str(tmp_path / "days"), replacing_rows(STATION_DAY)
+    days = UpdatableTable(spark, folder, RAW_DAYS, by_month_of("date"), merge)
     assert days.read().count() == 0
     days.overwrite(raw_table(spark, STORED))
     return days
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, by_month):
-    before = set(Path(by_month.folder).rglob("*.parquet"))
-    changes = [reading(1, day(0), 9.0), reading(3, day(70))]
-    by_month.upsert(raw_table(spark, changes), STATION_DAY)
-    assert_rows(by_month.read(), STORED[1:] + changes)
-    untouched = {file.parent.name for file in before if file.exists()}
+def test_compaction_rewrites_only_the_partitions_with_changes(spark, by_month):
+    before = set(by_month.read().inputFiles())
+    by_month.update(raw_table(spark, CHANGES))
+    assert set(by_month.read_compacted().inputFiles()) == before
+    assert_rows(by_month.read(), STORED[1:] + CHANGES)
+
+    by_month.compact()
+    assert_rows(by_month.read_compacted(), STORED[1:] + CHANGES)
+    untouched = {Path(file).parent.name for file in before & set(by_month.read().inputFiles())}
     assert untouched == {"year_month=202402", "year_month=0"}
 
 
-def test_a_failed_merge_keeps_the_table(spark, by_month):
+def test_changes_to_a_large_partition_wait_and_keep_their_order(spark, by_month):
+    by_month.update(raw_table(spark, [reading(1, day(0), 5.0)]))
+    by_month.update(raw_table(spark, CHANGES))
+    by_month.compact(min_share=2)
+    assert_rows(by_month.read_compacted(), STORED + CHANGES[1:])
+    assert_rows(by_month.read(), STORED[1:] + CHANGES)
+
+
+def test_superseded_files_are_exactly_those_that_are_not_read(spark, by_month):
+    by_month.update(raw_table(spark, CHANGES))
+    by_month.compact()
+    by_month.update(raw_table(spark, CHANGES))
+    listed = set(map(Path, by_month.superseded()))
+    left = {file for file in Path(by_month.folder).rglob("*.parquet") if file.parent not in listed}
+    assert {f"file://{file}" for file in left} == set(by_month.read().inputFiles())
+    assert sorted(int(each.name) for each in listed if each.parent.name == "versions") == [1, 2, 3]
+
+
+def test_a_failed_update_or_merge_keeps_the_table(spark, by_month):
     with pytest.raises(PySparkException, match="on purpose"):
-        by_month.merge(raw_table(spark, STORED), lambda stored, _: failing(stored, WIND))
+        by_month.update(failing(raw_table(spark, CHANGES), WIND))
     assert_rows(by_month.read(), STORED)
+    by_month.update(raw_table(spark, CHANGES))
+    with pytest.raises(PySparkException, match="on purpose"):
+        replace(by_month, merge=lambda stored, _: failing(stored, WIND)).compact()
+    assert_rows(by_month.read(), STORED[1:] + CHANGES)
+
+
+def test_a_stop_between_writing_and_switching_loses_nothing(spark, by_month, monkeypatch):
+    def stop(*_):
+        raise SystemExit
+
+    by_month.update(raw_table(spark, CHANGES))
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "publish_note", stop)
+        for step in (by_month.compact, lambda: by_month.overwrite(raw_table(spark, []))):
+            with pytest.raises(SystemExit):
+                step()
+            assert_rows(by_month.read(), STORED[1:] + CHANGES)
+    by_month.compact()
+    assert_rows(by_month.read_compacted(), STORED[1:] + CHANGES)
 
 
-def test_only_rows_with_new_keys_are_inserted(spark, by_month):
+def test_only_rows_with_new_keys_are_inserted(spark, tmp_path):
+    days = AppendOnlyTable(spark, str(tmp_path / "days"), RAW_DAYS, by_month_of("date"))
     changes = [reading(1, day(0), 9.0), reading(3, day(0))]
-    for _ in range(2):
-        by_month.insert_new(raw_table(spark, changes), STATION_DAY)
-    assert_rows(by_month.read(), STORED + changes[1:])
+    for rows in (STORED, changes, changes):
+        days.insert_new(raw_table(spark, rows), STATION_DAY)
+    assert_rows(days.read(), STORED + changes[1:])

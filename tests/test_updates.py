@@ -1,5 +1,8 @@
 """Incremental and streaming updates: out of order, repeated, failed and resumed."""
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
@@ -7,6 +10,7 @@ from skyledger.operators.revisions import arrival_batches
 from skyledger.plans.incremental import IncrementalMart, RevisionMerge, StationHistories
 from skyledger.queries import streams, updates
 from skyledger.schemas import RESPONSES, REVISIONS, TEMP_MAX
+from skyledger.session import overridden
 from skyledger.sources.tables import read_table
 from skyledger.streaming import revisions
 from skyledger.streaming.archive import ArchiveIngest
@@ -14,6 +18,7 @@ from skyledger.streaming.feed import read_inbox
 from skyledger.streaming.monitors import FeedOutages, FeedQuality
 from tests.payloads import document, response, revision
 from tests.support import (
+    HOT_KEY_SETTINGS,
     assert_matches_sql,
     assert_rows,
     day,
@@ -21,6 +26,7 @@ from tests.support import (
     instant,
     raw_table,
     reading,
+    stations_table,
     table,
 )
 
@@ -113,6 +119,42 @@ def test_a_stream_survives_reversed_arrival_and_a_crash_after_a_write(
     assert_matches_sql(job.read(), statement, awkward_dir)
 
 
+def rows_written(folder, action):
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
+@pytest.mark.parametrize("history", [10, 100])
+@pytest.mark.parametrize(
+    ("job_class", "tables"),
+    [(revisions.LiveMonthlyMart, 2), (revisions.HeavyRainAlerts, 2), (FeedOutages, 1)],
+)
+def test_a_batch_writes_the_same_rows_whatever_the_history(
+    spark, tmp_path, job_class, tables, history
+):
+    def batch(numbers):
+        rows = (revision(n, s, day(3 * n), 72 * n, rain=40.0) for n in numbers for s in range(20))
+        return feed(spark, *rows)
+
+    inputs = [stations_table(spark, [])] if job_class is revisions.HeavyRainAlerts else []
+    job = job_class(spark, str(tmp_path), *inputs)
+    job.apply(batch(range(history)), 0)
+    assert rows_written(tmp_path, lambda: job.apply(batch([history]), 1)) == 20 * tables
+
+
+@pytest.mark.parametrize("history", [10, 100])
+def test_a_reload_writes_only_the_new_rows(spark, tmp_path, history, without_broadcasts):
+    histories = StationHistories(spark, str(tmp_path))
+    histories.create(raw_table(spark, [reading(s, day(n)) for s in (1, 2) for n in range(history)]))
+    with overridden(spark, HOT_KEY_SETTINGS):
+        for length in (7, 5):
+            calls = table(spark, RESPONSES, [response(1, 1, document([(day(0), *[1] * 6)] * length))])
+            assert rows_written(tmp_path, partial(histories.reload, calls)) == length
+        sizes = histories.read().groupBy("station_id", "reloaded").count()
+        assert_rows(sizes, [(1, True, 5), (2, False, history)])
+
+
 def test_a_late_row_splits_shortens_or_removes_an_outage(spark, tmp_path):
     job = FeedOutages(spark, str(tmp_path))
 
@@ -133,9 +175,9 @@ def test_latest_days_are_compacted_every_few_batches(spark, tmp_path):
     job = revisions.LatestDays(spark, str(tmp_path), batches_per_compaction=2)
     for number, (when, issued) in enumerate([(day(0), 5), (day(40), 5), (day(0), 4)]):
         job.apply(feed(spark, revision(number, 1, when, issued)), number)
-    assert_rows(job.days.history.read().select("revision_id"), [(0,), (1,)])
+    assert_rows(job.days.read_compacted().select("revision_id"), [(0,), (1,)])
     assert_rows(job.read().select("revision_id"), [(0,), (1,)])
-    assert_rows(job.days.read(months=[202402]).select("revision_id"), [(1,)])
+    assert_rows(job.days.read([202402]).select("revision_id"), [(1,)])
 
 
 def test_a_correction_leaves_no_trace_in_the_monthly_extremes(spark, tmp_path):
