@@ -58,7 +58,8 @@ class EmbeddingDeduplicator:
         distinct = items.join(broadcast_if_small(classes.select("node", "copies"), count), "node")
         quantiser = self._fit(distinct)
         found = self._rerank(self._shortlist(distinct, quantiser), distinct, quantiser)
-        grouped = tiles.with_groups(items.select("id", "fingerprint", "node"), classes, found)
+        labels = tiles.counted_components(found)
+        grouped = tiles.with_groups(items.select("id", "fingerprint", "node"), classes, labels)
         return grouped.select(F.col("id").alias("vec_id"), "n_links", "component_id")
 
     def _fit(self, vectors: DataFrame) -> Quantiser:
@@ -101,7 +102,7 @@ class EmbeddingDeduplicator:
         tiled = tiles.by_tile(tiles.assign_tiles(members, blocks))
         return tiled.mapInArrow(with_candidates, tiled.schema)
 
-    def _rerank(self, shortlisted: DataFrame, vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
+    def _rerank(self, shortlist: DataFrame, vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
         """Return the findings on the candidates whose original vectors reach the threshold."""
 
         def links(rows: pa.RecordBatch) -> Iterator[tiles.Pairs]:
@@ -117,7 +118,7 @@ class EmbeddingDeduplicator:
                 nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
                 yield tiles.findings(nodes, copies, links(rows))
 
-        originals = shortlisted.join(vectors.select("node", "copies", "vector"), "node")
+        originals = shortlist.join(vectors.select("node", "copies", "vector"), "node")
         return tiles.by_tile(originals).mapInArrow(rerank, tiles.FINDINGS)
 
 

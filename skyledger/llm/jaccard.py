@@ -11,14 +11,15 @@ Tiling whole bands would be quadratic in the corpus, so there are two rounds of
    describe; sets that reach the threshold do so in at least one part. Such parts must share one of
    their rarest few shingles, so a tile holds only the parts of one band with one such shingle.
    Pairs that the bound lets through are chained into neighbourhoods.
-2. Verification moves only the texts that are in a neighbourhood, and tiles each of its bands.
+2. Verification moves only the texts that are in a neighbourhood, and tiles each neighbourhood.
 
-No step can lose a link. Exact copies are collapsed first and cost nothing. Counting the links in a
-group of n different near copies takes n * n / 2 comparisons, which are spread over many tiles.
+No step can lose a link. Exact copies are collapsed first, and a large group of near copies is
+connected at linear cost. Only where links are counted, and only for members that are not close to
+the centre of their group, does the work grow with the square of the group's size.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import cached_property
 
@@ -31,7 +32,6 @@ from skyledger.llm import tiles
 from skyledger.llm.arrays import list_array, offsets_of, ranges, run_sums, text_slices
 from skyledger.llm.documents import DOCUMENT_KEY, keyed_texts, match_documents
 from skyledger.llm.words import Words, sorted_sets
-from skyledger.operators.components import component_labels
 from skyledger.operators.skew import broadcast_if_small, join_groups
 from skyledger.storage import materialize, materialize_counted
 
@@ -46,7 +46,7 @@ _PLANNING_STRIDE = 16
 _SHINGLES_PER_MEMBER = 1000
 
 _SKETCHES = """
-    id long, fingerprint binary, size long, lowest_band long, band long,
+    id long, fingerprint binary, size long,
     parts array<struct<size: int, low_bits: long, high_bits: long, buckets: array<long>>>
 """
 
@@ -72,16 +72,17 @@ class JaccardJoin:
         if self.width < 1 or self.block_size < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width and block_size must be positive, and threshold in (0, 1]")
 
-    def groups(self, docs: DataFrame) -> DataFrame:
-        """Return `doc_id`, `n_shingles`, `component_id` and `n_links` for every document.
+    def groups(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
+        """Return `doc_id`, `n_shingles`, `component_id` and, if wanted, `n_links` per document.
 
         `component_id` is the smallest id that links lead to, the document's own included.
         """
-        return self._grouped(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+        columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else [])]
+        return self._grouped(docs, count_links).select(columns)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each group: that with the smallest id. All columns stay as they are."""
-        linked = self._grouped(docs).where("n_links > 0")
+        linked = self._grouped(docs, count_links=False).where("group_size > 1")
         linked = materialize(linked.select(*DOCUMENT_KEY, "is_first"))
         kept = match_documents(docs, linked.where("NOT is_first"), "anti")
         # A first row that is repeated has just gone with its repeats, so one of them comes back.
@@ -92,18 +93,19 @@ class JaccardJoin:
         )
         if not count:
             return kept
-        return kept.union(match_documents(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
+        repeats = match_documents(docs, repeated, "semi")
+        return kept.union(repeats.dropDuplicates(["doc_id", "text"]))
 
-    def _grouped(self, docs: DataFrame) -> DataFrame:
+    def _grouped(self, docs: DataFrame, count_links: bool) -> DataFrame:
         texts = keyed_texts(docs)
         sketches = self._sketches(texts)
         classes, count = materialize_counted(tiles.copy_classes(sketches.where("size > 0")))
         originals = broadcast_if_small(classes.select("node", "copies"), count)
         distinct = sketches.join(originals, "node")
-        neighbourhoods = component_labels(self._screen(distinct))
-        found = self._verify(texts, distinct.drop("parts").join(neighbourhoods, "node"))
+        candidates = distinct.drop("parts").join(self._screen(distinct), "node")
+        labels = self._verify(texts, candidates, count_links)
         items = sketches.select("id", "fingerprint", "node", F.col("size").alias("n_shingles"))
-        return tiles.with_groups(items, classes, found).withColumnRenamed("id", "doc_id")
+        return tiles.with_groups(items, classes, labels).withColumnRenamed("id", "doc_id")
 
     @cached_property
     def _ratio(self) -> tuple[int, int]:
@@ -191,8 +193,6 @@ class JaccardJoin:
             "id": docs["doc_id"],
             "fingerprint": docs["fingerprint"],
             "size": sizes,
-            "lowest_band": lowest_bands,
-            "band": own_bands,
             "parts": list_array(np.searchsorted(owners, np.arange(len(sizes) + 1)), described),
         }
         return pa.record_batch(columns)
@@ -214,7 +214,7 @@ class JaccardJoin:
         return pa.record_batch(fields).to_struct_array()
 
     def _screen(self, sketches: DataFrame) -> DataFrame:
-        """Return edges that connect every two nodes whose signatures allow a link."""
+        """Give one `label` to every two nodes whose signatures allow a link."""
         members = (
             sketches.select("node", F.inline("parts"))
             .withColumn("bucket", F.explode("buckets"))
@@ -239,25 +239,29 @@ class JaccardJoin:
                 nodes = rows["node"].to_numpy()
                 yield tiles.findings(nodes, np.ones_like(nodes), allowed(rows))
 
-        tiled = tiles.by_tile(tiles.assign_tiles(members, blocks))
-        return tiled.mapInArrow(screen, tiles.FINDINGS).select("node", "root")
-
-    def _verify(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Return the exact findings on the candidates, whose `label` names their neighbourhood."""
-        candidates, count = materialize_counted(candidates.withColumnRenamed("id", "doc_id"))
-
-        def in_bands(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumn("visited", F.explode(F.sequence("lowest_band", "band")))
-            at_home = F.col("visited") == F.col("band")
-            return rows.withColumns({"bucket": F.xxhash64("label", "visited"), "at_home": at_home})
+        return tiles.components(members, blocks, lambda own: own.mapInArrow(screen, tiles.FINDINGS))
 
+    def _verify(self, texts: DataFrame, candidates: DataFrame, count_links: bool) -> DataFrame:
+        """Return the exact components of candidates whose `label` names their neighbourhood."""
+        candidates, count = materialize_counted(
+            candidates.withColumnsRenamed({"id": "doc_id", "label": "bucket"})
+        )
         load = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_MEMBER, F.lit(1)))
         needed = F.least(F.ceil(load / self.block_size), F.count("*"))
-        blocks = in_bands(candidates).groupBy("bucket").agg(needed.alias("blocks"))
-        with_texts = join_groups(texts, broadcast_if_small(candidates, count), DOCUMENT_KEY, "inner")
-        members = in_bands(with_texts.dropDuplicates(["node"]))
-        members = members.select("bucket", "node", "copies", "at_home", "text")
-
+        blocks = candidates.groupBy("bucket").agg(needed.alias("blocks"))
+        members = (
+            join_groups(texts, broadcast_if_small(candidates, count), DOCUMENT_KEY, "inner")
+            .dropDuplicates(["node"])
+            .select("bucket", "node", "copies", "text")
+        )
+        if not count_links:
+            return tiles.components(members, blocks, self._compare)
+        # The Jaccard distance is a metric. The margin covers the rounding of the threshold.
+        closely = replace(self, threshold=min((1 + self.threshold) / 2 + 1e-5, 1))
+        found = tiles.all_links(members, blocks, self._compare, closely._compare)
+        return tiles.counted_components(found)
+
+    def _compare(self, tiled: DataFrame) -> DataFrame:
         def links(rows: pa.RecordBatch) -> Iterator[tiles.Pairs]:
             for start, tile in tiles.each_tile(rows):
                 for left, right in self._links(tile):
@@ -268,16 +272,14 @@ class JaccardJoin:
                 nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
                 yield tiles.findings(nodes, copies, links(rows))
 
-        return tiles.by_tile(tiles.assign_tiles(members, blocks)).mapInArrow(verify, tiles.FINDINGS)
+        return tiled.mapInArrow(verify, tiles.FINDINGS)
 
     def _links(self, tile: pa.RecordBatch) -> Iterator[tiles.Pairs]:
-        """Yield the linked pairs of a tile. A pair belongs to the band of its smaller set."""
+        """Yield the linked pairs of a tile: first bound, then intersect."""
         codes, offsets = self._sets(tile["text"])
-        sizes, at_home = np.diff(offsets), tile["at_home"].to_numpy(zero_copy_only=False)
-        sets = _Deviations(codes, offsets)
+        sizes, sets = np.diff(offsets), _Deviations(codes, offsets)
         for left, right in tiles.meetings(tile):
             near = self._reaches(sizes[left], sizes[right], sets.least_unshared(left, right))
-            near &= at_home[left] | at_home[right]
             left, right = left[near], right[near]
             linked = self._reaches(sizes[left], sizes[right], sets.unshared(left, right))
             yield left[linked], right[linked]

@@ -1,42 +1,139 @@
 """Comparing the members of buckets in tiles of bounded size, without ever emitting their pairs.
 
-A bucket that fits one block is one tile. A crowded bucket is cut into blocks, and every block and
+A bucket that fits one block is one tile. A larger bucket is cut into blocks, and every block and
 every two blocks form a tile, so each pair of members meets exactly once and the work spreads over
 the cluster. A tile reports one row per linked member: how many links it found for the member, and
 a root that stands for everything the member is connected to there.
+
+A crowd, a bucket of many blocks, is nearly always one group of near copies. A first pass of linear
+cost settles the members that are known to belong together, and those never meet each other.
+
+Members have a `bucket` and are told apart by `node`. A table of `blocks` gives their number for
+each `bucket`, and may leave out buckets with one.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import portions, ranges
 from skyledger.operators.components import component_labels, connect
-from skyledger.operators.skew import as_lookup
-from skyledger.storage import materialize
+from skyledger.operators.skew import as_lookup, broadcast_if_small
+from skyledger.storage import materialize, materialize_counted
 
 Pairs = tuple[np.ndarray, np.ndarray]
+# Turns members that went through `by_tile` into `FINDINGS`.
+Comparison = Callable[[DataFrame], DataFrame]
 
 FINDINGS = "node long, root long, links long"
 _PAIRS_AT_ONCE = 1 << 17
+# A bucket with more blocks than this is a crowd.
+_CROWD_BLOCKS = 8
+# In the first pass over a crowd, each block's worth of members is dealt into this many hands.
+_HANDS_PER_BLOCK = 8
 
 
 def assign_tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Replace each member's `bucket` by a `tile` and its `side` there, in one row per tile.
 
-    Members are told apart by `node`. `blocks` gives the number of `blocks` for each `bucket`, and
-    may leave out those with one. Members on side 0 meet each other; those on side -1 meet side 1.
+    Members on side 0 meet each other; those on side -1 meet those on side 1.
+    """
+    return _all_against_all(members.join(as_lookup(blocks.where("blocks > 1")), "bucket", "left"))
+
+
+def components(members: DataFrame, blocks: DataFrame, compare: Comparison) -> DataFrame:
+    """Return `node` and the `label` of its connected component, for every linked member.
+
+    A crowd is first dealt twice into small hands, which is enough to connect its largest group.
+    """
+    members, has_crowd = _with_blocks(members, blocks)
+    if not has_crowd:
+        return component_labels(compare(by_tile(_all_against_all(members))).drop("links"))
+
+    def hand(deal: int) -> Column:
+        number = F.pmod(F.xxhash64("bucket", "node", F.lit(deal)), _blocks() * _HANDS_PER_BLOCK)
+        return F.xxhash64("bucket", F.lit(deal), number)
+
+    buckets = F.when(_in_crowd(), F.array(hand(0), hand(1))).otherwise(F.array("bucket"))
+    dealt = members.withColumn("bucket", F.explode(buckets))
+    dealt = dealt.withColumn("blocks", F.when(~_in_crowd(), _blocks()))
+    labels = component_labels(compare(by_tile(_all_against_all(dealt))).drop("links"))
+
+    crowds = materialize(members.where(_in_crowd()).join(labels, "node", "left"))
+    sizes = crowds.dropna(subset="label").groupBy("bucket", "label").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("label", "count").alias("largest"))
+    crowds = crowds.join(as_lookup(largest), "bucket", "left")
+    rest = _rest_against_all(crowds, F.col("label") == F.col("largest")).drop("label", "largest")
+    return component_labels(labels.union(compare(by_tile(rest)).drop("links")))
+
+
+def all_links(
+    members: DataFrame, blocks: DataFrame, compare: Comparison, compare_closely: Comparison
+) -> DataFrame:
+    """Return `FINDINGS` that count every link, for members with one bucket and their `copies`.
+
+    `compare_closely` links within half the distance of `compare`. The members of a crowd that are
+    that close to its most copied one all link with each other, by the triangle inequality.
     """
-    crowded = as_lookup(blocks.where("blocks > 1").select("bucket", "blocks"))
-    count = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), count), F.col("other_block")
+    members, has_crowd = _with_blocks(members, blocks)
+    ordinary = _all_against_all(members.where(~_in_crowd()))
+    if not has_crowd:
+        return compare(by_tile(ordinary))
+
+    crowds = materialize(members.where(_in_crowd()))
+    centre = F.min(F.struct(-F.col("copies"), F.xxhash64("bucket", "node"), "node"))["node"]
+    centred = crowds.join(as_lookup(crowds.groupBy("bucket").agg(centre.alias("centre"))), "bucket")
+    close = compare_closely(by_tile(_rest_against_all(centred, F.col("node") != F.col("centre"))))
+    crowds = crowds.join(
+        as_lookup(close.select("node", F.lit(True).alias("close")).distinct()), "node", "left"
+    )
+    cliques = crowds.where("close").select("bucket", "node", "copies")
+    figures = F.min("node").alias("root"), F.sum("copies").alias("total")
+    totals = as_lookup(cliques.groupBy("bucket").agg(*figures))
+    within = cliques.join(totals, "bucket").selectExpr("node", "root", "total - copies")
+    rest = _rest_against_all(crowds, F.col("close")).drop("close")
+    return compare(by_tile(ordinary.unionByName(rest))).union(within)
+
+
+def _with_blocks(members: DataFrame, blocks: DataFrame) -> tuple[DataFrame, bool]:
+    """Add `blocks` to the members, and tell whether there is any crowd."""
+    blocks, count = materialize_counted(blocks.where("blocks > 1"))
+    has_crowd = count > 0 and not blocks.where(_in_crowd()).isEmpty()
+    return members.join(broadcast_if_small(blocks, count), "bucket", "left"), has_crowd
+
+
+def _blocks() -> Column:
+    return F.coalesce("blocks", F.lit(1))
+
+
+def _in_crowd() -> Column:
+    return _blocks() > _CROWD_BLOCKS
+
+
+def _all_against_all(members: DataFrame) -> DataFrame:
+    return _pair_blocks(members, F.pmod(F.xxhash64("node"), _blocks()), _blocks())
+
+
+def _rest_against_all(members: DataFrame, settled: Column) -> DataFrame:
+    """Assign tiles in which every two members meet, unless `settled` is true for both."""
+    settled = settled.eqNullSafe(True)
+    needed = F.ceil(F.max("blocks") * F.count_if(~settled) / F.count("*"))
+    plan = members.groupBy("bucket").agg(needed.alias("rest")).where("rest > 0")
+    rest, draw = F.col("rest"), F.xxhash64("node")
+    own = F.when(settled, rest + F.pmod(draw, _blocks())).otherwise(F.pmod(draw, rest))
+    met = F.when(settled, rest).otherwise(rest + _blocks())
+    return _pair_blocks(members.join(as_lookup(plan), "bucket"), own, met).drop("rest")
+
+
+def _pair_blocks(members: DataFrame, own: Column, met: Column) -> DataFrame:
+    """Let a member of block `own` meet the first `met` blocks of its bucket."""
+    other = F.col("other_block")
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return (
-        members.join(crowded, "bucket", "left")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), count - 1)))
+        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
         .drop("bucket", "blocks", "other_block")
     )
@@ -99,33 +196,34 @@ def copy_classes(items: DataFrame) -> DataFrame:
     return classes.select("fingerprint", "first.id", "first.node", "copies")
 
 
-def with_groups(items: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
-    """Add `n_links`, `component_id` and `is_first` to items, from the findings on their classes.
+def counted_components(found: DataFrame) -> DataFrame:
+    """Sum `FINDINGS` up to each linked `node`'s component `label` and number of `links`."""
+    found = materialize(found)
+    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return component_labels(found.drop("links")).join(totals, "node")
+
+
+def with_groups(items: DataFrame, classes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `component_id`, `group_size` and `is_first` to items, from their classes' components.
 
     Copies link with each other, and an item without a class with nothing. `component_id` is the
     smallest id of the item's group, and `is_first` holds for exactly one row, which has that id.
+    If the labels come with `links`, `n_links` is added too.
     """
-    found = materialize(found)
-    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = totals.join(component_labels(found.select("node", "root")), "node")
-    linked = materialize(
-        classes.join(as_lookup(labelled), "node", "left")
-        .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
+    grouped = materialize(
+        classes.join(as_lookup(labels), "node", "left")
+        .where("label IS NOT NULL OR copies > 1")
         .withColumn("label", F.coalesce("label", "node"))
-        .where("n_links > 0")
     )
     first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "fingerprint", "node"))
-    firsts = as_lookup(linked.groupBy("label").agg(first.alias("first")))
-    groups = linked.join(firsts, "label").select(
-        "fingerprint",
-        "n_links",
-        F.col("first.id").alias("first_id"),
-        F.col("first.node").alias("first_node"),
-    )
+    groups = grouped.groupBy("label").agg(first.alias("first"), F.sum("copies").alias("group_size"))
+    by_class = as_lookup(grouped.join(as_lookup(groups), "label").drop("label", "id", "node"))
     added = {
-        "n_links": F.zeroifnull("n_links"),
-        "component_id": F.coalesce("first_id", "id"),
-        "is_first": F.coalesce("first_node", "node") == F.col("node"),
+        "component_id": F.coalesce("first.id", "id"),
+        "group_size": F.coalesce("group_size", F.lit(1)),
+        "is_first": F.coalesce("first.node", "node") == F.col("node"),
     }
-    grouped = items.join(as_lookup(groups), "fingerprint", "left")
-    return grouped.withColumns(added).drop("first_id", "first_node")
+    if "links" in labels.columns:
+        added["n_links"] = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
+    joined = items.join(by_class, "fingerprint", "left")
+    return joined.withColumns(added).select(*items.columns, *added)

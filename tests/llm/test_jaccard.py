@@ -5,8 +5,9 @@ from fractions import Fraction
 import pytest
 
 from skyledger.llm.jaccard import JaccardJoin
+from skyledger.session import overridden
 from tests.llm.support import documents, edited, linked_groups, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import NO_BROADCAST_SETTINGS, assert_rows
 
 
 def brute_force(rows, width, threshold):
@@ -18,7 +19,8 @@ def brute_force(rows, width, threshold):
 
     def links(a, b):
         shared = len(sets[a] & sets[b])
-        return shared and shared >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - shared)
+        either = len(sets[a]) + len(sets[b]) - shared
+        return shared and shared >= Fraction(str(threshold)) * either
 
     groups = linked_groups([doc_id for doc_id, _ in rows], links)
     return [(row[0], len(own), first, n) for row, own, (n, first) in zip(rows, sets, groups)]
@@ -28,7 +30,8 @@ def varied_corpus():
     """Families of near copies whose sizes straddle the bands' limits, and odd rows."""
     texts = [None, "", " \n\t", "", "One", "one", "ONE two", "one\ttwo ", "É", "é", "a a a a a a a"]
     for size in (3, 9, 12, 35, 131, 515, 2050):
-        texts += [" ".join(edited(prose(size, size), n, n * size // 250 + n % 2)) for n in range(14)]
+        original = prose(size, size)
+        texts += [" ".join(edited(original, n, n * size // 250 + n % 2)) for n in range(14)]
     shared = prose(1, 60)
     texts += [" ".join(shared + prose(100 + n, n)) for n in range(30)]
     texts += [" ".join(prose(n, 12, vocabulary=2)) for n in range(40)]
@@ -44,11 +47,14 @@ def test_links_and_groups_equal_brute_force(spark, width, threshold, block_size)
     assert_rows(found, brute_force(rows, width, threshold))
 
 
-def test_crowded_buckets_lose_and_double_no_link(spark, without_broadcasts):
-    base = prose(2, 130)
-    rows = [(n, " ".join(edited(base, n, n % 4))) for n in range(150)]
-    found = JaccardJoin(block_size=16).groups(documents(spark, rows))
-    assert_rows(found, brute_force(rows, 5, 0.8))
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_crowd_of_close_and_distant_copies_loses_and_doubles_no_link(spark, count_links):
+    base = prose(2, 230)
+    rows = [(n, " ".join(edited(base, n, n % 9))) for n in range(400)]
+    rows += [(400 + n, " ".join(edited(prose(3, 60), n, n % 3))) for n in range(60)]
+    with overridden(spark, NO_BROADCAST_SETTINGS if count_links else {}):
+        found = JaccardJoin(block_size=24).groups(documents(spark, rows), count_links)
+        assert_rows(found, [row[: 3 + count_links] for row in brute_force(rows, 5, 0.8)])
 
 
 def test_a_pair_at_the_threshold_links_and_long_texts_are_read_whole(spark):
