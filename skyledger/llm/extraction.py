@@ -58,12 +58,12 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataF
     are only passed through. Of two equally likely articles, the first is taken.
     """
     read = _read(pages)
-    choices = materialize(_infer(read, layouts_per_wrapper).select("layout_id", "wanted"))
+    inferred = _infer(read, layouts_per_wrapper)
+    choices = materialize(inferred.select("layout_id", F.col("wanted").cast("binary")))
     # A choice has one character per slot, so a long one counts as several narrow rows.
     size = choices.agg(F.zeroifnull(F.sum(1 + F.floor(F.length("wanted") / 64)))).first()[0]
-    wanted = F.col("wanted").cast("binary")
     blocks = F.filter(
-        "blocks", lambda _, i: F.substring(wanted, (F.get("slots", i) + 1).cast("int"), 1) == b"1"
+        "blocks", lambda _, i: F.substring("wanted", (F.get("slots", i) + 1).cast("int"), 1) == b"1"
     )
     chosen = read.join(broadcast_if_small(choices, size), "layout_id", "left")
     return chosen.select("page_id", "url", F.array_join(blocks, "\n").alias("text"))
@@ -155,11 +155,12 @@ class _ArticleFinder:
     def __init__(self, wrapper: Pattern, pages: int):
         self._menus, self._template = set(), set()
         for slot in wrapper.slots():
-            _, _, filled, characters, linked, _ = zip(*slot.fillings)
+            fillings = list(slot.fillings())
+            _, _, filled, characters, linked, _ = zip(*fillings)
             if sum(linked) >= _MENU_LINK_SHARE * sum(characters):
-                self._menus.update(slot.fillings)
+                self._menus.update(fillings)
             if slot.constant is not None and sum(filled) >= max(_TEMPLATE_PAGES, pages / 2):
-                self._template.update(slot.fillings)
+                self._template.update(fillings)
 
     def article_slots(self, layout: Pattern) -> set[int]:
         """Return the numbers of the slots that hold the main text."""
@@ -228,7 +229,7 @@ def _find(pattern: Pattern, tags: set[str]) -> Iterator[Pattern]:
 
 
 def _fillings(*patterns: Pattern) -> set[Filling]:
-    return {slot.fillings[0] for pattern in patterns for slot in pattern.slots()}
+    return {filling for pattern in patterns for filling in pattern.fillings()}
 
 
 def _characters(fillings: set[Filling]) -> int:

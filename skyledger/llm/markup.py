@@ -16,13 +16,13 @@ BLOCK_TAGS = frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Words in an element's class, id or role that mark what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead footer
-    contentinfo sidebar aside complementary widget related recommended share sharing social cookie
-    cookies consent notice alert popup modal dialog newsletter subscribe signup login search
-    comment comments reply replies""".split()
+# Words in an element's class, id or role that mark adverts, and all that surrounds an article.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement sponsored".split())
+FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """sponsor promo banner nav navbar navigation menu breadcrumb breadcrumbs pagination pager
+    toolbar masthead footer contentinfo sidebar aside complementary widget related recommended share
+    sharing social cookie cookies consent notice alert popup modal dialog newsletter subscribe
+    signup login search comment comments reply replies""".split()
 )
 
 _BREAKS = frozenset("br hr html head body".split())
@@ -79,9 +79,12 @@ def read_page(html: str | None) -> Page:
     return reader.finish()
 
 
-def _describe(attributes: str) -> tuple[list[str], bool]:
+def _describe(tag: str, attributes: str) -> tuple[list[str], bool]:
     """Return the words that name an element, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS:
+        # A heading's id repeats its text, and says nothing about its role.
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return sorted({word.lower() for word in _NAME_WORD.findall(names)}), hidden
@@ -119,7 +122,7 @@ class _Reader:
             self._end_block()
         if tag in _BREAKS or tag in _VOID:
             return
-        words, hidden = _describe(attributes) if attributes else ((), False)
+        words, hidden = _describe(tag, attributes) if attributes else ((), False)
         if tag in BLOCK_TAGS:
             ended = _IMPLIED_ENDS.get(tag, ())
             while self._open[-1].tag == "p" or self._open[-1].tag in ended:
@@ -129,7 +132,7 @@ class _Reader:
                 self._end_block()
             shown = not unread and len(self._open) <= _MAX_DEPTH
             self._push(tag, ".".join([tag, *words]) if shown else "", unread)
-        elif self._open[-1].unread or hidden or tag in _UNREAD or FURNITURE_WORDS.intersection(words):
+        elif self._open[-1].unread or hidden or tag in _UNREAD or _ADVERT_WORDS.intersection(words):
             if not attributes.endswith("/"):
                 self._push(tag, "", unread=True)
         elif tag == "a" and "href" in attributes.lower():

@@ -33,13 +33,18 @@ class Filling(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Pattern:
-    """An element with its content, a text slot with its fillings, or a bare group of patterns."""
+    """An element with its content, a text slot, or a bare group of patterns.
+
+    A slot's `sources` are one filling or the slots that it merges. `constant` is the digest of its
+    text if that is always the same.
+    """
 
     label: str
     children: tuple["Pattern", ...] = ()
-    fillings: tuple[Filling, ...] = ()
     optional: bool = False
     repeated: bool = False
+    sources: tuple["Filling | Pattern", ...] = ()
+    constant: int | None = None
 
     def __str__(self) -> str:
         content = "".join(map(str, self.children))
@@ -53,11 +58,14 @@ class Pattern:
         for child in self.children:
             yield from child.slots()
 
-    @cached_property
-    def constant(self) -> int | None:
-        """The digest of a slot's text if that is always the same."""
-        digests = {filling.constant for filling in self.fillings}
-        return digests.pop() if len(digests) == 1 else None
+    def fillings(self) -> Iterator[Filling]:
+        """Yield the fillings of all the slots."""
+        waiting = list(self.slots())
+        while waiting:
+            if isinstance(source := waiting.pop(), Filling):
+                yield source
+            else:
+                waiting += source.sources
 
     @cached_property
     def structure(self) -> str:
@@ -85,7 +93,8 @@ def layout_pattern(layout: str, fillings: Iterable[Filling]) -> Pattern:
     for token in _LAYOUT_TOKEN.findall(layout):
         siblings = unfinished[-1][1]
         if token == TEXT:
-            siblings.append(Pattern(TEXT, fillings=(next(fillings),)))
+            filling = next(fillings)
+            siblings.append(Pattern(TEXT, sources=(filling,), constant=filling.constant))
         elif token == "+":
             siblings[-1] = replace(siblings[-1], repeated=True)
         elif token == "</>":
@@ -105,9 +114,10 @@ def _generalise(ours: Pattern, theirs: Pattern) -> Pattern:
     return Pattern(
         ours.label,
         _resolve(_align(ours.children, theirs.children, _ANCHORS)),
-        ours.fillings + theirs.fillings,
-        ours.optional or theirs.optional,
-        ours.repeated or theirs.repeated,
+        optional=ours.optional or theirs.optional,
+        repeated=ours.repeated or theirs.repeated,
+        sources=(ours, theirs) if ours.label == TEXT else (),
+        constant=ours.constant if ours.constant == theirs.constant else None,
     )
 
 
@@ -118,7 +128,9 @@ class _Step(NamedTuple):
     matched: bool
 
 
-def _align(ours: Sequence[Pattern], theirs: Sequence[Pattern], anchors: Sequence) -> Iterator[_Step]:
+def _align(
+    ours: Sequence[Pattern], theirs: Sequence[Pattern], anchors: Sequence[Callable]
+) -> Iterator[_Step]:
     if not (ours and theirs and anchors):
         yield from (_Step(pattern, False) for pattern in (*ours, *theirs))
         return

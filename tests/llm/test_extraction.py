@@ -105,7 +105,7 @@ def test_a_wrapper_matches_all_its_pages_and_holds_each_slot_once(sources):
     wrapper, layouts = wrapper_of(*sources), [read_page(html).layout for html in sources]
     for tokens in (re.findall("<[^>]*>|#", layout) for layout in layouts):
         assert len(tokens) in ends(wrapper, tokens, {0})
-    held = sorted(filling[:2] for slot in wrapper.slots() for filling in slot.fillings)
+    held = sorted(filling[:2] for filling in wrapper.fillings())
     assert held == [(n, slot) for n, own in enumerate(layouts) for slot in range(own.count(TEXT))]
 
 
@@ -124,6 +124,8 @@ def test_odd_pages_and_a_host_with_many_layouts(spark, without_broadcasts):
         (2, None, "just text", "just text"),
         (3, "http://a.example", "<nav>menu</nav><article> </article><div>rest</div>", ""),
         (4, "http://b.example", "<article><p>" + "<p>".join(lines), "\n".join(lines)),
+        (6, "http://b.example", "<article><dt>" + "<dt>".join(lines), "\n".join(lines)),
+        (7, "http://c.example", "<h2 id=search>T</h2><pre>a <i class=comment># b", "T\na # b"),
         *[(5, "http://copies.example", "<article><h1>T</h1><p>same", "T\nsame")] * 9,
         *((n, "http://many.example", "<div>" * n + f"<p>t{n}", f"t{n}") for n in range(40)),
     ]
