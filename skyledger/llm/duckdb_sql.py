@@ -52,7 +52,8 @@ BENCHMARK_DECONTAMINATION_SQL = f"""
     ), hits AS (
         SELECT doc_id, item_id::VARCHAR AS item, unnest(range(i, i + n)) AS place
         FROM (SELECT doc_id, i, n, next_words[1 : n] AS passage
-              FROM ahead JOIN (SELECT DISTINCT len(passage) AS n FROM windows) ON n <= len(next_words))
+              FROM ahead JOIN (SELECT DISTINCT len(passage) AS n FROM windows)
+                         ON n <= len(next_words))
         JOIN windows USING (passage)
     )
     SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,

@@ -12,16 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.llm.documents import word_count
-from skyledger.operators.frames import literal_table
 from skyledger.operators.ordering import SlicedGroups
 from skyledger.operators.skew import as_lookup, join_groups
 from skyledger.storage import materialize, unique_name
 
 _LEAST_QUALITY = 1e-9
-_WEIGHTS = "source string, weight double"
 
 
 def symbol_free_share() -> Column:
@@ -70,8 +67,9 @@ class Mixer:
         plan, repeat = unique_name("plan"), unique_name("repeat")
         plans = self._plan(self._draw(docs)).select(F.struct("source", "epochs", "cutoff"))
         copies = _copies(self._key(), F.col(plan)["epochs"], F.col(plan)["cutoff"])
+        same_source = F.col("source").eqNullSafe(F.col(plan)["source"])
         return (
-            docs.join(as_lookup(plans.toDF(plan)), F.col("source").eqNullSafe(F.col(plan)["source"]))
+            docs.join(as_lookup(plans.toDF(plan)), same_source)
             .withColumn(repeat, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
             .drop(plan, repeat)
         )
@@ -96,8 +94,9 @@ class Mixer:
         by_key = SlicedGroups(["source"], ["key"])
         keys = by_key.cut(drawn.groupBy("source", "key").agg(F.sum("size").alias("size")))
         remainder = F.col("target") - F.col("epochs") * F.col("source_size")
+        summed = by_key.running_total(keys, "sum", F.col("size"))
         cutoffs = (
-            join_groups(by_key.running_total(keys, "sum", F.col("size")), sources, ["source"], "inner")
+            join_groups(summed, sources, ["source"], "inner")
             .where(F.col("sum") - F.col("size") / 2 < remainder)
             .groupBy("source")
             .agg(F.max("key").alias("cutoff"))
@@ -106,9 +105,9 @@ class Mixer:
 
     def _with_weights(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
-            rows = [(source, float(weight)) for source, weight in self.weights.items()]
-            named = literal_table(sources.sparkSession, rows, StructType.fromDDL(_WEIGHTS))
-            return materialize(join_groups(sources, named, ["source"], "left").fillna({"weight": 0}))
+            source = F.col("source")
+            named = (F.when(source.eqNullSafe(name), own) for name, own in self.weights.items())
+            return materialize(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))
         in_order = SlicedGroups([], ["unnamed", "source"])
         sources = in_order.cut(sources.withColumn("unnamed", F.isnull("source")))
         cycle = F.lit([float(weight) for weight in self.weights])

@@ -220,7 +220,7 @@ def _score_histogram(
         scores = (features.of(to_matrix(statistics)) * weights[folds.to_numpy()]).sum(axis=1)
         return pa.array(np.rint(scores.clip(_GRID_LOW, _GRID_HIGH) / _GRID_STEP).astype(np.int64))
 
-    scored = examples.select((grid_point("statistics", "fold") * _GRID_STEP).alias("score"), "target")
+    scored = examples.withColumn("score", grid_point("statistics", "fold") * _GRID_STEP)
     histogram = scored.groupBy("score").agg(F.avg("target"), F.count("*")).toArrow()
     return [column.to_numpy() for column in histogram.sort_by("score")]
 

@@ -43,7 +43,8 @@ def test_hits_equal_brute_force(spark, settings):
     items = [(1, " ".join(long)), (2, " ".join(exact)), (2, " ".join(exact)), (10, " ".join(exact))]
     items += [(3, "Solo"), (4, "two, WORDS"), (5, "Été chaud à Paris!"), (None, "no id here")]
     items += [(6, None), (7, "..."), (8, "x " * 20), (9, " ".join(prose(3, 200, vocabulary=2)))]
-    texts = [None, "", "?!", "solo", "two", "Two\nwords two_words", "été chaud à Paris", "no id here"]
+    texts = [None, "", "?!", "solo", "two", "Two\nwords two_words"]
+    texts += ["été chaud à Paris", "no id here"]
     texts += ["Été CHAUD à paris", "x " * 12, "x " * 40, " ".join(exact[:12]), " ".join(exact[1:])]
     texts += [", ".join(prose(4, 50) + long[3:20] + ["gap"] + long[10:]), " ".join(exact).upper()]
     texts += [" ".join(long[:6] + ["odd"] + long[7:19]), " ".join(prose(5, 100_000) + exact)]
@@ -51,7 +52,8 @@ def test_hits_equal_brute_force(spark, settings):
     rows = [*enumerate(texts), (3, "solo"), (3, "not alone: solo"), (None, "solo act")]
     with overridden(spark, settings):
         docs = with_clashing_columns(documents(spark, rows))
-        assert_rows(Decontaminator().overlap(docs, benchmark(spark, items)), brute_force(rows, items))
+        found = Decontaminator().overlap(docs, benchmark(spark, items))
+        assert_rows(found, brute_force(rows, items))
 
 
 def test_a_document_goes_from_one_hit_word_in_twenty(spark):

@@ -10,7 +10,8 @@ from tests.support import INF, NAN, assert_rows, rows_of, table
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(table(spark, "vec_id long, embedding array<double>, label int", rows))
+    schema = "vec_id long, embedding array<double>, label int"
+    return with_clashing_columns(table(spark, schema, rows))
 
 
 def turned(vectors, cosines, random):
@@ -39,7 +40,8 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark, dimen
     rows = [(number, (vector * (1 + number)).tolist(), 0) for number, vector in enumerate(vectors)]
     groups = sorted(rows_of(EmbeddingDeduplicator().groups(embeddings(spark, rows))))
 
-    found, true = np.array([row[1] for row in groups]), (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    found = np.array([n_links for _, n_links, _ in groups])
+    true = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum()
 
 

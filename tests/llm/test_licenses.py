@@ -18,8 +18,8 @@ def scanned(spark, texts, scanner=None):
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     found = dict(rows_of((scanner or LicenseScanner()).scan(docs)))
     return [
-        [(m["license"], round(m["coverage"], 2), text[m["start"] : m["end"]]) for m in found[number]]
-        for number, text in enumerate(texts)
+        [(m["license"], round(m["coverage"], 2), text[m["start"] : m["end"]]) for m in found[n]]
+        for n, text in enumerate(texts)
     ]
 
 
@@ -35,7 +35,8 @@ def test_a_wide_band_finds_the_best_local_alignment(template, words):
     scores = np.zeros((len(template) + 1, len(words) + 1), int)
     for i, j in np.ndindex(len(template), len(words)):
         step = 2 if template[i] == words[j] else -1
-        scores[i + 1, j + 1] = max(0, scores[i, j] + step, scores[i, j + 1] - 1, scores[i + 1, j] - 1)
+        gapped = max(scores[i, j + 1], scores[i + 1, j]) - 1
+        scores[i + 1, j + 1] = max(0, scores[i, j] + step, gapped)
     assert align(template, words, diagonal=0, band=12).score == scores.max()
 
 

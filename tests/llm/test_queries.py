@@ -72,8 +72,8 @@ def test_quality_is_predicted_without_the_held_out_labels(spark, tmp_path):
     scored = rows_of(queries.quality_classifier(spark, sample_dir("sf0.01")))
     assert_rows(queries.quality_classifier(spark, str(tmp_path)), scored, tolerance=1e-6)
     predicted = {doc_id: verdict for doc_id, is_held_out, _, verdict in scored if is_held_out}
-    right = [predicted[own["doc_id"]] == own["quality"] for own in labels if own["doc_id"] in held_out]
-    assert np.mean(right) >= 0.97
+    truth = {own["doc_id"]: own["quality"] for own in labels}
+    assert np.mean([predicted[doc_id] == truth[doc_id] for doc_id in held_out]) >= 0.97
 
 
 def test_articles_equal_what_their_element_holds(spark):

@@ -17,7 +17,8 @@ from skyledger.session import overridden
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import HOT_KEY_SETTINGS, rows_of
 
-PIECES = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000.'<|é日😀7", "  ", "it", "'s", "'l", "l", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000.'<|é日😀7"]
+PIECES += ["  ", "it", "'s", "'l", "l", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join))
 
 
@@ -57,7 +58,8 @@ def test_files_hold_every_row_in_order(spark, tmp_path):
     rows = [(-5, None), (0, ""), (1, "twice"), (1, "twice"), (2, " ".join(prose(0, 400_000, 50)))]
     rows += [(n, " ".join(prose(n, n))) for n in range(3, 60)] + [(None, "Größe 😀")]
     with overridden(spark, HOT_KEY_SETTINGS):
-        write_tokens(with_clashing_columns(documents(spark, rows[::-1])), folder, path, end_id=50256)
+        docs = with_clashing_columns(documents(spark, rows[::-1]))
+        write_tokens(docs, folder, path, end_id=50256)
 
     library, expected, stream = Tokenizer.from_file(path), [], []
     for doc_id, text in rows:

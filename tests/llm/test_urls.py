@@ -14,7 +14,7 @@ def judged(spark, url_filter, urls):
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "http://A.Example.COM/en/X?q#f": ("a.example.com", "/en/X", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/casino": ("example.com", "/EN/casino", "com/", "allow"),
         "http://casino.com?to=/en/": ("casino.com", "", None, "block"),
