@@ -152,7 +152,7 @@ def homogenise(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest
 
 
 def _test_stations(blocks: DataFrame, stations: DataFrame, test: ShiftTest) -> DataFrame:
-    """Return `status`, `pairs_tested` and the `shifts` in time order, for each station with days."""
+    """Give each station with days its `status`, `pairs_tested` and `shifts` in time order."""
 
     def test_station(group: pa.Table) -> pa.Table:
         """The group is a few series that are no longer than the calendar."""

@@ -149,5 +149,7 @@ class HotKeys:
 
 
 def _is_one_of(keys: Sequence[Row]) -> Column:
-    tests = ([F.col(name).eqNullSafe(value) for name, value in key.asDict().items()] for key in keys)
-    return reduce(or_, (reduce(and_, test) for test in tests))
+    def equals(key: Row) -> Column:
+        return reduce(and_, (F.col(name).eqNullSafe(own) for name, own in key.asDict().items()))
+
+    return reduce(or_, map(equals, keys))

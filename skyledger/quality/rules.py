@@ -118,7 +118,8 @@ def _counts(tables: Tables, measurements: list[Row]) -> Iterator[DataFrame]:
         wanted = [each for each in measurements if each.table_name == name]
         for each in (each for each in wanted if each.check_kind == UNIQUE):
             repeats = repeated_values(table, each.column_name, STATION if each.per_station else ())
-            yield repeats.agg(_finding(each, F.lit(None), F.count("*")).alias("one")).select("one.*")
+            finding = _finding(each, F.lit(None), F.count("*"))
+            yield repeats.agg(finding.alias("finding")).select("finding.*")
         if in_one_scan := [each for each in wanted if each.check_kind != UNIQUE]:
             yield _count_nulls_and_values(table, in_one_scan)
 

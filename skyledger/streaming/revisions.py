@@ -147,7 +147,7 @@ class HeavyRainAlerts(RevisionJob):
         return self._alerts.read()
 
     def _touched_alerts(self, revised: DataFrame) -> DataFrame:
-        """Return `first_issued_at` and `peak_rain` of the revised days that have or get an alert."""
+        """Return `first_issued_at` and `peak_rain` of each revised day that has an alert."""
         columns = [*STATION_DAY, "first_issued_at", "peak_rain"]
         earlier = self._alerts.read().join(revised, list(STATION_DAY), "semi").select(columns)
         heavy = revised.where(F.col(RAIN) >= HEAVY_RAIN_MM).select(*STATION_DAY, "issued_at", RAIN)

@@ -225,7 +225,8 @@ def test_many_stations_are_written_in_one_order_on_both_plans(spark, tmp_path, h
     def written(name, column):
         files = sorted(tmp_path.glob(f"{report.CHARTS}/{name}/*.parquet"))
         assert len(files) > 1
-        return [row for f in files for row in rows_of(pq.read_table(f).select(["station_id", column]))]
+        parts = (pq.read_table(file).select(["station_id", column]) for file in files)
+        return [row for part in parts for row in rows_of(part)]
 
     assert written("season_boxes", "season_order") == [(s, n) for s in days for n in (1, 2, 3, 4)]
     assert written("daily_series", "date") == [(s, day(n)) for s in days for n in days[s]]

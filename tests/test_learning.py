@@ -227,7 +227,8 @@ def test_all_clusters_are_filled_although_most_stations_are_copies(spark):
 
 
 def test_a_poor_start_is_carried_on_until_no_cluster_is_empty_or_moving(spark):
-    profiles = table(spark, "rounded array<double>", [([float(n)] * 24,) for n in (0, 2, 20, 22, 90)])
+    rows = [([float(n)] * 24,) for n in (0, 2, 20, 22, 90)]
+    profiles = table(spark, "rounded array<double>", rows)
     centres = settle(profiles, [[0.0] * 24, [-50.0] * 24], count=3)
     assert sorted(centre[0] for centre in centres) == [1.0, 21.0, 90.0]
 

@@ -108,8 +108,8 @@ def test_comparing_answers_parses_each_once_and_shuffles_once(spark, capsys):
 def test_a_hot_station_is_set_apart_once_and_in_the_scan(spark, plan_of, explained_writes, name):
     with overridden(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
         scans = [scan for scan in steps(plan_of(name), "Scan") if "daily_weather" in scan]
-    pushed = [re.search(r"PushedFilters: .*?(Not\()?EqualNullSafe\(station_id", each) for each in scans]
-    assert sorted(bool(match[1]) for match in pushed) == [False, True]
+    pushed = re.compile(r"PushedFilters: .*?(Not\()?EqualNullSafe\(station_id")
+    assert sorted(bool(pushed.search(scan)[1]) for scan in scans) == [False, True]
 
 
 @pytest.mark.parametrize("name", ["extract_to_raw_csv", "reload_refetched_stations"])

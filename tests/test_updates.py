@@ -149,7 +149,8 @@ def test_a_reload_writes_only_the_new_rows(spark, tmp_path, history, without_bro
     histories.create(raw_table(spark, [reading(s, day(n)) for s in (1, 2) for n in range(history)]))
     with overridden(spark, HOT_KEY_SETTINGS):
         for length in (7, 5):
-            calls = table(spark, RESPONSES, [response(1, 1, document([(day(0), *[1] * 6)] * length))])
+            body = document([(day(0), *[1] * 6)] * length)
+            calls = table(spark, RESPONSES, [response(1, 1, body)])
             assert rows_written(tmp_path, partial(histories.reload, calls)) == length
         sizes = histories.read().groupBy("station_id", "reloaded").count()
         assert_rows(sizes, [(1, True, 5), (2, False, history)])

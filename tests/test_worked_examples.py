@@ -51,7 +51,8 @@ def test_a_heat_wave_needs_three_days_and_a_year_of_history(spark, tables):
 
 
 def test_a_record_needs_365_earlier_days_and_must_be_beaten(spark, tables):
-    rows = series(1, "high", [20] * 364 + [25, 26, 26, 27]) + series(2, "low", [5] * 365 + [4, -999])
+    rows = series(1, "high", [20] * 364 + [25, 26, 26, 27])
+    rows += series(2, "low", [5] * 365 + [4, -999])
     assert_rows(
         climate.record_breaking_days(spark, tables(daily_weather=rows)),
         [
@@ -149,7 +150,7 @@ def test_only_the_last_of_tied_revisions_and_only_a_change_open_a_version(spark,
 
 def test_the_last_two_valid_answers_are_compared(spark, tables):
     def answer(*days):
-        return document([(when, high, low, None, rain, None, None) for when, high, low, rain in days])
+        return document([(*first, None, rain, None, None) for *first, rain in days])
 
     calls = [
         response(9, 1, answer((day(0), 0, 0, 0)), hour=0),
