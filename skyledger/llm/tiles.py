@@ -120,12 +120,16 @@ def _all_against_all(members: DataFrame) -> DataFrame:
 def _rest_against_all(members: DataFrame, settled: Column) -> DataFrame:
     """Assign tiles in which every two members meet, unless `settled` is true for both."""
     settled = settled.eqNullSafe(True)
-    needed = F.ceil(F.max("blocks") * F.count_if(~settled) / F.count("*"))
-    plan = members.groupBy("bucket").agg(needed.alias("rest")).where("rest > 0")
-    rest, draw = F.col("rest"), F.xxhash64("node")
-    own = F.when(settled, rest + F.pmod(draw, _blocks())).otherwise(F.pmod(draw, rest))
-    met = F.when(settled, rest).otherwise(rest + _blocks())
-    return _pair_blocks(members.join(as_lookup(plan), "bucket"), own, met).drop("rest")
+    shares = (
+        F.ceil(F.max("blocks") * F.count_if(among) / F.count("*")) for among in (~settled, settled)
+    )
+    plan = members.groupBy("bucket").agg(*shares).toDF("bucket", "rest_blocks", "settled_blocks")
+    planned = members.join(as_lookup(plan.where("rest_blocks > 0")), "bucket")
+
+    rest, others, draw = F.col("rest_blocks"), F.col("settled_blocks"), F.xxhash64("node")
+    own = F.when(settled, rest + F.pmod(draw, others)).otherwise(F.pmod(draw, rest))
+    met = F.when(settled, rest).otherwise(rest + others)
+    return _pair_blocks(planned, own, met).drop("rest_blocks", "settled_blocks")
 
 
 def _pair_blocks(members: DataFrame, own: Column, met: Column) -> DataFrame:
