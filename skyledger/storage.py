@@ -71,6 +71,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """Return the number of bytes of a file, or None for a folder."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """Return a location with its scheme and full path, which is how the catalog needs it."""
     file_system, path = _locate(spark, location)
