@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.tables import table_path
+from skyledger.storage import file_size
+
+# A file of this size may well be one row group, and yet is too much work for one core.
+_WORTH_SPREADING = range(2 << 20, 256 << 20)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings`, with all its columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings`, with all its columns.
+
+    A table that is a single small file is spread over the cores.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.parquet(path)
+    if (file_size(spark, path) or 0) in _WORTH_SPREADING:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
