@@ -36,8 +36,10 @@ class EmbeddingDeduplicator:
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Equal vectors, and so repeated
-    rows, always do. A null id counts as larger than every other. `block_size` is the number of
-    members at which a bucket is split, and does not affect results.
+    rows, always do. A null id counts as larger than every other. An empty table gives an empty
+    result, and other columns are ignored, whatever their names.
+
+    `block_size` is the number of members at which a bucket is split. It does not affect results.
     """
 
     threshold: float = 0.93

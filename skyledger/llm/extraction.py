@@ -55,7 +55,8 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataF
 
     Null, empty and textless HTML give an empty text, and HTML of any length is read whole. Pages
     whose URL is null or has no host count as one host. Repeated rows each get their row, and ids
-    are only passed through. Of two equally likely articles, the first is taken.
+    are only passed through. Of two equally likely articles, the first is taken. An empty table
+    gives an empty result, and other columns are ignored, whatever their names.
     """
     read = _read(pages)
     inferred = _infer(read, layouts_per_wrapper)

@@ -59,7 +59,8 @@ class JaccardJoin:
     codes. A text with fewer than `width` words has its whole sequence as its only shingle. A null
     or wordless text has none and links with nothing, not even its copies. Texts of any length are
     read whole, and a pair exactly at the threshold links. Repeated rows are copies like any others.
-    A null id counts as larger than every other.
+    A null id counts as larger than every other. An empty table gives an empty result, and columns
+    other than `doc_id` and `text` play no part, whatever their names.
 
     `block_size` is the number of members at which a bucket is split. It does not affect results.
     """

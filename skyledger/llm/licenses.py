@@ -86,7 +86,8 @@ class LicenseScanner:
     higher coverage, then the earlier template.
 
     Null and empty texts have no matches, texts of any length are searched whole, and repeated rows
-    each get their row. Templates of fewer than three words are refused.
+    each get their row. An empty table gives an empty result, and other columns are ignored,
+    whatever their names. Templates of fewer than three words are refused.
     """
 
     templates: Sequence[tuple[str, str]] = field(default_factory=standard_templates)

@@ -39,7 +39,8 @@ class Mixer:
     A null source is a source of its own. A null or empty text has size 0, and a source of size 0
     gives nothing. Texts of any length are counted and taken whole. A quality that is null, NaN or
     not positive puts a document last. Repeated rows draw the same key, and rows that tie are taken
-    or left together. Keys come from a hash of `seed`, id and text, so reruns agree.
+    or left together. Keys come from a hash of `seed`, id and text, so reruns agree, with null ids
+    too. An empty table gives an empty result, and other columns may have any names.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]

@@ -138,7 +138,9 @@ def fit_quality_model(
 
     At most `max_labels` ids are used, picked by a hash. Labels with a null or without a document
     are ignored, and several labels for one id are averaged. If all labels agree, every text gets
-    that score. Without any labels, nothing speaks against a text and every score is 1.
+    that score. Without any labels, nothing speaks against a text and every score is 1. The
+    same holds without documents. A repeated document is learned as often as it occurs, and other
+    columns of either table are ignored, whatever their names.
     """
     examples, count = materialize_counted(_examples(docs, labels, max_labels))
     if not count:

@@ -47,8 +47,8 @@ def write_tokens(
 
     A null or empty text is just the end id, and texts of any length are encoded whole. Every row is
     written, repeated ones too: null ids come last, and rows with one id are ordered by a hash of
-    their text. An empty table gives an empty manifest. Blocks are packed at the width that
-    `percentile` percent of their values fit.
+    their text. An empty table gives an empty manifest, and other columns are ignored, whatever
+    their names. Blocks are packed at the width that `percentile` percent of their values fit.
 
     The folder must be on a file system that PyArrow can reach from the executors. A file gets its
     name only when it is complete, and a repeated task writes the same bytes, so lost executors do

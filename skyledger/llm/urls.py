@@ -70,8 +70,9 @@ class UrlFilter:
     `min_soft_weight`.
 
     A null or empty URL is allowed. URLs of any length are searched whole, repeated rows are judged
-    alike, and of two equally long rules the earlier wins. Rules become part of the plan, which
-    suits a list kept by hand.
+    alike, and of two equally long rules the earlier wins. Ids are only passed through, an empty
+    table gives an empty result, and other columns are ignored, whatever their names. Rules become
+    part of the plan, which suits a list kept by hand.
     """
 
     rules: Sequence[Rule] = ()
