@@ -2,6 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of input tables. It
 works on everything the stage before it kept. All but the last return the columns of `documents`.
+
+Every stage reads texts of any length whole, treats a row with a null id like any other, gives an
+empty result for an empty table, and is unaffected by further columns of any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
