@@ -20,7 +20,7 @@ from skyledger.operators.skew import as_lookup, broadcast_if_small, join_groups
 from skyledger.storage import materialize, materialize_counted
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII, once A-Z are lower-cased.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 # The most 64-bit cells that the Bloom filter of the benchmark's shingles has.
 _FILTER_CELLS = 1 << 20
 
@@ -36,6 +36,7 @@ class Decontaminator:
     Null and wordless texts have no windows and no hits; texts of any length are read whole. An item
     id counts once however often it is repeated, and items without an id cause hits but are not
     listed. Repeated documents each get their row. An empty benchmark contaminates nothing.
+    Without documents the result is empty, and other columns play no part, whatever their names.
     `shingle_words` affects only the speed.
     """
 

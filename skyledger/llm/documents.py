@@ -14,7 +14,10 @@ DOCUMENT_KEY = ("doc_id", "fingerprint")
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A-Z and nothing else."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # Where it gives the same result, `lower` is several times faster.
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(translated)
 
 
 def word_count(text: Column | str) -> Column:
