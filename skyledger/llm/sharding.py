@@ -53,47 +53,51 @@ class Sharder:
 
     def assign(self, docs: DataFrame, column: str = "shard") -> DataFrame:
         """Add each row's shard as `column`, in place of any column of that name."""
-        buckets = self._buckets(docs)
+        placed, _ = self._place(docs, column)
+        return placed.withColumn(column, F.col(column)["name"])
+
+    def write(self, docs: DataFrame, folder: str, column: str = "shard") -> DataFrame:
+        """Write one Parquet file per shard into a new folder, and return the written table.
+
+        Tasks follow the directory's slots, so that shards do not pile up in one by chance.
+        """
+        placed, tasks = self._place(docs, column)
+        task = F.pmod(F.col(column)["position"], F.lit(tasks)).cast("int")
+        sharded = placed.repartitionById(tasks, task).withColumn(column, F.col(column)["name"])
+        sharded.write.partitionBy(column).parquet(folder)
+        return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+
+    def _place(self, docs: DataFrame, column: str) -> tuple[DataFrame, int]:
+        """Add each row's shard `name` and `position`, and return how many positions to provide."""
         overflows = (F.col("n_bytes") > self.max_bytes) & (F.col("n_bytes") > F.col("largest"))
-        buckets = buckets.withColumn("overflows", overflows)
-        count, deepest, overflowing = buckets.agg(
+        buckets = self._buckets(docs).withColumn("overflows", overflows)
+        count, deepest, any_overflows = buckets.agg(
             F.count("*"), F.zeroifnull(F.max("depth")), F.bool_or("overflows")
         ).first()
 
         # The few buckets that are deeper than this share a slot, which keeps the directory small.
         depth = min(deepest, count.bit_length() + 1)
-        name = unique_name("entry")
-        entry, path = F.col(name), self._path()
-        placed = docs.join(
-            as_lookup(_directory(buckets, depth).select(F.struct("*").alias(name))),
+        entry, path = F.col(column), self._path()
+        placed = docs.drop(column).join(
+            as_lookup(_directory(buckets, depth).select(F.struct("*").alias(column))),
             (_prefix(path, F.lit(depth)) == entry["slot"])
             & path.between(entry["first_path"], entry["last_path"]),
         )
 
-        def named(rows: DataFrame, page: Column) -> DataFrame:
+        def on_page(rows: DataFrame, page: Column) -> DataFrame:
             bits = F.substring(F.bin(entry["bucket"]), 2, _HASH_BITS)
-            shard = F.concat(F.lit("h"), bits, F.lit("-"), page.cast("string"))
-            return rows.withColumn(column, shard).drop(name)
-
-        if not overflowing:
-            return named(placed, F.lit(0))
-        # Rows travel as one struct, so that their column names cannot clash with the helper's.
-        in_bucket, rank = SlicedGroups(["bucket"], ["turn"]), unique_name("rank")
-        excess = placed.where(entry["overflows"]).select(
-            F.struct("*").alias("row"),
-            entry["bucket"].alias("bucket"),
-            F.monotonically_increasing_id().alias("turn"),
-        )
-        ranked = in_bucket.running_total(in_bucket.cut(materialize(excess)), rank, F.lit(1))
+            name = F.concat(F.lit("h"), bits, F.lit("-"), page.cast("string"))
+            position = _prefix(entry["first_path"], F.lit(depth)) + page
+            return rows.withColumn(column, F.struct(name.alias("name"), position.alias("position")))
+
+        fitting = on_page(placed.where(~entry["overflows"]), F.lit(0))
+        if not any_overflows:
+            return fitting, 1 << depth
+        rank = unique_name("rank")
+        ranked = _ranked(placed.where(entry["overflows"]), entry["bucket"], rank)
         per_page = F.greatest(F.floor(self.max_bytes / entry["largest"]), F.lit(1))
-        paged = named(ranked.select("row.*", rank), F.floor((F.col(rank) - 1) / per_page))
-        return named(placed.where(~entry["overflows"]), F.lit(0)).union(paged.drop(rank))
-
-    def write(self, docs: DataFrame, folder: str, column: str = "shard") -> DataFrame:
-        """Write one Parquet file per shard into a new folder, and return the written table."""
-        sharded = self.assign(docs, column)
-        sharded.repartition(column).write.partitionBy(column).parquet(folder)
-        return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+        paged = on_page(ranked, F.floor((F.col(rank) - 1) / per_page)).drop(rank)
+        return fitting.union(paged), (1 << depth) + paged.select(column).distinct().count()
 
     def _path(self) -> Column:
         """The number of the deepest bucket that a document can be in."""
@@ -123,6 +127,15 @@ def _prefix(path: Column, depth: Column) -> Column:
     return F.call_function("shiftright", path, _HASH_BITS - depth)
 
 
+def _ranked(rows: DataFrame, bucket: Column, rank: str) -> DataFrame:
+    """Number the rows of each bucket from 1, however many they are."""
+    # Rows travel as one struct, so that their column names cannot clash with the helper's.
+    turn = F.monotonically_increasing_id().alias("turn")
+    wrapped = materialize(rows.select(F.struct("*").alias("row"), bucket.alias("bucket"), turn))
+    in_bucket = SlicedGroups(["bucket"], ["turn"])
+    return in_bucket.running_total(in_bucket.cut(wrapped), rank, F.lit(1)).select("row.*", rank)
+
+
 def _weigh(rows: DataFrame, first: int, last: int) -> DataFrame:
     """Describe every non-empty bucket of the depths `first` to `last`."""
     deepest = rows.groupBy(_prefix(F.col("path"), F.lit(last))).agg(
