@@ -7,21 +7,26 @@ text. Tokenizers of other kinds are given whole texts.
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from skyledger.llm.arrays import offsets_of, ranges, utf8
+from skyledger.llm.arrays import flat_lists, list_array, offsets_of, utf8
+from skyledger.llm.words import hash_texts
 
 # The bytes with which white space beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-# A worker remembers this many pieces, of at most this many characters.
-_REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED = 40
+# An encoder forgets its pieces when they and their ids take this many bytes.
+_REMEMBERED_BYTES = 48 << 20
+# The library's results are large objects, and cheapest to make a few at a time.
+_PIECES_PER_CALL = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,7 +44,7 @@ class TextEncoder:
     def __init__(self, tokenizer_path: str):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._cuts = _safe_cuts(json.loads(self._definition))
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts and the offsets between them. A null has no ids."""
@@ -56,12 +61,8 @@ class TextEncoder:
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
 
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        which = pieces.indices.to_numpy().astype(np.int64)
-        starts, counts = offsets_of(counts)[which], counts[which]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(starts, counts)]
-        return ids, offsets_of(counts)[np.searchsorted(cuts, bounds)]
+        ids, offsets = flat_lists(self._encode_pieces(pieces.dictionary).take(pieces.indices))
+        return ids, offsets[np.searchsorted(cuts, bounds)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -72,19 +73,36 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        encoded = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        results = self._tokenizer.encode_batch_fast(
-            [pieces[place] for place in new], add_special_tokens=False
-        )
-        for place, result in zip(new, results):
-            encoded[place] = np.array(result.ids, np.uint32).tobytes()
-            if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[place]] = encoded[place]
-        return encoded
+    def _forget(self) -> None:
+        """Keep only the empty piece. `_rows` leads from the sorted `_hashes` to the pieces."""
+        self._pieces = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Return the ids of distinct pieces, asking the library only for those that are new."""
+        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        hashes = hash_texts(pieces)
+        order, rows = np.argsort(hashes), np.empty(len(pieces), np.int32)
+        rows[order] = self._rows[np.searchsorted(self._hashes, hashes[order], "right") - 1]
+        is_new = pc.not_equal(self._pieces.take(rows), pieces).to_numpy(zero_copy_only=False)
+
+        new = order[is_new[order]]
+        rows[new] = len(self._pieces) + np.arange(len(new))
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *self._ask_library(pieces.take(new))])
+        return self._ids.take(rows)
+
+    def _ask_library(self, pieces: pa.Array) -> Iterator[pa.ListArray]:
+        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            results = self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+            ids = [result.ids for result in results]
+            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+            yield list_array(offsets_of(list(map(len, ids))), flat)
 
 
 def _safe_cuts(definition: dict) -> np.ndarray | None:

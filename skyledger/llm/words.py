@@ -71,6 +71,12 @@ class Words:
         return Shingles(scramble(hashes[firsts]), lengths[firsts], offsets_of(counts))
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """Hash each text as it is."""
+    data, bounds = utf8(texts)
+    return _hash_spans(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds))
+
+
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash each span of `data`, eight bytes at a time."""
     if not len(starts):
