@@ -38,9 +38,14 @@ def rows_per_task(rows: DataFrame) -> int:
     return _setting(rows, HOT_KEY_ROWS_SETTING)
 
 
+def is_small(rows: DataFrame, row_count: int) -> bool:
+    """Tell whether `spark.skyledger.broadcastRows` allows broadcasting this many narrow rows."""
+    return row_count <= _setting(rows, BROADCAST_ROWS_SETTING)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast at most `row_count` narrow rows, if `spark.skyledger.broadcastRows` allows it."""
-    return F.broadcast(rows) if row_count <= _setting(rows, BROADCAST_ROWS_SETTING) else rows
+    """Broadcast at most `row_count` narrow rows, if they are few enough."""
+    return F.broadcast(rows) if is_small(rows, row_count) else rows
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, row_count: int, keys: Sequence[str], how: str
 ) -> DataFrame:
     """Join rows to at most `row_count` narrow ones, without shuffling the rows of a hot key."""
-    if row_count <= _setting(rows, BROADCAST_ROWS_SETTING):
+    if is_small(lookup, row_count):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot_keys = HotKeys.find(rows, keys)
     return hot_keys.route(
