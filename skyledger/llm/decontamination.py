@@ -9,20 +9,24 @@ The corpus is split into words once, and again only where there is a candidate.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import DOCUMENT_KEY, ascii_lower, keyed_texts, match_documents
+from skyledger.llm.bloom import BloomFilter
+from skyledger.llm.documents import (
+    DOCUMENT_KEY,
+    ascii_lower,
+    join_documents,
+    keyed_texts,
+    match_documents,
+)
 from skyledger.operators.frames import compute_once
 from skyledger.operators.skew import as_lookup, broadcast_if_small, join_groups
 from skyledger.storage import materialize, materialize_counted
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII, once A-Z are lower-cased.
 _WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
-# The most 64-bit cells that the Bloom filter of the benchmark's shingles has.
-_FILTER_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -129,11 +133,7 @@ def _occurrences(texts: DataFrame, shingles: DataFrame, widths: list[int]) -> Da
     They are picked in the scan by a Bloom filter, whose size is bounded for any benchmark. One row
     that `opens` each document is kept as well, to carry its number of words.
     """
-    cell = F.pmod("shingle", F.lit(_FILTER_CELLS))
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))") for at in (32, 40, 48))
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    bloom = shingles.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
-
+    bloom = BloomFilter(shingles, F.col("shingle"))
     last = F.greatest(F.size("words") - F.col("width"), F.lit(0))
     return (
         _with_words(texts)
@@ -146,10 +146,10 @@ def _occurrences(texts: DataFrame, shingles: DataFrame, widths: list[int]) -> Da
             _shingle("position", widths),
             ((F.col("position") == 0) & (F.col("width") == widths[0])).alias("opens"),
         )
-        .join(F.broadcast(bloom), cell == F.col("cell"), "left")
-        .withColumn("known", F.col("bits").bitwiseAND(mask) == mask)
+        .join(bloom.cells, bloom.may_hold(F.col("shingle")), "left")
+        .withColumn("known", F.isnotnull(bloom.cells.columns[0]))
         .where("known OR opens")
-        .drop("cell", "bits")
+        .drop(*bloom.cells.columns)
     )
 
 
@@ -180,7 +180,7 @@ def _passages_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     gathered = places.groupBy(*DOCUMENT_KEY).agg(
         F.collect_set(F.struct("start", "length")).alias("places")
     )
-    suspects = join_groups(texts, broadcast_if_small(gathered, count), DOCUMENT_KEY, "inner")
+    suspects = join_documents(texts, gathered, count, "inner")
     passage = F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("length")))
     return (
         _with_words(suspects)

@@ -5,8 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import as_lookup
-from skyledger.storage import unique_name
+from skyledger.llm.bloom import BloomFilter
+from skyledger.operators.skew import is_small
+from skyledger.storage import materialize_counted, unique_name
 
 # Ids may be null or repeated, so a document is known by its id together with its text.
 DOCUMENT_KEY = ("doc_id", "fingerprint")
@@ -37,7 +38,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def match_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Keep ('semi') or drop ('anti') the documents whose `DOCUMENT_KEY` is in `keys`."""
-    their_id, their_fingerprint = map(unique_name, DOCUMENT_KEY)
-    listed = as_lookup(keys.select(*DOCUMENT_KEY).distinct().toDF(their_id, their_fingerprint))
-    same = F.col("doc_id").eqNullSafe(F.col(their_id)) & (fingerprint() == F.col(their_fingerprint))
-    return docs.join(listed, same, how)
+    return join_documents(docs, *materialize_counted(keys.select(*DOCUMENT_KEY).distinct()), how)
+
+
+def join_documents(docs: DataFrame, listed: DataFrame, row_count: int, how: str) -> DataFrame:
+    """Join documents ('inner', 'semi' or 'anti') to at most `row_count` rows by `DOCUMENT_KEY`.
+
+    If the list is too long to broadcast, only the texts that may be on it are shuffled.
+    """
+    names = {name: unique_name(name) for name in DOCUMENT_KEY}
+    listed = listed.withColumnsRenamed(names)
+    own_id, (their_id, their_fingerprint) = F.col("doc_id").cast("long"), map(F.col, names.values())
+    same = own_id.eqNullSafe(their_id) & (fingerprint() == their_fingerprint)
+    if is_small(listed, row_count):
+        return docs.join(F.broadcast(listed), same, how).drop(*names.values())
+
+    bloom = BloomFilter(listed, F.xxhash64(their_id, their_fingerprint))
+    may_be_listed = bloom.may_hold(F.xxhash64(own_id, fingerprint()))
+    suspects, others = (docs.join(bloom.cells, may_be_listed, side) for side in ("semi", "anti"))
+    joined = suspects.join(listed, same, how).drop(*names.values())
+    return others.union(joined) if how == "anti" else joined

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import tiles
 from skyledger.llm.arrays import list_array, offsets_of, ranges, run_sums, text_slices
-from skyledger.llm.documents import DOCUMENT_KEY, keyed_texts, match_documents
+from skyledger.llm.documents import DOCUMENT_KEY, join_documents, keyed_texts, match_documents
 from skyledger.llm.words import Words, sorted_sets
-from skyledger.operators.skew import broadcast_if_small, join_groups
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.storage import materialize, materialize_counted
 
 # The largest set size of each band, and the most shingles that a part holds on average.
@@ -251,7 +251,7 @@ class JaccardJoin:
         needed = F.least(F.ceil(load / self.block_size), F.count("*"))
         blocks = candidates.groupBy("bucket").agg(needed.alias("blocks"))
         members = (
-            join_groups(texts, broadcast_if_small(candidates, count), DOCUMENT_KEY, "inner")
+            join_documents(texts, candidates, count, "inner")
             .dropDuplicates(["node"])
             .select("bucket", "node", "copies", "text")
         )
