@@ -79,6 +79,11 @@ def join_lookup(
     )
 
 
+def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like `join_lookup`, for a lookup table that has yet to be stored and counted."""
+    return join_lookup(rows, *materialize_counted(lookup), keys, how)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `keys` that own more than `spark.skyledger.hotKeyRows` rows of a table.
