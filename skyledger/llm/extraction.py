@@ -18,7 +18,7 @@ from skyledger.llm.documents import fingerprint
 from skyledger.llm.markup import FURNITURE_WORDS, HEADINGS, Page, read_page
 from skyledger.llm.urls import url_host
 from skyledger.llm.wrappers import TEXT, Filling, Pattern, infer_wrapper, layout_pattern
-from skyledger.operators.skew import as_lookup, broadcast_if_small
+from skyledger.operators.skew import join_lookup, join_stored
 from skyledger.storage import materialize
 
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
@@ -29,6 +29,8 @@ _MENU_LINK_SHARE = 0.8
 _TEMPLATE_PAGES = 4
 # In the search for the article, template text weighs this much of text that varies.
 _TEMPLATE_WEIGHT = 0.1
+# Text of less than this share is minor beside other text.
+_MINOR = 0.25
 
 _NUMBERS = pa.list_(pa.int64())
 _READ = pa.schema(
@@ -66,7 +68,7 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataF
     blocks = F.filter(
         "blocks", lambda _, i: F.substring("wanted", (F.get("slots", i) + 1).cast("int"), 1) == b"1"
     )
-    chosen = read.join(broadcast_if_small(choices, size), "layout_id", "left")
+    chosen = join_lookup(read, choices, size, ["layout_id"], "left")
     return chosen.select("page_id", "url", F.array_join(blocks, "\n").alias("text"))
 
 
@@ -125,7 +127,7 @@ def _infer(read: DataFrame, layouts_per_wrapper: int) -> DataFrame:
     layouts = materialize(read.select("host", "layout_id", "layout").distinct())
     counts = layouts.groupBy("host").agg(F.ceil(F.count("*") / layouts_per_wrapper).alias("count"))
     return (
-        layouts.join(as_lookup(counts), "host")
+        join_stored(layouts, counts, ["host"], "inner")
         .join(fillings, "layout_id")
         .withColumn("family", F.pmod(F.xxhash64("layout_id"), "count"))
         .groupBy("host", "family")
@@ -162,24 +164,40 @@ class _ArticleFinder:
                 self._menus.update(fillings)
             if slot.constant is not None and sum(filled) >= max(_TEMPLATE_PAGES, pages / 2):
                 self._template.update(fillings)
+        self._mostly_varies = _characters(self._varying(wrapper)) > _characters(self._template)
 
     def article_slots(self, layout: Pattern) -> set[int]:
         """Return the numbers of the slots that hold the main text."""
         page = self._without_furniture(layout, in_article=False)
-        if articles := list(_find(page, {"article"})):
-            article = max(articles, key=self._weight)
-        else:
-            article = self._narrow_down(max(_find(page, {"main"}), key=self._weight, default=page))
+        declared = self._declared_article(page)
+        main = max(_find(page, {"main"}), key=self._weight, default=page)
+        article = declared or self._narrow_down(main)
 
         wanted = _fillings(article)
-        fixed = wanted & self._template - _fillings(*_find(article, HEADINGS))
-        # Where most of the text is fixed, the pages are copies of one article.
-        if 2 * _characters(fixed) < _characters(wanted):
+        fixed = wanted & self._template
+        if self._mostly_varies and not declared:
             wanted -= fixed
+        # If most of the text is fixed, the pages are copies of one article.
+        elif 2 * _characters(fixed) < _characters(wanted):
+            wanted -= fixed - _fillings(*_find(article, HEADINGS))
         if wanted and not any(_find(article, {"h1"})):
-            wanted |= _fillings(*_find(page, {"h1"})) - self._template - self._menus
+            wanted |= self._headline(page)
         return {filling.slot for filling in wanted}
 
+    def _declared_article(self, page: Pattern) -> Pattern | None:
+        """Return the page's `article` element, unless it is a mere teaser beside other text."""
+        articles = list(_find(page, {"article"}))
+        headed = [own for own in articles if any(_find(own, {"h1"}))]
+        best = max(headed or articles, key=self._weight, default=None)
+        is_teaser = best and not headed and 0 < self._weight(best) < _MINOR * self._weight(page)
+        return None if is_teaser else best
+
+    def _varying(self, *patterns: Pattern) -> set[Filling]:
+        return _fillings(*patterns) - self._template - self._menus
+
+    def _headline(self, pattern: Pattern) -> set[Filling]:
+        return self._varying(*_find(pattern, {"h1"}))
+
     def _without_furniture(self, pattern: Pattern, in_article: bool) -> Pattern:
         if pattern.label == TEXT or _tag(pattern) in HEADINGS:
             return pattern
@@ -192,7 +210,7 @@ class _ArticleFinder:
         return Pattern(pattern.label, children, repeated=pattern.repeated)
 
     def _is_menu(self, pattern: Pattern, in_article: bool) -> bool:
-        if _tag(pattern) == "article" or in_article and _tag(pattern) in {"p", *HEADINGS, TEXT}:
+        if _tag(pattern) == "article" or (in_article and _tag(pattern) in {"p", *HEADINGS, TEXT}):
             return False
         return bool(own := _fillings(pattern)) and own <= self._menus
 
@@ -201,15 +219,21 @@ class _ArticleFinder:
         return _characters(own) - (1 - _TEMPLATE_WEIGHT) * _characters(own & self._template)
 
     def _narrow_down(self, region: Pattern) -> Pattern:
-        """Step into the container with most of the text, unless the text goes on beside it."""
+        """Step into the container that holds the story, unless the text goes on beside it.
+
+        That is the one with the headline and a fair part of the text, or else with most of it.
+        """
         while region.children:
             inner = max(region.children, key=self._weight)
-            beside = (own for own in region.children if own is not inner)
+            fair = _MINOR * self._weight(inner)
+            headed = [c for c in region.children if self._headline(c) and self._weight(c) >= fair]
+            inner = max(headed, key=self._weight, default=inner)
+            beside = (own for own in region.children if own is not inner and self._varying(own))
             if (
                 _tag(inner) not in _CONTAINERS
                 or inner.repeated
-                or 2 * self._weight(inner) < self._weight(region)
-                or any(_continues(own, inner) for own in beside if _fillings(own) - self._template)
+                or (not headed and 2 * self._weight(inner) < self._weight(region))
+                or any(_continues(own, inner) for own in beside)
             ):
                 break
             region = inner
@@ -253,6 +277,6 @@ def _is_furniture(pattern: Pattern, in_article: bool) -> bool:
 def _continues(sibling: Pattern, container: Pattern) -> bool:
     """Tell whether a sibling is running text, or another container of the same kind."""
     if _tag(sibling) not in _CONTAINERS:
-        return _tag(sibling) != "h1"
+        return _tag(sibling) not in ("h1", "article")
     is_named = container.label not in ("div", "td", "tr")
     return sibling.label == container.label and (is_named or sibling.opening == container.opening)

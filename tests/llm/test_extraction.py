@@ -75,6 +75,15 @@ def bare_page(number):
         <div><h3>About</h3><p>{" ".join(prose(0, 200))}</p></div><div>Served in {number} ms</div>"""
 
 
+def discussed_page(number):
+    """Every sixth page has no story. Comments outweigh stories, and `article` is a teaser."""
+    title, *paragraphs = story(number)
+    comments = "".join(f"<div><p>{text} {text}</p></div>" for text in story(number + 40)[1:])
+    content = f"""<div><h1>{title}</h1><p>{"<p>".join(paragraphs)}</div><div>{comments}</div>
+        <article><h2>Next: part {number}</h2></article>"""
+    return f"{content if number % 6 else ''}<div>Written and published by the example club</div>"
+
+
 @pytest.mark.parametrize(
     "html, blocks",
     [
@@ -113,10 +122,12 @@ def test_articles_are_found_with_and_without_telling_markup(spark):
     sites = {"http://marked.example/": marked_up_page, "http://bare.example/": bare_page}
     rows = [(n, url, page(n)) for url, page in sites.items() for n in range(24)]
     expected = [(n, url, "\n".join(story(n))) for n, url, _ in rows]
+    rows += [(n, None, discussed_page(n)) for n in range(24)]
+    expected += [(n, None, "\n".join(story(n)) if n % 6 else "") for n in range(24)]
     assert_rows(extract_main_text(pages(spark, rows)), expected)
 
 
-def test_odd_pages_and_a_host_with_many_layouts(spark, without_broadcasts):
+def test_odd_pages_and_a_host_with_many_layouts(spark, without_broadcasts, either_plan):
     lines = [f"line {n}" for n in range(50_000)]
     cases = [
         (None, None, None, ""),
