@@ -132,11 +132,11 @@ def _items(embeddings: DataFrame) -> DataFrame:
         & F.forall(vector, lambda component: F.abs(component) < float("inf"))
         & F.exists(vector, lambda component: component != 0)
     )
-    halves = (F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low"))
+    halves = (F.hex(F.xxhash64(F.lit(half), label, vector)) for half in range(2))
     return embeddings.select(
         F.col("vec_id").cast("long").alias("id"),
         F.monotonically_increasing_id().alias("node"),
-        F.when(usable, F.struct(*halves)).alias("fingerprint"),
+        F.when(usable, F.concat_ws(":", *halves)).alias("fingerprint"),
         F.xxhash64(label, F.size(vector)).alias("scope"),
         vector.alias("vector"),
     )

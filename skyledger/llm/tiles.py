@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import portions, ranges
 from skyledger.operators.components import component_labels, connect
-from skyledger.operators.skew import as_lookup, broadcast_if_small
+from skyledger.operators.skew import as_lookup, join_lookup, join_stored
 from skyledger.storage import materialize, materialize_counted
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -41,7 +41,7 @@ def assign_tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
 
     Members on side 0 meet each other; those on side -1 meet those on side 1.
     """
-    return _all_against_all(members.join(as_lookup(blocks.where("blocks > 1")), "bucket", "left"))
+    return _all_against_all(join_stored(members, blocks.where("blocks > 1"), ["bucket"], "left"))
 
 
 def components(members: DataFrame, blocks: DataFrame, compare: Comparison) -> DataFrame:
@@ -102,7 +102,7 @@ def _with_blocks(members: DataFrame, blocks: DataFrame) -> tuple[DataFrame, bool
     """Add `blocks` to the members, and tell whether there is any crowd."""
     blocks, count = materialize_counted(blocks.where("blocks > 1"))
     has_crowd = count > 0 and not blocks.where(_in_crowd()).isEmpty()
-    return members.join(broadcast_if_small(blocks, count), "bucket", "left"), has_crowd
+    return join_lookup(members, blocks, count, ["bucket"], "left"), has_crowd
 
 
 def _blocks() -> Column:
@@ -221,7 +221,7 @@ def with_groups(items: DataFrame, classes: DataFrame, labels: DataFrame) -> Data
     )
     first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "fingerprint", "node"))
     groups = grouped.groupBy("label").agg(first.alias("first"), F.sum("copies").alias("group_size"))
-    by_class = as_lookup(grouped.join(as_lookup(groups), "label").drop("label", "id", "node"))
+    by_class = join_stored(grouped, groups, ["label"], "inner").drop("label", "id", "node")
     added = {
         "component_id": F.coalesce("first.id", "id"),
         "group_size": F.coalesce("group_size", F.lit(1)),
@@ -229,5 +229,5 @@ def with_groups(items: DataFrame, classes: DataFrame, labels: DataFrame) -> Data
     }
     if "links" in labels.columns:
         added["n_links"] = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
-    joined = items.join(by_class, "fingerprint", "left")
+    joined = join_stored(items, by_class, ["fingerprint"], "left")
     return joined.withColumns(added).select(*items.columns, *added)

@@ -45,7 +45,7 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark, dimen
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum()
 
 
-def test_a_crowd_and_odd_rows_equal_brute_force(spark, without_broadcasts):
+def test_a_crowd_and_odd_rows_equal_brute_force(spark, without_broadcasts, either_plan):
     random = np.random.default_rng(1)
     centre = random.normal(size=16)
     crowd = [(n, (centre + 0.02 * random.normal(size=16)).tolist(), n % 2) for n in range(10, 130)]
