@@ -7,46 +7,37 @@ newest answer nearly always serves; older ones are tried only for stations that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import first_per_group, union_all, use_all_cores
+from skyledger.operators.frames import first_per_group
 from skyledger.operators.skew import broadcast_if_small, join_lookup
 from skyledger.schemas import STATION
 from skyledger.sources.archive import CALL_ORDER, HTTP_OK
 from skyledger.sources.documents import status_fault, validate_responses
 from skyledger.storage import materialize, materialize_counted
 
-# How far back the first rounds look in a station's answers. The last round takes all of them.
-_DEPTHS = (1, 16)
-
 
 def newest_answers(responses: DataFrame, stations: DataFrame | None = None) -> DataFrame:
-    """Return each station's newest valid answer, and a few of its failed calls.
+    """Return each station's newest valid answer, and some of its failed calls.
 
     Rows have `station_id`, `CALL_ORDER`, `verdict` and, if valid, `days`. A station without a valid
     answer has its newest call among them. If `stations` are given, all others are left out.
     """
     calls = responses.select(*STATION, *CALL_ORDER, "http_status")
+    wanted, has_body = calls, F.col("http_status") == HTTP_OK
     if stations is not None:
-        calls = join_lookup(calls, stations.select(*STATION), stations.count(), STATION, "semi")
-
-    newest_first = [F.desc(name) for name in CALL_ORDER]
-    waiting, tried, rounds = calls.where(F.col("http_status") == HTTP_OK), 0, []
-    for depth in (*_DEPTHS, None):
-        chosen = waiting
-        if depth:
-            ranked = first_per_group(waiting, STATION, newest_first, depth)
-            chosen = ranked.where(F.col("position") > tried)
-        ids, count = materialize_counted(chosen.select("response_id"))
-        if rounds and not count:
-            break
-        bodies = responses.join(broadcast_if_small(ids, count), "response_id", "semi")
-        parsed = validate_responses(use_all_cores(bodies))
-        parsed = parsed.select(*STATION, *CALL_ORDER, "verdict", "days")
-        rounds.append(materialize(parsed if depth == 1 else _best(parsed)))
-        answered = rounds[-1].where(F.col("verdict") == "ok").select(*STATION)
-        waiting, tried = join_lookup(waiting, answered, count, STATION, "anti"), depth
-
-    refused = calls.select(*STATION, *CALL_ORDER, status_fault().alias("verdict")).dropna()
-    return union_all(rounds).unionByName(_best(refused), allowMissingColumns=True)
+        wanted = join_lookup(calls, stations.select(*STATION), stations.count(), STATION, "semi")
+
+    newest = first_per_group(wanted.where(has_body), STATION, [*map(F.desc, CALL_ORDER)], 1)
+    ids, station_count = materialize_counted(newest.select("response_id"))
+    judged = materialize(_judge(responses, ids, station_count))
+
+    unanswered = judged.where(F.col("verdict") != "ok").select(*STATION)
+    others = join_lookup(calls.where(has_body), unanswered, station_count, STATION, "semi")
+    ids, count = materialize_counted(others.select("response_id"))
+    if count:
+        judged = judged.union(materialize(_best(_judge(responses, ids, count))))
+
+    refused = wanted.select(*STATION, *CALL_ORDER, status_fault().alias("verdict")).dropna()
+    return judged.unionByName(refused, allowMissingColumns=True)
 
 
 def station_verdicts(answers: DataFrame) -> DataFrame:
@@ -54,6 +45,11 @@ def station_verdicts(answers: DataFrame) -> DataFrame:
     return _best(answers.drop("days")).select(*STATION, "verdict")
 
 
+def _judge(responses: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    chosen = responses.join(broadcast_if_small(ids, count), "response_id", "semi")
+    return validate_responses(chosen).select(*STATION, *CALL_ORDER, "verdict", "days")
+
+
 def _best(judged: DataFrame) -> DataFrame:
     order = [F.col("verdict") != "ok", *map(F.desc, CALL_ORDER)]
     return first_per_group(judged, STATION, order, 1).drop("position")

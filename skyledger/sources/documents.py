@@ -6,7 +6,7 @@ again, without types, to find out what is wrong with it.
 """
 
 import secrets
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,36 +40,43 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     'missing_array', 'unequal_arrays', 'bad_date' or 'bad_value'. A day is a struct of `date` and
     the six variables as sent.
     """
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    parsed = responses.withColumn("typed", _parse(body, _TYPED_DAILY))
+    steps, verdict, days = _validation()
+    parsed = reduce(lambda rows, step: rows.withColumns(step), steps, responses)
+    return compute_once(parsed, "verdict", verdict).select(
+        *responses.drop("body").columns,
+        "verdict",
+        F.when(F.col("verdict") == "ok", days).alias("days"),
+        F.when(F.col("verdict") != "ok", F.col("body")).alias("rejected"),
+    )
+
 
+@cache
+def _validation() -> tuple[list[dict[str, Column]], Column, Column]:
+    """Return the columns to add step by step, and the verdict and days that follow from them.
+
+    Building these large expressions takes longer than validating a small batch, so it is done once.
+    """
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     fits = F.col("typed.misfit").isNull()
-    # Members are now read as text, in which a string must not pass for an array or an object.
+    # Members are then read as text, in which a string must not pass for an array or an object.
     misfit_body = F.regexp_replace(F.when(~fits, body), _QUOTED_BRACKET, '"_')
-    parsed = parsed.withColumns(
-        {
-            "outline": _parse(misfit_body, "string"),
-            "untyped": F.from_json(misfit_body, f"daily {_UNTYPED_DAILY}", _STRICT_JSON),
-        }
-    )
     document = F.when(fits, _fitting_document(F.col("typed"))).otherwise(
         _misfit_document(F.col("outline"), F.col("untyped.daily"))
     )
-    parsed = parsed.withColumn("document", document).withColumn(
-        "dates", F.col("document.daily.time").try_cast("array<date>")
-    )
-
+    steps = [
+        {"typed": _parse(body, _TYPED_DAILY)},
+        {
+            "outline": _parse(misfit_body, "string"),
+            "untyped": F.from_json(misfit_body, f"daily {_UNTYPED_DAILY}", _STRICT_JSON),
+        },
+        {"document": document},
+        {"dates": F.col("document.daily.time").try_cast("array<date>")},
+    ]
     days = F.arrays_zip(
         F.col("dates").alias("date"),
         *(F.col("document.daily")[name].alias(name) for name in ARCHIVE_VARIABLES),
     )
-    judged = compute_once(parsed, "verdict", _verdict(F.col("document"), F.col("dates")))
-    return judged.select(
-        *responses.drop("body").columns,
-        "verdict",
-        F.when(F.col("verdict") == "ok", days).alias("days"),
-        F.when(F.col("verdict") != "ok", F.col("body")).alias("rejected"),
-    )
+    return steps, _verdict(F.col("document"), F.col("dates")), days
 
 
 def _parse(body: Column, daily_type: str) -> Column:
