@@ -71,18 +71,18 @@ def pooled_value_counts(raw: DataFrame, group: Column) -> DataFrame:
     named = normalise_names(raw)
     measures = numeric_columns(named, keys=())
     distinct = named.withColumns({name: finite(name) for name in measures}).distinct()
-    grouped = distinct.select(group, *map(quoted, measures))
-    values = grouped.unpivot(grouped.columns[0], None, "measure", "value")
+    each = F.posexplode(F.array(*map(quoted, measures))).alias("measure", "value")
+    values = distinct.select(group, each)
     counts, size = materialize_counted(values.groupBy(values.columns).count())
 
     medians = Quantiles((), measures, [_MEDIAN]).of_counted_values(
         counts.select("measure", "value", "count"), size
     )
     filled = (
-        F.when(F.col("measure") == name, F.coalesce("value", F.lit(own and own[0]))).alias(name)
-        for name, own in medians.items()
+        F.when(F.col("measure") == place, F.coalesce("value", F.lit(own and own[0]))).alias(name)
+        for place, (name, own) in enumerate(medians.items())
     )
-    return counts.select(grouped.columns[0], *filled, F.col("count").alias("weight"))
+    return counts.select(values.columns[0], *filled, F.col("count").alias("weight"))
 
 
 def profile(raw: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:

@@ -57,11 +57,11 @@ class Quantiles:
         )
 
     def of_counted_values(self, counts: DataFrame, size: int) -> dict[str, list[float] | None]:
-        """Return each column's quantiles, from at most `size` rows of column name, value and count.
+        """Return each column's quantiles in a table without keys, from the counts of its values.
 
-        This is for a table without keys.
+        `counts` has at most `size` rows, of a column's position, a value and how often that occurs.
         """
-        outputs = F.create_map(*(F.lit(name) for pair in self._outputs.items() for name in pair))
+        outputs = F.lit(list(self._outputs.values()))
         counts = counts.toDF("_column", "_value", "_copies").dropna()
         summed = counts.groupBy(outputs[F.col("_column")].alias("_output"), "_value").agg(
             F.sum("_copies").alias("_copies")
