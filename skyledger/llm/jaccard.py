@@ -32,6 +32,7 @@ from skyledger.llm import tiles
 from skyledger.llm.arrays import list_array, offsets_of, ranges, run_sums, text_slices
 from skyledger.llm.documents import DOCUMENT_KEY, join_documents, keyed_texts, match_documents
 from skyledger.llm.words import Words, sorted_sets
+from skyledger.llm.workers import limit_batch_bytes
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.storage import materialize, materialize_counted
 
@@ -98,6 +99,7 @@ class JaccardJoin:
         return kept.union(repeats.dropDuplicates(["doc_id", "text"]))
 
     def _grouped(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        limit_batch_bytes(docs.sparkSession)
         texts = keyed_texts(docs)
         sketches = self._sketches(texts)
         classes, count = materialize_counted(tiles.copy_classes(sketches.where("size > 0")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import from_matrix, run_sums, text_slices, to_matrix, utf8
 from skyledger.llm.sampling import bounded_sample
 from skyledger.llm.words import Words, sorted_sets
+from skyledger.llm.workers import limit_batch_bytes
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.storage import materialize_counted
 
@@ -142,6 +143,7 @@ def fit_quality_model(
     same holds without documents. A repeated document is learned as often as it occurs, and other
     columns of either table are ignored, whatever their names.
     """
+    limit_batch_bytes(docs.sparkSession)
     examples, count = materialize_counted(_examples(docs, labels, max_labels))
     if not count:
         features = FourierFeatures.draw(np.ones(STATISTICS), 1, seed)

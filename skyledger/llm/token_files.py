@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import pfor
 from skyledger.llm.arrays import list_array, offsets_of, portions, text_slices
 from skyledger.llm.tokenizing import TextEncoder
-from skyledger.llm.workers import PerWorker
+from skyledger.llm.workers import PerWorker, limit_batch_bytes
 from skyledger.storage import absolute, list_names, make_folder, materialize
 
 _MARK = b"SKYPFOR1"
@@ -36,7 +36,7 @@ _TRAILER_BYTES = struct.calcsize(_TRAILER)
 _FILES = "file string, n_documents long, n_tokens long"
 _MANIFEST = f"{_FILES}, start long"
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _TOKENS_AT_ONCE = 1 << 19
 
 
@@ -58,6 +58,7 @@ def write_tokens(
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     folder = make_folder(spark, folder)
+    limit_batch_bytes(spark)
     encoder = PerWorker(spark, TextEncoder(tokenizer_path))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +72,7 @@ def write_tokens(
                     ids, offsets = encoder.value.encode(batch["text"][some])
                     ids = np.insert(ids, offsets[1:], end_id)
                     writer.add(batch["doc_id"][some], ids, np.diff(offsets) + 1)
+                    pa.default_memory_pool().release_unused()
             documents, tokens = writer.finish()
         yield pa.record_batch({"file": [name], "n_documents": [documents], "n_tokens": [tokens]})
 

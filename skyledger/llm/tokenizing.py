@@ -24,7 +24,7 @@ from skyledger.llm.words import hash_texts
 # The bytes with which white space beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # An encoder forgets its pieces when they and their ids take this many bytes.
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 40 << 20
 # The library's results are large objects, and cheapest to make a few at a time.
 _PIECES_PER_CALL = 256
 

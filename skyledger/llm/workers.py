@@ -1,4 +1,4 @@
-"""Giving each Python worker one lasting copy of an object."""
+"""What Python workers hold in memory: lasting copies of objects, and batches of bounded size."""
 
 from typing import Generic, TypeVar
 
@@ -7,6 +7,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MiB at a time, unless the session sets a limit of its own.
+
+    A batch is copied several times outside the JVM's heap, where executors have little room.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 << 20)
+
 
 class PerWorker(Generic[T]):
     """A broadcast of a small object together with its code, which the executors need not have."""
