@@ -3,10 +3,14 @@
 Each substring of a vector's binary code puts it into one bucket. Two vectors are candidates in the
 first table where they share a bucket, if their whole codes are within the Hamming radius. Only
 codes travel to the buckets at first; the original vectors follow to where they have a candidate.
+
+A large group of near copies crowds a bucket in every table. Its vectors that lie within half the
+threshold's angle of their mean all link with each other, so they are counted and never compared.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +20,10 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import tiles
 from skyledger.llm.arrays import from_matrix, to_matrix
+from skyledger.llm.directions import mean_directions, near_mean_direction
 from skyledger.llm.quantisation import Quantiser, unit_rows
 from skyledger.llm.sampling import bounded_sample
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import broadcast_if_small, join_stored
 from skyledger.storage import materialize, materialize_counted
 
 # Substrings are long enough for the largest label to have about this many vectors per bucket.
@@ -59,7 +64,16 @@ class EmbeddingDeduplicator:
         classes, count = materialize_counted(tiles.copy_classes(usable))
         distinct = items.join(broadcast_if_small(classes.select("node", "copies"), count), "node")
         quantiser = self._fit(distinct)
-        found = self._rerank(self._shortlist(distinct, quantiser), distinct, quantiser)
+        members = _index(distinct, quantiser)
+        blocks = members.groupBy("bucket").agg(
+            F.ceil(F.count("*") / self.block_size).alias("blocks")
+        )
+        found = tiles.links_with_cliques(
+            members,
+            blocks,
+            compare=lambda tiled: self._rerank(_shortlist(tiled, quantiser), distinct, quantiser),
+            find_cliques=lambda crowds: self._cliques(crowds, distinct),
+        )
         labels = tiles.counted_components(found)
         grouped = tiles.with_groups(items.select("id", "fingerprint", "node"), classes, labels)
         return grouped.select(F.col("id").alias("vec_id"), "n_links", "component_id")
@@ -75,34 +89,24 @@ class EmbeddingDeduplicator:
         bits = max((largest["count"] // _BUCKET_SIZE).bit_length(), _LEAST_BITS)
         return Quantiser.fit(matrix, bits, self.threshold, self.recall, self.seed)
 
-    def _shortlist(self, vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
-        """Return each vector's code in every tile where it has a candidate."""
-
-        @F.arrow_udf("array<int>")
-        def binary_code(column: pa.Array) -> pa.Array:
-            codes = np.zeros((len(column), quantiser.tables), np.int32)
-            lengths = pc.list_value_length(column).to_numpy()
-            for length in np.unique(lengths):
-                alike = lengths == length
-                codes[alike] = quantiser.substrings(to_matrix(column.filter(alike)))
-            return from_matrix(codes)
-
-        def with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in tiles.whole_tiles(batches):
-                wanted = np.zeros(rows.num_rows, bool)
-                for left, right in _candidates(rows, quantiser.radius):
-                    wanted[left] = wanted[right] = True
-                yield rows.filter(wanted)
-
-        coded = materialize(vectors.select("node", "scope", binary_code("vector").alias("code")))
-        members = coded.select("*", F.posexplode("code").alias("table", "substring")).select(
-            "node", "code", "table", F.xxhash64("scope", "table", "substring").alias("bucket")
-        )
-        blocks = members.groupBy("bucket").agg(
-            F.ceil(F.count("*") / self.block_size).alias("blocks")
+    def _cliques(self, crowds: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Return `node`, `copies` and `clique` for crowded vectors that all link with each other.
+
+        A vector's home is its first crowded bucket. One group of near copies has several homes,
+        which are reunited by grouping their centres, a far smaller table, in the same way.
+        """
+        angle = math.acos(self.threshold)
+        homes = crowds.groupBy("node").agg(F.min_by("bucket", "table").alias("home"))
+        housed = materialize(vectors.join(homes, "node"))
+        shared = housed.groupBy("home").count().where("count > 1")
+        centres = mean_directions(housed, ["home", "scope"]).join(shared, "home", "semi")
+        reunited = replace(self, threshold=math.cos(angle / 4)).groups(
+            centres.selectExpr("home AS vec_id", "centre AS embedding", "scope AS label")
         )
-        tiled = tiles.by_tile(tiles.assign_tiles(members, blocks))
-        return tiled.mapInArrow(with_candidates, tiled.schema)
+        cliques = reunited.selectExpr("vec_id AS home", "component_id AS clique")
+        grouped = join_stored(housed, cliques, ["home"], "inner")
+        close = near_mean_direction(grouped, ["clique"], angle / 2)
+        return close.select("node", "copies", "clique")
 
     def _rerank(self, shortlist: DataFrame, vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
         """Return the findings on the candidates whose original vectors reach the threshold."""
@@ -142,10 +146,47 @@ def _items(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _index(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Return each vector's `node` and `code`, with its `bucket` in every `table`."""
+
+    @F.arrow_udf("array<int>")
+    def binary_code(column: pa.Array) -> pa.Array:
+        codes = np.zeros((len(column), quantiser.tables), np.int32)
+        lengths = pc.list_value_length(column).to_numpy()
+        for length in np.unique(lengths):
+            alike = lengths == length
+            codes[alike] = quantiser.substrings(to_matrix(column.filter(alike)))
+        return from_matrix(codes)
+
+    coded = materialize(vectors.select("node", "scope", binary_code("vector").alias("code")))
+    return coded.select("*", F.posexplode("code").alias("table", "substring")).select(
+        "node", "code", "table", F.xxhash64("scope", "table", "substring").alias("bucket")
+    )
+
+
+def _shortlist(tiled: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Keep each vector's code in the tiles where it has a candidate."""
+
+    def with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in tiles.whole_tiles(batches):
+            wanted = np.zeros(rows.num_rows, bool)
+            for left, right in _candidates(rows, quantiser.radius):
+                wanted[left] = wanted[right] = True
+            yield rows.filter(wanted)
+
+    return tiled.mapInArrow(with_candidates, tiled.schema)
+
+
 def _candidates(rows: pa.RecordBatch, radius: int) -> Iterator[tiles.Pairs]:
-    """Yield the pairs within the radius whose first equal substring is that of their tile."""
+    """Yield the pairs within the radius whose first equal substring is that of their tile.
+
+    Two members of one clique are known to link, and are left out.
+    """
     codes, tables = to_matrix(rows["code"]), rows["table"].to_numpy()
+    cliques = rows["clique"].to_numpy()
     for left, right in tiles.meetings(rows):
+        apart = cliques[left] != cliques[right]
+        left, right = left[apart], right[apart]
         differences = codes[left] ^ codes[right]
         near = np.bitwise_count(differences).sum(axis=1) <= radius
         near &= (differences == 0).argmax(axis=1) == tables[left]

@@ -9,7 +9,8 @@ A crowd, a bucket of many blocks, is nearly always one group of near copies. A f
 cost settles the members that are known to belong together, and those never meet each other.
 
 Members have a `bucket` and are told apart by `node`. A table of `blocks` gives their number for
-each `bucket`, and may leave out buckets with one.
+each `bucket`, and may leave out buckets with one. In a `tile`, the members on `side` 0 meet each
+other, and those on side -1 meet those on side 1.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -36,14 +37,6 @@ _CROWD_BLOCKS = 8
 _HANDS_PER_BLOCK = 8
 
 
-def assign_tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Replace each member's `bucket` by a `tile` and its `side` there, in one row per tile.
-
-    Members on side 0 meet each other; those on side -1 meet those on side 1.
-    """
-    return _all_against_all(join_stored(members, blocks.where("blocks > 1"), ["bucket"], "left"))
-
-
 def components(members: DataFrame, blocks: DataFrame, compare: Comparison) -> DataFrame:
     """Return `node` and the `label` of its connected component, for every linked member.
 
@@ -63,10 +56,7 @@ def components(members: DataFrame, blocks: DataFrame, compare: Comparison) -> Da
     labels = component_labels(compare(by_tile(_all_against_all(dealt))).drop("links"))
 
     crowds = materialize(members.where(_in_crowd()).join(labels, "node", "left"))
-    sizes = crowds.dropna(subset="label").groupBy("bucket", "label").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("label", "count").alias("largest"))
-    crowds = crowds.join(as_lookup(largest), "bucket", "left")
-    rest = _rest_against_all(crowds, F.col("label") == F.col("largest")).drop("label", "largest")
+    rest = _around_largest(crowds, "label").drop("label")
     return component_labels(labels.union(compare(by_tile(rest)).drop("links")))
 
 
@@ -90,14 +80,43 @@ def all_links(
     crowds = crowds.join(
         as_lookup(close.select("node", F.lit(True).alias("close")).distinct()), "node", "left"
     )
-    cliques = crowds.where("close").select("bucket", "node", "copies")
-    figures = F.min("node").alias("root"), F.sum("copies").alias("total")
-    totals = as_lookup(cliques.groupBy("bucket").agg(*figures))
-    within = cliques.join(totals, "bucket").selectExpr("node", "root", "total - copies")
+    within = _links_within(crowds.where("close").withColumnRenamed("bucket", "clique"))
     rest = _rest_against_all(crowds, F.col("close")).drop("close")
     return compare(by_tile(ordinary.unionByName(rest))).union(within)
 
 
+def links_with_cliques(
+    members: DataFrame,
+    blocks: DataFrame,
+    compare: Comparison,
+    find_cliques: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Return `FINDINGS` that count every link, for members that may have several buckets.
+
+    `find_cliques` gets the members of crowds. It returns `node`, `copies` and `clique` for disjoint
+    sets of nodes that all link with each other. Their links are counted without any comparison, so
+    `compare` must pass over two members with the same `clique`.
+    """
+    members, has_crowd = _with_blocks(members, blocks)
+    if not has_crowd:
+        return compare(by_tile(_all_against_all(members)).withColumn("clique", F.col("node")))
+
+    within = materialize(_links_within(materialize(find_cliques(members.where(_in_crowd())))))
+    members = members.join(within.drop("links"), "node", "left")
+    members = members.withColumn("clique", F.coalesce("root", "node")).drop("root")
+    ordinary = _all_against_all(members.where(~_in_crowd()))
+    rest = _around_largest(materialize(members.where(_in_crowd())), "clique")
+    return compare(by_tile(ordinary.unionByName(rest))).union(within)
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """Return the `FINDINGS` of nodes that each link with all others of their `clique`."""
+    figures = F.min("node").alias("root"), F.sum("copies").alias("total")
+    cliques = cliques.select("clique", "node", "copies")
+    counted = join_stored(cliques, cliques.groupBy("clique").agg(*figures), ["clique"], "inner")
+    return counted.selectExpr("node", "root", "total - copies AS links")
+
+
 def _with_blocks(members: DataFrame, blocks: DataFrame) -> tuple[DataFrame, bool]:
     """Add `blocks` to the members, and tell whether there is any crowd."""
     blocks, count = materialize_counted(blocks.where("blocks > 1"))
@@ -117,6 +136,14 @@ def _all_against_all(members: DataFrame) -> DataFrame:
     return _pair_blocks(members, F.pmod(F.xxhash64("node"), _blocks()), _blocks())
 
 
+def _around_largest(members: DataFrame, group: str) -> DataFrame:
+    """Assign tiles in which all members meet, except two of their bucket's largest `group`."""
+    sizes = members.dropna(subset=group).groupBy("bucket", group).count()
+    largest = sizes.groupBy("bucket").agg(F.max_by(group, "count").alias("largest"))
+    members = members.join(as_lookup(largest), "bucket", "left")
+    return _rest_against_all(members, F.col(group) == F.col("largest")).drop("largest")
+
+
 def _rest_against_all(members: DataFrame, settled: Column) -> DataFrame:
     """Assign tiles in which every two members meet, unless `settled` is true for both."""
     settled = settled.eqNullSafe(True)

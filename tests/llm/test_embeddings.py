@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from skyledger.llm import tiles
 from skyledger.llm.embeddings import EmbeddingDeduplicator
 from skyledger.llm.quantisation import Quantiser, learn_rotation, unit_rows
+from skyledger.session import overridden
 from tests.llm.support import linked_groups, with_clashing_columns
-from tests.support import INF, NAN, assert_rows, rows_of, table
+from tests.support import INF, NAN, NO_BROADCAST_SETTINGS, assert_rows, rows_of, table
 
 
 def embeddings(spark, rows):
@@ -65,3 +67,38 @@ def test_a_crowd_and_odd_rows_equal_brute_force(spark, without_broadcasts, eithe
     expected += [(vec_id, 0, vec_id) for vec_id, _, _ in lonely]
     deduplicator = EmbeddingDeduplicator(block_size=16, sample_size=100)
     assert_rows(deduplicator.groups(embeddings(spark, rows + lonely)), expected)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST_SETTINGS])
+def test_cliques_with_their_fringes_and_copies_equal_brute_force(spark, settings):
+    random = np.random.default_rng(2)
+    centres = np.repeat(unit_rows(random.normal(size=(2, 24))), 150, axis=0)
+    # The cosine of half the threshold's angle is 0.982, so some members are beyond it.
+    vectors = turned(centres, random.uniform(0.975, 1, 300), random)
+    vectors = np.vstack([vectors, vectors[:5], unit_rows(random.normal(size=(50, 24)))])
+    scales = [1e300, 1e-300, 1.0]
+    rows = [(n, (vector * scales[n % 3]).tolist(), 0) for n, vector in enumerate(vectors)]
+    groups = linked_groups(range(len(rows)), lambda a, b: vectors[a] @ vectors[b] >= 0.93)
+    with overridden(spark, settings):
+        found = EmbeddingDeduplicator(recall=1, block_size=8).groups(embeddings(spark, rows))
+        assert_rows(found, [(vec_id, *group) for vec_id, group in enumerate(groups)])
+
+
+def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    random, count, shares = np.random.default_rng(3), 12_000, []
+    centres = np.repeat(unit_rows(random.normal(size=(1, 32))), count, axis=0)
+    copies = turned(centres, np.full(count, 0.9995), random)
+    vectors = np.vstack([copies, random.normal(size=(2 * count, 32))])
+
+    def counted_by_tile(members, by_tile=tiles.by_tile):
+        sizes = rows_of(members.groupBy("tile").count())
+        shares.extend((size / count) ** 2 for _, size in sizes)
+        return by_tile(members)
+
+    monkeypatch.setattr(tiles, "by_tile", counted_by_tile)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    groups = EmbeddingDeduplicator(block_size=64).groups(embeddings(spark, rows))
+    linked = groups.where("n_links > 0").groupBy("n_links", "component_id").count()
+    assert_rows(linked, [(count - 1, 0, count)])
+    # Without cliques, the group's pairs would meet once in nearly every table.
+    assert sum(shares) < 2
