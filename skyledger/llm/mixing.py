@@ -4,7 +4,8 @@ A source first gives as many complete epochs as its target holds. For the rest,
 an exponential key that is divided by its quality weight, and documents are taken in order of their
 keys until the sum of their sizes is nearest to what remains. That sum is taken in range slices, so
 a source may be of any size. The outcome is one cut-off key per source, which a plain scan of the
-documents can apply: texts are never sorted.
+documents can apply: texts are never sorted. If there are too many sources to broadcast, the
+documents of the large ones still stay where they are.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import word_count
+from skyledger.llm.documents import fingerprint, word_count
 from skyledger.operators.ordering import SlicedGroups
-from skyledger.operators.skew import as_lookup, join_groups
-from skyledger.storage import materialize, unique_name
+from skyledger.operators.skew import join_lookup, join_stored
+from skyledger.storage import materialize, materialize_counted, unique_name
 
 _LEAST_QUALITY = 1e-9
 
@@ -59,20 +60,20 @@ class Mixer:
         """Return `doc_id`, `source`, `size`, `source_size`, `target` and `copies` per document."""
         drawn = self._draw(docs)
         copies = _copies(F.col("key"), F.col("epochs"), F.col("cutoff"))
-        return join_groups(drawn, as_lookup(self._plan(drawn)), ["source"], "inner").select(
+        return join_stored(drawn, self._plan(drawn), ["source_id"], "inner").select(
             "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
         )
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """Return each row as often as the mix takes it. All columns stay as they are."""
-        plan, repeat = unique_name("plan"), unique_name("repeat")
-        plans = self._plan(self._draw(docs)).select(F.struct("source", "epochs", "cutoff"))
+        source, plan, repeat = map(unique_name, ("source", "plan", "repeat"))
+        plans = self._plan(self._draw(docs)).select("source_id", F.struct("epochs", "cutoff"))
         copies = _copies(self._key(), F.col(plan)["epochs"], F.col(plan)["cutoff"])
-        same_source = F.col("source").eqNullSafe(F.col(plan)["source"])
+        identified = docs.withColumn(source, _source_id())
         return (
-            docs.join(as_lookup(plans.toDF(plan)), same_source)
+            join_stored(identified, plans.toDF(source, plan), [source], "inner")
             .withColumn(repeat, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-            .drop(plan, repeat)
+            .drop(source, plan, repeat)
         )
 
     def _key(self) -> Column:
@@ -83,26 +84,28 @@ class Mixer:
     def _draw(self, docs: DataFrame) -> DataFrame:
         size = F.greatest(self.size().cast("long"), F.lit(0))
         drawn = docs.select("doc_id", "source", size.alias("size"), self._key().alias("key"))
-        return materialize(drawn)
+        return materialize(drawn).withColumn("source_id", _source_id())
 
     def _plan(self, drawn: DataFrame) -> DataFrame:
-        """Return each source's `source_size`, `target`, complete `epochs` and `cutoff` key."""
+        """Return each `source_id`'s `source_size`, `target`, complete `epochs` and `cutoff` key."""
         sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
         epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
         sources = self._with_targets(self._with_weights(sizes)).withColumn("epochs", epochs)
-        sources = as_lookup(sources.select("source", "source_size", "target", "epochs"))
+        sources, count = materialize_counted(
+            sources.select(_source_id().alias("source_id"), "source_size", "target", "epochs")
+        )
 
-        by_key = SlicedGroups(["source"], ["key"])
-        keys = by_key.cut(drawn.groupBy("source", "key").agg(F.sum("size").alias("size")))
+        by_key = SlicedGroups(["source_id"], ["key"])
+        keys = by_key.cut(drawn.groupBy("source_id", "key").agg(F.sum("size").alias("size")))
         remainder = F.col("target") - F.col("epochs") * F.col("source_size")
         summed = by_key.running_total(keys, "sum", F.col("size"))
         cutoffs = (
-            join_groups(summed, sources, ["source"], "inner")
+            join_lookup(summed, sources, count, ["source_id"], "inner")
             .where(F.col("sum") - F.col("size") / 2 < remainder)
-            .groupBy("source")
+            .groupBy("source_id")
             .agg(F.max("key").alias("cutoff"))
         )
-        return join_groups(sources, cutoffs, ["source"], "left")
+        return sources.join(cutoffs, "source_id", "left")
 
     def _with_weights(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
@@ -134,5 +137,10 @@ class Mixer:
         return sources.withColumn("target", F.when(is_full, limit).otherwise(offered))
 
 
+def _source_id() -> Column:
+    """A join key of fixed size that is never null, and tells a null source from an empty one."""
+    return fingerprint(F.concat(F.lit("="), F.col("source").cast("string")))
+
+
 def _copies(key: Column, epochs: Column, cutoff: Column) -> Column:
     return epochs + F.when(key <= cutoff, 1).otherwise(0)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.mixing import Mixer
+from skyledger.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from skyledger.session import overridden
 from tests.llm.support import with_clashing_columns
 from tests.support import HOT_KEY_SETTINGS, NAN, NO_BROADCAST_SETTINGS, assert_rows, rows_of, table
@@ -62,6 +63,23 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert 1 - taken[3.0] / 4000 == pytest.approx((1 - taken[1.0] / 4000) ** 3, abs=0.04)
 
 
+def test_a_null_source_is_not_the_empty_one(spark):
+    allotted = Mixer({"": 1, None: 3}).allot(corpus(spark, of_sizes({"": [2], None: [2]})))
+    assert_rows(allotted.select("source", "source_size", "target"), [("", 2, 1.0), (None, 2, 3.0)])
+
+
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_hot_source_stays_spread_among_sources_too_many_to_broadcast(spark, hot):
+    rows = of_sizes({hot: [3] * 2000} | {f"s{n}": [3] * 4 for n in range(100)})
+    docs, mixer = with_clashing_columns(corpus(spark, rows)).repartition(8), Mixer([1], share=3)
+    limits = {BROADCAST_ROWS_SETTING: "50", HOT_KEY_ROWS_SETTING: "100"}
+    with overridden(spark, HOT_KEY_SETTINGS | NO_BROADCAST_SETTINGS | limits):
+        mixed = mixer.mix(docs)
+        assert_rows(mixed, with_clashing_columns(corpus(spark, rows * 3)))
+        tasks = Counter(rows_of(mixed.select(F.spark_partition_id())))
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_the_mix_repeats_whole_rows(spark):
     thrice = [(1, "a b", "small"), (1, "a b", "small"), (None, "c", "small"), (2, None, "small")]
     never = [(3, "w " * 200_000, "unnamed"), (4, "", "wordless"), (5, "x", None)]
