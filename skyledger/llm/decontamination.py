@@ -22,11 +22,13 @@ from skyledger.llm.documents import (
     match_documents,
 )
 from skyledger.operators.frames import compute_once
-from skyledger.operators.skew import as_lookup, broadcast_if_small, join_groups
+from skyledger.operators.skew import is_small, join_groups, join_lookup, join_stored
 from skyledger.storage import materialize, materialize_counted
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII, once A-Z are lower-cased.
 _WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
+# Words may be of any length, so towards the broadcast limit a window counts by its bytes.
+_BYTES_PER_NARROW_ROW = 128
 
 
 @dataclass(frozen=True)
@@ -66,13 +68,20 @@ class Decontaminator:
 
     def _overlap(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = keyed_texts(docs)
-        windows, count = materialize_counted(self._windows(benchmark))
-        widths = [row.width for row in windows.select("width").distinct().collect()] or [1]
+        windows = materialize(self._windows(benchmark))
+        n_bytes = F.octet_length(F.concat_ws("", "item_id", "passage"))
+        widths, size = windows.agg(
+            F.collect_set("width"), F.zeroifnull(F.sum(F.ceil(n_bytes / _BYTES_PER_NARROW_ROW)))
+        ).first()
+        widths = sorted(widths) or [1]
         shingles = _window_shingles(windows, widths)
         occurrences = materialize(_occurrences(texts, shingles, widths))
         places = _candidate_places(occurrences.where("known"), shingles)
-        items = broadcast_if_small(windows.select("passage", "item_id"), count)
-        hits = materialize(_summarise(_passages_at(texts, places).join(items, "passage")))
+        passages, items = _passages_at(texts, places), windows.select("passage", "item_id")
+        if not is_small(items, size):
+            # Splitting off the most frequent passages reads them several times.
+            passages = materialize(passages)
+        hits = materialize(_summarise(join_lookup(passages, items, size, ["passage"], "inner")))
 
         sizes = occurrences.where("opens").select(*DOCUMENT_KEY, "n_words")
         n_hit = F.zeroifnull("n_hit")
@@ -158,7 +167,7 @@ def _candidate_places(occurrences: DataFrame, shingles: DataFrame) -> DataFrame:
     frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarity = F.struct(F.zeroifnull("frequency").alias("frequency"), "shingle", "offset")
     prefixes = (
-        shingles.join(as_lookup(frequencies), "shingle", "left")
+        join_stored(shingles, frequencies, ["shingle"], "left")
         .groupBy("passage", "length")
         .agg(F.min(rarity).alias("rarest"))
         .where("rarest.frequency > 0")
@@ -167,7 +176,7 @@ def _candidate_places(occurrences: DataFrame, shingles: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        occurrences.join(as_lookup(prefixes), "shingle")
+        join_stored(occurrences, prefixes, ["shingle"], "inner")
         .withColumn("start", F.col("position") - F.col("offset"))
         .where("start >= 0 AND start + length <= n_words")
         .select(*DOCUMENT_KEY, "start", "length")

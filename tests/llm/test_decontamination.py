@@ -5,9 +5,10 @@ from itertools import groupby
 import pytest
 
 from skyledger.llm.decontamination import Decontaminator
+from skyledger.operators.skew import BROADCAST_ROWS_SETTING
 from skyledger.session import overridden
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import NO_BROADCAST_SETTINGS, assert_rows, table
+from tests.support import HOT_KEY_SETTINGS, NO_BROADCAST_SETTINGS, assert_rows, table
 
 
 def words_of(text):
@@ -37,7 +38,11 @@ def benchmark(spark, items):
     return with_clashing_columns(table(spark, "item_id long, text string", items))
 
 
-@pytest.mark.parametrize("settings", [{}, NO_BROADCAST_SETTINGS])
+# Frequent shingles and passages are broadcast, and the others are too many for that.
+HOT_PASSAGES = NO_BROADCAST_SETTINGS | HOT_KEY_SETTINGS | {BROADCAST_ROWS_SETTING: "40"}
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST_SETTINGS, HOT_PASSAGES])
 def test_hits_equal_brute_force(spark, settings):
     long, exact = prose(1, 30), prose(2, 13)
     items = [(1, " ".join(long)), (2, " ".join(exact)), (2, " ".join(exact)), (10, " ".join(exact))]
