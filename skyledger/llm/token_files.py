@@ -76,9 +76,11 @@ def write_tokens(
             documents, tokens = writer.finish()
         yield pa.record_batch({"file": [name], "n_documents": [documents], "n_tokens": [tokens]})
 
-    order = F.asc_nulls_last("doc_id"), "tie_break"
+    # Equal rows can stand in any order, so `origin` lets a file end among them.
+    order = F.asc_nulls_last("doc_id"), "tie_break", "origin"
     files = materialize(
         docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie_break"))
+        .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_file, _FILES)

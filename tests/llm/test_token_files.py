@@ -76,6 +76,16 @@ def test_files_hold_every_row_in_order(spark, tmp_path):
         write_tokens(documents(spark, []), folder, path)
 
 
+def test_many_equal_rows_are_shared_among_files(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=8).selectExpr("NULL AS doc_id", "'same' AS text")
+    with overridden(spark, HOT_KEY_SETTINGS):
+        write_tokens(docs, str(tmp_path), tokenizer_file("byte_bpe_50k.json"))
+    sizes = rows_of(spark.read.parquet(f"{tmp_path}/manifest").select("n_documents"))
+    assert max(sizes) <= (2000,)
+    starts = rows_of(read_tokens(spark, str(tmp_path)).select("start"))
+    assert sorted(starts) == [(start,) for start in range(0, 8000, 2)]
+
+
 def test_a_cut_file_is_refused(tmp_path):
     # These bytes are made up, and stand for a file that lost its end.
     (tmp_path / "cut.pfor").write_bytes(bytes(100))
