@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from skyledger.storage import unique_name
 
 _CELLS = 1 << 20
+# A filter that knows this many hashes lets more than half of all others through.
+SATURATED = 40 * _CELLS
 
 
 class BloomFilter:

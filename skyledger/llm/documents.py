@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.bloom import BloomFilter
+from skyledger.llm.bloom import SATURATED, BloomFilter
 from skyledger.operators.skew import is_small
 from skyledger.storage import materialize_counted, unique_name
 
@@ -44,7 +44,8 @@ def match_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def join_documents(docs: DataFrame, listed: DataFrame, row_count: int, how: str) -> DataFrame:
     """Join documents ('inner', 'semi' or 'anti') to at most `row_count` rows by `DOCUMENT_KEY`.
 
-    If the list is too long to broadcast, only the texts that may be on it are shuffled.
+    If the list is too long to broadcast, only the texts that may be on it are shuffled. If it is
+    too long for a Bloom filter as well, all are, which at least takes only one scan.
     """
     names = {name: unique_name(name) for name in DOCUMENT_KEY}
     listed = listed.withColumnsRenamed(names)
@@ -52,6 +53,8 @@ def join_documents(docs: DataFrame, listed: DataFrame, row_count: int, how: str)
     same = own_id.eqNullSafe(their_id) & (fingerprint() == their_fingerprint)
     if is_small(listed, row_count):
         return docs.join(F.broadcast(listed), same, how).drop(*names.values())
+    if row_count > SATURATED:
+        return docs.join(listed, same, how).drop(*names.values())
 
     bloom = BloomFilter(listed, F.xxhash64(their_id, their_fingerprint))
     may_be_listed = bloom.may_hold(F.xxhash64(own_id, fingerprint()))

@@ -1,8 +1,9 @@
 """Joining verdicts back to their documents when there are too many to broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.bloom import BloomFilter
+from skyledger.llm.bloom import SATURATED, BloomFilter
 from skyledger.llm.documents import keyed_texts, match_documents
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_rows
@@ -16,7 +17,9 @@ def test_the_filter_passes_every_known_hash_and_few_others(spark):
     assert known == 100_000 and others < 100
 
 
-def test_documents_are_matched_by_id_and_text(spark, without_broadcasts):
+@pytest.mark.parametrize("saturated", [SATURATED, 0])
+def test_documents_are_matched_by_id_and_text(spark, without_broadcasts, monkeypatch, saturated):
+    monkeypatch.setattr("skyledger.llm.documents.SATURATED", saturated)
     listed = [(1, "a"), (1, "a"), (None, "b"), (2, None)]
     others = [(1, "b"), (None, "a"), (3, "a"), (3, "a"), (None, None)]
     docs = with_clashing_columns(documents(spark, listed + others))
