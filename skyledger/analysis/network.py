@@ -7,7 +7,7 @@ from skyledger.functions.geo import AXES
 from skyledger.operators.components import with_components
 from skyledger.operators.frames import first_per_group
 from skyledger.operators.proximity import linked_cells
-from skyledger.operators.skew import as_lookup
+from skyledger.operators.skew import join_stored
 from skyledger.schemas import STATION
 
 _UNKNOWN_DISTRICT = "unknown"
@@ -86,7 +86,7 @@ def same_place_groups(stations: DataFrame, radius_m: int = 2000) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("station_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = members.join(as_lookup(groups), "component")
+    grouped = join_stored(members, groups, ["component"], "inner")
     return stations.join(grouped, "station_id", "left").select(
         "station_id",
         F.coalesce("group_id", "station_id").alias("group_id"),

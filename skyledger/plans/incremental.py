@@ -9,7 +9,7 @@ from skyledger.functions.calendar import year_and_month
 from skyledger.functions.weather import finite_measures
 from skyledger.operators.models import monthly_mart
 from skyledger.operators.revisions import dated_revisions, newest_per_day
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import join_lookup
 from skyledger.schemas import MONTHLY_SUMMARY, RAW_DAYS, REVISIONS, STATION, STATION_MONTH
 from skyledger.sinks.partitioned import BY_YEAR, by_station
 from skyledger.sinks.revisable import RevisableDays
@@ -62,11 +62,9 @@ class IncrementalMart:
             .groupBy(*STATION_MONTH)
             .agg(F.collect_list("date").alias("revised_dates"))
         )
-        unrevised = (
-            raw.withColumns(year_and_month())
-            .join(broadcast_if_small(touched, touched_count), list(STATION_MONTH))
-            .where(~F.array_contains("revised_dates", F.col("date")))
-        )
+        days = raw.withColumns(year_and_month())
+        in_touched = join_lookup(days, touched, touched_count, STATION_MONTH, "inner")
+        unrevised = in_touched.where(~F.array_contains("revised_dates", F.col("date")))
         current = unrevised.select(*RAW_DAYS.names).unionByName(winners.select(*RAW_DAYS.names))
         self._table.update(monthly_mart(current).withColumn("refreshed", F.lit(True)))
 
