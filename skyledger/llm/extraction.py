@@ -23,6 +23,7 @@ from skyledger.storage import materialize
 
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 _CONTAINERS = frozenset("div section main form center table tbody tr td".split())
+_TABLE_PARTS = frozenset("thead tr th td".split())
 # A slot is a menu if links make up this share of its text.
 _MENU_LINK_SHARE = 0.8
 # Text belongs to the template if it is the same on this many pages, and on half of all.
@@ -264,11 +265,11 @@ def _characters(fillings: set[Filling]) -> int:
 def _is_furniture(pattern: Pattern, in_article: bool) -> bool:
     """Tell whether the markup declares an element to be something other than the article."""
     tag, *words = pattern.label.split(".")
-    if tag == "header" or "header" in words:
+    if tag == "header" or ("header" in words and not (in_article and tag in _TABLE_PARTS)):
         return not (in_article and any(_find(pattern, HEADINGS)))
     if tag not in _FURNITURE_TAGS and FURNITURE_WORDS.isdisjoint(words):
         return False
-    # A form or a container with a name such as 'has-sidebar' may well enclose the whole page.
+    # A form or a container with a name such as 'sidebar-left' may well enclose the whole page.
     has_story = any(_find(pattern, {"h1"})) and any(_find(pattern, {"p"}))
     encloses = tag in ("div", "section", "form", "article", "main") and not in_article
     return not (encloses and (has_story or any(_find(pattern, {"main"}))))

@@ -52,6 +52,9 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as 'has-ads', or an article's 'tag-social', say what goes with it and not what it is.
+_COMPANION = re.compile(r"(?<![\w-])(?:has|with|without)[-_][\w-]+")
+_TOPIC = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -86,6 +89,7 @@ def _describe(tag: str, attributes: str) -> tuple[list[str], bool]:
         # A heading's id repeats its text, and says nothing about its role.
         values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _COMPANION.sub("", _TOPIC.sub("", names) if tag == "article" else names)
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return sorted({word.lower() for word in _NAME_WORD.findall(names)}), hidden
 

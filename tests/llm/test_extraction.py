@@ -144,3 +144,28 @@ def test_odd_pages_and_a_host_with_many_layouts(spark, without_broadcasts, eithe
     extracted = extract_main_text(rows, layouts_per_wrapper=10)
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
     assert host_wrappers(rows, layouts_per_wrapper=10).where("host = 'many.example'").count() == 4
+
+
+def test_names_for_what_goes_with_an_element_do_not_make_it_furniture(spark):
+    cases = [
+        ('<article><h1>T</h1><div class="body has-ads"><p>a<div class=ad>x</div><p>b', "T\na\nb"),
+        ("<article><h1>T</h1><div class=with_comments><p>a</div><div id=comments>x", "T\na"),
+        ('<article class="post category-social tag-cookies"><h2>T</h2><p>a', "T\na"),
+        ('<article><p>a <span class="without-ads">b</span><div class="share has-icons">x', "a b"),
+        ('<article><p>a<div class="category-menu">x</div><div class="box-with-ads">y', "a"),
+    ]
+    rows = [(n, f"http://{n}.example", html) for n, (html, _) in enumerate(cases)]
+    expected = [(n, url, cases[n][1]) for n, url, _ in rows]
+    assert_rows(extract_main_text(pages(spark, rows)), expected)
+
+
+def test_posts_on_different_topics_share_a_layout():
+    posts = (f'<article class="post post-{n} tag-{"ab"[n]}"><p>text' for n in range(2))
+    assert {read_page(html).layout for html in posts} == {"<article.post><p>#</></>"}
+
+
+def test_the_header_row_of_a_table_stays_only_inside_an_article(spark):
+    grid = '<table><tr class="header"><td>top<tr><td>rest</table>'
+    rows = [(1, "http://a.example", f"<article><p>a</p>{grid}"), (2, "http://b.example", grid)]
+    extracted = extract_main_text(pages(spark, rows)).drop("url")
+    assert_rows(extracted, [(1, "a\ntop\nrest"), (2, "rest")])
