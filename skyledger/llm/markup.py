@@ -127,7 +127,11 @@ class _Reader:
         if tag in _BREAKS or tag in _VOID:
             return
         words, hidden = _describe(tag, attributes) if attributes else ((), False)
-        if tag in BLOCK_TAGS:
+        kind = tag
+        if "-" in tag and FURNITURE_WORDS.intersection(tag.split("-")):
+            # A custom element such as `cookie-notice` is a container that its own name describes.
+            kind, words = "div", sorted({*words, *_NAME_WORD.findall(tag)})
+        if kind in BLOCK_TAGS:
             ended = _IMPLIED_ENDS.get(tag, ())
             while self._open[-1].tag == "p" or self._open[-1].tag in ended:
                 self._close()
@@ -135,7 +139,7 @@ class _Reader:
             if not unread:
                 self._end_block()
             shown = not unread and len(self._open) <= _MAX_DEPTH
-            self._push(tag, ".".join([tag, *words]) if shown else "", unread)
+            self._push(tag, ".".join([kind, *words]) if shown else "", unread)
         elif self._open[-1].unread or hidden or tag in _UNREAD or _ADVERT_WORDS.intersection(words):
             if not attributes.endswith("/"):
                 self._push(tag, "", unread=True)

@@ -169,3 +169,9 @@ def test_the_header_row_of_a_table_stays_only_inside_an_article(spark):
     rows = [(1, "http://a.example", f"<article><p>a</p>{grid}"), (2, "http://b.example", grid)]
     extracted = extract_main_text(pages(spark, rows)).drop("url")
     assert_rows(extracted, [(1, "a\ntop\nrest"), (2, "rest")])
+
+
+def test_a_custom_element_is_a_block_if_its_name_marks_it_as_furniture():
+    page = read_page("<p>a <time-ago>b</time-ago></p><cookie-notice>x</cookie-notice>c")
+    assert page.blocks == ["a b", "x", "c"]
+    assert page.layout == "<p>#</><div.cookie.notice>#</>#"
