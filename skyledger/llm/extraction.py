@@ -3,9 +3,13 @@
 Pages are read once. Their slots are then summed up by host and layout, so that inference sees each
 layout once however many pages have it. The wrapper tells which slots hold template text or menus,
 and where the text that varies is concentrated. The chosen slots go back to the pages.
+
+A host with many layouts is merged in families, and their wrappers again, level by level, until one
+is left. The roles of its slots, judged by the sums of the whole host, are handed back down.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from zlib import crc32
 
 import pyarrow as pa
@@ -17,7 +21,7 @@ from skyledger.llm.arrays import text_slices
 from skyledger.llm.documents import fingerprint
 from skyledger.llm.markup import FURNITURE_WORDS, HEADINGS, Page, read_page
 from skyledger.llm.urls import url_host
-from skyledger.llm.wrappers import TEXT, Filling, Pattern, infer_wrapper, layout_pattern
+from skyledger.llm.wrappers import TEXT, Filling, Pattern, layout_pattern, merge_by_code
 from skyledger.operators.skew import join_lookup, join_stored
 from skyledger.storage import materialize
 
@@ -32,6 +36,8 @@ _TEMPLATE_PAGES = 4
 _TEMPLATE_WEIGHT = 0.1
 # Text of less than this share is minor beside other text.
 _MINOR = 0.25
+# The bits of a slot's role.
+_MENU, _TEMPLATE = 1, 2
 
 _NUMBERS = pa.list_(pa.int64())
 _READ = pa.schema(
@@ -44,17 +50,41 @@ _READ = pa.schema(
         "digests": _NUMBERS,
     }
 )
-_INFERRED = pa.schema(
-    {"layout_id": pa.binary(), "wanted": pa.string(), "host": pa.string(), "wrapper": pa.string()}
+_SUMS = ("pages", "characters", "linked")
+_FILLINGS = pa.list_(pa.struct({name: pa.int64() for name in ("slot", *_SUMS, "constant")}))
+# One row for each member of a family. A family goes by the `layout_id` of its first member.
+_MERGED = pa.schema(
+    {
+        "layout_id": pa.binary(),
+        "layout": pa.string(),
+        "fillings": _FILLINGS,
+        "family_id": pa.binary(),
+        # For each of the member's slots, the slot of the family's wrapper that holds it.
+        "places": _NUMBERS,
+        # Only in a family that spans its host.
+        "roles": _NUMBERS,
+        "mostly_varies": pa.bool_(),
+        # Only for the first member.
+        "wrapper": pa.struct(
+            {
+                "host": pa.string(),
+                "families": pa.int64(),
+                "pages": pa.int64(),
+                "layout": pa.string(),
+                "fillings": _FILLINGS,
+            }
+        ),
+    }
 )
+_CHOSEN = pa.schema({"layout_id": pa.binary(), "wanted": pa.binary()})
 
 
 def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataFrame:
     """Return `page_id`, `url` and the main `text` of each page's `html`, one block per line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out.
-    A host with more than `layouts_per_wrapper` different layouts gets several wrappers, which
-    bounds the work of one task; every page takes part in one of them.
+    Each host gets one wrapper. About `layouts_per_wrapper` layouts or partial wrappers at most are
+    merged in one place, which spreads the work and has no effect on the result.
 
     Null, empty and textless HTML give an empty text, and HTML of any length is read whole. Pages
     whose URL is null or has no host count as one host. Repeated rows each get their row, and ids
@@ -62,8 +92,8 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataF
     gives an empty result, and other columns are ignored, whatever their names.
     """
     read = _read(pages)
-    inferred = _infer(read, layouts_per_wrapper)
-    choices = materialize(inferred.select("layout_id", F.col("wanted").cast("binary")))
+    layouts = _hand_down_roles(_infer(read, layouts_per_wrapper))
+    choices = materialize(layouts.mapInArrow(_choose_slots, from_arrow_schema(_CHOSEN)))
     # A choice has one character per slot, so a long one counts as several narrow rows.
     size = choices.agg(F.zeroifnull(F.sum(1 + F.floor(F.length("wanted") / 64)))).first()[0]
     blocks = F.filter(
@@ -74,9 +104,10 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataF
 
 
 def host_wrappers(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataFrame:
-    """Return each `host` with the `wrapper`s that extraction infers for it, for inspection."""
-    inferred = _infer(_read(pages), layouts_per_wrapper)
-    return inferred.where(F.col("wrapper").isNotNull()).select("host", "wrapper")
+    """Return each `host` with the `wrapper` that extraction infers for it, for inspection."""
+    merged = reduce(DataFrame.union, _infer(_read(pages), layouts_per_wrapper))
+    whole = merged.where(F.col("wrapper.families") == 1)
+    return whole.select("wrapper.host", F.col("wrapper.layout").alias("wrapper"))
 
 
 def _read(pages: DataFrame) -> DataFrame:
@@ -109,7 +140,29 @@ def _summarise(page: Page) -> tuple:
     return page.layout, page.blocks, page.slots, characters, linked, digests
 
 
-def _infer(read: DataFrame, layouts_per_wrapper: int) -> DataFrame:
+def _infer(read: DataFrame, layouts_per_wrapper: int) -> list[DataFrame]:
+    """Merge each host's layouts into one wrapper. Return the levels, from the layouts upwards."""
+    members, levels = _layouts(read, layouts_per_wrapper), []
+    # Numbers of families are powers of two, so that each family is a branch for `merge_by_code`.
+    fan_in = max(2, 1 << (layouts_per_wrapper.bit_length() - 1))
+    while not (levels and members.isEmpty()):
+        level = materialize(
+            members.withColumn("code", F.xxhash64("layout_id"))
+            .withColumn("family", F.pmod("code", "families"))
+            .groupBy("host", "family")
+            .applyInArrow(_merge_family, from_arrow_schema(_MERGED))
+        )
+        levels.append(level)
+        members = (
+            level.where(F.col("wrapper.families") > 1)
+            .select("layout_id", "wrapper.*")
+            .withColumn("families", F.ceil(F.col("families") / fan_in))
+        )
+    return levels
+
+
+def _layouts(read: DataFrame, layouts_per_wrapper: int) -> DataFrame:
+    """Return each layout that holds text, with its fillings and its host's number of families."""
     summaries = F.posexplode(F.arrays_zip("characters", "linked", "digests")).alias("slot", "own")
     is_constant = F.min("own.digests") == F.max("own.digests")
     filling = F.struct("slot", "pages", "characters", "linked", "constant")
@@ -126,46 +179,93 @@ def _infer(read: DataFrame, layouts_per_wrapper: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(filling)).alias("fillings"))
     )
     layouts = materialize(read.select("host", "layout_id", "layout").distinct())
-    counts = layouts.groupBy("host").agg(F.ceil(F.count("*") / layouts_per_wrapper).alias("count"))
+    doublings = F.greatest(F.ceil(F.log2(F.count("*") / layouts_per_wrapper)), F.lit(0))
+    counts = layouts.groupBy("host").agg(F.pow(2, doublings).cast("long").alias("families"))
     return (
         join_stored(layouts, counts, ["host"], "inner")
         .join(fillings, "layout_id")
-        .withColumn("family", F.pmod(F.xxhash64("layout_id"), "count"))
-        .groupBy("host", "family")
-        .applyInArrow(_infer_family, from_arrow_schema(_INFERRED))
+        .withColumn("pages", F.col("fillings")[0]["pages"])
     )
 
 
-def _infer_family(family: pa.Table) -> pa.Table:
-    """Infer one wrapper, and mark each slot of each layout as `wanted` (1) or not (0)."""
-    layouts = family.to_pylist()
-    layouts.sort(key=lambda own: (-own["fillings"][0]["pages"], own["layout"]))
-    patterns = [
-        layout_pattern(own["layout"], (Filling(number, **filling) for filling in own["fillings"]))
-        for number, own in enumerate(layouts)
-    ]
-    wrapper = infer_wrapper(patterns)
-    finder = _ArticleFinder(wrapper, sum(own["fillings"][0]["pages"] for own in layouts))
-    for own, pattern in zip(layouts, patterns):
-        wanted = finder.article_slots(pattern)
-        own["wanted"] = "".join("01"[slot in wanted] for slot in range(len(own["fillings"])))
-    layouts[0]["wrapper"] = "".join(map(str, wrapper.children))
-    return pa.Table.from_pylist(layouts, _INFERRED)
+def _pattern(member: dict, number: int = 0) -> Pattern:
+    return layout_pattern(member["layout"], (Filling(number, **own) for own in member["fillings"]))
+
+
+def _merge_family(family: pa.Table) -> pa.Table:
+    """Merge layouts, or the wrappers of smaller families, and note where each slot ends up."""
+    members = sorted(family.to_pylist(), key=lambda own: own["layout_id"])
+    wrapper = merge_by_code([(own["code"], _pattern(own, n)) for n, own in enumerate(members)])
+    first, pages, pooled = members[0], sum(own["pages"] for own in members), []
+    for own in members:
+        own.update(family_id=first["layout_id"], places=[0] * len(own["fillings"]))
+    for place, slot in enumerate(wrapper.slots()):
+        fillings = list(slot.fillings())
+        sums = {name: sum(getattr(own, name) for own in fillings) for name in _SUMS}
+        pooled.append({"slot": place, **sums, "constant": slot.constant})
+        for filling in fillings:
+            members[filling.layout]["places"][filling.slot] = place
+    if first["families"] == 1:
+        roles, mostly_varies = _judge_slots(pooled, pages)
+        for own in members:
+            own.update(roles=[roles[at] for at in own["places"]], mostly_varies=mostly_varies)
+    written = "".join(map(str, wrapper.children))
+    first["wrapper"] = first | {"pages": pages, "layout": written, "fillings": pooled}
+    return pa.Table.from_pylist(members, _MERGED)
+
+
+def _judge_slots(slots: Sequence[dict], pages: int) -> tuple[list[int], bool]:
+    """Return the role of each slot of a host, and whether more of its text varies than is fixed."""
+    roles, varying, fixed = [], 0, 0
+    for slot in slots:
+        is_menu = slot["linked"] >= _MENU_LINK_SHARE * slot["characters"]
+        is_fixed = slot["constant"] is not None and slot["pages"] >= max(_TEMPLATE_PAGES, pages / 2)
+        roles.append(_MENU * is_menu | _TEMPLATE * is_fixed)
+        if is_fixed:
+            fixed += slot["characters"]
+        elif not is_menu:
+            varying += slot["characters"]
+    return roles, varying > fixed
+
+
+def _hand_down_roles(levels: Sequence[DataFrame]) -> DataFrame:
+    """Return each layout with the roles that its slots have in the wrapper of the whole host."""
+    own, verdict = ["layout_id", "layout", "fillings"], ["roles", "mostly_varies"]
+    judged = levels[-1].select(*own, *verdict)
+    for level in reversed(levels[:-1]):
+        families = judged.select(F.col("layout_id").alias("family_id"), *verdict)
+        roles = F.transform("places", lambda place: F.get("roles", place.cast("int")))
+        judged = (
+            level.where(F.col("roles").isNull())
+            .drop(*verdict)
+            .join(families.hint("merge"), "family_id")
+            .select(*own, roles.alias("roles"), "mostly_varies")
+            .union(level.where(F.col("roles").isNotNull()).select(*own, *verdict))
+        )
+    return judged
+
+
+def _choose_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark each slot of each layout as `wanted` (1) or not (0)."""
+    for batch in batches:
+        for some in text_slices(batch["layout"]):
+            layouts = batch[some].to_pylist()
+            for own in layouts:
+                pattern = _pattern(own)
+                finder = _ArticleFinder(pattern, own["roles"], own["mostly_varies"])
+                wanted = finder.article_slots(pattern)
+                own["wanted"] = bytes(b"01"[slot in wanted] for slot in range(len(own["roles"])))
+            yield pa.RecordBatch.from_pylist(layouts, _CHOSEN)
 
 
 class _ArticleFinder:
     """Finds the article in a layout, from what the wrapper knows about the layout's slots."""
 
-    def __init__(self, wrapper: Pattern, pages: int):
-        self._menus, self._template = set(), set()
-        for slot in wrapper.slots():
-            fillings = list(slot.fillings())
-            _, _, filled, characters, linked, _ = zip(*fillings)
-            if sum(linked) >= _MENU_LINK_SHARE * sum(characters):
-                self._menus.update(fillings)
-            if slot.constant is not None and sum(filled) >= max(_TEMPLATE_PAGES, pages / 2):
-                self._template.update(fillings)
-        self._mostly_varies = _characters(self._varying(wrapper)) > _characters(self._template)
+    def __init__(self, layout: Pattern, roles: Sequence[int], mostly_varies: bool):
+        fillings = _fillings(layout)
+        self._menus = {own for own in fillings if roles[own.slot] & _MENU}
+        self._template = {own for own in fillings if roles[own.slot] & _TEMPLATE}
+        self._mostly_varies = mostly_varies
 
     def article_slots(self, layout: Pattern) -> set[int]:
         """Return the numbers of the slots that hold the main text."""

@@ -1,6 +1,6 @@
 """Inferring a site's wrapper: a union-free regular expression that matches all its layouts.
 
-The first layout is the first wrapper, and each further one is aligned with it. What only one side
+Each layout is a wrapper of its own, and wrappers are aligned two at a time. What only one side
 has is a mismatch. If it looks like what stands next to it, both become one repeated group, and
 otherwise it becomes optional. Aligned texts share a slot, which pools what is known about them:
 text that is the same on every page belongs to the template, and text that varies is data.
@@ -17,7 +17,8 @@ from typing import NamedTuple
 TEXT, GROUP = "#", ""
 
 _LONGEST_GROUP = 4
-_LAYOUT_TOKEN = re.compile(r"<[^>]*>|[#+]")
+_CODE_BITS = 64
+_LAYOUT_TOKEN = re.compile(r"<[^>]*>|[#+?*()]")
 
 
 class Filling(NamedTuple):
@@ -88,20 +89,20 @@ _ANCHORS: Sequence[Callable[[Pattern], Hashable]] = (
 
 
 def layout_pattern(layout: str, fillings: Iterable[Filling]) -> Pattern:
-    """Return the pattern of one layout, given the fillings of its slots in order."""
+    """Return the pattern of a layout or written wrapper, given its slots' fillings in order."""
     fillings, unfinished = iter(fillings), [(GROUP, [])]
     for token in _LAYOUT_TOKEN.findall(layout):
         siblings = unfinished[-1][1]
         if token == TEXT:
             filling = next(fillings)
             siblings.append(Pattern(TEXT, sources=(filling,), constant=filling.constant))
-        elif token == "+":
-            siblings[-1] = replace(siblings[-1], repeated=True)
-        elif token == "</>":
+        elif token in ("?", "+", "*"):
+            siblings[-1] = replace(siblings[-1], optional=token != "+", repeated=token != "?")
+        elif token in ("</>", ")"):
             label, children = unfinished.pop()
             unfinished[-1][1].append(Pattern(label, tuple(children)))
         else:
-            unfinished.append((token[1:-1], []))
+            unfinished.append((GROUP if token == "(" else token[1:-1], []))
     return Pattern(GROUP, tuple(unfinished[0][1]))
 
 
@@ -110,6 +111,18 @@ def infer_wrapper(patterns: Iterable[Pattern]) -> Pattern:
     return reduce(_generalise, patterns)
 
 
+def merge_by_code(coded: Sequence[tuple[int, Pattern]], bit: int = 0) -> Pattern:
+    """Infer a wrapper along the binary tree that the patterns' codes spell, lowest bit first.
+
+    Alignment depends on the order of merging, and the tree fixes that order. Patterns whose codes
+    end in the same bits can therefore be merged beforehand, elsewhere, with the same result.
+    """
+    if len(coded) == 1 or bit == _CODE_BITS:
+        return infer_wrapper(pattern for _, pattern in coded)
+    halves = ([own for own in coded if own[0] >> bit & 1 == side] for side in (0, 1))
+    return infer_wrapper([merge_by_code(half, bit + 1) for half in halves if half])
+
+
 def _generalise(ours: Pattern, theirs: Pattern) -> Pattern:
     return Pattern(
         ours.label,

@@ -1,5 +1,6 @@
 """Reading HTML, inferring wrappers and extracting articles. All pages are made up for the tests."""
 
+import random
 import re
 from zlib import crc32
 
@@ -9,9 +10,16 @@ from hypothesis import strategies as st
 
 from skyledger.llm.extraction import extract_main_text, host_wrappers
 from skyledger.llm.markup import read_page
-from skyledger.llm.wrappers import GROUP, TEXT, Filling, infer_wrapper, layout_pattern
+from skyledger.llm.wrappers import (
+    GROUP,
+    TEXT,
+    Filling,
+    infer_wrapper,
+    layout_pattern,
+    merge_by_code,
+)
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import assert_rows, table
+from tests.support import assert_rows, rows_of, table
 
 TAGS = ["<div>", "</div>", "<p>", "<h2>", "</h2>", "<ul><li>", "<li>", "</ul>", "<dt>", "<dd>"]
 SOUP = st.lists(st.sampled_from([*TAGS, "a", "b", "c", "<br>"]), max_size=25).map("".join)
@@ -118,6 +126,14 @@ def test_a_wrapper_matches_all_its_pages_and_holds_each_slot_once(sources):
     assert held == [(n, slot) for n, own in enumerate(layouts) for slot in range(own.count(TEXT))]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(SOUP, min_size=1, max_size=8))
+def test_a_wrapper_of_wrappers_matches_all_their_pages(sources):
+    wrapper = merge_by_code(list(enumerate(map(wrapper_of, sources))))
+    for tokens in (re.findall("<[^>]*>|#", read_page(html).layout) for html in sources):
+        assert len(tokens) in ends(wrapper, tokens, {0})
+
+
 def test_articles_are_found_with_and_without_telling_markup(spark):
     sites = {"http://marked.example/": marked_up_page, "http://bare.example/": bare_page}
     rows = [(n, url, page(n)) for url, page in sites.items() for n in range(24)]
@@ -143,7 +159,35 @@ def test_odd_pages_and_a_host_with_many_layouts(spark, without_broadcasts, eithe
     rows = pages(spark, [case[:3] for case in cases])
     extracted = extract_main_text(rows, layouts_per_wrapper=10)
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
-    assert host_wrappers(rows, layouts_per_wrapper=10).where("host = 'many.example'").count() == 4
+    assert host_wrappers(rows, layouts_per_wrapper=10).where("host = 'many.example'").count() == 1
+
+
+def own_element(number):
+    """Return a footer that gives a page a layout of its own."""
+    name = "".join(chr(ord("a") + int(digit)) for digit in str(number))
+    return f'<footer class="x{name}">Page {number}</footer>'
+
+
+@pytest.mark.parametrize("layouts_per_wrapper", [10, 10_000])
+def test_template_text_is_judged_over_the_whole_of_a_skewed_host(spark, layouts_per_wrapper):
+    def page(number, extra=""):
+        title, *paragraphs = story(number)
+        body = f"<h1>{title}</h1><div>Print this page</div><p>{'<p>'.join(paragraphs)}</p>"
+        return f"<article>{body}{extra}</article>{own_element(number)}"
+
+    cases = [(page(n), story(n)) for n in range(200)]
+    cases += [(page(200, "<pre>x = 1</pre>"), [*story(200), "x = 1"])] * 30
+    rows = pages(spark, [(n, "http://a.example", html) for n, (html, _) in enumerate(cases)])
+    expected = [(n, "\n".join(blocks)) for n, (_, blocks) in enumerate(cases)]
+    assert_rows(extract_main_text(rows, layouts_per_wrapper).drop("url"), expected)
+
+
+def test_the_size_of_families_changes_neither_wrappers_nor_texts(spark):
+    chance, pieces = random.Random(0), [*TAGS, "a", "b", "c", "<a href=/>d</a>"]
+    soups = ["".join(chance.choices(pieces, k=20)) for _ in range(120)]
+    rows = pages(spark, [(n, f"http://{n // 115}.example", html) for n, html in enumerate(soups)])
+    for result in (host_wrappers, extract_main_text):
+        assert_rows(result(rows, 6), rows_of(result(rows, 10_000)))
 
 
 def test_names_for_what_goes_with_an_element_do_not_make_it_furniture(spark):
