@@ -1,8 +1,9 @@
 """Finding licence texts and notices in documents, by winnowed fingerprints and banded alignment.
 
-The templates' word triples are winnowed into an inverted index. Every triple of a document is
-looked up there, so any run of six words shared with a template is noticed, as is any whole shorter
-template. A hit says where in the document the template would begin. In a band around that
+The templates' word triples are winnowed into an inverted index, by default with a window that keeps
+them all. Every triple of a document is looked up there. A few inserted words can break all triples
+of a notice, so wordings are also sought by their rarest words, which misses none that has the
+required coverage. A hit says where in the document the template would begin. In a band around that
 diagonal, the template is aligned with the document word by word.
 """
 
@@ -24,12 +25,14 @@ from skyledger.llm.license_templates import standard_templates
 from skyledger.llm.words import ALPHANUMERIC, Words
 from skyledger.llm.workers import PerWorker
 
-_SHINGLE_WORDS, _WINNOW_WINDOW = 3, 4
+_SHINGLE_WORDS = 3
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _WIDEST_BAND = 32
 # The words of `ALPHANUMERIC`, for finding their positions in characters.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _SIEVE_SIZE = 1 << 20
+# Texts are laid this many words apart, so that no band reaches from one into the next.
+_TEXT_SPACING = 1 << 34
 
 _MATCHES = pa.list_(
     pa.struct(
@@ -47,7 +50,7 @@ class Alignment(NamedTuple):
     end: int
 
 
-def winnow(hashes: np.ndarray, window: int = _WINNOW_WINDOW) -> np.ndarray:
+def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     """Return the position of the smallest hash of every window, the rightmost one in a tie."""
     if not len(hashes):
         return np.zeros(0, np.int64)
@@ -85,6 +88,9 @@ class LicenseScanner:
     admits excerpts of long texts. Where matches overlap, the higher alignment score wins, then the
     higher coverage, then the earlier template.
 
+    Whatever aligns with `min_coverage` is found, except that a template of just three words must
+    stand unbroken. An excerpt is found if it has `excerpt_window` + 2 template words in a row.
+
     Null and empty texts have no matches, texts of any length are searched whole, and repeated rows
     each get their row. An empty table gives an empty result, and other columns are ignored,
     whatever their names. Templates of fewer than three words are refused.
@@ -93,6 +99,7 @@ class LicenseScanner:
     templates: Sequence[tuple[str, str]] = field(default_factory=standard_templates)
     min_coverage: float = 0.85
     min_words: int = 25
+    excerpt_window: int = 1
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Return `doc_id` and its `matches` in text order, each with `license` and `coverage`.
@@ -119,14 +126,20 @@ class _Index:
         lengths, shingles = np.diff(words.offsets), words.shingles(_SHINGLE_WORDS)
         if (lengths < _SHINGLE_WORDS).any():
             raise ValueError(f"a template needs {_SHINGLE_WORDS} words or more")
-        self._words = [own.tolist() for own in np.split(words.hashes, words.offsets[1:-1])]
-        needed = np.ceil(lengths * scanner.min_coverage - 1e-9)
-        self._needed = needed.clip(1, scanner.min_words).tolist()
+        self._hashes = np.split(words.hashes, words.offsets[1:])[:-1]
+        self._words = [own.tolist() for own in self._hashes]
+        covering = np.ceil(lengths * scanner.min_coverage - 1e-9).clip(1).astype(int)
+        self._covering = covering.tolist()
+        self._needed = covering.clip(1, scanner.min_words).tolist()
+        # The band never reaches a repeat of the template that follows at once.
+        self._bands = np.minimum(3 + lengths // 8, lengths - 1).clip(0, _WIDEST_BAND).tolist()
+        self._word_sieve = np.zeros(_SIEVE_SIZE, bool)
+        self._word_sieve[words.hashes & (_SIEVE_SIZE - 1)] = True
 
         self._postings = defaultdict(list)
         self._sieve = np.zeros(_SIEVE_SIZE, bool)
         for template, own in enumerate(np.split(shingles.hashes, shingles.offsets[1:-1])):
-            for position in winnow(own).tolist():
+            for position in winnow(own, scanner.excerpt_window).tolist():
                 self._postings[int(own[position])].append((template, position))
                 self._sieve[own[position] & (_SIEVE_SIZE - 1)] = True
 
@@ -142,6 +155,8 @@ class _Index:
         for text, at, code in zip(owners.tolist(), positions.tolist(), codes.tolist()):
             for template, position in self._postings.get(code, ()):
                 candidates[text].add((template, at - position))
+        for text, template, diagonal in self._covering_candidates(words):
+            candidates[text].add((template, diagonal))
 
         matches = [[] for _ in range(len(texts))]
         for text, diagonals in candidates.items():
@@ -154,11 +169,38 @@ class _Index:
                 ]
         return matches
 
+    def _covering_candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Yield text, template and diagonal wherever the required coverage is within reach."""
+        known = np.flatnonzero(self._word_sieve[words.hashes.view(np.int64) & (_SIEVE_SIZE - 1)])
+        known = known[np.argsort(words.hashes[known], kind="stable")]
+        owners = np.searchsorted(words.offsets, known, "right") - 1
+        codes, places = words.hashes[known], owners * _TEXT_SPACING + known - words.offsets[owners]
+        for number, template in enumerate(self._hashes):
+            starts, ends = codes.searchsorted(template), codes.searchsorted(template, "right")
+            spare = len(template) - self._covering[number]
+            if len(template) == _SHINGLE_WORDS or (starts == ends).sum() > spare:
+                continue
+            occurrences = [places[start:end] for start, end in zip(starts, ends)]
+            for first, last in _reachable_runs(occurrences, self._bands[number], spare):
+                text = (first + _TEXT_SPACING // 2) // _TEXT_SPACING
+                run = range(first - text * _TEXT_SPACING, last - text * _TEXT_SPACING + 1)
+                own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+                yield from ((text, number, at) for at in self._worth_aligning(number, own, run))
+
+    def _worth_aligning(self, number: int, words: np.ndarray, run: range) -> Sequence[int]:
+        """For a long template, let a run's middle stand for it if no other diagonal does better."""
+        template, band, covering = self._words[number], self._bands[number], self._covering[number]
+        if covering == self._needed[number]:
+            return run
+        start, middle = max(run[0] - band, 0), run[len(run) // 2]
+        near = words[start : run[-1] + len(template) + band].tolist()
+        best = align(template, near, middle - start, band + len(run) // 2)
+        is_alone = max(best.start, len(near) - best.end) < covering
+        return [middle] if is_alone and align(template, near, middle - start, band) == best else run
+
     def _alignments(self, words: list[int], diagonals: set[tuple[int, int]]) -> Iterator[tuple]:
         for number, diagonal in diagonals:
-            template, needed = self._words[number], self._needed[number]
-            # The band never reaches a repeat of the template that follows at once.
-            band = min(3 + len(template) // 8, len(template) - 1, _WIDEST_BAND)
+            template, needed, band = self._words[number], self._needed[number], self._bands[number]
             # An alignment cannot match more words than the band holds of the template's.
             near = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
             if sum(map(near.__contains__, template)) >= needed:
@@ -167,6 +209,28 @@ class _Index:
                     yield alignment, alignment.matched / len(template), number
 
 
+def _reachable_runs(
+    occurrences: Sequence[np.ndarray], band: int, spare: int
+) -> list[tuple[int, int]]:
+    """Return the ends of each run of diagonals on which at most `spare` template words are absent.
+
+    `occurrences` has the sorted places of each template word. One of any `spare` + 1 words must be
+    in the band, so only the surroundings of the rarest are tried.
+    """
+    by_rarity = sorted(enumerate(occurrences), key=lambda own: len(own[1]))
+    hits = np.concatenate([places - position for position, places in by_rarity[: spare + 1]])
+    diagonals = np.unique(hits[:, None] + np.arange(-band, band + 1))
+    absent = np.zeros(len(diagonals), np.int64)
+    for position, places in by_rarity:
+        centres = diagonals + position
+        absent += places.searchsorted(centres - band) == places.searchsorted(centres + band + 1)
+        diagonals, absent = diagonals[absent <= spare], absent[absent <= spare]
+        if not len(diagonals):
+            return []
+    runs = np.split(diagonals, np.flatnonzero(np.diff(diagonals) > 1) + 1)
+    return [(int(run[0]), int(run[-1])) for run in runs]
+
+
 def _without_overlaps(found: Iterator[tuple], word_count: int) -> list[tuple]:
     """Pick the best of (alignment, coverage, template) wherever some overlap; sort by position."""
     taken, chosen = np.zeros(word_count, bool), []

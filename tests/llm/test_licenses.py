@@ -1,5 +1,8 @@
 """Licence scans: winnowing and alignment against their definitions, and planted notices."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 
 from skyledger.llm.license_templates import standard_templates
 from skyledger.llm.licenses import LicenseScanner, align, winnow
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
@@ -23,6 +26,26 @@ def scanned(spark, texts, scanner=None):
     ]
 
 
+def words_of(text):
+    return re.findall("[0-9a-z]+", text.lower())
+
+
+def aligned_everywhere(words, templates):
+    """Return what `scanned` should, by aligning every template at every diagonal."""
+    found, chosen = [], []
+    for number, (name, wording) in enumerate(templates):
+        template = words_of(wording)
+        band = min(3 + len(template) // 8, len(template) - 1, 32)
+        for diagonal in range(-len(template) - band, len(words) + band):
+            own = align(template, words, diagonal, band)
+            if (coverage := own.matched / len(template)) >= 0.85 or own.matched >= 25:
+                found.append((-own.score, -coverage, number, own.start, own.end, name))
+    for _, coverage, _, start, end, name in sorted(found):
+        if all(end <= other[0] or other[1] <= start for other in chosen):
+            chosen.append((start, end, name, round(-coverage, 2)))
+    return [(name, share, " ".join(words[start:end])) for start, end, name, share in sorted(chosen)]
+
+
 def test_every_window_has_a_fingerprint():
     hashes = np.random.default_rng(0).integers(20, size=500)
     chosen = set(winnow(hashes, 4).tolist())
@@ -74,6 +97,42 @@ def test_edited_repeated_and_distant_notices_are_found(spark):
     ]
 
 
+def test_notices_with_inserted_words_are_found(spark):
+    notices = {
+        "Released under the terms of the MIT License": "MIT",
+        "Released under the terms of the BSD 3-Clause License": "BSD-3-Clause",
+        "Released under the CC BY 4.0": "CC-BY-4.0",
+        "Licensed under the CC0 1.0 Universal": "CC0-1.0",
+        "Released freely under the permissive MIT License": "MIT",
+    }
+    assert scanned(spark, list(notices)) == [[(name, 1.0, text)] for text, name in notices.items()]
+
+
+def test_the_scan_equals_alignment_at_every_diagonal(spark):
+    # The notices are garbled on purpose, with words made up for the test.
+    chance, texts = random.Random(0), []
+    templates = [own for own in standard_templates() if 3 < len(words_of(own[1])) < 45][::7]
+    for seed in range(300):
+        words = edited(words_of(chance.choice(templates)[1]), seed, seed % 3)
+        for _ in range(chance.randrange(6)):
+            words.insert(chance.randrange(len(words) + 1), chance.choice(["the", "of", "w1"]))
+        texts.append(words * (2 if seed % 10 == 0 else 1))
+    expected = [aligned_everywhere(words, templates) for words in texts]
+    assert sum(map(bool, expected)) > 200
+    assert scanned(spark, list(map(" ".join, texts)), LicenseScanner(templates)) == expected
+
+
+def test_an_excerpt_is_found_by_any_one_of_its_triples(spark):
+    # The licence is made up for the test.
+    words = prose(1, 100)
+    excerpts = [
+        " ".join([*words[at : at + 3], *(words[at + n] if n % 3 else "x" for n in range(3, 42))])
+        for at in range(20)
+    ]
+    found = scanned(spark, excerpts, LicenseScanner([("Long", " ".join(words))]))
+    assert found == [[("Long", 0.29, text)] for text in excerpts]
+
+
 def test_too_short_a_template_is_refused(spark):
     with pytest.raises(ValueError, match="3 words"):
         scanned(spark, [], LicenseScanner([("Short", "two words")]))
