@@ -10,6 +10,7 @@ is left. The roles of its slots, judged by the sums of the whole host, are hande
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
@@ -36,8 +37,8 @@ _TEMPLATE_PAGES = 4
 _TEMPLATE_WEIGHT = 0.1
 # Text of less than this share is minor beside other text.
 _MINOR = 0.25
-# The bits of a slot's role.
-_MENU, _TEMPLATE = 1, 2
+# The roles of a slot. The last two are bits, and may go together.
+_VARYING, _MENU, _TEMPLATE = 0, 1, 2
 
 _NUMBERS = pa.list_(pa.int64())
 _READ = pa.schema(
@@ -86,9 +87,9 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataF
     Each host gets one wrapper. About `layouts_per_wrapper` layouts or partial wrappers at most are
     merged in one place, which spreads the work and has no effect on the result.
 
-    Null, empty and textless HTML give an empty text, and HTML of any length is read whole. Pages
-    whose URL is null or has no host count as one host. Repeated rows each get their row, and ids
-    are only passed through. Of two equally likely articles, the first is taken. An empty table
+    Null, empty and textless HTML give an empty text, and HTML of any length or depth is read whole.
+    Pages whose URL is null or has no host count as one host. Repeated rows each get their row, and
+    ids are only passed through. Of two equally likely articles, the first is taken. An empty table
     gives an empty result, and other columns are ignored, whatever their names.
     """
     read = _read(pages)
@@ -251,40 +252,66 @@ def _choose_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for some in text_slices(batch["layout"]):
             layouts = batch[some].to_pylist()
             for own in layouts:
-                pattern = _pattern(own)
-                finder = _ArticleFinder(pattern, own["roles"], own["mostly_varies"])
-                wanted = finder.article_slots(pattern)
+                finder = _ArticleFinder(own["roles"], own["mostly_varies"])
+                wanted = finder.article_slots(_pattern(own))
                 own["wanted"] = bytes(b"01"[slot in wanted] for slot in range(len(own["roles"])))
             yield pa.RecordBatch.from_pylist(layouts, _CHOSEN)
 
 
+class _Contents(NamedTuple):
+    """The tags and the roles that occur in a pattern, and how much of its text is template."""
+
+    tags: set[str]
+    roles: set[int]
+    characters: int
+    fixed: int
+    has_headline: bool
+
+
 class _ArticleFinder:
     """Finds the article in a layout, from what the wrapper knows about the layout's slots."""
 
-    def __init__(self, layout: Pattern, roles: Sequence[int], mostly_varies: bool):
-        fillings = _fillings(layout)
-        self._menus = {own for own in fillings if roles[own.slot] & _MENU}
-        self._template = {own for own in fillings if roles[own.slot] & _TEMPLATE}
-        self._mostly_varies = mostly_varies
+    def __init__(self, roles: Sequence[int], mostly_varies: bool):
+        self._roles, self._mostly_varies = roles, mostly_varies
+        self._contents: dict[Pattern, _Contents] = {}
 
     def article_slots(self, layout: Pattern) -> set[int]:
         """Return the numbers of the slots that hold the main text."""
-        page = self._without_furniture(layout, in_article=False)
+        self._sum_up(layout)
+        page = self._without_furniture(layout)
+        self._sum_up(page)
         declared = self._declared_article(page)
         main = max(_find(page, {"main"}), key=self._weight, default=page)
         article = declared or self._narrow_down(main)
 
         wanted = _fillings(article)
-        fixed = wanted & self._template
+        fixed = {own for own in wanted if self._roles[own.slot] & _TEMPLATE}
         if self._mostly_varies and not declared:
             wanted -= fixed
         # If most of the text is fixed, the pages are copies of one article.
         elif 2 * _characters(fixed) < _characters(wanted):
             wanted -= fixed - _fillings(*_find(article, HEADINGS))
         if wanted and not any(_find(article, {"h1"})):
-            wanted |= self._headline(page)
+            headlines = _fillings(*_find(page, {"h1"}))
+            wanted |= {own for own in headlines if self._roles[own.slot] == _VARYING}
         return {filling.slot for filling in wanted}
 
+    def _sum_up(self, root: Pattern) -> None:
+        """Note each pattern's contents, innermost first, so that depth adds nothing to the work."""
+        for pattern in reversed(list(root.walk())):
+            inner = [self._contents[child] for child in pattern.children]
+            for filling in pattern.sources:
+                role, size = self._roles[filling.slot], filling.characters
+                inner.append(_Contents(set(), {role}, size, size if role & _TEMPLATE else 0, False))
+            tag, roles = _tag(pattern), set().union(*(own.roles for own in inner))
+            self._contents[pattern] = _Contents(
+                {tag}.union(*(own.tags for own in inner)),
+                roles,
+                sum(own.characters for own in inner),
+                sum(own.fixed for own in inner),
+                _VARYING in roles if tag == "h1" else any(own.has_headline for own in inner),
+            )
+
     def _declared_article(self, page: Pattern) -> Pattern | None:
         """Return the page's `article` element, unless it is a mere teaser beside other text."""
         articles = list(_find(page, {"article"}))
@@ -293,31 +320,40 @@ class _ArticleFinder:
         is_teaser = best and not headed and 0 < self._weight(best) < _MINOR * self._weight(page)
         return None if is_teaser else best
 
-    def _varying(self, *patterns: Pattern) -> set[Filling]:
-        return _fillings(*patterns) - self._template - self._menus
-
-    def _headline(self, pattern: Pattern) -> set[Filling]:
-        return self._varying(*_find(pattern, {"h1"}))
-
-    def _without_furniture(self, pattern: Pattern, in_article: bool) -> Pattern:
-        if pattern.label == TEXT or _tag(pattern) in HEADINGS:
-            return pattern
-        in_article = in_article or _tag(pattern) == "article"
-        children = tuple(
-            self._without_furniture(child, in_article)
-            for child in pattern.children
-            if not _is_furniture(child, in_article) and not self._is_menu(child, in_article)
-        )
-        return Pattern(pattern.label, children, repeated=pattern.repeated)
+    def _varying(self, pattern: Pattern) -> bool:
+        return _VARYING in self._contents[pattern].roles
+
+    def _headline(self, pattern: Pattern) -> bool:
+        return self._contents[pattern].has_headline
+
+    def _without_furniture(self, layout: Pattern) -> Pattern:
+        kept, waiting = {}, [(layout, False)]
+        while waiting:
+            pattern, in_article = waiting.pop()
+            if pattern.label == TEXT or _tag(pattern) in HEADINGS:
+                continue
+            in_article = in_article or _tag(pattern) == "article"
+            kept[pattern] = [
+                child
+                for child in pattern.children
+                if not _is_furniture(child, self._contents[child].tags, in_article)
+                and not self._is_menu(child, in_article)
+            ]
+            waiting += ((child, in_article) for child in kept[pattern])
+        pruned = {}
+        for pattern in reversed(kept):
+            children = tuple(pruned.get(child, child) for child in kept[pattern])
+            pruned[pattern] = Pattern(pattern.label, children, repeated=pattern.repeated)
+        return pruned[layout]
 
     def _is_menu(self, pattern: Pattern, in_article: bool) -> bool:
         if _tag(pattern) == "article" or (in_article and _tag(pattern) in {"p", *HEADINGS, TEXT}):
             return False
-        return bool(own := _fillings(pattern)) and own <= self._menus
+        return bool(roles := self._contents[pattern].roles) and all(own & _MENU for own in roles)
 
     def _weight(self, pattern: Pattern) -> float:
-        own = _fillings(pattern)
-        return _characters(own) - (1 - _TEMPLATE_WEIGHT) * _characters(own & self._template)
+        own = self._contents[pattern]
+        return own.characters - (1 - _TEMPLATE_WEIGHT) * own.fixed
 
     def _narrow_down(self, region: Pattern) -> Pattern:
         """Step into the container that holds the story, unless the text goes on beside it.
@@ -347,11 +383,12 @@ def _tag(pattern: Pattern) -> str:
 
 def _find(pattern: Pattern, tags: set[str]) -> Iterator[Pattern]:
     """Yield the outermost elements with one of the tags."""
-    if _tag(pattern) in tags:
-        yield pattern
-    else:
-        for child in pattern.children:
-            yield from _find(child, tags)
+    waiting = [pattern]
+    while waiting:
+        if _tag(own := waiting.pop()) in tags:
+            yield own
+        else:
+            waiting += reversed(own.children)
 
 
 def _fillings(*patterns: Pattern) -> set[Filling]:
@@ -362,17 +399,17 @@ def _characters(fillings: set[Filling]) -> int:
     return sum(filling.characters for filling in fillings)
 
 
-def _is_furniture(pattern: Pattern, in_article: bool) -> bool:
+def _is_furniture(pattern: Pattern, held_tags: set[str], in_article: bool) -> bool:
     """Tell whether the markup declares an element to be something other than the article."""
     tag, *words = pattern.label.split(".")
     if tag == "header" or ("header" in words and not (in_article and tag in _TABLE_PARTS)):
-        return not (in_article and any(_find(pattern, HEADINGS)))
+        return not (in_article and held_tags & HEADINGS)
     if tag not in _FURNITURE_TAGS and FURNITURE_WORDS.isdisjoint(words):
         return False
     # A form or a container with a name such as 'sidebar-left' may well enclose the whole page.
-    has_story = any(_find(pattern, {"h1"})) and any(_find(pattern, {"p"}))
+    has_story = {"h1", "p"} <= held_tags
     encloses = tag in ("div", "section", "form", "article", "main") and not in_article
-    return not (encloses and (has_story or any(_find(pattern, {"main"}))))
+    return not (encloses and (has_story or "main" in held_tags))
 
 
 def _continues(sibling: Pattern, container: Pattern) -> bool:

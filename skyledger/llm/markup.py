@@ -39,8 +39,6 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead"},
 }
-# Deeper elements only separate blocks of text, which bounds the recursion over a layout.
-_MAX_DEPTH = 60
 
 _TOKEN = re.compile(
     r"""([^<]+|<(?![a-z/!?]))
@@ -138,8 +136,7 @@ class _Reader:
             unread = hidden or self._open[-1].unread
             if not unread:
                 self._end_block()
-            shown = not unread and len(self._open) <= _MAX_DEPTH
-            self._push(tag, ".".join([kind, *words]) if shown else "", unread)
+            self._push(tag, "" if unread else ".".join([kind, *words]), unread)
         elif self._open[-1].unread or hidden or tag in _UNREAD or _ADVERT_WORDS.intersection(words):
             if not attributes.endswith("/"):
                 self._push(tag, "", unread=True)

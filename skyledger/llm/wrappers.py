@@ -4,18 +4,22 @@ Each layout is a wrapper of its own, and wrappers are aligned two at a time. Wha
 has is a mismatch. If it looks like what stands next to it, both become one repeated group, and
 otherwise it becomes optional. Aligned texts share a slot, which pools what is known about them:
 text that is the same on every page belongs to the template, and text that varies is data.
+
+Unclosed tags can nest a page to any depth, so nothing here recurses into a pattern's children.
 """
 
 import re
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from functools import cached_property, reduce
+from hashlib import blake2b
 from itertools import product
 from typing import NamedTuple
 
 TEXT, GROUP = "#", ""
 
+_BRACKETS = {TEXT: (TEXT, ""), GROUP: ("(", ")")}
 _LONGEST_GROUP = 4
 _CODE_BITS = 64
 _LAYOUT_TOKEN = re.compile(r"<[^>]*>|[#+?*()]")
@@ -37,7 +41,8 @@ class Pattern:
     """An element with its content, a text slot, or a bare group of patterns.
 
     A slot's `sources` are one filling or the slots that it merges. `constant` is the digest of its
-    text if that is always the same.
+    text if that is always the same. `structure` is a digest of the pattern's tags, without
+    quantifiers, and `content` one of its tags and constant texts.
     """
 
     label: str
@@ -46,18 +51,36 @@ class Pattern:
     repeated: bool = False
     sources: tuple["Filling | Pattern", ...] = ()
     constant: int | None = None
+    structure: bytes = field(init=False)
+    content: bytes = field(init=False)
+
+    def __post_init__(self) -> None:
+        structure = _digest(self.label, [child.structure for child in self.children])
+        content = _digest(f"{self.label} {self.constant}", [own.content for own in self.children])
+        object.__setattr__(self, "structure", structure)
+        object.__setattr__(self, "content", content)
 
     def __str__(self) -> str:
-        content = "".join(map(str, self.children))
-        body = {TEXT: TEXT, GROUP: f"({content})"}.get(self.label, f"<{self.label}>{content}</>")
-        return body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        pieces, waiting = [], [self]
+        while waiting:
+            if isinstance(own := waiting.pop(), str):
+                pieces.append(own)
+                continue
+            start, end = _BRACKETS.get(own.label, (f"<{own.label}>", "</>"))
+            quantifier = ("", "?", "+", "*")[own.optional + 2 * own.repeated]
+            waiting += [end + quantifier, *reversed(own.children), start]
+        return "".join(pieces)
+
+    def walk(self) -> Iterator["Pattern"]:
+        """Yield the pattern and all that it holds, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (own := waiting.pop())
+            waiting += reversed(own.children)
 
     def slots(self) -> Iterator["Pattern"]:
         """Yield the text slots in page order."""
-        if self.label == TEXT:
-            yield self
-        for child in self.children:
-            yield from child.slots()
+        return (own for own in self.walk() if own.label == TEXT)
 
     def fillings(self) -> Iterator[Filling]:
         """Yield the fillings of all the slots."""
@@ -68,20 +91,19 @@ class Pattern:
             else:
                 waiting += source.sources
 
-    @cached_property
-    def structure(self) -> str:
-        """The pattern's tags, without quantifiers."""
-        return f"<{self.label}>{''.join(child.structure for child in self.children)}</>"
-
     @cached_property
     def opening(self) -> tuple[str, ...]:
         """The labels of the pattern and its first child, by which repeats are recognised."""
         return self.label, *(child.label for child in self.children[:1])
 
 
+def _digest(head: str, parts: Sequence[bytes]) -> bytes:
+    return blake2b(b"".join([head.encode(), b">", *parts]), digest_size=16).digest()
+
+
 # Siblings are paired by each of these in turn, every one filling the gaps left by the one before.
 _ANCHORS: Sequence[Callable[[Pattern], Hashable]] = (
-    lambda pattern: (pattern.structure, *(slot.constant for slot in pattern.slots())),
+    lambda pattern: pattern.content,
     lambda pattern: pattern.structure,
     lambda pattern: pattern.opening,
     lambda pattern: pattern.label,
@@ -124,14 +146,16 @@ def merge_by_code(coded: Sequence[tuple[int, Pattern]], bit: int = 0) -> Pattern
 
 
 def _generalise(ours: Pattern, theirs: Pattern) -> Pattern:
-    return Pattern(
-        ours.label,
-        _resolve(_align(ours.children, theirs.children, _ANCHORS)),
-        optional=ours.optional or theirs.optional,
-        repeated=ours.repeated or theirs.repeated,
-        sources=(ours, theirs) if ours.label == TEXT else (),
-        constant=ours.constant if ours.constant == theirs.constant else None,
-    )
+    """Merge two patterns, keeping the merges that wait for one of their children on a stack."""
+    unfinished, merged = [_merge(ours, theirs)], None
+    while unfinished:
+        try:
+            unfinished.append(_merge(*unfinished[-1].send(merged)))
+            merged = None
+        except StopIteration as finished:
+            unfinished.pop()
+            merged = finished.value
+    return merged
 
 
 class _Step(NamedTuple):
@@ -141,35 +165,43 @@ class _Step(NamedTuple):
     matched: bool
 
 
+def _merge(ours: Pattern, theirs: Pattern) -> Generator[tuple, Pattern, Pattern]:
+    """Turn the mismatches of two patterns into repeated groups where possible, else optionals.
+
+    Each pair of inner patterns that needs merging is yielded, and its merger is sent back.
+    """
+    steps = []
+    for own, partner in _align(ours.children, theirs.children, _ANCHORS):
+        steps.append(_Step((yield own, partner), True) if partner else _Step(own, False))
+        while (yield from _fold_repeat(steps)):
+            pass
+    return Pattern(
+        ours.label,
+        tuple(own if matched else replace(own, optional=True) for own, matched in steps),
+        optional=ours.optional or theirs.optional,
+        repeated=ours.repeated or theirs.repeated,
+        sources=(ours, theirs) if ours.label == TEXT else (),
+        constant=ours.constant if ours.constant == theirs.constant else None,
+    )
+
+
 def _align(
     ours: Sequence[Pattern], theirs: Sequence[Pattern], anchors: Sequence[Callable]
-) -> Iterator[_Step]:
+) -> Iterator[tuple[Pattern, Pattern | None]]:
+    """Yield the patterns of both sides in order: in pairs, or with None for a mismatch."""
     if not (ours and theirs and anchors):
-        yield from (_Step(pattern, False) for pattern in (*ours, *theirs))
+        yield from ((pattern, None) for pattern in (*ours, *theirs))
         return
     if len(ours) == len(theirs) == 1 and ours[0].label == theirs[0].label:
-        yield _Step(_generalise(ours[0], theirs[0]), True)
+        yield ours[0], theirs[0]
         return
     matcher = SequenceMatcher(None, list(map(anchors[0], ours)), list(map(anchors[0], theirs)))
     for outcome, our_start, our_end, their_start, their_end in matcher.get_opcodes():
         sides = ours[our_start:our_end], theirs[their_start:their_end]
-        if outcome == "equal":
-            yield from (_Step(pattern, True) for pattern in map(_generalise, *sides))
-        else:
-            yield from _align(*sides, anchors[1:])
-
-
-def _resolve(alignment: Iterable[_Step]) -> tuple[Pattern, ...]:
-    """Turn the mismatches of an alignment into repeated groups where possible, else optionals."""
-    steps = []
-    for step in alignment:
-        steps.append(step)
-        while _fold_repeat(steps):
-            pass
-    return tuple(own if matched else replace(own, optional=True) for own, matched in steps)
+        yield from zip(*sides) if outcome == "equal" else _align(*sides, anchors[1:])
 
 
-def _fold_repeat(steps: list[_Step]) -> bool:
+def _fold_repeat(steps: list[_Step]) -> Generator[tuple, Pattern, bool]:
     """Merge the last two runs of steps if they are alike and one of them is a mismatch."""
     if all(step.matched for step in steps[-2 * _LONGEST_GROUP :]):
         return False
@@ -187,7 +219,9 @@ def _fold_repeat(steps: list[_Step]) -> bool:
             continue
         required = any(all(step.matched for step in run) for run in runs)
         optional = any(len(run) == 1 and run[0].pattern.optional for run in runs)
-        members = tuple(map(_generalise, first, second))
+        members = []
+        for pair in zip(first, second):
+            members.append((yield pair))
         if len(members) > 1:
             # Either side may hold only some of the members.
             members = (Pattern(GROUP, tuple(replace(own, optional=True) for own in members)),)

@@ -190,6 +190,19 @@ def test_the_size_of_families_changes_neither_wrappers_nor_texts(spark):
         assert_rows(result(rows, 6), rows_of(result(rows, 10_000)))
 
 
+def test_furniture_is_recognised_at_any_depth(spark):
+    def page(number, depth):
+        title, *paragraphs = story(number)
+        return f"""{'<div><a href="/">Part</a>' * depth}<nav>Menu {number}</nav>
+            <article><h1>{title}</h1><div class=ad>Offer {number}</div><p>{"<p>".join(paragraphs)}
+            </article><aside>More {number}</aside><footer>Page {number}</footer>"""
+
+    depths = (5, 70, 5000)
+    rows = [(n, f"http://{depth}.example", page(n, depth)) for depth in depths for n in range(3)]
+    expected = [(n, url, "\n".join(story(n))) for n, url, _ in rows]
+    assert_rows(extract_main_text(pages(spark, rows)), expected)
+
+
 def test_names_for_what_goes_with_an_element_do_not_make_it_furniture(spark):
     cases = [
         ('<article><h1>T</h1><div class="body has-ads"><p>a<div class=ad>x</div><p>b', "T\na\nb"),
