@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skyledger.llm.arrays import text_slices
+from skyledger.llm.arrays import offsets_of, text_slices
 from skyledger.llm.license_templates import standard_templates
 from skyledger.llm.words import ALPHANUMERIC, Words
 from skyledger.llm.workers import PerWorker
@@ -28,6 +29,8 @@ from skyledger.llm.workers import PerWorker
 _SHINGLE_WORDS = 3
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _WIDEST_BAND = 32
+# Longer templates share phrases with much ordinary text, and are aligned stretch by stretch.
+_LONG_TEMPLATE = 256
 # The words of `ALPHANUMERIC`, for finding their positions in characters.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _SIEVE_SIZE = 1 << 20
@@ -50,6 +53,17 @@ class Alignment(NamedTuple):
     end: int
 
 
+class _Stretch(NamedTuple):
+    """Template words that score `ceiling` at most on a diagonal, and the text's `hits` in them."""
+
+    ceiling: int
+    template: int
+    diagonal: int
+    start: int
+    end: int
+    hits: list[int]
+
+
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     """Return the position of the smallest hash of every window, the rightmost one in a tie."""
     if not len(hashes):
@@ -61,20 +75,34 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 
 def align(template: Sequence[int], words: Sequence[int], diagonal: int, band: int) -> Alignment:
     """Return the best local alignment that puts template word i within `band` of diagonal + i."""
+    # Nothing beats a word-for-word copy, and of equal alignments the last counts.
+    for start in range(diagonal + band, max(diagonal - band, 0) - 1, -1):
+        if template and words[start : start + len(template)] == template:
+            return Alignment(_MATCH * len(template), len(template), start, start + len(template))
     best = nothing = (0, 0, 0, 0)
     above = {}
     for row, wanted in enumerate(template, diagonal):
-        cells, left = {}, nothing
-        for column in range(max(row - band, 0), min(row + band + 1, len(words))):
-            score, matched, start, end = above.get(column - 1, nothing)
-            if words[column] == wanted:
-                cell = score + _MATCH, matched + 1, start if matched else column, column + 1
-                best = max(best, cell)
-            else:
-                cell = score + _MISMATCH, matched, start, end
-            gapped = max(left, above.get(column, nothing))
-            cell = max(cell, (gapped[0] + _GAP, *gapped[1:]))
-            left = cells[column] = cell if cell[0] > 0 else nothing
+        low, high = max(row - band, 0), max(min(row + band + 1, len(words)), 0)
+        # Only cells that score are kept. A run of them begins at a match, or below another.
+        cells, firsts = {}, {*above, *(column + 1 for column in above)}
+        if wanted in (near := words[low:high]):
+            firsts.update(column for column, word in enumerate(near, low) if word == wanted)
+        for first in sorted(firsts):
+            if first < low or first in cells:
+                continue
+            left = nothing
+            for column in range(first, high):
+                score, matched, start, end = above.get(column - 1, nothing)
+                if words[column] == wanted:
+                    cell = score + _MATCH, matched + 1, start if matched else column, column + 1
+                    best = max(best, cell)
+                else:
+                    cell = score + _MISMATCH, matched, start, end
+                score, matched, start, end = max(left, above.get(column, nothing))
+                cell = max(cell, (score + _GAP, matched, start, end))
+                if cell[0] <= 0:
+                    break
+                left = cells[column] = cell
         above = cells
     return Alignment(*best)
 
@@ -151,17 +179,21 @@ class _Index:
         owners = np.searchsorted(shingles.offsets, places, "right") - 1
         positions, codes = places - shingles.offsets[owners], shingles.hashes[places]
 
-        candidates = defaultdict(set)
+        candidates, long_hits = defaultdict(set), defaultdict(lambda: defaultdict(list))
         for text, at, code in zip(owners.tolist(), positions.tolist(), codes.tolist()):
             for template, position in self._postings.get(code, ()):
-                candidates[text].add((template, at - position))
+                if len(self._words[template]) > _LONG_TEMPLATE:
+                    long_hits[text][template, at - position].append(at)
+                else:
+                    candidates[text].add((template, at - position))
         for text, template, diagonal in self._covering_candidates(words):
             candidates[text].add((template, diagonal))
 
         matches = [[] for _ in range(len(texts))]
-        for text, diagonals in candidates.items():
-            own = words.hashes[words.offsets[text] : words.offsets[text + 1]].tolist()
-            if found := _without_overlaps(self._alignments(own, diagonals), len(own)):
+        for text in {*candidates, *long_hits}:
+            own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+            stretches = sorted(self._stretches(own, long_hits[text]))
+            if found := self._best_matches(own.tolist(), candidates[text], stretches):
                 spans = [word.span() for word in _WORD.finditer(texts[text].as_py())]
                 matches[text] = [
                     (self._names[template], coverage, spans[span.start][0], spans[span.end - 1][1])
@@ -194,9 +226,68 @@ class _Index:
             return run
         start, middle = max(run[0] - band, 0), run[len(run) // 2]
         near = words[start : run[-1] + len(template) + band].tolist()
-        best = align(template, near, middle - start, band + len(run) // 2)
+        best = own = align(template, near, middle - start, band)
+        if own.score < _MATCH * len(template):
+            best = align(template, near, middle - start, band + len(run) // 2)
         is_alone = max(best.start, len(near) - best.end) < covering
-        return [middle] if is_alone and align(template, near, middle - start, band) == best else run
+        return [middle] if is_alone and own == best else run
+
+    def _stretches(self, words: np.ndarray, hits: dict[tuple, list[int]]) -> Iterator[_Stretch]:
+        """Cut diagonals where no alignment can go on, and yield the pieces that have hits.
+
+        A template word gains a match at best, and loses if the band lacks it. No local alignment
+        passes a word at which even that running score falls to nothing.
+        """
+        padded = np.pad(words, 2 * _WIDEST_BAND) if hits else None
+        for (number, diagonal), places in hits.items():
+            first = max(-diagonal - _WIDEST_BAND, 0)
+            template = self._hashes[number][first : len(words) + _WIDEST_BAND - diagonal]
+            shift = diagonal + first
+            bands = sliding_window_view(padded[shift + _WIDEST_BAND :], 2 * _WIDEST_BAND + 1)
+            present = (bands[: len(template)] == template[:, None]).any(axis=1)
+            totals = offsets_of(np.where(present, _MATCH, max(_MISMATCH, _GAP)))
+            ceilings = totals - np.minimum.accumulate(totals)
+            cuts = np.append(np.flatnonzero(ceilings == 0), len(ceilings))
+            pieces = defaultdict(list)
+            for at, piece in zip(places, cuts.searchsorted(np.subtract(places, shift), "right")):
+                pieces[int(cuts[piece - 1]), int(cuts[piece])].append(at)
+            for (start, end), own in pieces.items():
+                if present[start:end].sum() >= self._needed[number]:
+                    ceiling = int(ceilings[start:end].max())
+                    yield _Stretch(ceiling, number, diagonal, first + start, first + end, own)
+
+    def _best_matches(
+        self, words: list[int], diagonals: set[tuple[int, int]], stretches: list[_Stretch]
+    ) -> list[tuple]:
+        """Pick the best (alignment, coverage, template) wherever some overlap; sort by position.
+
+        `stretches` ascend by ceiling. Each is aligned only where better matches have left room.
+        """
+        taken, chosen = np.zeros(len(words), bool), []
+        waiting = [self._ranked(*own) for own in self._alignments(words, diagonals)]
+        heapify(waiting)
+        while waiting or stretches:
+            if stretches and (not waiting or stretches[-1].ceiling >= waiting[0][-1].score):
+                _, number, diagonal, start, end, hits = stretches.pop()
+                if free := [at for at in hits if not taken[at]]:
+                    for span, _, _ in chosen:
+                        if span.end <= free[0]:
+                            start = max(start, span.end - diagonal - _WIDEST_BAND)
+                        elif span.start > free[-1]:
+                            end = min(end, span.start - diagonal + _WIDEST_BAND)
+                    part = self._words[number][start:end]
+                    alignment = align(part, words, diagonal + start, _WIDEST_BAND)
+                    if alignment.matched >= self._needed[number]:
+                        heappush(waiting, self._ranked(alignment, number))
+                continue
+            _, _, number, alignment = heappop(waiting)
+            if not taken[alignment.start : alignment.end].any():
+                taken[alignment.start : alignment.end] = True
+                chosen.append((alignment, alignment.matched / len(self._words[number]), number))
+        return sorted(chosen, key=lambda own: own[0].start)
+
+    def _ranked(self, alignment: Alignment, number: int) -> tuple:
+        return -alignment.score, -alignment.matched / len(self._words[number]), number, alignment
 
     def _alignments(self, words: list[int], diagonals: set[tuple[int, int]]) -> Iterator[tuple]:
         for number, diagonal in diagonals:
@@ -206,7 +297,7 @@ class _Index:
             if sum(map(near.__contains__, template)) >= needed:
                 alignment = align(template, words, diagonal, band)
                 if alignment.matched >= needed:
-                    yield alignment, alignment.matched / len(template), number
+                    yield alignment, number
 
 
 def _reachable_runs(
@@ -229,13 +320,3 @@ def _reachable_runs(
             return []
     runs = np.split(diagonals, np.flatnonzero(np.diff(diagonals) > 1) + 1)
     return [(int(run[0]), int(run[-1])) for run in runs]
-
-
-def _without_overlaps(found: Iterator[tuple], word_count: int) -> list[tuple]:
-    """Pick the best of (alignment, coverage, template) wherever some overlap; sort by position."""
-    taken, chosen = np.zeros(word_count, bool), []
-    for match in sorted(found, key=lambda own: (-own[0].score, -own[1], own[2], own[0])):
-        if not taken[match[0].start : match[0].end].any():
-            taken[match[0].start : match[0].end] = True
-            chosen.append(match)
-    return sorted(chosen, key=lambda own: own[0].start)

@@ -133,6 +133,39 @@ def test_an_excerpt_is_found_by_any_one_of_its_triples(spark):
     assert found == [[("Long", 0.29, text)] for text in excerpts]
 
 
+def test_coverage_and_spans_refer_to_the_whole_licence(spark):
+    opening = """Permission to use, copy, modify, and/or distribute this software for any purpose
+        with or without fee is hereby granted, provided that the above copyright notice and this
+        permission notice appear in all copies"""
+    whole = f"""{opening}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+        WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+        FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"""
+    clause = """This License does not grant permission to use the trade names, trademarks, service
+        marks, or product names of the Licensor, except as required for reasonable and customary use
+        in describing the origin of the Work"""
+    assert scanned(spark, [whole, opening, clause]) == [
+        [("ISC", 1.0, whole)],
+        [("ISC", 0.3, opening)],
+        [("Apache-2.0", 0.02, clause)],
+    ]
+
+
+def test_edited_excerpts_of_a_long_licence_get_their_best_alignment(spark):
+    # The licence is made up for the test.
+    words, texts, expected = prose(1, 400, 200), [], []
+    for n in range(30):
+        excerpt = edited(words[12 * n :][:70], n, 12)
+        text = prose(n + 2, 3 * n, 200) + excerpt + prose(n + 50, n, 200)
+        best = align(words, text, diagonal=0, band=400)
+        texts.append(" ".join(text))
+        span = " ".join(text[best.start : best.end])
+        expected.append([("Long", round(best.matched / 400, 2), span)])
+    assert scanned(spark, texts, LicenseScanner([("Long", " ".join(words))])) == expected
+
+
 def test_too_short_a_template_is_refused(spark):
     with pytest.raises(ValueError, match="3 words"):
         scanned(spark, [], LicenseScanner([("Short", "two words")]))
