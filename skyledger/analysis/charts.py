@@ -76,9 +76,10 @@ def with_season_quartiles(
     otherwise null. Of the days' own columns, those that any chart needs are kept.
     """
     quartiles = Quantiles([*keys, "season"], [TEMP_MEAN], list(_QUARTILES.values()))
-    boxed = (hot_keys or HotKeys.find(days, keys)).route(
+    hot_keys = hot_keys or HotKeys.find(days, keys)
+    boxed = hot_keys.route(
         days.select(*keys, *CHARTED_COLUMNS),
-        ordinary=lambda rows: quartiles.attach_to_small_groups(rows.repartition(*keys)),
+        ordinary=lambda rows: quartiles.attach_to_small_groups(hot_keys.shuffle(rows)),
         hot=quartiles.attach_to_large_groups,
     )
     value, q1, q3 = F.col(TEMP_MEAN), F.col("q1"), F.col("q3")

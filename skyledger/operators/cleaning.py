@@ -121,10 +121,11 @@ class _Cleaning:
         self.columns = [quoted(name) for name in named.columns]
         self.measures = numeric_columns(named, keys)
         self._medians = Quantiles(keys, self.measures, [_MEDIAN], accuracy)
-        self.rows = (hot_keys or HotKeys.find(named, keys)).route(
+        hot_keys = hot_keys or HotKeys.find(named, keys)
+        self.rows = hot_keys.route(
             named.withColumns({name: finite(name) for name in self.measures}),
             ordinary=lambda part: self._medians.attach_to_small_groups(
-                self._distinct(part.repartition(*keys))
+                self._distinct(hot_keys.shuffle(part))
             ),
             hot=lambda part: self._medians.attach_to_large_groups(self._distinct(part)),
         )

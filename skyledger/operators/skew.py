@@ -6,6 +6,7 @@ unlabelled feeds does. Operators therefore ask `HotKeys` which keys are too larg
 those rows down a second plan that spreads them over the cluster. Both plans give the same result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +20,12 @@ from skyledger.storage import materialize, materialize_counted
 
 HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
-_DEFAULTS = {HOT_KEY_ROWS_SETTING: 200_000, BROADCAST_ROWS_SETTING: 500_000}
+PARTITION_ROWS_SETTING = "spark.skyledger.partitionRows"
+_DEFAULTS = {
+    HOT_KEY_ROWS_SETTING: 200_000,
+    BROADCAST_ROWS_SETTING: 500_000,
+    PARTITION_ROWS_SETTING: 500_000,
+}
 
 # Key sizes are estimated from as many rows as leave this many of a key at the limit: to within 3%.
 _ROWS_SEEN_AT_LIMIT = 1000
@@ -38,6 +44,20 @@ def rows_per_task(rows: DataFrame) -> int:
     return _setting(rows, HOT_KEY_ROWS_SETTING)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about `row_count` rows by `keys`, some `spark.skyledger.partitionRows` to a task.
+
+    Spark sizes partitions by their compressed bytes, and never makes more of them than
+    `spark.sql.shuffle.partitions`, so a task's hash tables and sorts would grow with the table.
+    The choice is left to Spark only where one partition per core is enough.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at_once = min(spark.sparkContext.defaultParallelism, configured)
+    waves = math.ceil(row_count / (at_once * _setting(rows, PARTITION_ROWS_SETTING)))
+    return rows.repartition(waves * at_once, *keys) if waves > 1 else rows.repartition(*keys)
+
+
 def is_small(rows: DataFrame, row_count: int) -> bool:
     """Tell whether `spark.skyledger.broadcastRows` allows broadcasting this many narrow rows."""
     return row_count <= _setting(rows, BROADCAST_ROWS_SETTING)
@@ -89,36 +109,50 @@ class HotKeys:
     """The values of `keys` that own more than `spark.skyledger.hotKeyRows` rows of a table.
 
     They also hold for any table derived from it that has no more rows per key. Without key columns
-    the table is one group, which always counts as hot.
+    the table is one group, which always counts as hot. `row_count` is the estimated size of the
+    whole table, or 0 if no estimate was made.
     """
 
     keys: tuple[str, ...]
     values: DataFrame | None = None
     condition: Column | None = None
     all_hot: bool = False
+    row_count: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> "HotKeys":
         """Estimate the size of every key, in one Spark job that reads only the key columns.
 
-        The estimate only chooses which plan a key takes. Every row is processed either way. The job
-        is saved if the caller knows the size of the `largest` key, and that is small.
+        The estimate only chooses which plan a key takes, and in how many tasks. Every row is
+        processed either way. The job is saved if the caller knows the size of the `largest` key,
+        and that is small.
         """
         keys, limit = tuple(keys), rows_per_task(rows)
         if not keys or (largest is not None and largest <= limit):
             return cls(keys)
         share = _ROWS_SEEN_AT_LIMIT / max(limit, _ROWS_SEEN_AT_LIMIT)
-        sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-        hot = sizes.where(F.col("count") > limit * share).select(*keys)
+        seen = rows.select(*keys).sample(share, seed=0)
+        sizes = seen.groupingSets([keys, ()], *keys).agg(
+            F.count("*").alias("count"), (F.grouping_id() > 0).alias("is_total")
+        )
+        large = sizes.where(F.col("is_total") | (F.col("count") > limit * share))
 
         most_broadcast = _setting(rows, BROADCAST_ROWS_SETTING)
-        found = hot.take(most_broadcast + 1)
-        if not found:
-            return cls(keys)
+        taken = large.select(F.struct(*keys), "count", "is_total").take(most_broadcast + 2)
+        found = [key for key, _, is_total in taken if not is_total]
         if len(found) > most_broadcast:
-            return cls(keys, materialize(hot))
-        values = F.broadcast(literal_table(rows.sparkSession, found, hot.schema))
-        return cls(keys, values, _is_one_of(found) if len(found) <= _MOST_FILTERED_KEYS else None)
+            hot = materialize(large.where(~F.col("is_total")).select(*keys))
+            return cls(keys, hot, row_count=round(seen.count() / share))
+        row_count = round(sum(count for _, count, is_total in taken if is_total) / share)
+        if not found:
+            return cls(keys, row_count=row_count)
+        values = F.broadcast(literal_table(rows.sparkSession, found, seen.schema))
+        condition = _is_one_of(found) if len(found) <= _MOST_FILTERED_KEYS else None
+        return cls(keys, values, condition, row_count=row_count)
+
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together, in as many partitions as the table's size calls for."""
+        return spread(rows, self.keys, self.row_count)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the rows of the ordinary keys, and those of the keys in `values`."""
@@ -144,7 +178,7 @@ class HotKeys:
         """
         return self.route(
             rows,
-            ordinary=lambda part: plan(part, HotKeys(self.keys)),
+            ordinary=lambda part: plan(part, HotKeys(self.keys, row_count=self.row_count)),
             hot=lambda part: plan(part, HotKeys(self.keys, all_hot=True)),
         )
 
@@ -153,9 +187,7 @@ class HotKeys:
 
         Hot keys are left to Spark's own plan, which combines rows before each of its shuffles.
         """
-        return self.route(
-            rows, ordinary=lambda part: groupings(part.repartition(*self.keys)), hot=groupings
-        )
+        return self.route(rows, ordinary=lambda part: groupings(self.shuffle(part)), hot=groupings)
 
 
 def _is_one_of(keys: Sequence[Row]) -> Column:

@@ -68,7 +68,8 @@ def reduce_to_days(raw: DataFrame, values: Mapping[str, DailyValue]) -> DataFram
     """Reduce the dated raw rows to one per station and day, partitioned by station.
 
     Only hot stations are reduced beforehand, by station and day. Everything else is shuffled once,
-    and later windows and groupings by station need no further shuffle.
+    and later windows and groupings by station need no further shuffle. A larger table gets more
+    partitions, not larger ones.
     """
 
     def settle(rows: DataFrame) -> DataFrame:
@@ -78,8 +79,9 @@ def reduce_to_days(raw: DataFrame, values: Mapping[str, DailyValue]) -> DataFram
     readings = raw.where(F.col("date").isNotNull()).select(
         *STATION_DAY, *(value.reading.alias(name) for name, value in values.items())
     )
-    bounded = HotKeys.find(raw, STATION).route(readings, ordinary=lambda rows: rows, hot=settle)
-    return settle(bounded.repartition(*STATION))
+    hot_keys = HotKeys.find(raw, STATION)
+    bounded = hot_keys.route(readings, ordinary=lambda rows: rows, hot=settle)
+    return settle(hot_keys.shuffle(bounded))
 
 
 def timeline() -> WindowSpec:
