@@ -22,6 +22,7 @@ STATION_COUNT, DAY_COUNT = 24, 1900
 
 BY_STATION = [
     "rolling_30_day_weather",
+    "interpolate_temperature_gaps",
 ]
 
 
