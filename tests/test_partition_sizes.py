@@ -23,6 +23,7 @@ STATION_COUNT, DAY_COUNT = 24, 1900
 BY_STATION = [
     "rolling_30_day_weather",
     "interpolate_temperature_gaps",
+    "next_day_temperature_forecast",
 ]
 
 
