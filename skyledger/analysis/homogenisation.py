@@ -22,6 +22,7 @@ from skyledger.functions.geo import has_position
 from skyledger.functions.numeric import array_sum
 from skyledger.operators.neighbours import BLOCK_DAYS, from_blocks, line_up, to_blocks
 from skyledger.operators.proximity import nearest_neighbours
+from skyledger.operators.skew import spread
 from skyledger.schemas import STATION, STATION_DAY
 from skyledger.storage import materialize
 
@@ -135,9 +136,10 @@ def homogenise(days: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest
     """
     blocks = to_blocks(days, "temperature")
     per_station = _test_stations(blocks, stations, test)
+    judged = spread(blocks, STATION, blocks.count()).join(per_station, "station_id", "left")
     adjustment = F.zeroifnull(array_sum(F.col("later.shift")))
     return (
-        from_blocks(blocks.join(per_station, "station_id", "left"), "temperature")
+        from_blocks(judged, "temperature")
         .withColumn("later", F.filter("shifts", lambda each: each["shift_date"] > F.col("date")))
         .select(
             *STATION_DAY,

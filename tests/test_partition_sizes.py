@@ -24,6 +24,7 @@ BY_STATION = [
     "rolling_30_day_weather",
     "interpolate_temperature_gaps",
     "next_day_temperature_forecast",
+    "homogenise_temperature_series",
 ]
 
 
