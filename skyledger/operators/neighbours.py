@@ -7,6 +7,7 @@ it spreads a station that is the neighbour of very many over all of its blocks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import spread
 from skyledger.schemas import STATION
 from skyledger.storage import materialize
 
@@ -43,13 +44,15 @@ def line_up(blocks: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Return, under each station's id, its own blocks and its neighbours' blocks of the same days.
 
     `neighbours` is the result of `proximity.nearest_neighbours`. `position` is 0 for a station's
-    own `values`, and otherwise the position of the neighbour that they are from.
+    own `values`, and otherwise the position of the neighbour that they are from. The result is
+    partitioned by station.
     """
+    series_per_station = 1 + (neighbours.agg(F.max("position")).first()[0] or 0)
+    row_count = blocks.count() * series_per_station
+    source = ["neighbour_id", "block"]
+    wanted = blocks.select(*STATION, "block").join(neighbours, "station_id")
     theirs = blocks.select(F.col("station_id").alias("neighbour_id"), "block", "values")
-    borrowed = (
-        blocks.select(*STATION, "block")
-        .join(neighbours, "station_id")
-        .join(theirs, ["neighbour_id", "block"])
-    )
+    borrowed = spread(wanted, source, row_count).join(spread(theirs, source, row_count), source)
     columns = [*STATION, "block", "position", "values"]
-    return blocks.withColumn("position", F.lit(0)).select(columns).union(borrowed.select(columns))
+    own = blocks.withColumn("position", F.lit(0))
+    return spread(own.select(columns).union(borrowed.select(columns)), STATION, row_count)

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import clean
+from skyledger.operators.neighbours import BLOCK_DAYS, line_up, to_blocks
 from skyledger.operators.skew import (
     BROADCAST_ROWS_SETTING,
     HOT_KEY_ROWS_SETTING,
     PARTITION_ROWS_SETTING,
     HotKeys,
 )
-from skyledger.operators.station_days import station_days
+from skyledger.operators.station_days import days_with, station_days
 from skyledger.queries.catalogue import QUERIES
 from skyledger.schemas import RAIN, STATION, TEMP_MAX, TEMP_MEAN, TEMP_MIN
 from skyledger.session import overridden
@@ -25,6 +26,7 @@ BY_STATION = [
     "interpolate_temperature_gaps",
     "next_day_temperature_forecast",
     "homogenise_temperature_series",
+    "neighbour_temperature_check",
 ]
 
 
@@ -113,6 +115,17 @@ def test_the_table_is_sized_whichever_keys_are_hot(spark, hot_rows, broadcast_ro
     assert_rows([] if hot_keys.values is None else hot_keys.values, [(key,) for key in hot])
 
 
+@pytest.mark.parametrize("stations", [400, 1600])
+def test_partitions_of_lined_up_series_do_not_grow_with_the_network(spark, stations):
+    blocks = to_blocks(days_with(weather(spark, stations, BLOCK_DAYS), "high"), "high")
+    ring = [(own, step, (own + step) % stations) for own in range(stations) for step in range(1, 5)]
+    neighbours = table(spark, "station_id long, position int, neighbour_id long", ring)
+    with overridden(spark, {PARTITION_ROWS_SETTING: "500"}):
+        sizes = partition_sizes(line_up(blocks, neighbours))
+    assert sum(sizes) == 5 * blocks.count()
+    assert max(sizes) < 750
+
+
 @pytest.mark.parametrize("name", BY_STATION)
 def test_a_query_takes_more_tasks_for_the_same_rows(spark, network_dir, most_tasks, name):
     with overridden(spark, {PARTITION_ROWS_SETTING: "3000"}):
