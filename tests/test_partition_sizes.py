@@ -27,6 +27,7 @@ BY_STATION = [
     "next_day_temperature_forecast",
     "homogenise_temperature_series",
     "neighbour_temperature_check",
+    "temperature_shifts",
 ]
 
 
