@@ -29,6 +29,7 @@ BY_STATION = [
     "neighbour_temperature_check",
     "temperature_shifts",
     "station_temperature_trend",
+    "station_climate_clusters",
 ]
 
 
