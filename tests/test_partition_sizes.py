@@ -30,6 +30,7 @@ BY_STATION = [
     "temperature_shifts",
     "station_temperature_trend",
     "station_climate_clusters",
+    "district_year_rollup",
 ]
 
 
