@@ -31,6 +31,7 @@ BY_STATION = [
     "station_temperature_trend",
     "station_climate_clusters",
     "district_year_rollup",
+    "temperature_anomaly_patterns",
 ]
 
 
