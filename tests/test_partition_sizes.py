@@ -33,6 +33,7 @@ BY_STATION = [
     "district_year_rollup",
     "temperature_anomaly_patterns",
     "monthly_temperature_anomalies",
+    "next_day_rain_probability",
 ]
 
 
