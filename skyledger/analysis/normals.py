@@ -29,9 +29,10 @@ def clipped_normals(raw: DataFrame) -> DataFrame:
     Each distinct value of a day counts once. `rounds` counts the passes that dropped something.
     """
     readings = raw.select(*STATION_DAY, finite(TEMP_MEAN).alias("value")).dropna()
-    return HotKeys.find(raw, STATION).route(
+    hot_keys = HotKeys.find(raw, STATION)
+    return hot_keys.route(
         readings,
-        ordinary=lambda rows: _clip_in_rows(_count_values(rows.repartition(*STATION))),
+        ordinary=lambda rows: _clip_in_rows(_count_values(hot_keys.shuffle(rows))),
         hot=_clip_hot_stations,
     )
 
