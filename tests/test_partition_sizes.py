@@ -35,6 +35,7 @@ BY_STATION = [
     "monthly_temperature_anomalies",
     "next_day_rain_probability",
     "clipped_temperature_normals",
+    "backfill_request_urls",
 ]
 
 
