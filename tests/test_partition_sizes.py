@@ -36,6 +36,7 @@ BY_STATION = [
     "next_day_rain_probability",
     "clipped_temperature_normals",
     "backfill_request_urls",
+    "missing_date_ranges",
 ]
 
 
