@@ -37,6 +37,7 @@ BY_STATION = [
     "clipped_temperature_normals",
     "backfill_request_urls",
     "missing_date_ranges",
+    "heat_waves",
 ]
 
 
