@@ -38,6 +38,7 @@ BY_STATION = [
     "backfill_request_urls",
     "missing_date_ranges",
     "heat_waves",
+    "dry_spells",
 ]
 
 
