@@ -40,6 +40,7 @@ BY_STATION = [
     "heat_waves",
     "dry_spells",
     "rainfall_return_levels",
+    "learned_mean_temperature_fill",
 ]
 
 
