@@ -14,6 +14,9 @@ from skyledger.functions.weather import plausible
 from skyledger.operators.skew import HotKeys
 from skyledger.schemas import RAIN, STATION, STATION_DAY, TEMP_MAX, TEMP_MEAN, TEMP_MIN
 
+# For each column of readings, the aggregate that settles them.
+_Rules = dict[str, Callable[[str], Column]]
+
 
 class DailyValue(NamedTuple):
     """A `reading` of each raw row, and the aggregate that `settles` a day's readings.
@@ -71,17 +74,36 @@ def reduce_to_days(raw: DataFrame, values: Mapping[str, DailyValue]) -> DataFram
     and later windows and groupings by station need no further shuffle. A larger table gets more
     partitions, not larger ones.
     """
-
-    def settle(rows: DataFrame) -> DataFrame:
-        settled = (value.settles(name).alias(name) for name, value in values.items())
-        return rows.groupBy(*STATION_DAY).agg(*settled)
-
+    rules = {name: value.settles for name, value in values.items()}
     readings = raw.where(F.col("date").isNotNull()).select(
         *STATION_DAY, *(value.reading.alias(name) for name, value in values.items())
     )
     hot_keys = HotKeys.find(raw, STATION)
-    bounded = hot_keys.route(readings, ordinary=lambda rows: rows, hot=settle)
-    return settle(hot_keys.shuffle(bounded))
+    bounded = hot_keys.route(
+        readings, ordinary=lambda rows: rows, hot=lambda rows: _settle_hot_stations(rows, rules)
+    )
+    return _settle(hot_keys.shuffle(bounded), STATION_DAY, rules)
+
+
+def _settle(rows: DataFrame, keys: Sequence[str], rules: _Rules) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(settles(name).alias(name) for name, settles in rules.items()))
+
+
+def _settle_hot_stations(rows: DataFrame, rules: _Rules) -> DataFrame:
+    """Reduce stations that are too large for one task to one row per day.
+
+    An extreme needs one number per day, but the mean needs every distinct reading, and those grow
+    with the table. So they are found first, in as many partitions as their number calls for.
+    """
+    averaged = next((name for name, settles in rules.items() if settles is _mean_of_distinct), None)
+    if averaged is None:
+        return _settle(rows, STATION_DAY, rules)
+    keys = [*STATION_DAY, "_reading"]
+    keyed = rows.withColumn("_reading", F.col(averaged))
+    distinct = HotKeys.find(keyed, keys).in_one_shuffle(
+        keyed, lambda part: _settle(part, keys, rules | {averaged: F.max})
+    )
+    return _settle(distinct, STATION_DAY, rules | {averaged: F.avg})
 
 
 def timeline() -> WindowSpec:

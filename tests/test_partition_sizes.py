@@ -1,5 +1,8 @@
 """A larger table is shuffled into more partitions, not larger ones, and gives the same results."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from skyledger.schemas import RAIN, STATION, TEMP_MAX, TEMP_MEAN, TEMP_MIN
 from skyledger.session import overridden
 from skyledger.sources.tables import table_path
 from skyledger.storage import unique_name
-from tests.support import assert_rows, rows_of, stations_table, table
+from tests.support import NAN, assert_rows, raw_table, reading, rows_of, stations_table, table
 
 STATION_COUNT, DAY_COUNT = 24, 1900
 
@@ -148,3 +151,34 @@ def test_a_query_takes_more_tasks_for_the_same_rows(spark, network_dir, most_tas
     assert most_tasks() >= STATION_COUNT * DAY_COUNT / 3000
     assert result
     assert_rows(result, QUERIES[name](spark, network_dir))
+
+
+@pytest.mark.parametrize(("readings", "day_count"), [(8000, 20), (32000, 20), (32000, 1)])
+def test_more_readings_of_a_hot_station_get_more_partitions(spark, capsys, readings, day_count):
+    dates = [date(2020, 1, 1 + n) for n in range(day_count)]
+    rows = [reading(1, dates[n % day_count], mean=n / 1000) for n in range(readings)]
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: "1000", PARTITION_ROWS_SETTING: "1000"}):
+        days = station_days(raw_table(spark, rows), "temperature")
+    days.explain()
+    by_reading = r"hashpartitioning\(.*date#\d+, \w+#\d+, (\d+)\)"
+    (partitions,) = re.findall(by_reading, capsys.readouterr().out)
+    assert int(partitions) >= readings / 1000
+    middle = (readings - day_count) / 2
+    assert_rows(days, [(1, when, (middle + n) / 1000) for n, when in enumerate(dates)])
+
+
+def test_copies_of_a_reading_count_once_however_many_there_are(spark, either_plan):
+    first, second = date(2020, 1, 1), date(2020, 1, 2)
+    rows = [reading(1, first, high=20.0 + n, low=-1.0 * n, mean=9.0) for n in range(6)]
+    rows += [reading(1, first, mean=mean, rain=1.0) for mean in (0.0, -0.0) * 3 + (3.0, 3.0)]
+    rows += [reading(1, first, mean=mean, rain=4.0) for mean in (None, NAN, -999.0, None)]
+    rows += [reading(1, second, rain=2.0)] * 5 + [reading(1, None, mean=5.0)]
+    rows += [reading(2, first, mean=mean) for mean in (1.0, 1.0, 4.0)]
+    assert_rows(
+        station_days(raw_table(spark, rows), "high", "low", "temperature", "rain"),
+        [
+            (1, first, 25.0, -5.0, 4.0, 4.0),
+            (1, second, None, None, None, 2.0),
+            (2, first, None, None, 2.5, None),
+        ],
+    )
