@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import finite_measures
-from skyledger.operators.skew import HotKeys
+from skyledger.operators.skew import HotKeys, spread
 from skyledger.operators.station_days import DailyValue, consecutive_runs, reduce_to_days
 from skyledger.schemas import STATION
 from skyledger.sources.archive import ARCHIVE_URL, DEFAULT_START, with_request_url
+from skyledger.storage import materialize_counted
 
 
 def inventory(stations: DataFrame, raw: DataFrame, run_date: date) -> DataFrame:
@@ -38,7 +39,10 @@ def _shapes(raw: DataFrame) -> DataFrame:
 
 
 def missing_ranges(stations: DataFrame, raw: DataFrame, run_date: date) -> DataFrame:
-    """List the runs of days, from a listed station's start to yesterday, without any measure."""
+    """List the runs of days, from a listed station's start to yesterday, without any measure.
+
+    The result is partitioned by station, and more gaps get more partitions.
+    """
     has_measure = F.coalesce(*finite_measures().values()).isNotNull()
     past = raw.where(F.col("date") < F.lit(run_date))
     days = reduce_to_days(past, {"present": DailyValue(has_measure, F.max)}).where("present")
@@ -48,10 +52,12 @@ def missing_ranges(stations: DataFrame, raw: DataFrame, run_date: date) -> DataF
     today = stations.select(*STATION).withColumns(
         dict.fromkeys(("first_day", "last_day"), F.lit(run_date))
     )
+    # Stations that report on alternate days or weekly have as many runs as they have rows.
+    runs, run_count = materialize_counted(covered.unionByName(today))
     after_previous = F.lag("last_day").over(Window.partitionBy(*STATION).orderBy("first_day")) + 1
     first_expected = F.coalesce("start_date", F.lit(DEFAULT_START))
     gaps = (
-        covered.unionByName(today)
+        spread(runs, STATION, run_count)
         .join(stations.select(*STATION, "start_date"), "station_id")
         .select(
             *STATION,

@@ -15,6 +15,7 @@ from skyledger.operators.skew import (
     HotKeys,
 )
 from skyledger.operators.station_days import days_with, station_days
+from skyledger.quality.coverage import backfill_requests, missing_ranges
 from skyledger.queries.catalogue import QUERIES
 from skyledger.schemas import RAIN, STATION, TEMP_MAX, TEMP_MEAN, TEMP_MIN
 from skyledger.session import overridden
@@ -182,3 +183,19 @@ def test_copies_of_a_reading_count_once_however_many_there_are(spark, either_pla
             (2, first, None, None, 2.5, None),
         ],
     )
+
+
+def gaps_on_alternate_days(spark, count):
+    """Return `count` stations, and the twenty gaps that each leaves by reporting on odd days."""
+    stations = stations_table(spark, [(station, 50.0, 8.0) for station in range(count)])
+    reported = weather(spark, count, 40).where(F.dayofyear("date") % 2 == 1)
+    raw = raw_table(spark, []).unionByName(reported, allowMissingColumns=True)
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: "1000", PARTITION_ROWS_SETTING: "1000"}):
+        return stations, missing_ranges(stations, raw, date(2020, 2, 10))
+
+
+@pytest.mark.parametrize("count", [400, 1600])
+def test_partitions_of_backfill_requests_do_not_grow_with_the_gaps(spark, count):
+    sizes = partition_sizes(backfill_requests(*gaps_on_alternate_days(spark, count), bridge_days=0))
+    assert sum(sizes) == count * 20
+    assert max(sizes) < 1500
