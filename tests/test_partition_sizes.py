@@ -199,3 +199,10 @@ def test_partitions_of_backfill_requests_do_not_grow_with_the_gaps(spark, count)
     sizes = partition_sizes(backfill_requests(*gaps_on_alternate_days(spark, count), bridge_days=0))
     assert sum(sizes) == count * 20
     assert max(sizes) < 1500
+
+
+@pytest.mark.parametrize("count", [400, 1600])
+def test_partitions_of_missing_ranges_do_not_grow_with_the_gaps(spark, count):
+    _, gaps = gaps_on_alternate_days(spark, count)
+    assert_rows(gaps.groupBy("day_count").count(), [(1, count * 20)])
+    assert max(partition_sizes(gaps)) < 1500
